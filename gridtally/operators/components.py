@@ -1,0 +1,51 @@
+"""Connected components by alternating large-star and small-star steps.
+
+The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
+never adds edges, and the number of passes grows with the logarithm of a chain's length.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridtally.operators.joins import attach
+from gridtally.sources.scratch import materialize, scratch_folder
+
+
+def least_reachable(links: DataFrame) -> DataFrame:
+    """Map each ``node`` to ``root``, the least node it is connected with; roots have no row.
+
+    ``links`` holds undirected edges as the columns node and other.
+    """
+    folder = scratch_folder(links.sparkSession, "components")
+    edges = links.where(F.col("node") != F.col("other")).select(
+        F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
+    )
+    edges = materialize(edges.distinct(), folder)
+    while not _forms_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)), folder)
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+
+def _least_below(edges: DataFrame, name: str) -> DataFrame:
+    """Each node that has lesser neighbours, under ``name``, with the least of them."""
+    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand every node's greater neighbours over to its least neighbour."""
+    moved = attach(edges, _least_below(edges, "low"), "low", "left")
+    return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect every node and its lesser neighbours to the least of them."""
+    end = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    moved = attach(edges, _least_below(edges, "high"), "high")
+    return moved.select(end.alias("high"), F.col("least").alias("low")).distinct()
+
+
+def _forms_stars(edges: DataFrame) -> bool:
+    """Whether every node that points to a lesser one has no other edge."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
+    degrees = ends.groupBy("node").agg(F.max("points_down").alias("down"), F.count("*").alias("n"))
+    return degrees.where("down = 1 and n > 1").isEmpty()

@@ -1,0 +1,27 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a table for broadcast if Spark sizes it within the limit; else it is shuffled."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(table) if int(str(size)) <= limit_bytes else table
+
+
+def attach(
+    rows: DataFrame, summary: DataFrame, on: str | Sequence[str] | Column, how: str = "inner"
+) -> DataFrame:
+    """Join an aggregate to rows in which one key may be very frequent.
+
+    Spark would join straight on the aggregate's own partitioning, and in that shape it cannot
+    split a hot key. Ending the aggregate's stage first lets it measure the summary, broadcast it
+    if it is small, and otherwise spread each oversized partition of ``rows`` over many tasks.
+    """
+    keys = on if isinstance(on, (str, Column)) else list(on)
+    return rows.join(summary.hint("rebalance"), keys, how)

@@ -1,0 +1,42 @@
+"""Exact positions within groups that are too large to sort in one task."""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from gridtally.operators.joins import attach
+
+
+def with_positions(
+    rows: DataFrame, keys: Sequence[str], band: Column, order: Sequence[str], weight: Column
+) -> DataFrame:
+    """Add ``position``, the weight up to and including each row, and the group's ``total``.
+
+    ``band`` must not fall as ``order`` rises. Each band is sorted on its own and is then shifted
+    by the weight of the bands before it, so no task sees more of a group than one band or one
+    row per band. Null keys form a group.
+    """
+    banded = rows.withColumns({"_band": band, "_weight": weight})
+    group = Window.partitionBy(*keys)
+    bands = (
+        banded.groupBy(*keys, "_band")
+        .agg(F.sum("_weight").alias("_size"))
+        .select(
+            F.struct(*keys, "_band").alias("_of"),
+            (F.sum("_size").over(group.orderBy("_band")) - F.col("_size")).alias("_before"),
+            F.sum("_size").over(group).alias("total"),
+        )
+    )
+    same_band = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_of.{k}")) for k in [*keys, "_band"]))
+    so_far = (
+        Window.partitionBy(*keys, "_band")
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    position = F.col("_before") + F.sum("_weight").over(so_far)
+    return attach(banded, bands, same_band).select(
+        *rows.columns, position.alias("position"), "total"
+    )

@@ -1,0 +1,69 @@
+"""The layouts of the delimited files: each maps a column to its heading, in file order.
+
+The headings are those that the utilities deliver and downstream readers expect, including the
+spelling ``Distination``.
+"""
+
+from collections.abc import Mapping
+
+Layout = Mapping[str, str]
+
+
+def plain(*columns: str) -> Layout:
+    """A layout whose headings are the column names."""
+    return {column: column for column in columns}
+
+
+RAW_READINGS = {
+    "account_id": "Account_ID",
+    "read_date": "date",
+    "read_time": "time",
+    "kwh": "kwh",
+    "peak_kwh": "peak_kwh",
+}
+CURATED_READINGS = {**RAW_READINGS, "status": "status"}
+REJECTED_READINGS = {"source_file": "source_file", **RAW_READINGS, "reason": "reason"}
+REJECTED_USAGE = {**CURATED_READINGS, "reason": "reason"}
+
+HOLIDAYS = {"holiday_date": "date"}
+CUSTOMERS = plain("account_id", "service_address", "naics")
+INDUSTRIES = plain("naics", "naics_description", "major_sector", "naics_category", "naics_ab1")
+ZIP_AREAS = plain("zip", "county", "electric_utility_service_area")
+COUNTIES = {**plain("county_name", "fips_county"), "state_name": "state"}
+FILINGS = {
+    "filing_year": "year",
+    "filing_month": "month",
+    "county_code": "countyCode",
+    "naics": "NAICS",
+    "kwh": "kwh",
+}
+
+ACCOUNT_USAGE = {
+    **plain("account_id", "naics_cis", "zip", "service_address", "sum_kwh", "fips_county"),
+    **plain("naics_description", "major_sector", "naics_category"),
+    **plain("electric_utility_service_area", "naics_ab1"),
+    "year_month": "Year_Month",
+    "sum_extrapolated_value": "sum_Extrapolated_value",
+    "county": "county",
+}
+FILING_TOTALS = {
+    "naics": "NAICS",
+    "county_code": "countyCode",
+    **plain("q_yearmonth", "sum_qfer_kwh"),
+}
+RECONCILIATION = {**ACCOUNT_USAGE, **FILING_TOTALS}
+
+FILE_AUDIT = {
+    "source_file": "Source",
+    "destination_file": "Distination",
+    "file_size": "File_Size",
+    "rows_read": "Row_Count",
+    "run_time": "Time",
+}
+DATASET_AUDIT = {
+    "source": "Source",
+    "destination_file": "Destination",
+    "data_size": "Size",
+    "rows_read": "Row_Count",
+    "run_time": "Time",
+}

@@ -1,0 +1,49 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+import uuid
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridtally.sources.storage import Storage, literal_pattern
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that every executor can reach; only a local session may do without the setting."""
+    context = spark.sparkContext
+    root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="gridtally-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new shared folder that lasts as long as the application, for lazily read results."""
+    root = shared_root(spark)
+    return Storage(spark).session_folder(root, f"gridtally-{label}")
+
+
+def job_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new shared folder that lasts for one ``with`` block."""
+    root = shared_root(spark)
+    return Storage(spark).temporary_folder(root, f"gridtally-{label}")
+
+
+def materialize(
+    rows: DataFrame, folder: str | None = None, spark: SparkSession | None = None
+) -> DataFrame:
+    """Write the rows to shared storage and read them back, by default into their own session.
+
+    This cuts the lineage in a way that survives lost executors, and later steps gain column
+    pruning and a true size for choosing their joins.
+    """
+    spark = spark or rows.sparkSession
+    path = f"{folder or scratch_folder(spark, 'table')}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_pattern(path))

@@ -1,0 +1,150 @@
+"""File operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class FileInfo(NamedTuple):
+    """A file's full path and its length in bytes."""
+
+    path: str
+    size: int
+
+
+def literal_pattern(path: str) -> str:
+    """A file pattern that matches this path alone, whatever brackets or stars it holds."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
+
+
+def folder_of(prefix: str) -> str:
+    """The folder that holds a path, or the paths that begin with a prefix."""
+    return posixpath.dirname(prefix) or "."
+
+
+class Storage:
+    """The file systems that a session can reach, with the session's Hadoop settings."""
+
+    def __init__(self, spark: SparkSession):
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = self._hadoop.Path
+
+    def is_mounted(self, path: str) -> bool:
+        """Whether the path can be opened as an ordinary operating-system file."""
+        return self.qualify(path).startswith("file:")
+
+    def qualify(self, path: str) -> str:
+        """The absolute path with its scheme."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder has this path."""
+        system, location = self._locate(path)
+        return system.exists(location)
+
+    def match(self, pattern: str) -> list[FileInfo]:
+        """What a file pattern matches, in order of path."""
+        system, location = self._locate(pattern)
+        found = system.globStatus(location) or []
+        return sorted(FileInfo(entry.getPath().toString(), entry.getLen()) for entry in found)
+
+    def matches_any(self, pattern: str) -> bool:
+        """Whether a file pattern matches anything."""
+        system, location = self._locate(pattern)
+        return bool(system.globStatus(location))
+
+    def would_read(self, pattern: str, path: str) -> bool:
+        """Whether a pattern matches a path or its folder, even if neither exists yet."""
+        wanted, steps = self.qualify(pattern).split("/"), self.qualify(path).split("/")
+        return len(steps) - len(wanted) in (0, 1) and all(
+            self._hadoop.GlobPattern(glob).matches(step) for glob, step in zip(wanted, steps)
+        )
+
+    def read(self, path: str, length: int | None = None) -> bytes:
+        """A small file, or the first ``length`` bytes of any."""
+        system, location = self._locate(path)
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readAllBytes() if length is None else stream.readNBytes(length))
+
+    def create(self, path: str, content: bytes) -> None:
+        """Write a small new file that appears whole or not at all; fail if it exists."""
+        system, location = self._locate(path)
+        draft = self._path(f"{folder_of(path)}/_draft-{uuid.uuid4().hex}")
+        with closing(system.create(draft, False)) as stream:
+            stream.write(content)
+        if system.exists(location) or not system.rename(draft, location):
+            raise FileExistsError(path)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file, taking the place of an earlier file at ``target`` in the same step."""
+        system, new = self._locate(target)
+        old = self._path(source)
+        if system.isDirectory(new):
+            raise IsADirectoryError(target)
+        system.mkdirs(new.getParent())
+        if system.exists(new) and not self.is_mounted(target):
+            option = getattr(self._hadoop, "Options$Rename")
+            context = self._hadoop.FileContext.getFileContext(system.getUri(), self._conf)
+            context.rename(old, new, self._array(option, [option.OVERWRITE]))
+        elif not system.rename(old, new):
+            raise OSError(f"could not move {source} to {target}")
+
+    def concatenate(self, parts: Sequence[str], target: str) -> None:
+        """Make the new file ``target`` out of non-empty ``parts`` that lie in its folder.
+
+        HDFS does this without moving any bytes; elsewhere they are streamed across.
+        """
+        system, location = self._locate(target)
+        sources = [self._path(part) for part in parts]
+        if sources and system.hasPathCapability(location, "fs.capability.paths.concat"):
+            system.create(location, False).close()
+            system.concat(location, self._array(self._path, sources))
+            return
+        with closing(system.create(location, False)) as whole:
+            for source in sources:
+                with closing(system.open(source)) as part:
+                    part.transferTo(whole)
+
+    def session_folder(self, parent: str, label: str) -> str:
+        """Make a new folder that is removed when the application ends."""
+        system, folder = self._new_folder(parent, label)
+        system.deleteOnExit(folder)
+        return folder.toString()
+
+    @contextmanager
+    def temporary_folder(
+        self, parent: str, label: str, keep_on_error: bool = False
+    ) -> Iterator[str]:
+        """Make a new folder that is removed when the block ends."""
+        system, folder = self._new_folder(parent, label)
+        keep = keep_on_error
+        try:
+            yield folder.toString()
+            keep = False
+        finally:
+            if not keep:
+                system.delete(folder, True)
+
+    def _new_folder(self, parent: str, label: str):
+        system, folder = self._locate(f"{parent}/{label}-{uuid.uuid4().hex}")
+        if not system.mkdirs(folder):
+            raise OSError(f"could not make {folder.toString()}")
+        return system, system.makeQualified(folder)
+
+    def _locate(self, path: str):
+        location = self._path(path)
+        return location.getFileSystem(self._conf), location
+
+    def _array(self, element_class, items: Sequence):
+        array = self._gateway.new_array(element_class, len(items))
+        for index, item in enumerate(items):
+            array[index] = item
+        return array
