@@ -58,8 +58,8 @@ def segment_accounts(
 
 
 def _assign(shapes: DataFrame, clusters: int, restarts: int, seed: int) -> DataFrame:
-    count = shapes.count()
-    if clusters == 1 or count <= 1:
+    count, varied = shapes.agg(F.count("*"), F.min("shape") != F.max("shape")).first()
+    if clusters == 1 or not varied:
         return shapes.withColumn("cluster_id", F.lit(0))
     # The starting centres are sampled by partition and position, so both are made repeatable.
     tasks = count // _ACCOUNTS_PER_TASK + 1

@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets cached batches shrink to as many partitions as their size needs.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Jobs that repeat a plan batch after batch outgrow the default of 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every start of a stream gets its own class loader, and compiles them all again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

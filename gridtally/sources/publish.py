@@ -153,7 +153,7 @@ def _join_parts(spark: SparkSession, files: Mapping[str, list[FileInfo]]) -> Non
     """Make each new file out of its parts, in their order."""
     storage = Storage(spark)
     total_bytes = sum(part.size for parts in files.values() for part in parts)
-    if total_bytes > DIRECT_COPY_BYTES and all(map(storage.is_mounted, files)):
+    if total_bytes > DIRECT_COPY_BYTES and all(map(storage.mounted_path, files)):
         _copy_in_tasks(spark, files)
         return
     for whole, parts in files.items():
@@ -169,8 +169,9 @@ def _copy_in_tasks(spark: SparkSession, files: Mapping[str, list[FileInfo]]) ->
             whole.seek(piece.offset)
             shutil.copyfileobj(part, whole)
 
+    storage = Storage(spark)
     pieces = [
-        (part.path.removeprefix("file:"), whole.removeprefix("file:"), offset)
+        (storage.mounted_path(part.path), storage.mounted_path(whole), offset)
         for whole, parts in files.items()
         for part, offset in zip(parts, accumulate((part.size for part in parts), initial=0))
     ]

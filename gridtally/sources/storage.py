@@ -5,6 +5,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,15 @@ def folder_of(prefix: str) -> str:
     return posixpath.dirname(prefix) or "."
 
 
+def _replace_mounted(source: Path, target: Path) -> None:
+    """Replace a file in one step, which Hadoop cannot do on a mounted file system."""
+    checksum = target.with_name(f".{target.name}.crc")
+    if checksum.exists():
+        # Hadoop would hold the earlier file's checksum against the new one; it skips an empty one.
+        checksum.write_bytes(b"")
+    source.replace(target)
+
+
 class Storage:
     """The file systems that a session can reach, with the session's Hadoop settings."""
 
@@ -36,9 +46,10 @@ class Storage:
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = self._hadoop.Path
 
-    def is_mounted(self, path: str) -> bool:
-        """Whether the path can be opened as an ordinary operating-system file."""
-        return self.qualify(path).startswith("file:")
+    def mounted_path(self, path: str) -> str | None:
+        """The path as the operating system knows it; None on HDFS or in an object store."""
+        scheme, _, rest = self.qualify(path).partition(":")
+        return rest if scheme == "file" else None
 
     def qualify(self, path: str) -> str:
         """The absolute path with its scheme."""
@@ -90,7 +101,9 @@ class Storage:
         if system.isDirectory(new):
             raise IsADirectoryError(target)
         system.mkdirs(new.getParent())
-        if system.exists(new) and not self.is_mounted(target):
+        if mounted := self.mounted_path(target):
+            _replace_mounted(Path(self.mounted_path(source)), Path(mounted))
+        elif system.exists(new):
             option = getattr(self._hadoop, "Options$Rename")
             context = self._hadoop.FileContext.getFileContext(system.getUri(), self._conf)
             context.rename(old, new, self._array(option, [option.OVERWRITE]))

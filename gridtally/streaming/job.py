@@ -37,19 +37,24 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start from the saved progress, with a trigger such as ``processingTime="1 hour"``."""
-        writer = (
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start from the saved progress.
+
+        The query stops once it has caught up, unless ``every`` gives an interval like "1 hour".
+        """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self._take)
+            .trigger(**trigger)
+            .start()
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process whatever has arrived since the saved progress, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        """``start`` the query and wait for it to end."""
+        self.start(stream, every).awaitTermination()
 
     def _take(self, rows: DataFrame, number: int) -> None:
         """Run the batch once, in full, however often or seldom ``update`` reads it.

@@ -1,13 +1,68 @@
-"""Comparing Spark results with DuckDB SQL over the test tables."""
+"""Building small inputs, and comparing Spark results with each other and with DuckDB SQL."""
 
 import os
+from collections import Counter
+from collections.abc import Iterable
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from gridtally.operators.calendar import donor_calendar
+
+READINGS = "source_file string, account_id string, ts timestamp_ntz, kwh double"
+METER_HEADER = "Account_ID|date|time|kwh|peak_kwh"
+
+
+def at(text: str) -> datetime:
+    """A clock time such as ``2024-01-05 10:15``."""
+    return datetime.fromisoformat(text)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given rows."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def calendar_with(spark: SparkSession, *holidays: date) -> DataFrame:
+    """The donor calendar under these holidays."""
+    return donor_calendar(frame(spark, "holiday date", [(day,) for day in holidays]))
+
+
+def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
+    """Rows as a multiset."""
+    return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+
+
+def write_lines(path: Path, *lines: str) -> str:
+    """Write a text file in which each ``|`` becomes a tab."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines).replace("|", "\t"), encoding="utf-8")
+    return str(path)
+
+
+def read_lines(path: Path) -> list[str]:
+    """A file's first line followed by the others in sorted order, with ``|`` for each tab."""
+    header, *rows = path.read_text(encoding="utf-8").replace("\t", "|").split("\n")[:-1]
+    return [header, *sorted(rows)]
+
+
+def visible_files(folder: Path) -> dict[str, tuple[int, int]]:
+    """The files below a folder that are not hidden, each with its identity and time of change."""
+    found = {path.relative_to(folder): path.stat() for path in folder.rglob("*") if path.is_file()}
+    return {
+        str(path): (status.st_ino, status.st_mtime_ns)
+        for path, status in found.items()
+        if not any(part.startswith((".", "_")) for part in path.parts)
+    }
 
 
 def table_folder(scale: str) -> str:
