@@ -7,9 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from gridtally.functions.times import HOUR
+from gridtally.layouts import plain
 from gridtally.operators.calendar import DONORS, donor_calendar
 from gridtally.operators.customers import CALIFORNIA, State, enrich
 from gridtally.operators.gaps import STANDARD_RULE, GapRule
+from gridtally.operators.holidays import federal_holidays
 from gridtally.operators.reconciliation import DIMENSIONS
 from gridtally.plans import merging
 from gridtally.plans.curation import Curation, curate, curate_pending
@@ -17,7 +19,9 @@ from gridtally.plans.end_to_end import Deliveries, run_all
 from gridtally.plans.reconciliation import Inputs, Outputs, reconcile_files
 from gridtally.queries.catalog import all_queries
 from gridtally.session import session_builder
-from gridtally.sources.feeds import read_customers, read_holidays, read_lookups
+from gridtally.sources.feeds import read_customers, read_holidays, read_lookups, write_holidays
+from gridtally.sources.landing import identify_meter_files, list_files
+from gridtally.sources.publish import write_file
 from gridtally.streaming import inbox, load, monitors, readings
 from gridtally.streaming.reconciliation import LiveReconciliation, arrivals
 
@@ -107,6 +111,17 @@ def _run_all(spark: SparkSession, args: Namespace) -> None:
     run_all(spark, sources, args.output)
 
 
+def _discover(spark: SparkSession, args: Namespace) -> None:
+    """List the files that a curation run would pick up, and which of them are meter files."""
+    files = identify_meter_files(list_files(spark, args.landing, args.max_depth), args.landing)
+    write_file(files, plain(*files.columns), args.target)
+
+
+def _holidays(spark: SparkSession, args: Namespace) -> None:
+    """Write the United States federal holidays of some years as a holiday file."""
+    write_holidays(federal_holidays(spark, *args.years), args.target)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query over Parquet tables, and write its result to a new Parquet folder."""
     all_queries()[args.name](spark, args.tables).write.parquet(args.output)
@@ -173,6 +188,12 @@ def _parser() -> argparse.ArgumentParser:
     command("run-all", _run_all, f"landing holidays customers {filings} lookups output")
     command("merge-logs", _merge_logs, "logs target")
 
+    discover = command("discover", _discover, "landing target")
+    discover.add_argument("--max-depth", type=int, default=1, help="levels of subfolders to search")
+
+    holidays = command("holidays", _holidays, "target")
+    holidays.add_argument("--years", type=int, nargs=2, metavar=("FIRST", "LAST"), required=True)
+
     extracts = command("merge-extracts", _merge_extracts)
     extracts.add_argument("customers", type=_path, nargs="+", help=_PATHS["customers"])
     _add_paths(extracts, "target")
@@ -181,10 +202,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     _add_paths(query, "tables output")
 
-    plain = command("stream", _stream)
-    plain.add_argument("job", choices=_PLAIN_STREAMS)
+    named = command("stream", _stream)
+    named.add_argument("job", choices=_PLAIN_STREAMS)
     for stream in (
-        _add_paths(plain, "inbox output"),
+        _add_paths(named, "inbox output"),
         command("stream-curate", _stream_curate, "inbox holidays output"),
         command("stream-county-load", _stream_county_load, "inbox customers lookups output"),
         command("stream-reconcile", _stream_reconcile, f"inbox {filings} customers lookups output"),

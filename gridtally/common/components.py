@@ -7,8 +7,8 @@ never adds edges, and the number of passes grows with the logarithm of a chain's
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.operators.joins import attach
-from gridtally.sources.scratch import materialize, scratch_folder
+from gridtally.common.joins import attach
+from gridtally.common.scratch import materialize, scratch_folder
 
 
 def least_reachable(links: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.sources.storage import Storage, literal_pattern
+from gridtally.common.storage import Storage, literal_pattern
 
 _SETTING = "spark.checkpoint.dir"
 

@@ -67,10 +67,11 @@ class Storage:
         found = system.globStatus(location) or []
         return sorted(FileInfo(entry.getPath().toString(), entry.getLen()) for entry in found)
 
-    def matches_any(self, pattern: str) -> bool:
-        """Whether a file pattern matches anything."""
+    def last_match(self, pattern: str) -> str | None:
+        """The last path in sorted order that a file pattern matches, if any."""
         system, location = self._locate(pattern)
-        return bool(system.globStatus(location))
+        found = system.globStatus(location)
+        return found[-1].getPath().toString() if found else None
 
     def would_read(self, pattern: str, path: str) -> bool:
         """Whether a pattern matches a path or its folder, even if neither exists yet."""

@@ -8,9 +8,9 @@ most telling clue. Addresses meet only through equal clues, never pair by pair.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.common.joins import attach, broadcast_if_small
 from gridtally.functions.codes import normalised_address
 from gridtally.operators.customers import CALIFORNIA, State, with_zip
-from gridtally.operators.joins import attach, broadcast_if_small
 
 # From the most to the least telling.
 METHODS = ("written_zip", "mistyped_zip", "same_site", "same_street", "same_city")

@@ -6,13 +6,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.common.scratch import materialize
 from gridtally.functions.times import SLOTS_PER_DAY
 from gridtally.functions.values import share_of
 from gridtally.models.features import with_workday
 from gridtally.models.regression import fit_blend
 from gridtally.operators.filings import sound_lines
 from gridtally.operators.readings import measured
-from gridtally.sources.scratch import materialize
 
 _GUESSES = ("typical", "at_recent_pace", "at_last_pace", "naive_kwh")
 _TYPICAL_DAYS = 15

@@ -8,12 +8,12 @@ rest of that day ran. One set of weights, learned from all series, blends those
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.common.scratch import materialize
 from gridtally.functions.values import share_of
 from gridtally.models.features import hourly_levels, with_workday
 from gridtally.models.regression import fit_blend
 from gridtally.operators.estimates import estimate_at
 from gridtally.operators.readings import PER_FILE, measured
-from gridtally.sources.scratch import materialize
 
 _GUESSES = ("by_day", "by_neighbours", "usual")
 # An hour is learned as if its whole block were missing. Blocks start at 02:00, 06:00, 10:00 ...

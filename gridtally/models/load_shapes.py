@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.common.scratch import materialize
 from gridtally.models.features import HOURS
 from gridtally.operators.readings import measured
-from gridtally.sources.scratch import materialize
 
 _ACCOUNTS_PER_TASK = 200_000
 

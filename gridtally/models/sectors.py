@@ -5,10 +5,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.common.scratch import materialize
 from gridtally.functions.values import share_of
 from gridtally.models.features import HOURS, hourly_levels, with_workday
 from gridtally.operators.readings import PER_ACCOUNT, measured
-from gridtally.sources.scratch import materialize
 
 
 def usage_features(readings: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.common.components import least_reachable
+from gridtally.common.joins import attach
+from gridtally.common.ranking import with_positions
 from gridtally.functions.codes import normalised_address
 from gridtally.functions.values import is_filled
-from gridtally.operators.components import least_reachable
-from gridtally.operators.joins import attach
-from gridtally.operators.ranking import with_positions
 
 # 2**14 registers: at most 16 KB per sketch, for a standard error of about 0.8%.
 _SKETCH_BITS = 14

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.common.joins import attach, broadcast_if_small
 from gridtally.functions.codes import county_code, zip_of
 from gridtally.functions.values import is_filled
-from gridtally.operators.joins import attach, broadcast_if_small
 
 ENRICHED_COLUMNS = (
     "account_id",
@@ -114,6 +114,32 @@ def match_failures(customers: DataFrame, lookups: Lookups) -> DataFrame:
     ).where("reason is not null")
 
 
+def ambiguous_keys(customers: DataFrame, lookups: Lookups) -> DataFrame:
+    """The lookup keys that multiply customer rows, with how many customer_rows lead to each.
+
+    Where a key's lookup_rows have just one variant they are plain copies and safe to remove;
+    several variants need a decision.
+    """
+    by_zip = with_zip(customers, lookups.state)
+    zip_counties = lookups.zip_areas.select("zip", "county").distinct()
+    counties = in_state(lookups.counties, lookups.state).withColumnRenamed("county_name", "county")
+
+    def repeated(key: str, lookup: DataFrame, users: DataFrame) -> DataFrame:
+        entries = lookup.groupBy(key).agg(
+            F.count("*").alias("lookup_rows"),
+            F.count_distinct(F.struct(*lookup.columns)).alias("variants"),
+        )
+        uses = users.groupBy(key).agg(F.count("*").alias("customer_rows"))
+        both = entries.where("lookup_rows > 1").join(uses, key)
+        return both.select(F.lit(key).alias("key_column"), "*").withColumnRenamed(key, "key_value")
+
+    return (
+        repeated("naics", lookups.industries, customers)
+        .union(repeated("zip", lookups.zip_areas, by_zip))
+        .union(repeated("county", counties, join_zip(by_zip, zip_counties)))
+    )
+
+
 def account_sectors(customers: DataFrame, industries: DataFrame) -> DataFrame:
     """Each account_id once with every major_sector that any of its rows points to."""
     described = join_industry(customers, industries.select("naics", "major_sector"))

@@ -27,6 +27,11 @@ def _days_back() -> Column:
     return F.datediff("calendar_date", "donor_day")
 
 
+def _donor_mean_and_count() -> tuple[Column, Column]:
+    n_donors = F.sum("donor_readings")
+    return share_of(F.sum("donor_sum"), n_donors).alias("kwh"), n_donors.alias("n_donors")
+
+
 def expand_donors(slots: DataFrame, calendar: DataFrame) -> DataFrame:
     """Repeat each slot per distinct donor day, adding day_class, donor_rank and donor_ts."""
     pairs = F.broadcast(donor_pairs(calendar))
@@ -55,12 +60,8 @@ def estimate_at(
 
     kwh is the plain mean of all donor readings, repeats included, and null if there are none.
     """
-    n_donors = F.sum("donor_readings")
-    return (
-        lookup_donors(slots, readings, calendar, keys)
-        .groupBy(*slots.columns, "day_class")
-        .agg(share_of(F.sum("donor_sum"), n_donors).alias("kwh"), n_donors.alias("n_donors"))
-    )
+    donors = lookup_donors(slots, readings, calendar, keys)
+    return donors.groupBy(*slots.columns, "day_class").agg(*_donor_mean_and_count())
 
 
 def gap_slots(
@@ -92,14 +93,23 @@ def estimate_lineage(
 def estimate_blanks(
     readings: DataFrame, calendar: DataFrame, keys: Sequence[str] = PER_FILE
 ) -> DataFrame:
-    """Estimate the times that were delivered, blank_rows times, but never with a kwh number."""
-    blanks = (
-        readings.groupBy(*keys, "ts")
-        .agg(F.count("*").alias("blank_rows"), F.count("kwh").alias("numbers"))
-        .where("numbers = 0")
-        .drop("numbers")
+    """Estimate the times that were delivered, blank_rows times, but never with a kwh number.
+
+    A time is looked up along with its donors, so one join also tells whether it has a number.
+    """
+    without_number = readings.where("kwh is null")
+    blanks = without_number.groupBy(*keys, "ts").agg(F.count("*").alias("blank_rows"))
+    with_own_day = calendar.withColumn(
+        "donor_days", F.array_append("donor_days", F.col("calendar_date"))
+    )
+    own_numbers = F.sum(F.when(F.col("donor_ts") == F.col("ts"), F.col("donor_readings")))
+    return (
+        lookup_donors(blanks, readings, with_own_day, keys)
+        .groupBy(blanks.columns)
+        .agg(*_donor_mean_and_count(), own_numbers.alias("own_numbers"))
+        .where("own_numbers = 0")
+        .drop("own_numbers")
     )
-    return estimate_at(blanks, readings, calendar, keys).drop("day_class")
 
 
 def fill_gaps(
@@ -147,6 +157,20 @@ def estimate_changes(old: DataFrame, new: DataFrame, keys: Sequence[str] = PER_F
     )
 
 
+def redundant_estimates(estimates: DataFrame, readings: DataFrame) -> DataFrame:
+    """The estimates for an account and time that another file delivers with a kwh number.
+
+    Files are curated one by one, so a resent reading does not withdraw its estimate, and monthly
+    usage counts both. observed_kwh is the mean of the observed_readings.
+    """
+    observed = readings.groupBy("ts", "account_id").agg(
+        F.count("kwh").alias("observed_readings"), F.avg("kwh").alias("observed_kwh")
+    )
+    return estimates.join(observed.where("observed_readings > 0"), ["ts", "account_id"]).select(
+        *PER_FILE, "ts", F.col("kwh").alias("estimated_kwh"), "observed_readings", "observed_kwh"
+    )
+
+
 def lend_readings(
     readings: DataFrame, calendar: DataFrame, keys: Sequence[str] = PER_FILE
 ) -> DataFrame:

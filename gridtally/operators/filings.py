@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.common.joins import broadcast_if_small
 from gridtally.functions.codes import checked_month, checked_year, county_code, filing_period
 from gridtally.functions.values import share_of, to_number
 from gridtally.operators.customers import CALIFORNIA, State, in_state
-from gridtally.operators.joins import broadcast_if_small
 
 
 def stack_filings(feeds: Mapping[str, DataFrame]) -> DataFrame:

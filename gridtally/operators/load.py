@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.common.joins import broadcast_if_small, look_up
+from gridtally.common.scratch import materialize
 from gridtally.functions.times import (
     HOUR,
     QUARTER_HOUR,
@@ -13,9 +15,7 @@ from gridtally.functions.times import (
 )
 from gridtally.functions.values import share_of
 from gridtally.operators.calendar import with_day_class
-from gridtally.operators.joins import attach, broadcast_if_small
 from gridtally.operators.readings import measured
-from gridtally.sources.scratch import materialize
 
 
 def _peak() -> Column:
@@ -28,15 +28,33 @@ def _peak() -> Column:
 
 
 def sector_profiles(readings: DataFrame, sectors: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each sector's mean and spread of kwh per day class and quarter hour of the day."""
+    """Each sector's mean and spread of kwh per day class and quarter hour of the day.
+
+    Every account is reduced to its own profile before sectors are joined. The spread is then that
+    within the accounts plus that between their means.
+    """
+    step = ["major_sector", "day_class", "slot_of_day"]
+    count, own_mean = F.col("count"), F.col("own_mean")
+    profiles = materialize(
+        with_day_class(measured(readings), calendar)
+        .groupBy("account_id", "day_class", slot_of_day("ts").alias("slot_of_day"))
+        .agg(
+            F.count("*").alias("count"),
+            F.avg("kwh").alias("own_mean"),
+            F.var_pop("kwh").alias("own_variance"),
+        )
+        .join(sectors, "account_id")
+    )
+    means = profiles.groupBy(step).agg((F.sum(count * own_mean) / F.sum(count)).alias("mean_kwh"))
+    squares = F.sum(count * (F.col("own_variance") + (own_mean - F.col("mean_kwh")) ** 2))
     return (
-        attach(with_day_class(measured(readings), calendar), sectors, "account_id")
-        .groupBy("major_sector", "day_class", slot_of_day("ts").alias("slot_of_day"))
+        look_up(profiles, means, step)
+        .groupBy(step)
         .agg(
-            F.count("*").alias("readings"),
-            F.count_distinct("account_id").alias("accounts"),
-            F.avg("kwh").alias("mean_kwh"),
-            F.stddev_samp("kwh").alias("stddev_kwh"),
+            F.sum(count).alias("readings"),
+            F.count("*").alias("accounts"),
+            F.max("mean_kwh").alias("mean_kwh"),
+            F.sqrt(share_of(squares, F.sum(count) - 1)).alias("stddev_kwh"),
         )
     )
 
@@ -71,22 +89,20 @@ def coincident_peaks(readings: DataFrame, areas: DataFrame) -> DataFrame:
     ``areas`` holds each pair of account_id and service_area once.
     """
     quarters = measured(readings).select("account_id", period_start("ts").alias("start"), "kwh")
+    members = broadcast_if_small(materialize(areas))
     peaks = (
-        attach(quarters, areas, "account_id")
+        quarters.join(members, "account_id")
         .groupBy("service_area", "start")
         .agg(F.sum("kwh").alias("load"))
         .groupBy("service_area", year_month("start").alias("year_month"))
         .agg(_peak().alias("peak"))
         .select("service_area", "year_month", "peak.start", F.col("peak.load").alias("area_kwh"))
     )
-    # Once stored, the few peaks have a known size and can filter the second scan in place.
-    at_peak = quarters.join(broadcast_if_small(materialize(peaks)), "start")
     return (
-        at_peak.groupBy(
-            "service_area", "year_month", "account_id", F.col("start").alias("peak_start")
-        )
+        look_up(quarters, peaks, "start")
+        .groupBy("service_area", "year_month", "account_id", F.col("start").alias("peak_start"))
         .agg(F.max("area_kwh").alias("area_kwh"), F.sum("kwh").alias("account_kwh"))
-        .join(areas, ["service_area", "account_id"], "left_semi")
+        .join(members, ["service_area", "account_id"], "left_semi")
         .select("service_area", "year_month", "account_id", "peak_start", "area_kwh", "account_kwh")
         .withColumn("peak_share", share_of("account_kwh", "area_kwh"))
     )
@@ -100,7 +116,7 @@ def kwh_quantiles(readings: DataFrame, sectors: DataFrame, accuracy: int = 2000)
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("kwh", [percent / 100 for percent in percents], accuracy)
     return (
-        attach(measured(readings), sectors, "account_id")
+        look_up(measured(readings), sectors, "account_id")
         .groupBy("major_sector", F.hour("ts").alias("hour_of_day"))
         .agg(F.count("*").alias("readings"), quantiles.alias("quantiles"))
         .withColumns({f"p{p}_kwh": F.get("quantiles", i) for i, p in enumerate(percents)})

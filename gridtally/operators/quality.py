@@ -7,6 +7,8 @@ or over one row per day or quarter hour, so the calendar bounds them and not the
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gridtally.common.joins import look_up
+from gridtally.common.ranking import with_positions
 from gridtally.functions.codes import feed_of
 from gridtally.functions.times import (
     DAY,
@@ -22,8 +24,6 @@ from gridtally.functions.times import (
 from gridtally.operators.calendar import with_day_class
 from gridtally.operators.estimates import lend_readings
 from gridtally.operators.gaps import STANDARD_RULE, daily_spans
-from gridtally.operators.joins import attach
-from gridtally.operators.ranking import with_positions
 from gridtally.operators.readings import PER_FILE, measured, valid_readings
 
 
@@ -83,7 +83,7 @@ def overtaken(readings: DataFrame) -> DataFrame:
         .where(F.col("last") > F.col("deadline"))
         .select("ts", *PER_FILE, "deadline")
     )
-    checked = attach(readings, deadlines, ["ts", *PER_FILE])
+    checked = look_up(readings, deadlines, ["ts", *PER_FILE])
     return checked.where(F.col("received_at") > F.col("deadline")).select(readings.columns)
 
 
@@ -129,7 +129,7 @@ def conflicts(readings: DataFrame) -> DataFrame:
         .where("min_kwh < max_kwh")
     )
     return (
-        attach(numbers, disputed, ["ts", "account_id"])
+        look_up(numbers, disputed, ["ts", "account_id"])
         .groupBy("account_id", "ts")
         .agg(
             F.count("*").alias("readings"),
@@ -207,7 +207,7 @@ def spikes(
         .where(F.col("highest") > limit)
     )
     return (
-        attach(numbers, suspects, ["ts", *PER_FILE])
+        look_up(numbers, suspects, ["ts", *PER_FILE])
         .where(F.col("kwh") > limit)
         .select(*PER_FILE, "ts", "kwh", "expected_kwh", "n_donors")
     )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.codes import ESTIMATED, OBSERVED
+from gridtally.functions.codes import ESTIMATED, OBSERVED, is_estimate
 from gridtally.functions.times import format_date, format_time, parse_date, parse_timestamp
 from gridtally.functions.values import evaluated_once, is_filled, to_number
 
@@ -21,8 +21,8 @@ PER_ACCOUNT = ("account_id",)
 _DATE_HEADING = "date"
 
 
-def _timestamp() -> Column:
-    return parse_timestamp("read_date", "read_time")
+def _timestamp(raw: DataFrame) -> Column:
+    return F.col("ts") if "ts" in raw.columns else parse_timestamp("read_date", "read_time")
 
 
 def _with_numbers(rows: DataFrame) -> DataFrame:
@@ -30,16 +30,21 @@ def _with_numbers(rows: DataFrame) -> DataFrame:
     return rows.withColumns(numbers).drop("read_date", "read_time")
 
 
+def with_timestamp(raw: DataFrame) -> DataFrame:
+    """Add ts, null where unreadable. Raw rows that are stored with it are not parsed again."""
+    return raw.withColumn("ts", _timestamp(raw))
+
+
 def parse_readings(raw: DataFrame) -> DataFrame:
     """Type every raw row and add is_valid; a bad time or number becomes null."""
-    typed = _with_numbers(raw.withColumn("ts", _timestamp()))
+    typed = _with_numbers(with_timestamp(raw))
     return typed.withColumn("is_valid", is_filled("account_id") & F.col("ts").isNotNull())
 
 
 def valid_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that have an account and a real date and time, unchanged but for a new ts."""
     with_account = raw.where(is_filled("account_id"))
-    return with_account.withColumn("ts", evaluated_once(_timestamp())).where("ts is not null")
+    return with_account.withColumn("ts", evaluated_once(_timestamp(raw))).where("ts is not null")
 
 
 def valid_readings(raw: DataFrame) -> DataFrame:
@@ -60,7 +65,8 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
         .when(parse_date("read_date").isNull(), "bad_date")
         .otherwise("bad_time")
     )
-    return raw.where(~is_filled("account_id") | _timestamp().isNull()).withColumn("reason", reason)
+    invalid = raw.where(~is_filled("account_id") | _timestamp(raw).isNull())
+    return invalid.withColumn("reason", reason)
 
 
 def drop_header_lines(raw: DataFrame, keep_undated: bool = False) -> DataFrame:
@@ -97,3 +103,12 @@ def split_records(
     fields = [F.get(pieces, index).alias(name) for index, name in enumerate(names)]
     others = [name for name in records.columns if name != column]
     return records.select(*others, *fields, F.array_size(pieces).alias("n_fields"))
+
+
+def drop_repeated_estimates(curated: DataFrame) -> DataFrame:
+    """Keep one of each set of identical estimated rows, as overlapping runs leave them.
+
+    Identical observed rows all stay, because several meters may report under one account.
+    """
+    estimated = is_estimate("status")
+    return curated.where(~estimated).union(curated.where(estimated).distinct())

@@ -10,10 +10,10 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.common.joins import attach
 from gridtally.functions.values import share_of
+from gridtally.layouts import ACCOUNT_USAGE
 from gridtally.operators.customers import Lookups, enrich
-from gridtally.operators.joins import attach
-from gridtally.sources.layouts import ACCOUNT_USAGE
 
 # Each dimension of a cell, as the usage report and as the filing totals name it.
 DIMENSIONS = {
@@ -24,9 +24,14 @@ DIMENSIONS = {
 CELL = ("year_month", "naics", "county_code")
 
 
+def join_usage(enriched: DataFrame, usage: DataFrame) -> DataFrame:
+    """Every enriched customer row with each month of its account's usage."""
+    return enriched.join(usage, "account_id")
+
+
 def account_usage(enriched: DataFrame, usage: DataFrame) -> DataFrame:
-    """The usage report: every enriched customer row with each month of its account's usage."""
-    return enriched.join(usage, "account_id").select(*ACCOUNT_USAGE)
+    """The usage report: ``join_usage`` in the report's fourteen columns."""
+    return join_usage(enriched, usage).select(*ACCOUNT_USAGE)
 
 
 def reconcile(
@@ -115,7 +120,7 @@ def usage_outcomes(
         .otherwise("reconciled")
     )
     return (
-        attach(usage.join(accounts, "account_id", "left"), filed, CELL, "left")
+        attach(usage.join(accounts, "account_id", "left"), filed, list(CELL), "left")
         .groupBy("account_id", "year_month")
         .agg(outcome.alias("outcome"), F.max("sum_kwh").alias("sum_kwh"))
         .groupBy("year_month", "outcome")
@@ -154,7 +159,7 @@ def allocate_totals(report: DataFrame, totals: DataFrame) -> DataFrame:
         .join(cell_totals(totals).where("sum_qfer_kwh is not null"), list(CELL))
     )
     share = F.col("sum_kwh") / F.col("cell_kwh")
-    return attach(users, cells, CELL).select(
+    return attach(users, cells, list(CELL)).select(
         *users.columns,
         share.alias("usage_share"),
         (share * F.col("sum_qfer_kwh")).alias("allocated_kwh"),

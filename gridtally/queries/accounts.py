@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtally.common.scratch import scratch_folder
 from gridtally.functions.times import year_month
 from gridtally.operators import accounts
-from gridtally.sources.scratch import scratch_folder
 from gridtally.sources.stored import Batch, StoredTable
 from gridtally.sources.tables import Tables
 

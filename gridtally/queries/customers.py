@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtally.layouts import CUSTOMERS
 from gridtally.operators import customers
-from gridtally.sources.layouts import CUSTOMERS
 from gridtally.sources.tables import Tables
 
 
@@ -47,3 +47,9 @@ def customer_match_failures(spark: SparkSession, folder: str) -> DataFrame:
     """The customer rows that enrichment drops, with the lookup that failed."""
     tables = Tables(spark, folder)
     return customers.match_failures(tables.customers, tables.lookups)
+
+
+def ambiguous_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The lookup entries to clean up so that the reports stop repeating customers."""
+    tables = Tables(spark, folder)
+    return customers.ambiguous_keys(tables.customers, tables.lookups)

@@ -50,3 +50,19 @@ FROM (SELECT *, CASE
       FROM ({CUSTOMER_ZIPS}) c)
 WHERE reason IS NOT NULL
 """
+
+AMBIGUOUS_KEYS = f"""
+WITH entries(key_column, key_value, entry) AS (
+    SELECT 'naics', naics, i::VARCHAR FROM industry_codes i
+    UNION ALL SELECT 'zip', zip, z::VARCHAR FROM zip_areas z
+    UNION ALL SELECT 'county', county_name, c::VARCHAR FROM county_codes c
+              WHERE state_name = 'California'),
+uses(key_column, key_value) AS (
+    SELECT 'naics', naics FROM customer_accounts
+    UNION ALL SELECT 'zip', zip FROM ({CUSTOMER_ZIPS})
+    UNION ALL SELECT 'county', county
+              FROM ({CUSTOMER_ZIPS}) JOIN (SELECT DISTINCT zip, county FROM zip_areas) USING (zip))
+FROM (SELECT key_column, key_value, count(*) AS lookup_rows, count(DISTINCT entry) AS variants
+      FROM entries GROUP BY ALL HAVING lookup_rows > 1)
+NATURAL JOIN (SELECT *, count(*) AS customer_rows FROM uses GROUP BY ALL)
+"""

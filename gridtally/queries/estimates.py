@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.functions.times import HOUR
+from gridtally.functions.values import to_number
+from gridtally.layouts import CURATED_READINGS
 from gridtally.operators import estimates, readings
 from gridtally.operators.gaps import GapRule
 from gridtally.operators.readings import PER_ACCOUNT, PER_FILE
@@ -40,6 +42,21 @@ def union_readings(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.fill_gaps(tables.readings, tables.calendar)
 
 
+def curate_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that curation would write for every file of the table, with kwh as numbers."""
+    tables = Tables(spark, folder)
+    curated = estimates.fill_raw_gaps(tables["meter_readings"], tables.calendar)
+    numbers = {name: to_number(name) for name in ("kwh", "peak_kwh")}
+    return curated.withColumns(numbers).select("source_file", *CURATED_READINGS)
+
+
+def redundant_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """The estimates that a reading in another file makes needless, and that inflate usage."""
+    tables = Tables(spark, folder)
+    estimated = estimates.estimate_missing(tables.readings, tables.calendar)
+    return estimates.redundant_estimates(estimated, tables.readings)
+
+
 def estimate_across_files(spark: SparkSession, folder: str, max_gap_hours: int = 168) -> DataFrame:
     """Estimates over each account's pooled files; implausibly long gaps stay empty."""
     tables = Tables(spark, folder)

@@ -9,7 +9,7 @@ from gridtally.queries.gaps_sql import (
     gaps_per,
     slots_in,
 )
-from gridtally.queries.readings_sql import TYPED_READINGS, VALID_READINGS
+from gridtally.queries.readings_sql import OBSERVED_ROWS, TYPED_READINGS, VALID_READINGS, number
 
 
 def estimates_at(slots: str, keys: str = PER_FILE) -> str:
@@ -46,6 +46,20 @@ SELECT {PER_FILE}, ts, kwh, 0::DOUBLE AS peak_kwh, 'Y' AS status FROM ({ESTIMATE
 
 FILLED_READINGS = f"SELECT *, 'N' AS status FROM ({TYPED_READINGS}) UNION ALL {ESTIMATED_READINGS}"
 
+CURATED_ROWS = f"""
+SELECT * REPLACE ({number("kwh")} AS kwh, {number("peak_kwh")} AS peak_kwh) FROM ({OBSERVED_ROWS})
+UNION ALL
+SELECT {PER_FILE}, strftime(ts, '%m/%d/%y'), strftime(ts, '%H:%M:%S'), kwh, peak_kwh, status
+FROM ({ESTIMATED_READINGS})
+"""
+
+REDUNDANT_ESTIMATES = f"""
+SELECT e.source_file, account_id, ts, max(e.kwh) AS estimated_kwh, count(*) AS observed_readings,
+       avg(r.kwh) AS observed_kwh
+FROM ({ESTIMATES}) e JOIN ({VALID_READINGS}) r USING (account_id, ts)
+WHERE r.kwh IS NOT NULL GROUP BY ALL
+"""
+
 _POOLED_SLOTS = f"""
 SELECT account_id, ts FROM ({slots_in(gaps_per("account_id"))}) WHERE gap_seconds <= 168 * 3600
 """

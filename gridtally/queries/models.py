@@ -5,17 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.common.scratch import materialize, scratch_folder
 from gridtally.models import donor_weights
 from gridtally.models.addresses import repair_addresses
 from gridtally.models.anomalies import abnormal_days
 from gridtally.models.forecasts import forecast_days, forecast_filings
-from gridtally.models.gap_model import holdout_trial
+from gridtally.models.gap_model import holdout_trial, model_estimates
 from gridtally.models.load_shapes import segment_accounts
 from gridtally.models.raking import rake
 from gridtally.models.sectors import classify_sectors
 from gridtally.operators.customers import account_sectors
+from gridtally.operators.estimates import gap_slots
 from gridtally.operators.reconciliation import variance
-from gridtally.sources.scratch import scratch_folder
 from gridtally.sources.stored import StoredTable
 from gridtally.sources.tables import Tables
 
@@ -33,6 +34,13 @@ def learned_gap_estimates(spark: SparkSession, folder: str) -> DataFrame:
     return holdout_trial(tables.readings, tables.calendar, hide)
 
 
+def learned_missing_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The gap model's estimate for every missing reading, even those without any donor."""
+    tables = Tables(spark, folder)
+    slots = materialize(gap_slots(tables.readings))
+    return model_estimates(slots, tables.readings, tables.calendar)
+
+
 def cluster_load_shapes(
     spark: SparkSession, folder: str, clusters: int = 5, target: str | None = None
 ) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtally.common.scratch import scratch_folder
+from gridtally.layouts import RAW_READINGS
 from gridtally.operators import readings
 from gridtally.operators.readings import PER_FILE
 from gridtally.plans.quarantine import Quarantine
 from gridtally.plans.reading_tables import REJECTED_READING
-from gridtally.sources.layouts import RAW_READINGS
-from gridtally.sources.scratch import scratch_folder
 from gridtally.sources.tables import Tables
 
 
@@ -44,3 +44,8 @@ def format_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The valid readings with their dates and times in the one standard spelling."""
     formatted = readings.format_readings(Tables(spark, folder).readings)
     return formatted.select("source_file", *RAW_READINGS)
+
+
+def distinct_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived rows with each repeated estimate only once; observed rows are left alone."""
+    return readings.drop_repeated_estimates(Tables(spark, folder)["archived_readings"])

@@ -70,3 +70,9 @@ SELECT source_file, account_id, strftime(ts, '%m/%d/%y') AS read_date,
        strftime(ts, '%H:%M:%S') AS read_time, kwh, peak_kwh
 FROM ({VALID_READINGS})
 """
+
+ARCHIVE_WITH_DISTINCT_ESTIMATES = f"""
+FROM archived_readings
+QUALIFY status IS NULL OR status NOT LIKE '%Y%'
+     OR row_number() OVER (PARTITION BY {RAW_FIELDS}, status) = 1
+"""

@@ -2,14 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtally.common.scratch import scratch_folder
+from gridtally.layouts import ACCOUNT_USAGE
 from gridtally.operators import reconciliation
 from gridtally.sources.feeds import read_report
-from gridtally.sources.layouts import ACCOUNT_USAGE
 from gridtally.sources.publish import write_file
-from gridtally.sources.scratch import scratch_folder
 from gridtally.sources.tables import Tables
 
 
+def join_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched customers with their monthly usage and the number of readings behind it."""
+    tables = Tables(spark, folder)
+    return reconciliation.join_usage(tables.enriched_customers, tables.monthly_usage)
+
+
 def account_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's monthly usage with its industry, ZIP, county and service area."""
     return Tables(spark, folder).usage_report

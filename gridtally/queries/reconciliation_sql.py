@@ -2,7 +2,7 @@
 
 from gridtally.queries.customers_sql import ENRICHED_CUSTOMERS
 from gridtally.queries.filings_sql import FILING_TOTALS
-from gridtally.queries.usage_sql import MONTHLY_USAGE
+from gridtally.queries.usage_sql import COUNTED_MONTHLY_USAGE, MONTHLY_USAGE
 
 _MONTH = "year_month = q_yearmonth"
 _INDUSTRY = "naics_cis = naics"
@@ -23,6 +23,7 @@ def beside_totals(report: str, on: str = f"{_MONTH} AND {_INDUSTRY} AND {_COUNTY
     return f"SELECT * FROM ({report}) JOIN ({FILING_TOTALS}) ON {on}"
 
 
+CUSTOMER_USAGE = f"FROM ({ENRICHED_CUSTOMERS}) JOIN ({COUNTED_MONTHLY_USAGE}) USING (account_id)"
 ACCOUNT_USAGE = report_on(MONTHLY_USAGE)
 RECONCILIATION = beside_totals(ACCOUNT_USAGE)
 BY_MONTH_INDUSTRY = beside_totals(ACCOUNT_USAGE, f"{_MONTH} AND {_INDUSTRY}")

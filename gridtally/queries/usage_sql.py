@@ -19,12 +19,14 @@ ESTIMATED_KWH = f"""
 SELECT *, if(status LIKE '%Y%', kwh, NULL) AS estimated_kwh FROM ({_DATED_USAGE})
 """
 
-MONTHLY_USAGE = f"""
+COUNTED_MONTHLY_USAGE = f"""
 SELECT account_id, strftime(read_day, '%y%m') AS year_month, sum(kwh) AS sum_kwh,
-       sum(kwh) FILTER (status LIKE '%Y%') AS sum_extrapolated_value
+       sum(kwh) FILTER (status LIKE '%Y%') AS sum_extrapolated_value, count(*) AS readings
 FROM ({_DATED_USAGE}) GROUP BY ALL
 """
 
+MONTHLY_USAGE = f"SELECT * EXCLUDE (readings) FROM ({COUNTED_MONTHLY_USAGE})"
+
 
 def usage_of(filled: str) -> str:
     """SQL for the monthly usage in flagged readings."""

@@ -1 +1 @@
-"""Everything that touches storage: readers, writers, stored tables and scratch space."""
+"""Readers and writers for delimited files, the landing folder and stored tables."""

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.sources.layouts import Layout
+from gridtally.layouts import Layout
 
 Patterns = str | Sequence[str]
 

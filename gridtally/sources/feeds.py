@@ -3,12 +3,14 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridtally import layouts
+from gridtally.common.storage import Storage, literal_pattern
 from gridtally.functions.values import to_number
 from gridtally.operators.calendar import holiday_dates
 from gridtally.operators.customers import CALIFORNIA, Lookups, State
 from gridtally.operators.filings import stack_filings
-from gridtally.sources import layouts
 from gridtally.sources.delimited import (
     Patterns,
     read_by_position,
@@ -18,7 +20,7 @@ from gridtally.sources.delimited import (
     select_layout,
     split_patterns,
 )
-from gridtally.sources.storage import Storage, literal_pattern
+from gridtally.sources.publish import write_file
 
 # The files that make up each lookup within the lookup folder.
 INDUSTRY_FILES = "naics*.csv"
@@ -31,6 +33,12 @@ def read_holidays(spark: SparkSession, path: str) -> DataFrame:
     return holiday_dates(read_layout(spark, literal_pattern(path), layouts.HOLIDAYS, sep=","))
 
 
+def write_holidays(holidays: DataFrame, path: str) -> None:
+    """Write holidays as a file that ``read_holidays`` accepts and that is easy to edit."""
+    listed = holidays.select(F.concat_ws(",", "holiday", "day_name").alias("line"))
+    write_file(listed, {"line": "date,day_name"}, path)
+
+
 def read_lookups(spark: SparkSession, folder: str, state: State = CALIFORNIA) -> Lookups:
     """The industry, ZIP and county lookups from the tab-separated files of one folder."""
     root = literal_pattern(folder)
@@ -74,4 +82,4 @@ def read_report(spark: SparkSession, path: str, layout: layouts.Layout) -> DataF
 def patterns_in_use(spark: SparkSession, patterns: Patterns) -> list[str]:
     """The patterns that match something; Spark fails on one that does not."""
     storage = Storage(spark)
-    return [pattern for pattern in split_patterns(patterns) if storage.matches_any(pattern)]
+    return [pattern for pattern in split_patterns(patterns) if storage.last_match(pattern)]

@@ -5,24 +5,25 @@ are joined as bytes, and the finished file takes the target's place in one renam
 the earlier file or the new one and nothing in between.
 """
 
-import hashlib
 import os
 import posixpath
 import shutil
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
-from itertools import accumulate
+from itertools import accumulate, batched, count
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.common.joins import is_small
+from gridtally.common.storage import FileInfo, Storage, folder_of, literal_pattern
+from gridtally.layouts import Layout
 from gridtally.sources.delimited import TAB
-from gridtally.sources.layouts import Layout
-from gridtally.sources.storage import FileInfo, Storage, folder_of, literal_pattern
 
 # Up to this many bytes, copying parts directly is quicker than starting tasks to do it.
 DIRECT_COPY_BYTES = 64 * 1024 * 1024
@@ -71,14 +72,24 @@ def write_files(lines: DataFrame, headers: Mapping[str, str], prefix: str) -> No
 
 
 def publish(
-    spark: SparkSession, moves: Iterable[Move], on_published: Callable[[str], None] | None = None
+    spark: SparkSession,
+    moves: Sequence[Move],
+    on_published: Callable[[str], None] | None = None,
+    at_once: int = 1,
 ) -> None:
-    """Rename staged files to their targets in the order given, reporting each target."""
+    """Rename staged files to their targets in the order given, reporting each target.
+
+    Remote renames mostly wait, so ``at_once`` of them may run together. The last file always
+    follows all others, and so can stand for the whole set being in place.
+    """
     storage = Storage(spark)
-    for staged, target in moves:
-        storage.move(staged, target)
-        if on_published:
-            on_published(target)
+    with ThreadPoolExecutor(at_once) as pool:
+        for group in (*batched(moves[:-1], at_once), moves[-1:]):
+            renames = [(pool.submit(storage.move, *move), move.target) for move in group]
+            for rename, target in renames:
+                rename.result()
+                if on_published:
+                    on_published(target)
 
 
 def stage_file(rows: DataFrame, layout: Layout, target: str, staging: str) -> Move:
@@ -108,7 +119,7 @@ def stage_files(
     spark = lines.sparkSession
     storage = Storage(spark)
     folder = f"{staging}/{uuid.uuid4().hex}"
-    _write_parts(lines, headers, folder)
+    subfolders = _write_parts(lines, headers, folder)
 
     parts_in = defaultdict(list)
     for part in storage.match(f"{literal_pattern(folder)}/file=*/part-*"):
@@ -116,32 +127,44 @@ def stage_files(
 
     moves, split_files = [], {}
     for name, header in headers.items():
-        file_folder = f"{folder}/file={hashlib.sha1(name.encode()).hexdigest()}"
-        parts = parts_in[file_folder]
+        parts = parts_in[subfolders[name]]
         staged = parts[0].path
         if len(parts) > 1:
-            staged = f"{file_folder}/whole"
+            staged = f"{subfolders[name]}/whole"
             split_files[staged] = _header_first(storage, parts, header)
         moves.append(Move(staged, prefix + name))
     _join_parts(spark, split_files)
     return moves
 
 
-def _write_parts(lines: DataFrame, headers: Mapping[str, str], folder: str) -> None:
-    """Write one subfolder of parts per file; the header opens one of its parts."""
-    first_lines = lines.sparkSession.createDataFrame(
+def _write_parts(lines: DataFrame, headers: Mapping[str, str], folder: str) -> dict[str, str]:
+    """Write each file's parts, one of which the header opens, and return its subfolder by name."""
+    spark = lines.sparkSession
+    first_lines = spark.createDataFrame(
         pa.table({"name": list(headers), "line": list(headers.values())})
     )
-    (
-        first_lines.withColumn("is_data", F.lit(False))
-        .unionByName(lines.select("name", "line", F.lit(True).alias("is_data")))
-        .hint("rebalance", "name")
-        .select(F.sha1("name").alias("file"), "is_data", "line")
-        .sortWithinPartitions("file", "is_data")
-        .drop("is_data")
-        .write.partitionBy("file")
-        .text(folder, compression="none")
+    number, numbers = _numbering(first_lines, len(headers))
+    rows = first_lines.select(number, F.lit(False).alias("is_data"), "line").union(
+        lines.select(number, F.lit(True), "line")
+    )
+    # Spark sizes tasks by bytes, and would leave many tiny files to a single one.
+    spread = (
+        rows.repartition(spark.sparkContext.defaultParallelism, "file")
+        if is_small(lines)
+        else rows.hint("rebalance", "file")
     )
+    ordered = spread.sortWithinPartitions("file", "is_data").drop("is_data")
+    ordered.write.partitionBy("file").text(folder, compression="none")
+    return {name: f"{folder}/file={number}" for name, number in numbers.items()}
+
+
+def _numbering(files: DataFrame, total: int) -> tuple[Column, dict[str, int]]:
+    """A hash under which no two file names collide; it stands for them in shuffles and paths."""
+    for seed in count():
+        number = F.xxhash64("name", F.lit(seed)).alias("file")
+        numbers = dict(files.select("name", number).collect())
+        if len(set(numbers.values())) == total:
+            return number, numbers
 
 
 def _header_first(storage: Storage, parts: list[FileInfo], header: str) -> list[FileInfo]:

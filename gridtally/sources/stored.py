@@ -3,13 +3,14 @@
 import json
 import uuid
 from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.common.storage import Storage, literal_pattern
 from gridtally.sources.delimited import no_rows
-from gridtally.sources.storage import Storage, literal_pattern
 
 # The partitions of a table that is kept by a hash of its key. Each may hold many files.
 KEY_BUCKETS = 16
@@ -22,6 +23,18 @@ class Batch(NamedTuple):
     number: int = 0
 
 
+@dataclass
+class _Index:
+    """The folders of each partition, and the last batch number taken from each source."""
+
+    version: int = 0
+    partitions: dict[str, list[str]] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+
+    def includes(self, batch: Batch | None) -> bool:
+        return batch is not None and self.batches.get(batch.source, -1) >= batch.number
+
+
 class StoredTable:
     """A partitioned Parquet table with a single writer, whose changes are all-or-nothing.
 
@@ -43,46 +56,38 @@ class StoredTable:
 
     def partitions(self) -> dict[str, list[str]]:
         """The folders of each partition, relative to the table."""
-        return self._index()["partitions"]
+        return self._index().partitions
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which these rows fall."""
         return [name for (name,) in rows.select(self._partition).distinct().collect()]
 
+    def includes(self, batch: Batch) -> bool:
+        """Whether this batch has been written already."""
+        return self._index().includes(batch)
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table as it is now, or only some partitions. Later writes do not affect it."""
-        stored = self.partitions()
-        wanted = stored if partitions is None else set(partitions)
-        folders = [folder for name in wanted for folder in stored.get(name, [])]
-        if not folders:
-            return self._empty
-        paths = [literal_pattern(f"{self._path}/{folder}") for folder in sorted(folders)]
-        return self._spark.read.schema(self._empty.schema).parquet(*paths)
-
-    def includes(self, batch: Batch | None) -> bool:
-        """Whether this batch has been written already."""
-        return batch is not None and self._index()["batches"].get(batch.source, -1) >= batch.number
+        index = self._index()
+        return self._read(index, index.partitions if partitions is None else partitions)
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add the rows, unless the batch has been written before."""
-        if not self.includes(batch):
-            stored = self.partitions()
-            for name, folders in self._write(rows).items():
-                stored[name] = stored.get(name, []) + folders
-            self._commit(stored, batch)
+        index = self._index()
+        if not index.includes(batch):
+            for name, folder in self._write(rows).items():
+                index.partitions.setdefault(name, []).append(folder)
+            self._commit(index, batch)
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[str] = (), batch: Batch | None = None
     ) -> None:
         """Replace the partitions that the rows fall into; the named ones even with nothing."""
-        if not self.includes(batch):
-            emptied = set(partitions)
-            kept = {name: at for name, at in self.partitions().items() if name not in emptied}
-            self._commit(kept | self._write(rows), batch)
+        self._replace(self._index(), rows, partitions, batch)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._commit(self._write(rows), None)
+        """Replace the whole table. Given its own rows, this compacts many appended files."""
+        self.replace(rows, self.partitions())
 
     def merge(
         self,
@@ -92,17 +97,16 @@ class StoredTable:
     ) -> list[str]:
         """Rewrite the partitions that ``changes`` fall into, and return their names.
 
-        ``combine`` gets their stored rows together with the changes and returns their new content.
-        Give ``batch`` if combining the same changes twice would do harm, as it does for sums.
+        ``combine`` gets their stored rows together with the changes, which are read twice, and
+        returns their new content. Give ``batch`` if combining the same changes again would do
+        harm, as it does for sums.
         """
-        changes = changes.select(self._empty.columns).persist()
-        try:
-            touched = self.partitions_of(changes)
-            if touched:
-                self.replace(combine(self.read(touched).unionByName(changes)), touched, batch)
-            return touched
-        finally:
-            changes.unpersist()
+        index, touched = self._index(), self.partitions_of(changes)
+        if touched:
+            stored = self._read(index, touched)
+            combined = combine(stored.union(changes.select(stored.columns)))
+            self._replace(index, combined, touched, batch)
+        return touched
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses. They are left for the site's retention job."""
@@ -110,24 +114,36 @@ class StoredTable:
         found = self._storage.match(f"{literal_pattern(self._path)}/data/*/part=*")
         return [entry.path for entry in found if entry.path not in live]
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _read(self, index: _Index, partitions: Iterable[str]) -> DataFrame:
+        folders = {folder for name in partitions for folder in index.partitions.get(name, [])}
+        paths = [literal_pattern(f"{self._path}/{folder}") for folder in sorted(folders)]
+        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+
+    def _replace(
+        self, index: _Index, rows: DataFrame, partitions: Iterable[str], batch: Batch | None
+    ) -> None:
+        if not index.includes(batch):
+            for name in partitions:
+                index.partitions.pop(name, None)
+            index.partitions |= {name: [folder] for name, folder in self._write(rows).items()}
+            self._commit(index, batch)
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
         typed = rows.to(self._empty.schema).withColumn("part", self._partition)
         typed.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self._path}/{folder}")
         written = self._storage.match(f"{literal_pattern(self._path)}/{folder}/part=*")
         names = (entry.path.rpartition("/part=")[2] for entry in written)
-        return {name: [f"{folder}/part={name}"] for name in names}
+        return {name: f"{folder}/part={name}" for name in names}
 
-    def _index(self) -> dict:
-        versions = self._storage.match(f"{literal_pattern(self._path)}/index/*.json")
-        if not versions:
-            return {"version": 0, "partitions": {}, "batches": {}}
-        return json.loads(self._storage.read(versions[-1].path))
+    def _index(self) -> _Index:
+        latest = self._storage.last_match(f"{literal_pattern(self._path)}/index/*.json")
+        return _Index(**json.loads(self._storage.read(latest))) if latest else _Index()
 
-    def _commit(self, partitions: dict[str, list[str]], batch: Batch | None) -> None:
-        index = self._index()
-        index.update(version=index["version"] + 1, partitions=partitions)
+    def _commit(self, index: _Index, batch: Batch | None) -> None:
+        """Write the next index, failing if another writer has done so meanwhile."""
+        index.version += 1
         if batch is not None:
-            index["batches"][batch.source] = batch.number
-        path = f"{self._path}/index/{index['version']:012d}.json"
-        self._storage.create(path, json.dumps(index).encode())
+            index.batches[batch.source] = batch.number
+        path = f"{self._path}/index/{index.version:012d}.json"
+        self._storage.create(path, json.dumps(asdict(index)).encode())

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gridtally.sources.scratch import job_folder, materialize
+from gridtally.common.scratch import job_folder, materialize
 from gridtally.sources.stored import Batch
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.common.joins import broadcast_if_small
+from gridtally.common.scratch import materialize
 from gridtally.functions.times import HOUR, add_seconds, period_start, year_month
 from gridtally.operators.customers import memberships
-from gridtally.operators.joins import broadcast_if_small
 from gridtally.operators.readings import measured, valid_readings
 from gridtally.plans.reading_tables import READING
-from gridtally.sources.scratch import materialize
 from gridtally.sources.stored import Batch, StoredTable
 from gridtally.streaming.job import StreamJob
 

@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.common.joins import broadcast_if_small
+from gridtally.common.scratch import materialize
 from gridtally.operators.filings import filed_amounts
-from gridtally.operators.joins import broadcast_if_small
 from gridtally.operators.reconciliation import CELL, cell_totals
 from gridtally.operators.usage import dated_usage, monthly_usage
-from gridtally.sources.scratch import materialize
 from gridtally.sources.stored import Batch, StoredTable
 from gridtally.streaming.job import StreamJob
 

@@ -100,7 +100,10 @@ def write_tables(folder: Path, seed: int = 1) -> None:
         "meter_readings": (f"source_file {raw} received_at", _meter_readings(rng)),
         "landing_files": ("source_file header_line modified_at", _landing_files(rng)),
         "archived_readings": (f"{raw} status", _archived_readings(rng)),
-        "customer_accounts": ("account_id service_address naics feed extract_date", _customers(rng)),
+        "customer_accounts": (
+            "account_id service_address naics feed extract_date",
+            _customers(rng),
+        ),
         "filings_north": ("filing_year filing_month county_code naics kwh", _filings(rng)),
         "filings_south": ("yr mo county_no naics_code sales_kwh", _filings(rng)),
         "audit_log": (

@@ -9,8 +9,8 @@ from math import ceil
 import pytest
 from pyspark.sql import functions as F
 
+from gridtally.common.components import least_reachable
 from gridtally.operators.accounts import daily_sketches, reporting_accounts, sample_by_industry
-from gridtally.operators.components import least_reachable
 from gridtally.queries.accounts import approx_reporting_accounts, sample_accounts_by_industry
 from gridtally.queries.readings_sql import HAS_ACCOUNT, VALID_READINGS
 from gridtally.queries.usage import approx_kwh_quantiles
@@ -43,7 +43,8 @@ def test_sketches_stay_small_and_combine_closely_for_many_accounts(spark):
 def test_quantiles_are_values_near_their_rank(spark, tables):
     exact = f"""SELECT major_sector, hour(ts) AS hour, list(kwh ORDER BY kwh) AS ordered
                 FROM ({SECTOR_READINGS}) GROUP BY ALL"""
-    groups = {(r["major_sector"], r["hour"]): r["ordered"] for r in run_sql(exact, tables).to_pylist()}
+    rows = run_sql(exact, tables).to_pylist()
+    groups = {(row["major_sector"], row["hour"]): row["ordered"] for row in rows}
     for sector, hour, count, *estimates in approx_kwh_quantiles(spark, tables).collect():
         values = groups.pop((sector, hour))
         assert count == len(values)

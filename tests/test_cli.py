@@ -1,8 +1,10 @@
 import pytest
+from pandas.tseries.holiday import USFederalHolidayCalendar
 
 from gridtally.cli import main
 from gridtally.queries.catalog import all_queries
 from gridtally.queries.gaps_sql import GAPS
+from gridtally.sources.feeds import read_holidays
 from gridtally.streaming.monitors import OpenGaps
 from tests.support import METER_HEADER, assert_matches_sql, read_lines, write_lines
 
@@ -40,3 +42,17 @@ def test_stream_catches_up_and_stops(spark, tmp_path):
 
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in all_queries().values())
+
+
+def test_discover_writes_the_listing(spark, tmp_path):
+    write_lines(tmp_path / "in/x/a.csv", METER_HEADER)
+    main(["discover", f"{tmp_path}/in", f"{tmp_path}/found.csv"])
+    name, depth, size, _, is_meter_file = read_lines(tmp_path / "found.csv")[1].split("|")
+    assert (name, depth, size, is_meter_file) == ("x/a.csv", "1", "34", "true")
+
+
+def test_the_federal_holidays_are_those_that_pandas_knows(spark, tmp_path):
+    main(["holidays", f"{tmp_path}/holidays.csv", "--years", "2012", "2030"])
+    written = read_holidays(spark, f"{tmp_path}/holidays.csv").collect()
+    expected = USFederalHolidayCalendar().holidays("2012-01-01", "2030-12-31")
+    assert sorted(day for (day,) in written) == list(expected.date)

@@ -43,8 +43,8 @@ def test_dates_take_both_year_forms_and_never_roll_over(check):
 
 
 def test_holidays_may_also_be_iso_dates(check):
-    day = date(2024, 1, 9)
-    check(times.parse_holiday, {"01/09/24": day, " 2024-01-09": day, "2024-1-9": None, "2024": None})
+    sound = dict.fromkeys(["01/09/24", " 2024-01-09"], date(2024, 1, 9))
+    check(times.parse_holiday, sound | dict.fromkeys(["2024-1-9", "2024"]))
 
 
 def test_timestamps_ignore_daylight_saving(check):

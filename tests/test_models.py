@@ -19,7 +19,7 @@ from gridtally.models.sectors import classify_sectors
 from gridtally.operators.customers import account_sectors
 from gridtally.queries import models
 from gridtally.queries.filings_sql import SOUND_LINES
-from gridtally.queries.gaps_sql import CALENDAR, DONOR_DAYS
+from gridtally.queries.gaps_sql import CALENDAR, DONOR_DAYS, MISSING_SLOTS
 from gridtally.queries.readings_sql import MEASURED_READINGS
 from gridtally.queries.reconciliation_sql import VARIANCE
 from gridtally.sources.tables import Tables
@@ -110,6 +110,11 @@ def test_the_gap_model_never_sees_hidden_values(spark, awkward_tables):
     assert_same_rows(first, second)
 
 
+def test_the_gap_model_fills_every_missing_slot(spark, tables):
+    filled = models.learned_missing_readings(spark, tables).where(F.abs("learned_kwh") < 1e9)
+    assert_matches_sql(filled.drop("learned_kwh"), MISSING_SLOTS, tables)
+
+
 def test_the_daily_forecast_beats_repeating_the_day_before(spark, large):
     result = models.forecast_daily_usage(spark, large)
     sql = f"""

@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gridtally.common.storage import Storage
+from gridtally.layouts import plain
 from gridtally.sources import publish
-from gridtally.sources.layouts import plain
-from gridtally.sources.storage import Storage
 from tests.support import frame, read_lines, write_lines
 
 

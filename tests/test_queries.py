@@ -37,11 +37,14 @@ SQL_OF = {
     customers.county_code: customers_sql.ACCOUNT_COUNTY_CODES,
     customers.enrich_customers: customers_sql.ENRICHED_CUSTOMERS,
     customers.customer_match_failures: customers_sql.MATCH_FAILURES,
+    customers.ambiguous_lookup_keys: customers_sql.AMBIGUOUS_KEYS,
     estimates.lookup_donors: estimates_sql.DONOR_SUMS,
     estimates.estimate_missing_readings: estimates_sql.ESTIMATES,
     estimates.estimate_lineage: estimates_sql.ESTIMATE_LINEAGE,
     estimates.flag_estimated: estimates_sql.ESTIMATED_READINGS,
     estimates.union_readings: estimates_sql.FILLED_READINGS,
+    estimates.curate_readings: estimates_sql.CURATED_ROWS,
+    estimates.redundant_estimates: estimates_sql.REDUNDANT_ESTIMATES,
     estimates.estimate_across_files: estimates_sql.POOLED_ESTIMATES,
     estimates.estimate_blank_readings: estimates_sql.BLANK_ESTIMATES,
     estimates.interpolate_short_gaps: estimates_sql.INTERPOLATED_SLOTS,
@@ -81,6 +84,8 @@ SQL_OF = {
     readings.drop_repeated_headers: readings_sql.ARCHIVE_WITHOUT_HEADERS,
     readings.flag_observed: readings_sql.OBSERVED_ROWS,
     readings.format_readings: readings_sql.FORMATTED_READINGS,
+    readings.distinct_estimates: readings_sql.ARCHIVE_WITH_DISTINCT_ESTIMATES,
+    reconciliation.join_usage: reconciliation_sql.CUSTOMER_USAGE,
     reconciliation.account_usage_report: reconciliation_sql.ACCOUNT_USAGE,
     reconciliation.account_usage: reconciliation_sql.ACCOUNT_USAGE,
     reconciliation.reconcile_by_cell: reconciliation_sql.RECONCILIATION,

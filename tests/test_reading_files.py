@@ -1,9 +1,14 @@
 import pytest
 
-from gridtally.sources import layouts
+from gridtally import layouts
 from gridtally.sources.delimited import MissingColumnError, read_delimited, split_patterns
 from gridtally.sources.feeds import read_customers, read_filings, read_holidays
-from gridtally.sources.landing import describe_files, list_files, read_delivery
+from gridtally.sources.landing import (
+    describe_files,
+    identify_meter_files,
+    list_files,
+    read_delivery,
+)
 from tests.support import METER_HEADER, bag, write_lines
 
 
@@ -69,13 +74,15 @@ def test_listing_depends_on_ending_depth_and_visibility(spark, tmp_path):
 
 def test_only_the_first_line_is_the_header_even_when_files_are_split(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "200"})
-    folder = f"{tmp_path}/in"
-    write_lines(tmp_path / "in/meter.csv", *[METER_HEADER] * 30, "||||")
-    write_lines(tmp_path / "in/other.csv", "name|note", *["x|kwh"] * 100)
+    folder = f"{tmp_path}/in é"
+    write_lines(tmp_path / "in é/meter.csv", *[METER_HEADER] * 30, "||||")
+    write_lines(tmp_path / "in é/other.csv", "name|note", *["x|kwh"] * 100)
     files = list_files(spark, folder)
     delivery = read_delivery(files, folder, f"{tmp_path}/work")
     for described in (delivery.files, describe_files(files, folder)):
         assert bag(described.select("source_file", "rows_read", "is_meter_file")) == bag(
             [("meter.csv", 30, True), ("other.csv", 100, False)]
         )
+    kinds = identify_meter_files(files, folder).select("source_file", "is_meter_file")
+    assert bag(kinds) == bag([("meter.csv", True), ("other.csv", False)])
     assert bag(delivery.rows.select("read_date")) == {("date",): 29, (None,): 1}

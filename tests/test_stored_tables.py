@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gridtally.common.scratch import job_folder, materialize
 from gridtally.plans.customer_tables import CustomerHistory, CustomerMaster, extract_dates
 from gridtally.plans.quarantine import Quarantine
 from gridtally.plans.reading_tables import (
@@ -10,7 +11,6 @@ from gridtally.plans.reading_tables import (
     monthly_deliveries,
 )
 from gridtally.queries import estimates_sql, incremental_sql, readings_sql
-from gridtally.sources.scratch import job_folder, materialize
 from gridtally.sources.stored import Batch, StoredTable
 from gridtally.sources.tables import Tables
 from tests.support import assert_matches_sql, at, bag, frame
