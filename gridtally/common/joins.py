@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 
 from gridtally.common.scratch import materialize
 
-SMALL_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 16 * 1024 * 1024
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether Spark's estimate from the sizes of the table's files is within ``SMALL_BYTES``."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= SMALL_BYTES
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, which it derives from that of the files it reads."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table for broadcast if it is small; a larger one is joined through a shuffle."""
-    return F.broadcast(table) if is_small(table) else table
+    return F.broadcast(table) if estimated_bytes(table) <= BROADCAST_BYTES else table
 
 
 def attach(

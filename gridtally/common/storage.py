@@ -34,6 +34,7 @@ def _replace_mounted(source: Path, target: Path) -> None:
     if checksum.exists():
         # Hadoop would hold the earlier file's checksum against the new one; it skips an empty one.
         checksum.write_bytes(b"")
+    target.parent.mkdir(parents=True, exist_ok=True)
     source.replace(target)
 
 
@@ -48,7 +49,7 @@ class Storage:
 
     def mounted_path(self, path: str) -> str | None:
         """The path as the operating system knows it; None on HDFS or in an object store."""
-        scheme, _, rest = self.qualify(path).partition(":")
+        scheme, _, rest = (path if ":/" in path else self.qualify(path)).partition(":")
         return rest if scheme == "file" else None
 
     def qualify(self, path: str) -> str:
@@ -97,14 +98,15 @@ class Storage:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file, taking the place of an earlier file at ``target`` in the same step."""
+        if mounted := self.mounted_path(target):
+            _replace_mounted(Path(self.mounted_path(source)), Path(mounted))
+            return
         system, new = self._locate(target)
         old = self._path(source)
         if system.isDirectory(new):
             raise IsADirectoryError(target)
         system.mkdirs(new.getParent())
-        if mounted := self.mounted_path(target):
-            _replace_mounted(Path(self.mounted_path(source)), Path(mounted))
-        elif system.exists(new):
+        if system.exists(new):
             option = getattr(self._hadoop, "Options$Rename")
             context = self._hadoop.FileContext.getFileContext(system.getUri(), self._conf)
             context.rename(old, new, self._array(option, [option.OVERWRITE]))

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.models.regression import solve, summed_products, weighted_sum
+from gridtally.operators.blocks import pack, unpack
 from gridtally.operators.calendar import DONORS
-from gridtally.operators.estimates import lend_readings
-from gridtally.operators.readings import PER_FILE, measured
+from gridtally.operators.comparisons import beside_donors
+from gridtally.operators.readings import PER_FILE
 
 
 def learn_donor_weights(
@@ -20,20 +21,12 @@ def learn_donor_weights(
     A case is a series' mean kwh at one time whose donor days all differ and all have one too.
     """
     lent = [f"kwh_{rank}" for rank in range(1, donors + 1)]
-    means = [
-        F.avg(F.when(F.col("donor_rank") == rank, F.col("kwh"))).alias(f"kwh_{rank}")
-        for rank in range(donors + 1)
-    ]
-    cases = (
-        lend_readings(measured(readings), calendar)
-        .groupBy("ts", *PER_FILE, "day_class")
-        .agg(*means)
-        .dropna(subset=["kwh_0", *lent])
-    )
-    equal_error = F.col("kwh_0") - weighted_sum(lent, [1 / donors] * donors)
+    means = pack(readings, PER_FILE, kwh="avg(kwh)")
+    cases = unpack(beside_donors(means, calendar, ["kwh"], donors)).dropna(subset=["kwh", *lent])
+    equal_error = F.col("kwh") - weighted_sum(lent, [1 / donors] * donors)
     classes = cases.groupBy("day_class").agg(
         F.count("*").alias("cases"),
-        summed_products([*lent, "kwh_0"]),
+        summed_products([*lent, "kwh"]),
         F.sqrt(F.avg(equal_error * equal_error)),
     )
 

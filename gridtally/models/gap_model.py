@@ -12,8 +12,9 @@ from gridtally.common.scratch import materialize
 from gridtally.functions.values import share_of
 from gridtally.models.features import hourly_levels, with_workday
 from gridtally.models.regression import fit_blend
+from gridtally.operators.blocks import pack, unpack
 from gridtally.operators.estimates import estimate_at
-from gridtally.operators.readings import PER_FILE, measured
+from gridtally.operators.readings import PER_FILE
 
 _GUESSES = ("by_day", "by_neighbours", "usual")
 # An hour is learned as if its whole block were missing. Blocks start at 02:00, 06:00, 10:00 ...
@@ -39,8 +40,8 @@ def model_estimates(slots: DataFrame, readings: DataFrame, calendar: DataFrame)
 
 def holdout_trial(readings: DataFrame, calendar: DataFrame, hide: Column) -> DataFrame:
     """Hide the times where ``hide`` holds, and set the rule and the model beside the truth."""
-    points = materialize(measured(readings).groupBy(*PER_FILE, "ts").agg(F.avg("kwh").alias("kwh")))
-    hidden = points.where(hide).withColumnRenamed("kwh", "actual_kwh")
+    points = unpack(materialize(pack(readings, PER_FILE, kwh="avg(kwh)"))).where("kwh is not null")
+    hidden = points.where(hide).select(*PER_FILE, "ts", F.col("kwh").alias("actual_kwh"))
     visible = points.where(~hide)
     by_rule = estimate_at(hidden, visible, calendar).withColumnRenamed("kwh", "donor_kwh")
     return model_estimates(materialize(by_rule.drop("day_class", "n_donors")), visible, calendar)

@@ -11,7 +11,8 @@ from gridtally.common.scratch import materialize
 from gridtally.models.features import HOURS
 from gridtally.operators.readings import measured
 
-_ACCOUNTS_PER_TASK = 200_000
+_ACCOUNTS_PER_TASK = 100_000
+_MIN_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ def _assign(shapes: DataFrame, clusters: int, restarts: int, seed: int) -> DataF
     if clusters == 1 or not varied:
         return shapes.withColumn("cluster_id", F.lit(0))
     # The starting centres are sampled by partition and position, so both are made repeatable.
-    tasks = count // _ACCOUNTS_PER_TASK + 1
+    tasks = max(count // _ACCOUNTS_PER_TASK, _MIN_TASKS)
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
     ordered = vectors.repartition(tasks, "account_id").sortWithinPartitions("account_id")
     k_means = KMeans(predictionCol="cluster_id", k=clusters, maxIter=100)

@@ -13,7 +13,7 @@ _RANK_TOLERANCE = 1e-12
 def summed_products(columns: Sequence[str], weight: Column | float = 1.0) -> Column:
     """An aggregate: the upper triangle, row by row, of the sums of all pairwise products."""
     pairs = ((a, b) for index, a in enumerate(columns) for b in columns[index:])
-    return F.array([F.zeroifnull(F.sum(F.col(a) * F.col(b) * weight)) for a, b in pairs])
+    return F.array([F.zeroifnull(F.sum(F.col(a) * weight * F.col(b))) for a, b in pairs])
 
 
 def solve(products: Sequence[float], features: int) -> tuple[list[float], float]:

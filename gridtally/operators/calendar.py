@@ -25,6 +25,11 @@ def holiday_dates(listed: DataFrame) -> DataFrame:
     return listed.select(parse_holiday("holiday_date").alias("holiday")).dropna()
 
 
+def look_back_days(donors: int = DONORS) -> int:
+    """The number of days before a date within which all its donor days lie."""
+    return 7 * (donors // 2 + 1)
+
+
 def donor_calendar(holidays: DataFrame, donors: int = DONORS) -> DataFrame:
     """One row per calendar_date with its day_class and its donor_days, nearest first.
 
@@ -35,7 +40,7 @@ def donor_calendar(holidays: DataFrame, donors: int = DONORS) -> DataFrame:
     """
     if donors < 1:
         raise ValueError("an estimate needs at least one donor day")
-    look_back = 7 * (donors // 2 + 1)
+    look_back = look_back_days(donors)
     day, recent = F.col("calendar_date"), F.col("recent_holidays")
     earlier = F.reverse(F.sequence(F.date_sub(day, look_back), F.date_sub(day, 1)))
     weekend_days = F.slice(F.filter(earlier, _is_weekend), 1, donors)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.times import DAY, add_seconds, second_of_day, seconds_between
 from gridtally.functions.values import share_of
+from gridtally.operators.blocks import pack, values_at
 from gridtally.operators.calendar import donor_pairs
 from gridtally.operators.gaps import STANDARD_RULE, GapRule, detect_gaps, missing_slots
 from gridtally.operators.readings import (
+    PER_ACCOUNT,
     PER_FILE,
     flag_estimated,
     flag_observed,
@@ -23,10 +25,6 @@ from gridtally.operators.readings import (
 )
 
 
-def _days_back() -> Column:
-    return F.datediff("calendar_date", "donor_day")
-
-
 def _donor_mean_and_count() -> tuple[Column, Column]:
     n_donors = F.sum("donor_readings")
     return share_of(F.sum("donor_sum"), n_donors).alias("kwh"), n_donors.alias("n_donors")
@@ -37,7 +35,7 @@ def expand_donors(slots: DataFrame, calendar: DataFrame) -> DataFrame:
     pairs = F.broadcast(donor_pairs(calendar))
     return (
         slots.join(pairs, F.to_date("ts") == F.col("calendar_date"))
-        .withColumn("donor_ts", add_seconds("ts", -_days_back() * DAY))
+        .withColumn("donor_ts", add_seconds("ts", F.datediff("donor_day", "calendar_date") * DAY))
         .drop("calendar_date", "donor_day")
     )
 
@@ -46,10 +44,8 @@ def lookup_donors(
     slots: DataFrame, readings: DataFrame, calendar: DataFrame, keys: Sequence[str] = PER_FILE
 ) -> DataFrame:
     """``expand_donors`` with what was observed at each donor_ts: donor_readings and donor_sum."""
-    observed = readings.groupBy(F.col("ts").alias("donor_ts"), *keys).agg(
-        F.count("kwh").alias("donor_readings"), F.sum("kwh").alias("donor_sum")
-    )
-    found = expand_donors(slots, calendar).join(observed, ["donor_ts", *keys], "left")
+    observed = pack(readings, keys, donor_readings="count(kwh)", donor_sum="sum(kwh)")
+    found = values_at(expand_donors(slots, calendar), "donor_ts", observed, keys)
     return found.fillna({"donor_readings": 0})
 
 
@@ -163,34 +159,13 @@ def redundant_estimates(estimates: DataFrame, readings: DataFrame) -> DataFrame:
     Files are curated one by one, so a resent reading does not withdraw its estimate, and monthly
     usage counts both. observed_kwh is the mean of the observed_readings.
     """
-    observed = readings.groupBy("ts", "account_id").agg(
-        F.count("kwh").alias("observed_readings"), F.avg("kwh").alias("observed_kwh")
-    )
-    return estimates.join(observed.where("observed_readings > 0"), ["ts", "account_id"]).select(
+    observed = pack(readings, PER_ACCOUNT, observed_readings="count(kwh)", observed_kwh="avg(kwh)")
+    checked = values_at(estimates, "ts", observed, PER_ACCOUNT)
+    return checked.where("observed_readings > 0").select(
         *PER_FILE, "ts", F.col("kwh").alias("estimated_kwh"), "observed_readings", "observed_kwh"
     )
 
 
-def lend_readings(
-    readings: DataFrame, calendar: DataFrame, keys: Sequence[str] = PER_FILE
-) -> DataFrame:
-    """Repeat each reading at its own ts (donor_rank 0) and at every later ts it is a donor for.
-
-    Grouping the result by keys and ts sets all readings beside their donors in one shuffle. That
-    is cheaper than ``lookup_donors`` when every time needs its donors and not just a few.
-    """
-    itself = calendar.select(
-        "calendar_date",
-        "day_class",
-        F.lit(0).alias("donor_rank"),
-        F.col("calendar_date").alias("donor_day"),
-    )
-    pairs = F.broadcast(donor_pairs(calendar).unionByName(itself))
-    return readings.join(pairs, F.to_date("ts") == F.col("donor_day")).select(
-        *keys, add_seconds("ts", _days_back() * DAY).alias("ts"), "day_class", "donor_rank", "kwh"
-    )
-
-
 def interpolate_gaps(
     readings: DataFrame, max_seconds: int = 7200, keys: Sequence[str] = PER_FILE
 ) -> DataFrame:
@@ -200,14 +175,13 @@ def interpolate_gaps(
     """
     rule = GapRule(max_seconds=max_seconds)
     gaps = detect_gaps(readings, keys, rule)
-    levels = readings.groupBy("ts", *keys).agg(F.avg("kwh").alias("level"))
+    ends = gaps.withColumn("ts", F.explode(F.array("gap_start", "gap_end")))
 
     def level_at(end: str) -> Column:
         return F.max(F.when(F.col("ts") == F.col(end), F.col("level")))
 
     bounded = (
-        gaps.withColumn("ts", F.explode(F.array("gap_start", "gap_end")))
-        .join(levels, ["ts", *keys])
+        values_at(ends, "ts", pack(readings, keys, level="avg(kwh)"), keys)
         .groupBy(gaps.columns)
         .agg(level_at("gap_start").alias("before"), level_at("gap_end").alias("after"))
     )

@@ -1,7 +1,7 @@
 """Finding the stretches in which readings are missing, and the slots that belong in them.
 
-No step sorts all readings of an account in one task. Each account-day is first reduced to its few
-unbroken spans, and only those spans are ordered across days.
+No step sorts readings. They are reduced to unbroken spans, a few per account and day, and only
+those are put in order. The calendar bounds their number, however many rows an account has.
 """
 
 from collections.abc import Sequence
@@ -10,16 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.functions.times import (
-    DAY,
-    QUARTER_HOUR,
-    add_seconds,
-    epoch_seconds,
-    from_epoch,
-    seconds_between,
-)
+from gridtally.functions.times import QUARTER_HOUR, add_seconds, seconds_between
+from gridtally.operators.blocks import locate, slot_time
 from gridtally.operators.readings import PER_FILE
 
+_MASK_BITS = 60
+
 
 @dataclass(frozen=True)
 class GapRule:
@@ -45,35 +41,43 @@ class GapRule:
 STANDARD_RULE = GapRule()
 
 
-def daily_spans(readings: DataFrame, keys: Sequence[str], break_seconds: int) -> DataFrame:
-    """Each day's runs of readings less than ``break_seconds`` apart, as span_start and span_end.
+def reported_spans(
+    readings: DataFrame, keys: Sequence[str], rule: GapRule = STANDARD_RULE
+) -> DataFrame:
+    """Disjoint spans, from span_start to span_end, that hold all readings and no gap.
 
-    Times are whole seconds, so a day's set holds at most 86,400 however many rows repeat them.
+    A meter's times are first folded into masks with one bit per step, so that only a row per
+    sixty readings is shuffled. Each run of set bits is a span. Meters that share an account but
+    not a clock have different masks, whose spans are merged within each stretch of sixty steps.
     """
-    second = epoch_seconds("ts")
-    days = readings.groupBy(F.floor(second / DAY), *keys).agg(
-        F.sort_array(F.collect_set(second)).alias("seconds")
+    step = rule.step_seconds
+    masks = (
+        locate(readings, slots=_MASK_BITS, step_seconds=step)
+        .groupBy("block", *keys)
+        .agg(F.expr("bit_or(shiftleft(1L, slot))").alias("mask"))
     )
-
-    def far_from(neighbour: int) -> Column:
-        def is_far(time: Column, index: Column) -> Column:
-            distance = F.abs(F.get("seconds", index + neighbour) - time)
-            return F.coalesce(distance >= break_seconds, F.lit(True))
-
-        return F.filter("seconds", is_far)
-
-    ends = F.arrays_zip(far_from(-1), far_from(1))
-    return days.select(*keys, F.inline(ends).alias("first", "last")).select(
-        *keys, from_epoch("first").alias("span_start"), from_epoch("last").alias("span_end")
+    run_starts = F.col("mask").bitwiseAND(F.bitwise_not(F.shiftleft("mask", 1)))
+    from_slot = F.expr("shiftright(mask, slot)")
+    run_length = F.bit_count(from_slot.bitwiseAND(F.bitwise_not(from_slot + 1)))
+    runs = (
+        masks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
+        .where(F.bit_get(run_starts, "slot") == 1)
+        .select(
+            *keys,
+            F.floor(F.col("block") / (_MASK_BITS * step)).alias("stretch"),
+            slot_time("slot", step).alias("span_start"),
+            slot_time(F.col("slot") + run_length - 1, step).alias("span_end"),
+        )
     )
+    return merge_spans(runs, ["stretch", *keys], rule).drop("stretch")
 
 
-def merge_spans(spans: DataFrame, keys: Sequence[str], break_seconds: int) -> DataFrame:
-    """Join spans that overlap or lie less than ``break_seconds`` apart."""
+def merge_spans(spans: DataFrame, keys: Sequence[str], rule: GapRule = STANDARD_RULE) -> DataFrame:
+    """Join the spans that overlap or have no gap between them."""
     in_order = Window.partitionBy(*keys).orderBy("span_start", "span_end")
     reach = F.max("span_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("breaks", seconds_between(reach, "span_start") >= break_seconds)
+        spans.withColumn("breaks", seconds_between(reach, "span_start") >= rule.threshold_seconds)
         .withColumn("run", F.count_if("breaks").over(in_order))
         .groupBy(*keys, "run")
         .agg(F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end"))
@@ -110,7 +114,7 @@ def detect_gaps(
     Both ends are readings. One without kwh still counts as present, and nothing is missing before
     the first reading or after the last.
     """
-    spans = daily_spans(readings, keys, rule.threshold_seconds)
+    spans = reported_spans(readings, keys, rule)
     return gaps_after(with_next_start(spans, keys), keys, rule)
 
 

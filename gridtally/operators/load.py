@@ -14,17 +14,18 @@ from gridtally.functions.times import (
     year_month,
 )
 from gridtally.functions.values import share_of
+from gridtally.operators.blocks import block_day, pack, slot_time
 from gridtally.operators.calendar import with_day_class
-from gridtally.operators.readings import measured
+from gridtally.operators.readings import PER_ACCOUNT, measured
 
 
-def _peak() -> Column:
-    """The group's highest ``load`` with its ``start``, the earliest of equals.
+def _candidate(load: Column, start: Column) -> Column:
+    """A quarter hour as a struct whose maximum is the highest load, the earliest of equals.
 
     Loads are compared at six decimals, so the order in which they were summed cannot decide.
     """
-    height, earliness = F.round("load", 6), -epoch_seconds("start")
-    return F.max(F.struct(height.alias("height"), earliness.alias("earliness"), "start", "load"))
+    height, earliness = F.round(load, 6).alias("height"), (-epoch_seconds(start)).alias("earliness")
+    return F.struct(height, earliness, start.alias("start"), load.alias("load"))
 
 
 def sector_profiles(readings: DataFrame, sectors: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -61,24 +62,26 @@ def sector_profiles(readings: DataFrame, sectors: DataFrame, calendar: DataFrame
 
 def monthly_peaks(readings: DataFrame) -> DataFrame:
     """Each account's highest quarter-hour demand of the month in kW, and its load factor."""
-    loads = (
-        measured(readings)
-        .groupBy("account_id", period_start("ts").alias("start"))
-        .agg(F.sum("kwh").alias("load"), F.max("peak_kwh").alias("reported"))
-    )
-    months = loads.groupBy("account_id", F.trunc("start", "month").alias("month")).agg(
-        _peak().alias("peak"),
-        F.count("*").alias("quarter_hours"),
-        F.avg("load").alias("mean_load"),
-        F.max("reported").alias("max_reported_peak"),
+    quarters = measured(readings).withColumn("ts", period_start("ts"))
+    loads = F.array_compact("loads")
+    candidates = F.transform("loads", lambda load, slot: _candidate(load, slot_time(slot)))
+    months = (
+        pack(quarters, PER_ACCOUNT, loads="sum(kwh)", reported="max(peak_kwh)")
+        .groupBy("account_id", year_month(block_day()).alias("year_month"))
+        .agg(
+            F.max(F.array_max(candidates)).alias("peak"),
+            F.sum(F.size(loads)).alias("quarter_hours"),
+            F.sum(F.aggregate(loads, F.lit(0.0), lambda total, load: total + load)).alias("total"),
+            F.max(F.array_max("reported")).alias("max_reported_peak"),
+        )
     )
     return months.select(
         "account_id",
-        year_month("month").alias("year_month"),
+        "year_month",
         F.col("peak.start").alias("peak_start"),
         (F.col("peak.load") * (HOUR // QUARTER_HOUR)).alias("peak_kw"),
         "quarter_hours",
-        share_of("mean_load", "peak.load").alias("load_factor"),
+        share_of(F.col("total") / F.col("quarter_hours"), "peak.load").alias("load_factor"),
         "max_reported_peak",
     )
 
@@ -95,7 +98,7 @@ def coincident_peaks(readings: DataFrame, areas: DataFrame) -> DataFrame:
         .groupBy("service_area", "start")
         .agg(F.sum("kwh").alias("load"))
         .groupBy("service_area", year_month("start").alias("year_month"))
-        .agg(_peak().alias("peak"))
+        .agg(F.max(_candidate(F.col("load"), F.col("start"))).alias("peak"))
         .select("service_area", "year_month", "peak.start", F.col("peak.load").alias("area_kwh"))
     )
     return (

@@ -1,90 +1,13 @@
-"""Checks on delivered readings: completeness, conflicts, stuck meters, spikes and late feeds.
-
-Windows never span the raw rows of an account or a feed. They run over one day of distinct times,
-or over one row per day or quarter hour, so the calendar bounds them and not the row count.
-"""
+"""Checks on each account's readings: completeness, conflicting values and stuck meters."""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtally.common.joins import look_up
-from gridtally.common.ranking import with_positions
-from gridtally.functions.codes import feed_of
-from gridtally.functions.times import (
-    DAY,
-    HOUR,
-    QUARTER_HOUR,
-    SLOTS_PER_DAY,
-    add_seconds,
-    period_start,
-    second_of_day,
-    seconds_between,
-    slot_of_day,
-)
-from gridtally.operators.calendar import with_day_class
-from gridtally.operators.estimates import lend_readings
-from gridtally.operators.gaps import STANDARD_RULE, daily_spans
-from gridtally.operators.readings import PER_FILE, measured, valid_readings
-
-
-def file_scorecard(raw: DataFrame) -> DataFrame:
-    """Per file, the counts of invalid, blank, negative, repeated, off-grid and overtaken rows."""
-    readings = valid_readings(raw)
-    valid = (
-        readings.groupBy(*PER_FILE, "ts")
-        .agg(
-            F.count("*").alias("copies"),
-            F.count("kwh").alias("numbers"),
-            F.count_if(F.col("kwh") < 0).alias("negative"),
-        )
-        .withColumn("off_grid", F.when(second_of_day("ts") % QUARTER_HOUR != 0, F.col("copies")))
-        .groupBy("source_file")
-        .agg(
-            F.sum("copies").alias("valid_rows"),
-            F.count_distinct("account_id").alias("accounts"),
-            F.sum(F.col("copies") - F.col("numbers")).alias("no_kwh_rows"),
-            F.sum("negative").alias("negative_rows"),
-            F.sum(F.col("copies") - 1).alias("surplus_rows"),
-            F.sum("off_grid").alias("off_grid_rows"),
-        )
-    )
-    late = overtaken(readings).groupBy("source_file").agg(F.count("*").alias("out_of_order_rows"))
-    return (
-        raw.groupBy("source_file")
-        .agg(F.count("*").alias("total_rows"))
-        .join(valid, "source_file", "left")
-        .join(late, "source_file", "left")
-        .fillna(0)
-        .withColumn("valid_rows", F.col("total_rows") - F.col("valid_rows"))
-        .withColumnRenamed("valid_rows", "invalid_rows")
-    )
-
-
-def overtaken(readings: DataFrame) -> DataFrame:
-    """The readings that arrived after a later reading of the same file and account."""
-
-    def earliest_after(order: str, *partition: str) -> Column:
-        later = Window.partitionBy(*partition).orderBy(F.desc(order))
-        return F.min("first_arrival").over(later.rowsBetween(Window.unboundedPreceding, -1))
-
-    dated = readings.withColumn("read_day", F.to_date("ts"))
-    series_day = ("read_day", *PER_FILE)
-    days = (
-        dated.groupBy(*series_day)
-        .agg(F.min("received_at").alias("first_arrival"))
-        .select(*series_day, earliest_after("read_day", *PER_FILE).alias("from_later_days"))
-    )
-    deadline = F.least(earliest_after("ts", *series_day), "from_later_days")
-    deadlines = (
-        dated.groupBy(*series_day, "ts")
-        .agg(F.min("received_at").alias("first_arrival"), F.max("received_at").alias("last"))
-        .join(days, list(series_day))
-        .withColumn("deadline", deadline)
-        .where(F.col("last") > F.col("deadline"))
-        .select("ts", *PER_FILE, "deadline")
-    )
-    checked = look_up(readings, deadlines, ["ts", *PER_FILE])
-    return checked.where(F.col("received_at") > F.col("deadline")).select(readings.columns)
+from gridtally.functions.times import SLOTS_PER_DAY, seconds_between, slot_of_day
+from gridtally.operators.blocks import pack, unpack, unpack_by_day
+from gridtally.operators.gaps import STANDARD_RULE
+from gridtally.operators.readings import PER_ACCOUNT, measured
 
 
 def daily_completeness(readings: DataFrame) -> DataFrame:
@@ -123,11 +46,8 @@ def conflicts(readings: DataFrame) -> DataFrame:
     A cheap minimum and maximum find them, so that only their rows pay for distinct counts.
     """
     numbers = measured(readings)
-    disputed = (
-        numbers.groupBy("ts", "account_id")
-        .agg(F.min("kwh").alias("min_kwh"), F.max("kwh").alias("max_kwh"))
-        .where("min_kwh < max_kwh")
-    )
+    extremes = pack(numbers, PER_ACCOUNT, min_kwh="min(kwh)", max_kwh="max(kwh)")
+    disputed = unpack(extremes).where("min_kwh < max_kwh")
     return (
         look_up(numbers, disputed, ["ts", "account_id"])
         .groupBy("account_id", "ts")
@@ -151,15 +71,15 @@ def flatline_runs(readings: DataFrame, min_length: int = 8) -> DataFrame:
         near = seconds_between(F.lag(end).over(order), start) < STANDARD_RULE.threshold_seconds
         return F.coalesce(near & (F.col("kwh") == F.lag("kwh").over(order)), F.lit(False))
 
-    in_day = Window.partitionBy("account_id", "day").orderBy("ts")
+    in_day = Window.partitionBy("account_id", "read_day").orderBy("ts")
     at_edge = F.lag("ts").over(in_day).isNull() | F.lead("ts").over(in_day).isNull()
+    blocks = pack(readings, PER_ACCOUNT, copies="count(*)", kwh="max(kwh)")
     pieces = (
-        readings.groupBy("account_id", "ts")
-        .agg(F.max("kwh").alias("kwh"))
-        .withColumn("day", F.to_date("ts"))
+        unpack_by_day(blocks, PER_ACCOUNT)
+        .where("copies > 0")
         .withColumns({"starts": ~continues("ts", "ts", in_day), "at_edge": at_edge})
         .withColumn("piece", F.count_if("starts").over(in_day))
-        .groupBy("account_id", "day", "piece")
+        .groupBy("account_id", "read_day", "piece")
         .agg(
             F.min("ts").alias("run_start"),
             F.max("ts").alias("run_end"),
@@ -168,10 +88,10 @@ def flatline_runs(readings: DataFrame, min_length: int = 8) -> DataFrame:
             F.max("at_edge").alias("at_edge"),
         )
         .where(F.col("at_edge") | (F.col("run_length") >= min_length))
-        .withColumn("inner_day", F.when(~F.col("at_edge"), F.col("day")))
+        .withColumn("inner_day", F.when(~F.col("at_edge"), F.col("read_day")))
     )
     across_days = Window.partitionBy("account_id", "inner_day").orderBy("run_start")
-    new_day = F.col("day") != F.lag("day").over(across_days)
+    new_day = F.col("read_day") != F.lag("read_day").over(across_days)
     return (
         pieces.withColumn("starts", ~(continues("run_start", "run_end", across_days) & new_day))
         .withColumn("run", F.count_if("starts").over(across_days))
@@ -185,135 +105,3 @@ def flatline_runs(readings: DataFrame, min_length: int = 8) -> DataFrame:
         .where((F.col("run_length") >= min_length) & F.col("kwh").isNotNull())
         .drop("inner_day", "run")
     )
-
-
-def spikes(
-    readings: DataFrame, calendar: DataFrame, factor: float = 5.0, min_donors: int = 2
-) -> DataFrame:
-    """The readings above ``factor`` times the positive mean of their donors."""
-    numbers = measured(readings)
-    own = F.when(F.col("donor_rank") == 0, F.col("kwh"))
-    lent = F.when(F.col("donor_rank") > 0, F.col("kwh"))
-    limit = F.col("expected_kwh") * factor
-    suspects = (
-        lend_readings(numbers, calendar)
-        .groupBy("ts", *PER_FILE)
-        .agg(
-            F.max(own).alias("highest"),
-            F.avg(lent).alias("expected_kwh"),
-            F.count(lent).alias("n_donors"),
-        )
-        .where((F.col("n_donors") >= min_donors) & (F.col("expected_kwh") > 0))
-        .where(F.col("highest") > limit)
-    )
-    return (
-        look_up(numbers, suspects, ["ts", *PER_FILE])
-        .where(F.col("kwh") > limit)
-        .select(*PER_FILE, "ts", "kwh", "expected_kwh", "n_donors")
-    )
-
-
-def backtest(readings: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The error of the donor estimate on readings whose value is known, by day class and hour."""
-    numbers = measured(readings)
-    estimates = (
-        lend_readings(numbers, calendar)
-        .where("donor_rank > 0")
-        .groupBy("ts", *PER_FILE)
-        .agg(F.avg("kwh").alias("estimate"))
-    )
-    values = numbers.groupBy("ts", *PER_FILE, "kwh").agg(F.count("*").alias("copies"))
-    error = F.col("estimate") - F.col("kwh")
-
-    def mean(value: Column) -> Column:
-        return F.sum(value * F.col("copies")) / F.sum("copies")
-
-    return (
-        with_day_class(values.join(estimates, ["ts", *PER_FILE]), calendar)
-        .groupBy("day_class", F.hour("ts").alias("hour_of_day"))
-        .agg(
-            F.sum("copies").alias("cases"),
-            mean(F.col("kwh")).alias("mean_kwh"),
-            mean(F.col("estimate")).alias("mean_estimate"),
-            mean(F.abs(error)).alias("mean_abs_error"),
-            F.sqrt(mean(error * error)).alias("rms_error"),
-        )
-    )
-
-
-def feed_outages(readings: DataFrame, min_silent: int = 2, min_percent: int = 80) -> DataFrame:
-    """The periods in which most accounts of a feed were silent together.
-
-    An account is expected from the quarter hour of its first reading to that of its last. The
-    counts only change where some account starts or stops reporting, so they are running sums over
-    those moments, and no silent quarter hour needs a row.
-    """
-    account = ("feed", "account_id")
-    quarters = readings.select(
-        feed_of("source_file").alias("feed"), "account_id", period_start("ts").alias("ts")
-    )
-    own_spans = Window.partitionBy(*account).orderBy("span_start")
-    spans = daily_spans(quarters, account, 2 * QUARTER_HOUR).withColumns(
-        {
-            "is_first": F.lag("span_start").over(own_spans).isNull().cast("int"),
-            "is_last": F.lead("span_start").over(own_spans).isNull().cast("int"),
-        }
-    )
-    starts = F.col("span_start"), F.lit(1), F.col("is_first")
-    stops = add_seconds("span_end", F.lit(QUARTER_HOUR)), F.lit(-1), -F.col("is_last")
-    changes = (
-        spans.select("feed", F.stack(F.lit(2), *starts, *stops).alias("at", "present", "expected"))
-        .groupBy("feed", "at")
-        .agg(F.sum("present").alias("present"), F.sum("expected").alias("expected"))
-    )
-
-    in_feed = Window.partitionBy("feed").orderBy("at")
-    periods = changes.select(
-        "feed",
-        "at",
-        F.lead("at").over(in_feed).alias("until"),
-        F.sum("expected").over(in_feed).alias("accounts"),
-        F.sum(F.col("expected") - F.col("present")).over(in_feed).alias("silent"),
-    )
-    silent = F.col("silent")
-    is_down = (silent >= min_silent) & (silent * 100 >= F.col("accounts") * min_percent)
-    quarter_hours = (seconds_between("at", "until") / QUARTER_HOUR).cast("long")
-    return (
-        periods.withColumn("outage", F.count_if(~is_down).over(in_feed))
-        .where(is_down)
-        .groupBy("feed", "outage")
-        .agg(
-            F.min("at").alias("outage_start"),
-            F.max("until").alias("outage_end"),
-            F.max(silent).alias("max_silent"),
-            F.sum(silent * quarter_hours).alias("lost_readings"),
-        )
-        .drop("outage")
-    )
-
-
-def delivery_latency(readings: DataFrame, late_seconds: int = 2 * DAY) -> DataFrame:
-    """Per feed and day, how long readings took to first arrive, with exact percentiles."""
-    feed_day = ("feed", "read_day")
-    histogram = (
-        readings.groupBy(feed_of("source_file").alias("feed"), "account_id", "ts")
-        .agg(seconds_between("ts", F.min("received_at")).alias("delay"))
-        .groupBy("feed", F.to_date("ts").alias("read_day"), "delay")
-        .agg(F.count("*").alias("readings"))
-    )
-    delay, count = F.col("delay"), F.col("readings")
-
-    def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("position") * 100 >= F.col("total") * percent, delay))
-
-    return (
-        with_positions(histogram, feed_day, F.floor(delay / HOUR), ["delay"], count)
-        .groupBy(*feed_day)
-        .agg(
-            F.sum(count).alias("readings"),
-            F.sum(F.when(delay > late_seconds, count).otherwise(0)).alias("late_readings"),
-            percentile(50).alias("median_seconds"),
-            percentile(95).alias("p95_seconds"),
-            F.max(delay).alias("max_seconds"),
-        )
-    )

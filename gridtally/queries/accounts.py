@@ -5,15 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.common.scratch import scratch_folder
 from gridtally.functions.times import year_month
 from gridtally.operators import accounts
-from gridtally.sources.stored import Batch, StoredTable
+from gridtally.sources.stored import StoredTable
 from gridtally.sources.tables import Tables
 
 
-def approx_reporting_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """The accounts reporting per day, per month and overall, from stored daily sketches."""
+def approx_reporting_accounts(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """The accounts reporting per day, per month and overall, from sketches kept in ``target``."""
     schema = "read_day date, readings bigint, sketch binary"
-    stored = StoredTable(spark, scratch_folder(spark, "sketches"), schema, year_month("read_day"))
-    stored.append(accounts.daily_sketches(Tables(spark, folder).readings), Batch("backlog"))
+    target = target or scratch_folder(spark, "sketches")
+    stored = StoredTable(spark, target, schema, year_month("read_day"))
+    stored.overwrite(accounts.daily_sketches(Tables(spark, folder).readings))
     return accounts.reporting_accounts(stored.read())
 
 

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.operators import audit, quality
+from gridtally.operators import audit, comparisons, deliveries, quality
 from gridtally.sources.tables import Tables
 
 
 def file_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's invalid, blank, negative, repeated, off-grid and out-of-order readings."""
-    return quality.file_scorecard(Tables(spark, folder)["meter_readings"])
+    return deliveries.file_scorecard(Tables(spark, folder)["meter_readings"])
 
 
 def daily_completeness(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,23 +29,23 @@ def flatline_runs(spark: SparkSession, folder: str, min_length: int = 8) -> Data
 def spike_readings(spark: SparkSession, folder: str, factor: float = 5.0) -> DataFrame:
     """The readings far above what the account used at that time on comparable days."""
     tables = Tables(spark, folder)
-    return quality.spikes(tables.readings, tables.calendar, factor)
+    return comparisons.spikes(tables.readings, tables.calendar, factor)
 
 
 def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Collection failures: periods in which most accounts of a feed fell silent together."""
-    return quality.feed_outages(Tables(spark, folder).readings)
+    return deliveries.feed_outages(Tables(spark, folder).readings)
 
 
 def delivery_latency(spark: SparkSession, folder: str) -> DataFrame:
     """How long each feed takes to deliver a day, and so when that day is safe to curate."""
-    return quality.delivery_latency(Tables(spark, folder).readings)
+    return deliveries.delivery_latency(Tables(spark, folder).readings)
 
 
 def estimator_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The accuracy of the three-day estimate on readings whose true value is known."""
     tables = Tables(spark, folder)
-    return quality.backtest(tables.readings, tables.calendar)
+    return comparisons.backtest(tables.readings, tables.calendar)
 
 
 def audit_count_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,9 +22,9 @@ def filter_valid_readings(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).readings.select(*PER_FILE, "ts", "kwh", "peak_kwh")
 
 
-def quarantine_readings(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_readings(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the raw rows that cannot be used, each with the reason, for the utility to resend."""
-    quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"), REJECTED_READING)
+    quarantine = Quarantine(spark, target or scratch_folder(spark, "quarantine"), REJECTED_READING)
     quarantine.put(readings.rejected_rows(Tables(spark, folder)["meter_readings"]), "backlog")
     return quarantine.read().drop("delivery")
 

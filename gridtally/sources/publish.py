@@ -20,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.common.joins import is_small
+from gridtally.common.joins import estimated_bytes
 from gridtally.common.storage import FileInfo, Storage, folder_of, literal_pattern
 from gridtally.layouts import Layout
 from gridtally.sources.delimited import TAB
 
 # Up to this many bytes, copying parts directly is quicker than starting tasks to do it.
 DIRECT_COPY_BYTES = 64 * 1024 * 1024
+# Up to this many bytes, writing files takes as long as opening them, whatever they hold.
+TINY_BYTES = 256 * 1024
 
 
 class Move(NamedTuple):
@@ -150,7 +152,7 @@ def _write_parts(lines: DataFrame, headers: Mapping[str, str], folder: str) -> d
     # Spark sizes tasks by bytes, and would leave many tiny files to a single one.
     spread = (
         rows.repartition(spark.sparkContext.defaultParallelism, "file")
-        if is_small(lines)
+        if estimated_bytes(lines) <= TINY_BYTES
         else rows.hint("rebalance", "file")
     )
     ordered = spread.sortWithinPartitions("file", "is_data").drop("is_data")

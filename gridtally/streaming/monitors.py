@@ -9,9 +9,9 @@ from gridtally.operators.audit import dated_entries
 from gridtally.operators.gaps import (
     STANDARD_RULE,
     GapRule,
-    daily_spans,
     gaps_after,
     merge_spans,
+    reported_spans,
     with_next_start,
 )
 from gridtally.operators.readings import PER_ACCOUNT, valid_readings
@@ -40,14 +40,14 @@ class OpenGaps(StreamJob):
         return valid_readings(stream).select("account_id", "ts")
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
-        spans = daily_spans(rows, PER_ACCOUNT, self._rule.threshold_seconds)
+        spans = reported_spans(rows, PER_ACCOUNT, self._rule)
         self.table.merge(spans.withColumn("next_start", F.lit(None)), self._join_up, batch)
 
     def read(self) -> DataFrame:
         return gaps_after(self.table.read(), PER_ACCOUNT, self._rule).drop("gap_seconds")
 
     def _join_up(self, spans: DataFrame) -> DataFrame:
-        merged = merge_spans(spans, PER_ACCOUNT, self._rule.threshold_seconds)
+        merged = merge_spans(spans, PER_ACCOUNT, self._rule)
         return with_next_start(merged, PER_ACCOUNT)
 
 

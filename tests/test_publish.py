@@ -26,7 +26,8 @@ def test_many_parts_become_one_file_in_place_of_the_old_one(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("joining")
-def test_a_large_file_among_small_ones_is_written_by_several_tasks(spark, tmp_path, configure):
+def test_a_large_file_is_written_by_several_tasks(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr(publish, "TINY_BYTES", 0)
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"})
     name = F.when(F.col("id") < 1003, "x/small.csv").otherwise("large.csv")
     lines = spark.range(1000, 9000, numPartitions=8).select(

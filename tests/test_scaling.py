@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from gridtally.common import joins
 from gridtally.common.ranking import with_positions, with_previous
+from gridtally.operators.blocks import pack, unpack, values_at
+from gridtally.operators.gaps import reported_spans
+from gridtally.operators.readings import PER_FILE
 from gridtally.plans.curation import Curation, curate
 from gridtally.queries import customers, estimates, gaps, quality, reconciliation, usage
+from gridtally.sources.tables import Tables
 from tests.support import METER_HEADER, assert_same_rows, write_lines
 
 
@@ -21,7 +25,7 @@ def plan_of(result) -> str:
 @pytest.fixture
 def nothing_is_small(configure, monkeypatch):
     """Shrinks the size limits until test data behaves like a large table."""
-    monkeypatch.setattr(joins, "SMALL_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -120,3 +124,25 @@ def test_curation_runs_no_more_spark_jobs_for_more_files_and_gaps(spark, tmp_pat
         return len(context.statusTracker().getJobIdsForGroup(str(home)))
 
     assert 0 < jobs_for(30) <= jobs_for(3) + 2
+
+
+def test_blocks_give_the_figures_of_grouping_by_time(spark, awkward_tables):
+    readings = Tables(spark, awkward_tables).readings
+    blocks = pack(readings, PER_FILE, copies="count(*)", total="sum(kwh)")
+    by_time = readings.groupBy(*PER_FILE, "ts").agg(
+        F.count("*").alias("copies"), F.sum("kwh").alias("total")
+    )
+    assert_same_rows(unpack(blocks).where("copies > 0").select(by_time.columns), by_time)
+    looked_up = values_at(by_time.select(*PER_FILE, "ts"), "ts", blocks, PER_FILE)
+    assert_same_rows(looked_up, by_time)
+
+
+def test_a_day_of_many_meters_under_one_id_shrinks_to_a_few_rows(spark):
+    readings = spark.range(96 * 1000).selectExpr(
+        "'f' as source_file",
+        "'summary' as account_id",
+        "timestampadd(MINUTE, id % 96 * 15, timestamp_ntz'2024-01-01') as ts",
+        "double(id) as kwh",
+    )
+    assert pack(readings, PER_FILE, total="sum(kwh)").count() == 6
+    assert reported_spans(readings, PER_FILE).count() <= 3
