@@ -6,8 +6,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from gridtally import layouts
 from gridtally.functions.times import HOUR
-from gridtally.layouts import plain
 from gridtally.operators.calendar import DONORS, donor_calendar
 from gridtally.operators.customers import CALIFORNIA, State, enrich
 from gridtally.operators.gaps import STANDARD_RULE, GapRule
@@ -44,14 +44,14 @@ _PATHS = {
     "inbox": "folder in which the files arrive",
 }
 
-# The streaming jobs that need nothing but their inbox, with the schema of its files.
+# The streaming jobs that need nothing but their inbox, with the layout of its files.
 _PLAIN_STREAMS = {
-    "ingest": (readings.Ingestion, inbox.RAW_READINGS),
-    "deduplicate": (readings.Deduplication, inbox.RAW_READINGS),
-    "hourly-usage": (load.HourlyUsage, inbox.RAW_READINGS),
-    "open-gaps": (monitors.OpenGaps, inbox.RAW_READINGS),
-    "silent-accounts": (monitors.SilentAccounts, inbox.RAW_READINGS),
-    "audit-status": (monitors.AuditStatus, inbox.AUDIT_LOGS),
+    "ingest": (readings.Ingestion, layouts.ARRIVING_READINGS),
+    "deduplicate": (readings.Deduplication, layouts.ARRIVING_READINGS),
+    "hourly-usage": (load.HourlyUsage, layouts.ARRIVING_READINGS),
+    "open-gaps": (monitors.OpenGaps, layouts.ARRIVING_READINGS),
+    "silent-accounts": (monitors.SilentAccounts, layouts.ARRIVING_READINGS),
+    "audit-status": (monitors.AuditStatus, layouts.FILE_AUDIT),
 }
 
 
@@ -114,7 +114,7 @@ def _run_all(spark: SparkSession, args: Namespace) -> None:
 def _discover(spark: SparkSession, args: Namespace) -> None:
     """List the files that a curation run would pick up, and which of them are meter files."""
     files = identify_meter_files(list_files(spark, args.landing, args.max_depth), args.landing)
-    write_file(files, plain(*files.columns), args.target)
+    write_file(files, layouts.plain(*files.columns), args.target)
 
 
 def _holidays(spark: SparkSession, args: Namespace) -> None:
@@ -129,21 +129,21 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the raw readings or logs that arrive in a folder."""
-    job, schema = _PLAIN_STREAMS[args.job]
-    job(spark, args.output).run(inbox.watch(spark, args.inbox, schema), args.every)
+    job, layout = _PLAIN_STREAMS[args.job]
+    job(spark, args.output).run(inbox.watch(spark, args.inbox, layout), args.every)
 
 
 def _stream_curate(spark: SparkSession, args: Namespace) -> None:
     """Keep gap-filled readings current from the raw readings that arrive in a folder."""
     calendar = donor_calendar(read_holidays(spark, args.holidays))
-    stream = inbox.watch(spark, args.inbox, inbox.RAW_READINGS)
+    stream = inbox.watch(spark, args.inbox, layouts.ARRIVING_READINGS)
     readings.LiveCuration(spark, args.output, calendar).run(stream, args.every)
 
 
 def _stream_county_load(spark: SparkSession, args: Namespace) -> None:
     """Keep each county's load curve current from the raw readings that arrive in a folder."""
     customers = enrich(read_customers(spark, args.customers), read_lookups(spark, args.lookups))
-    stream = inbox.watch(spark, args.inbox, inbox.RAW_READINGS)
+    stream = inbox.watch(spark, args.inbox, layouts.ARRIVING_READINGS)
     load.CountyLoad(spark, args.output, customers).run(stream, args.every)
 
 
@@ -151,9 +151,9 @@ def _stream_reconcile(spark: SparkSession, args: Namespace) -> None:
     """Keep the reconciliation current from folders of curated readings and filings."""
     customers = enrich(read_customers(spark, args.customers), read_lookups(spark, args.lookups))
     stream = arrivals(
-        inbox.watch(spark, args.inbox, inbox.CURATED_READINGS),
-        inbox.watch(spark, args.filings_north, inbox.FILINGS),
-        inbox.watch(spark, args.filings_south, inbox.FILINGS),
+        inbox.watch(spark, args.inbox, layouts.CURATED_READINGS),
+        inbox.watch(spark, args.filings_north, layouts.FILINGS),
+        inbox.watch(spark, args.filings_south, layouts.FILINGS),
     )
     LiveReconciliation(spark, args.output, customers).run(stream, args.every)
 

@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from pathlib import Path
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,11 @@ def folder_of(prefix: str) -> str:
     return posixpath.dirname(prefix) or "."
 
 
+def arrow_uri(qualified_path: str) -> str:
+    """The URI by which a task opens a path through Arrow, as tasks cannot reach Hadoop."""
+    return quote(re.sub(r"\As3a:", "s3:", qualified_path), safe=":/@=")
+
+
 def _replace_mounted(source: Path, target: Path) -> None:
     """Replace a file in one step, which Hadoop cannot do on a mounted file system."""
     checksum = target.with_name(f".{target.name}.crc")
@@ -113,14 +119,16 @@ class Storage:
         elif not system.rename(old, new):
             raise OSError(f"could not move {source} to {target}")
 
-    def concatenate(self, parts: Sequence[str], target: str) -> None:
-        """Make the new file ``target`` out of non-empty ``parts`` that lie in its folder.
+    def joins_in_place(self, path: str) -> bool:
+        """Whether the path's file system can join files without moving bytes, as HDFS can."""
+        system, location = self._locate(path)
+        return system.hasPathCapability(location, "fs.capability.paths.concat")
 
-        HDFS does this without moving any bytes; elsewhere they are streamed across.
-        """
+    def concatenate(self, parts: Sequence[str], target: str) -> None:
+        """Make the new file ``target`` out of non-empty ``parts`` that lie in its folder."""
         system, location = self._locate(target)
         sources = [self._path(part) for part in parts]
-        if sources and system.hasPathCapability(location, "fs.capability.paths.concat"):
+        if self.joins_in_place(target):
             system.create(location, False).close()
             system.concat(location, self._array(self._path, sources))
             return

@@ -21,6 +21,7 @@ RAW_READINGS = {
     "kwh": "kwh",
     "peak_kwh": "peak_kwh",
 }
+ARRIVING_READINGS = {"source_file": "source_file", **RAW_READINGS, "received_at": "received_at"}
 CURATED_READINGS = {**RAW_READINGS, "status": "status"}
 REJECTED_READINGS = {"source_file": "source_file", **RAW_READINGS, "reason": "reason"}
 REJECTED_USAGE = {**CURATED_READINGS, "reason": "reason"}

@@ -27,9 +27,9 @@ def split_patterns(patterns: Patterns) -> list[str]:
     return [pattern.strip() for found in pieces for pattern in found if pattern.strip()]
 
 
-def text_schema(layout: Layout) -> str:
-    """The schema that gives each column of a layout the type string."""
-    return ", ".join(f"{column} string" for column in layout)
+def text_schema(columns: Iterable[str]) -> str:
+    """The schema that gives each of the columns, such as those of a layout, the type string."""
+    return ", ".join(f"{column} string" for column in columns)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -56,8 +56,8 @@ def read_delimited(
 def read_by_position(spark: SparkSession, patterns: Patterns, layout: Layout) -> DataFrame:
     """Read every line after the first of tab-separated files, whatever their headers say."""
     paths = split_patterns(patterns)
-    rows = spark.read.schema(text_schema(layout)).options(**TAB_SEPARATED).csv(paths)
-    return rows.union(_blank_rows(spark, paths, rows.columns))
+    rows = spark.read.schema(text_schema(layout.values())).options(**TAB_SEPARATED).csv(paths)
+    return rows.toDF(*layout).union(_blank_rows(spark, paths, layout))
 
 
 def split_fields(line: str, names: Iterable[str]) -> list[Column]:

@@ -5,28 +5,25 @@ are joined as bytes, and the finished file takes the target's place in one renam
 the earlier file or the new one and nothing in between.
 """
 
-import os
 import posixpath
-import shutil
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
-from itertools import accumulate, batched, count
+from itertools import batched, count
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.common.concatenation import join_parts
 from gridtally.common.joins import estimated_bytes
 from gridtally.common.storage import FileInfo, Storage, folder_of, literal_pattern
 from gridtally.layouts import Layout
-from gridtally.sources.delimited import TAB
+from gridtally.sources.delimited import TAB, Patterns, split_patterns
 
-# Up to this many bytes, copying parts directly is quicker than starting tasks to do it.
-DIRECT_COPY_BYTES = 64 * 1024 * 1024
 # Up to this many bytes, writing files takes as long as opening them, whatever they hold.
 TINY_BYTES = 256 * 1024
 
@@ -61,6 +58,14 @@ def staging_folder(
     return Storage(spark).temporary_folder(folder_of(prefix), "_staging", keep_on_error)
 
 
+def require_outside(spark: SparkSession, inputs: Patterns, target: str) -> None:
+    """Refuse a target that would replace an input, or that the next run would take for one."""
+    storage = Storage(spark)
+    for pattern in split_patterns(inputs):
+        if storage.would_read(pattern, target):
+            raise ValueError(f"the target {target} lies among the inputs {pattern}")
+
+
 def write_file(rows: DataFrame, layout: Layout, target: str) -> None:
     """Write the rows as one tab-separated file with a header, in the place of an earlier one."""
     with staging_folder(rows.sparkSession, target) as staging:
@@ -104,7 +109,7 @@ def stage_file(rows: DataFrame, layout: Layout, target: str, staging: str) -> Mo
     storage.create(f"{folder}/header", header)
     parts = storage.match(f"{literal_pattern(folder)}/part-*")
     whole = f"{folder}/whole"
-    _join_parts(spark, {whole: [FileInfo(f"{folder}/header", len(header)), *parts]})
+    join_parts(spark, {whole: [FileInfo(f"{folder}/header", len(header)), *parts]})
     return Move(whole, target)
 
 
@@ -135,7 +140,7 @@ def stage_files(
             staged = f"{subfolders[name]}/whole"
             split_files[staged] = _header_first(storage, parts, header)
         moves.append(Move(staged, prefix + name))
-    _join_parts(spark, split_files)
+    join_parts(spark, split_files)
     return moves
 
 
@@ -172,32 +177,3 @@ def _numbering(files: DataFrame, total: int) -> tuple[Column, dict[str, int]]:
 def _header_first(storage: Storage, parts: list[FileInfo], header: str) -> list[FileInfo]:
     start = f"{header}\n".encode()
     return sorted(parts, key=lambda part: storage.read(part.path, len(start)) != start)
-
-
-def _join_parts(spark: SparkSession, files: Mapping[str, list[FileInfo]]) -> None:
-    """Make each new file out of its parts, in their order."""
-    storage = Storage(spark)
-    total_bytes = sum(part.size for parts in files.values() for part in parts)
-    if total_bytes > DIRECT_COPY_BYTES and all(map(storage.mounted_path, files)):
-        _copy_in_tasks(spark, files)
-        return
-    for whole, parts in files.items():
-        storage.concatenate([part.path for part in parts if part.size], whole)
-
-
-def _copy_in_tasks(spark: SparkSession, files: Mapping[str, list[FileInfo]]) -> None:
-    """Let tasks copy each part to its offset in a mounted file; a retry writes the same bytes."""
-
-    def copy(piece):
-        descriptor = os.open(piece.whole, os.O_WRONLY | os.O_CREAT, 0o666)
-        with open(descriptor, "wb") as whole, open(piece.part, "rb") as part:
-            whole.seek(piece.offset)
-            shutil.copyfileobj(part, whole)
-
-    storage = Storage(spark)
-    pieces = [
-        (storage.mounted_path(part.path), storage.mounted_path(whole), offset)
-        for whole, parts in files.items()
-        for part, offset in zip(parts, accumulate((part.size for part in parts), initial=0))
-    ]
-    spark.createDataFrame(pieces, "part string, whole string, offset long").foreach(copy)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gridtally.common.scratch import job_folder, materialize
+from gridtally.common.storage import Storage, literal_pattern
 from gridtally.sources.stored import Batch
 
 
@@ -42,6 +43,7 @@ class StreamJob(ABC):
 
         The query stops once it has caught up, unless ``every`` gives an interval like "1 hour".
         """
+        self._require_progress()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
@@ -56,6 +58,13 @@ class StreamJob(ABC):
         """``start`` the query and wait for it to end."""
         self.start(stream, every).awaitTermination()
 
+    def _require_progress(self) -> None:
+        """Without its progress a stream counts from 0 again, and the tables would skip new rows."""
+        storage = Storage(self.spark)
+        in_use = storage.last_match(f"{literal_pattern(self.folder)}/*")
+        if in_use and not storage.exists(f"{self.folder}/progress"):
+            raise ValueError(f"{self.folder} is not empty but holds no saved progress")
+
     def _take(self, rows: DataFrame, number: int) -> None:
         """Run the batch once, in full, however often or seldom ``update`` reads it.
 

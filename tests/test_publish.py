@@ -1,18 +1,21 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gridtally.common import concatenation
 from gridtally.common.storage import Storage
 from gridtally.layouts import plain
 from gridtally.sources import publish
 from tests.support import frame, read_lines, write_lines
 
 
-@pytest.fixture(params=["streamed", "copied by tasks", "joined by the file system"])
+@pytest.fixture(params=["directly", "by part", "by file", "in place"])
 def joining(request, monkeypatch, configure):
     """Each of the ways in which parts become one file."""
-    if request.param == "copied by tasks":
-        monkeypatch.setattr(publish, "DIRECT_COPY_BYTES", 0)
-    elif request.param == "joined by the file system":
+    if request.param != "directly":
+        monkeypatch.setattr(concatenation, "DIRECT_COPY_BYTES", 0)
+    if request.param == "by file":
+        monkeypatch.setattr(concatenation, "copy_by_part", concatenation.copy_by_file)
+    if request.param == "in place":
         raw = "org.apache.hadoop.fs.RawLocalFileSystem"
         configure({"fs.file.impl": raw, "fs.file.impl.disable.cache": "true"})
 
@@ -69,3 +72,10 @@ def test_a_folder_is_never_replaced(spark, tmp_path):
     with pytest.raises(IsADirectoryError):
         publish.write_file(spark.range(1), plain("id"), f"{tmp_path}/out")
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["keep.csv"]
+
+
+def test_replacing_a_file_through_hadoop_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Storage, "mounted_path", lambda self, path: None)
+    for rows in (3, 1):
+        publish.write_file(spark.range(rows), plain("id"), f"{tmp_path}/x/out.csv")
+    assert read_lines(tmp_path / "x/out.csv") == ["id", "0"]

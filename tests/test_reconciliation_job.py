@@ -166,3 +166,11 @@ def test_merging_extracts_takes_several_patterns(home):
 def test_a_target_among_the_inputs_is_refused(home, pattern):
     with pytest.raises(ValueError, match="among the inputs"):
         run("merge-extracts", home, f"{pattern} customers/all.csv")
+
+
+@pytest.mark.parametrize("audit", ["north.csv", "readings/audit.csv", "out/usage.csv"])
+def test_an_output_may_replace_neither_an_input_nor_another_output(home, audit):
+    before = visible_files(home)
+    with pytest.raises(ValueError, match="among the inputs|path of its own"):
+        reconcile(home, "--audit", f"{home}/{audit}")
+    assert visible_files(home) == before
