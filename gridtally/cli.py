@@ -19,6 +19,7 @@ from gridtally.plans.end_to_end import Deliveries, run_all
 from gridtally.plans.reconciliation import Inputs, Outputs, reconcile_files
 from gridtally.queries.catalog import all_queries
 from gridtally.session import session_builder
+from gridtally.sources.delimited import QUOTED_TAB_SEPARATED, TAB_SEPARATED
 from gridtally.sources.feeds import read_customers, read_holidays, read_lookups, write_holidays
 from gridtally.sources.landing import identify_meter_files, list_files
 from gridtally.sources.publish import write_file
@@ -73,6 +74,7 @@ def _curate(spark: SparkSession, args: Namespace) -> None:
         max_depth=args.max_depth,
         rule=GapRule(args.step_minutes * 60, args.threshold_minutes * 60, longest),
         donors=args.donors,
+        fallback_kwh=args.fallback_kwh,
     )
     if args.pending_only:
         curate_pending(spark, job)
@@ -89,8 +91,9 @@ def _reconcile(spark: SparkSession, args: Namespace) -> None:
             args.usage_report, args.filing_report, args.reconciliation, args.audit, args.quarantine
         ),
         args.lookups,
-        state=State(*args.state),
+        state=State(*args.state, args.county_code_length),
         match_on=args.match_on,
+        dialect=QUOTED_TAB_SEPARATED if args.quoted else TAB_SEPARATED,
     )
 
 
@@ -223,6 +226,7 @@ def _add_curation_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--threshold-minutes", type=int, default=threshold, help="shortest gap")
     parser.add_argument("--max-gap-hours", type=int, help="leave longer gaps empty")
     parser.add_argument("--donors", type=int, default=DONORS, help="comparable days to average")
+    parser.add_argument("--fallback-kwh", type=float, help="the estimate where no donor is found")
     restart = parser.add_mutually_exclusive_group()
     restart.add_argument("--journal", type=_path, help="file by which a stopped run is resumed")
     restart.add_argument("--pending-only", action="store_true", help="only new and changed files")
@@ -233,4 +237,6 @@ def _add_reconciliation_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--audit", type=_path, help="file for the row counts of the inputs")
     parser.add_argument("--quarantine", type=_path, help="file for the unusable readings")
     parser.add_argument("--state", nargs=2, metavar=("NAME", "CODE"), default=state)
+    parser.add_argument("--county-code-length", type=int, default=CALIFORNIA.county_code_length)
+    parser.add_argument("--quoted", action="store_true", help="all but the readings use quoting")
     parser.add_argument("--match-on", nargs="+", choices=DIMENSIONS, default=list(DIMENSIONS))

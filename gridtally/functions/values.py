@@ -23,7 +23,7 @@ def to_number(text: ColumnOrName) -> Column:
 
     A bare cast would also accept ``NaN``, ``Infinity``, ``1d`` and hexadecimal floats.
     """
-    text = as_column(text)
+    text = as_column(text).cast("string")
     number = text.try_cast("double")
     return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 

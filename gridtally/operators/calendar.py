@@ -87,15 +87,6 @@ def with_day_class(rows: DataFrame, calendar: DataFrame, day: ColumnOrName = "ts
     return rows.join(classes, F.to_date(day) == F.col("calendar_date")).drop("calendar_date")
 
 
-def donor_pairs(calendar: DataFrame) -> DataFrame:
-    """One row per date and distinct donor_day, with the first donor_rank at which it stands."""
-    ranked = calendar.select("*", F.posexplode_outer("donor_days").alias("index", "donor_day"))
-    rank = F.col("index") + 1
-    return ranked.where(F.array_position("donor_days", F.col("donor_day")) == rank).select(
-        "calendar_date", "day_class", rank.alias("donor_rank"), "donor_day"
-    )
-
-
 def _is_weekend(day: Column) -> Column:
     return F.weekday(day) >= 5
 

@@ -19,7 +19,8 @@ def beside_donors(
     """Add each block's day_class, and the ``lent`` arrays of its donors as name_1, name_2 ...
 
     A block's donors start at its own clock time a few days earlier, so one window does the work
-    of a join per donor. Repeated donor days count once, and missing donors are null.
+    of a join per donor. Repeated donor days count once, and missing donors are null. ``donors``
+    is the number with which the calendar was made.
     """
     recent = (
         Window.partitionBy(F.col("block") % DAY, *PER_FILE)
@@ -41,17 +42,19 @@ def beside_donors(
     )
 
 
-def _expected_blocks(readings: DataFrame, calendar: DataFrame, **own: str) -> DataFrame:
+def _expected_blocks(
+    readings: DataFrame, calendar: DataFrame, donors: int, **own: str
+) -> DataFrame:
     """Blocks with the count and mean of each slot's donors, and any further ``own`` aggregates."""
 
     def over_donors(name: str) -> Column:
-        columns = [f"{name}_{rank}" for rank in range(1, DONORS + 1)]
+        columns = [f"{name}_{rank}" for rank in range(1, donors + 1)]
         slots = F.arrays_zip(*[F.coalesce(column, F.array()).alias(column) for column in columns])
         return F.transform(slots, lambda slot: sum(F.zeroifnull(slot[key]) for key in columns))
 
     blocks = pack(readings, PER_FILE, n="count(kwh)", total="sum(kwh)", **own)
     return (
-        beside_donors(blocks, calendar, ["n", "total"])
+        beside_donors(blocks, calendar, ["n", "total"], donors)
         .withColumn("n_donors", over_donors("n"))
         .withColumn("expected_kwh", F.zip_with(over_donors("total"), "n_donors", share_of))
         .select("block", *PER_FILE, *own, "day_class", "n_donors", "expected_kwh")
@@ -59,12 +62,16 @@ def _expected_blocks(readings: DataFrame, calendar: DataFrame, **own: str) -> Da
 
 
 def spikes(
-    readings: DataFrame, calendar: DataFrame, factor: float = 5.0, min_donors: int = 2
+    readings: DataFrame,
+    calendar: DataFrame,
+    factor: float = 5.0,
+    min_donors: int = 2,
+    donors: int = DONORS,
 ) -> DataFrame:
     """The readings above ``factor`` times the positive mean of their donors."""
     limit = F.col("expected_kwh") * factor
     suspects = (
-        unpack(_expected_blocks(readings, calendar, highest="max(kwh)"))
+        unpack(_expected_blocks(readings, calendar, donors, highest="max(kwh)"))
         .where((F.col("n_donors") >= min_donors) & (F.col("expected_kwh") > 0))
         .where(F.col("highest") > limit)
         .select(*PER_FILE, "ts", "expected_kwh", "n_donors")
@@ -76,11 +83,11 @@ def spikes(
     )
 
 
-def backtest(readings: DataFrame, calendar: DataFrame) -> DataFrame:
+def backtest(readings: DataFrame, calendar: DataFrame, donors: int = DONORS) -> DataFrame:
     """The error of the donor estimate on readings whose value is known, by day class and hour."""
     error = F.col("expected_kwh") - F.col("kwh")
     return (
-        values_at(measured(readings), "ts", _expected_blocks(readings, calendar), PER_FILE)
+        values_at(measured(readings), "ts", _expected_blocks(readings, calendar, donors), PER_FILE)
         .where("n_donors > 0")
         .groupBy("day_class", F.hour("ts").alias("hour_of_day"))
         .agg(

@@ -27,10 +27,14 @@ ENRICHED_COLUMNS = (
 
 @dataclass(frozen=True)
 class State:
-    """The state being reported on, as the county lookup and as addresses spell it."""
+    """The state being reported on, as the county lookup and as addresses spell it.
+
+    Its filings name a county by the first ``county_code_length`` characters of the FIPS code.
+    """
 
     name: str = "California"
     code: str = "CA"
+    county_code_length: int = 4
 
 
 CALIFORNIA = State()
@@ -61,11 +65,11 @@ def join_zip(customers: DataFrame, zip_areas: DataFrame) -> DataFrame:
     return customers.join(broadcast_if_small(zip_areas), "zip")
 
 
-def join_county(customers: DataFrame, counties: DataFrame) -> DataFrame:
+def join_county(customers: DataFrame, counties: DataFrame, state: State = CALIFORNIA) -> DataFrame:
     """Add the filing code (fips_county) and state of every county with the row's county name."""
     coded = counties.select(
         F.col("county_name").alias("county"),
-        county_code("fips_county").alias("fips_county"),
+        county_code("fips_county", state.county_code_length).alias("fips_county"),
         "state_name",
     )
     return customers.join(broadcast_if_small(coded), "county")
@@ -83,10 +87,10 @@ def enrich(customers: DataFrame, lookups: Lookups, carry: Sequence[str] = ()) ->
     ``match_failures``), and a repeated customer or lookup key multiplies rows. ``carry`` names
     further customer columns to keep.
     """
-    described = join_industry(with_zip(customers, lookups.state), lookups.industries)
-    located = join_county(
-        join_zip(described, lookups.zip_areas), in_state(lookups.counties, lookups.state)
-    )
+    state = lookups.state
+    described = join_industry(with_zip(customers, state), lookups.industries)
+    in_areas = join_zip(described, lookups.zip_areas)
+    located = join_county(in_areas, in_state(lookups.counties, state), state)
     return located.withColumnRenamed("naics", "naics_cis").select(*ENRICHED_COLUMNS, *carry)
 
 

@@ -1,7 +1,7 @@
 """Estimating readings from the same clock time on comparable earlier days.
 
-Readings are always totalled per series and time before they are joined, so an account id that
-many meters share weighs no more in a join than any other.
+Readings are always packed into blocks before they are joined, so an account id that many meters
+share weighs no more in a join than any other.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from gridtally.functions.times import DAY, add_seconds, second_of_day, seconds_between
 from gridtally.functions.values import share_of
 from gridtally.operators.blocks import pack, values_at
-from gridtally.operators.calendar import donor_pairs
 from gridtally.operators.gaps import STANDARD_RULE, GapRule, detect_gaps, missing_slots
 from gridtally.operators.readings import (
     PER_ACCOUNT,
@@ -32,11 +31,12 @@ def _donor_mean_and_count() -> tuple[Column, Column]:
 
 def expand_donors(slots: DataFrame, calendar: DataFrame) -> DataFrame:
     """Repeat each slot per distinct donor day, adding day_class, donor_rank and donor_ts."""
-    pairs = F.broadcast(donor_pairs(calendar))
+    dated = slots.join(F.broadcast(calendar), F.to_date("ts") == F.col("calendar_date"))
     return (
-        slots.join(pairs, F.to_date("ts") == F.col("calendar_date"))
+        dated.withColumn("donor_day", F.explode(F.array_distinct("donor_days")))
+        .withColumn("donor_rank", F.array_position("donor_days", F.col("donor_day")).cast("int"))
         .withColumn("donor_ts", add_seconds("ts", F.datediff("donor_day", "calendar_date") * DAY))
-        .drop("calendar_date", "donor_day")
+        .drop("calendar_date", "donor_days", "donor_day")
     )
 
 
@@ -113,9 +113,10 @@ def fill_gaps(
     calendar: DataFrame,
     keys: Sequence[str] = PER_FILE,
     rule: GapRule = STANDARD_RULE,
+    fallback_kwh: float | None = None,
 ) -> DataFrame:
     """The readings together with an estimate for every missing one, told apart by status."""
-    estimated = flag_estimated(estimate_missing(readings, calendar, keys, rule), keys)
+    estimated = flag_estimated(estimate_missing(readings, calendar, keys, rule), keys, fallback_kwh)
     return flag_observed(readings).select(estimated.columns).unionByName(estimated)
 
 
@@ -124,10 +125,11 @@ def fill_raw_gaps(
     calendar: DataFrame,
     keys: Sequence[str] = PER_FILE,
     rule: GapRule = STANDARD_RULE,
+    fallback_kwh: float | None = None,
 ) -> DataFrame:
     """``fill_gaps`` from text to text: observed fields keep the spelling they came with."""
     estimates = estimate_missing(valid_readings(raw), calendar, keys, rule)
-    estimated = format_readings(flag_estimated(estimates, keys))
+    estimated = format_readings(flag_estimated(estimates, keys, fallback_kwh))
     as_text = estimated.select([F.col(name).cast("string") for name in estimated.columns])
     return flag_observed(valid_rows(raw)).select(as_text.columns).unionByName(as_text)
 

@@ -12,12 +12,14 @@ from gridtally.functions.values import share_of, to_number
 from gridtally.operators.customers import CALIFORNIA, State, in_state
 
 
-def stack_filings(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack the utilities' feeds by column position, under the first one's column names.
+def stack_filings(feeds: Mapping[str, DataFrame], by_name: bool = False) -> DataFrame:
+    """Stack the utilities' feeds under the first one's column names, each key as ``utility``.
 
-    Each utility heads its columns differently. The column ``utility`` holds the feed's key.
+    Utilities head their columns differently, so these go by position unless ``by_name`` is set.
     """
     names = next(iter(feeds.values())).columns
+    if by_name:
+        feeds = {utility: feed.select(names) for utility, feed in feeds.items()}
     for utility, feed in feeds.items():
         if len(feed.columns) != len(names):
             raise ValueError(f"the columns of {utility}, {feed.columns}, do not match {names}")
@@ -62,7 +64,7 @@ def faulty_lines(
 ) -> DataFrame:
     """The lines that a utility should correct, unchanged, with the names of their faults."""
     known_counties = in_state(counties, state).select(
-        county_code("fips_county").alias("known_county")
+        county_code("fips_county", state.county_code_length).alias("known_county")
     )
     known_industries = industries.select(F.col("naics").alias("known_naics"))
     checks = {

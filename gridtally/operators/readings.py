@@ -86,10 +86,16 @@ def flag_observed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("status", F.lit(OBSERVED))
 
 
-def flag_estimated(estimates: DataFrame, keys: Sequence[str] = PER_FILE) -> DataFrame:
-    """Shape estimates as flagged readings. Peak demand is not estimated and is given as 0."""
+def flag_estimated(
+    estimates: DataFrame, keys: Sequence[str] = PER_FILE, fallback_kwh: float | None = None
+) -> DataFrame:
+    """Shape estimates as flagged readings, with ``fallback_kwh`` where there was no donor.
+
+    Peak demand is not estimated and is given as 0.
+    """
+    kwh = F.coalesce("kwh", F.lit(fallback_kwh)).alias("kwh")
     flags = F.lit(0.0).alias("peak_kwh"), F.lit(ESTIMATED).alias("status")
-    return estimates.select(*keys, "ts", "kwh", *flags)
+    return estimates.select(*keys, "ts", kwh, *flags)
 
 
 def split_records(

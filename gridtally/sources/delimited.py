@@ -1,7 +1,7 @@
 """Reading delimited text. Every field stays text, so codes keep their leading zeros."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from gridtally.layouts import Layout
 
 Patterns = str | Sequence[str]
+Dialect = Mapping[str, str]
 
 TAB = "\t"
-# No field holds a tab or a line break, so tab-separated files know no quoting.
-TAB_SEPARATED = {"sep": TAB, "quote": "", "header": "true"}
+# No field holds a tab or a line break, so by default a quotation mark is just a character.
+TAB_SEPARATED = {"header": "true", "sep": TAB, "quote": ""}
+QUOTED_TAB_SEPARATED = {"header": "true", "sep": TAB, "escape": '"'}
+COMMA_SEPARATED = {"header": "true", "sep": ",", "escape": '"'}
 
 
 class MissingColumnError(ValueError):
@@ -39,17 +42,18 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def read_delimited(
-    spark: SparkSession, patterns: Patterns, sep: str = TAB, keep_blank_rows: bool = False
+    spark: SparkSession,
+    patterns: Patterns,
+    dialect: Dialect = TAB_SEPARATED,
+    keep_blank_rows: bool = False,
 ) -> DataFrame:
     """Read files with a header as one table, failing on a file whose header differs.
 
-    Short lines are filled with nulls and surplus fields are dropped. Files with another separator
-    than the tab may quote their fields. Spark skips a line of nothing but tabs and spaces;
-    ``keep_blank_rows`` recovers such rows at the price of a second scan.
+    Short lines are filled with nulls and surplus fields are dropped. Spark skips a line of nothing
+    but tabs and spaces; ``keep_blank_rows`` recovers such rows at the price of a second scan.
     """
     paths = split_patterns(patterns)
-    options = TAB_SEPARATED if sep == TAB else {"sep": sep, "escape": '"', "header": "true"}
-    rows = spark.read.options(**options, enforceSchema=False).csv(paths)
+    rows = spark.read.options(**dialect, enforceSchema=False).csv(paths)
     return rows.union(_blank_rows(spark, paths, rows.columns)) if keep_blank_rows else rows
 
 
@@ -89,19 +93,21 @@ def read_layout(
     spark: SparkSession,
     patterns: Patterns,
     layout: Layout,
-    sep: str = TAB,
+    dialect: Dialect = TAB_SEPARATED,
     keep_blank_rows: bool = False,
 ) -> DataFrame:
     """Read the columns of a layout from delimited files; no patterns give no rows."""
     if not split_patterns(patterns):
         return no_rows(spark, text_schema(layout))
-    return select_layout(read_delimited(spark, patterns, sep, keep_blank_rows), layout)
+    return select_layout(read_delimited(spark, patterns, dialect, keep_blank_rows), layout)
 
 
-def read_layout_per_pattern(spark: SparkSession, patterns: Patterns, layout: Layout) -> DataFrame:
+def read_layout_per_pattern(
+    spark: SparkSession, patterns: Patterns, layout: Layout, dialect: Dialect = TAB_SEPARATED
+) -> DataFrame:
     """Read every row of files whose column order may differ from one pattern to the next."""
     tables = (
-        read_layout(spark, pattern, layout, keep_blank_rows=True)
+        read_layout(spark, pattern, layout, dialect, keep_blank_rows=True)
         for pattern in split_patterns(patterns)
     )
     return reduce(DataFrame.unionByName, tables, no_rows(spark, text_schema(layout)))

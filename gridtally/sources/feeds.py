@@ -12,6 +12,9 @@ from gridtally.operators.calendar import holiday_dates
 from gridtally.operators.customers import CALIFORNIA, Lookups, State
 from gridtally.operators.filings import stack_filings
 from gridtally.sources.delimited import (
+    COMMA_SEPARATED,
+    TAB_SEPARATED,
+    Dialect,
     Patterns,
     read_by_position,
     read_delimited,
@@ -30,7 +33,8 @@ COUNTY_FILES = "county*.csv"
 
 def read_holidays(spark: SparkSession, path: str) -> DataFrame:
     """The holidays in the ``date`` column of a comma-separated file with a header."""
-    return holiday_dates(read_layout(spark, literal_pattern(path), layouts.HOLIDAYS, sep=","))
+    listed = read_layout(spark, literal_pattern(path), layouts.HOLIDAYS, COMMA_SEPARATED)
+    return holiday_dates(listed)
 
 
 def write_holidays(holidays: DataFrame, path: str) -> None:
@@ -39,20 +43,24 @@ def write_holidays(holidays: DataFrame, path: str) -> None:
     write_file(listed, {"line": "date,day_name"}, path)
 
 
-def read_lookups(spark: SparkSession, folder: str, state: State = CALIFORNIA) -> Lookups:
+def read_lookups(
+    spark: SparkSession, folder: str, state: State = CALIFORNIA, dialect: Dialect = TAB_SEPARATED
+) -> Lookups:
     """The industry, ZIP and county lookups from the tab-separated files of one folder."""
     root = literal_pattern(folder)
     return Lookups(
-        read_layout(spark, f"{root}/{INDUSTRY_FILES}", layouts.INDUSTRIES),
-        read_layout(spark, f"{root}/{ZIP_FILES}", layouts.ZIP_AREAS),
-        read_layout(spark, f"{root}/{COUNTY_FILES}", layouts.COUNTIES),
+        read_layout(spark, f"{root}/{INDUSTRY_FILES}", layouts.INDUSTRIES, dialect),
+        read_layout(spark, f"{root}/{ZIP_FILES}", layouts.ZIP_AREAS, dialect),
+        read_layout(spark, f"{root}/{COUNTY_FILES}", layouts.COUNTIES, dialect),
         state,
     )
 
 
-def read_customers(spark: SparkSession, patterns: Patterns) -> DataFrame:
+def read_customers(
+    spark: SparkSession, patterns: Patterns, dialect: Dialect = TAB_SEPARATED
+) -> DataFrame:
     """Every row of the customer extracts."""
-    return read_layout_per_pattern(spark, patterns, layouts.CUSTOMERS)
+    return read_layout_per_pattern(spark, patterns, layouts.CUSTOMERS, dialect)
 
 
 def read_curated(spark: SparkSession, patterns: Patterns) -> DataFrame:
@@ -60,10 +68,12 @@ def read_curated(spark: SparkSession, patterns: Patterns) -> DataFrame:
     return read_layout(spark, patterns, layouts.CURATED_READINGS)
 
 
-def read_filings(spark: SparkSession, feeds: Mapping[str, Patterns]) -> DataFrame:
+def read_filings(
+    spark: SparkSession, feeds: Mapping[str, Patterns], dialect: Dialect = TAB_SEPARATED
+) -> DataFrame:
     """The filed lines of several utilities; the first one's header names the columns of all."""
     stacked = stack_filings(
-        {name: read_delimited(spark, files, keep_blank_rows=True) for name, files in feeds.items()}
+        {name: read_delimited(spark, feeds[name], dialect, keep_blank_rows=True) for name in feeds}
     )
     return select_layout(stacked, {"utility": "utility", **layouts.FILINGS})
 

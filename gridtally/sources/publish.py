@@ -46,7 +46,8 @@ def data_line(layout: Layout) -> Column:
     A value holding a tab or a line break fails the job, because it would shift the fields.
     """
     fields = [F.coalesce(F.col(column).cast("string"), F.lit("")) for column in layout]
-    damaging = F.concat(*fields).rlike(r"[\t\n\r]")
+    text = F.concat(*fields)
+    damaging = text.contains(TAB) | text.contains("\n") | text.contains("\r")
     error = F.raise_error("a field holds a tab or a line break")
     return F.when(damaging, error).otherwise(F.concat_ws(TAB, *fields))
 
@@ -131,6 +132,8 @@ def stage_files(
     parts_in = defaultdict(list)
     for part in storage.match(f"{literal_pattern(folder)}/file=*/part-*"):
         parts_in[posixpath.dirname(part.path)].append(part)
+    if parts_in.keys() != set(subfolders.values()):
+        raise ValueError("some lines name a file for which there is no header")
 
     moves, split_files = [], {}
     for name, header in headers.items():

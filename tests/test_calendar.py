@@ -4,8 +4,8 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from gridtally.operators.calendar import FIRST_DAY, LAST_DAY, donor_calendar, donor_pairs
-from tests.support import bag, calendar_with, frame
+from gridtally.operators.calendar import FIRST_DAY, LAST_DAY, donor_calendar
+from tests.support import calendar_with, frame
 
 CLOSE = "12/20/17 12/25/17"
 USUAL = "12/25/16 01/02/17 11/10/17 11/23/17 12/25/17 01/01/18"
@@ -67,8 +67,3 @@ def test_dense_holidays_agree_with_counting_back(spark, count):
 def test_covers_every_date_that_a_reading_can_have(spark):
     span = calendar_with(spark).agg(F.min("calendar_date"), F.max("calendar_date"), F.count("*"))
     assert span.first() == (FIRST_DAY, LAST_DAY, 36525)
-
-
-def test_a_repeated_donor_day_is_paired_once(spark):
-    pairs = donor_pairs(calendar_with(spark, *days(ADJACENT))).where("calendar_date = '2017-11-24'")
-    assert bag(pairs.select("donor_rank", "donor_day")) == bag([(1, date(2017, 11, 23))])

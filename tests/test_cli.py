@@ -22,9 +22,10 @@ def test_missing_blank_and_unknown_arguments_fail(arguments):
 def test_curate_with_hourly_meters(spark, tmp_path):
     write_lines(tmp_path / "in/a.csv", METER_HEADER, "A|1/1/24|0:0:0|1|1", "A|1/1/24|2:0:0|1|1")
     holidays = write_lines(tmp_path / "holidays.txt", "date")
-    options = ["--step-minutes=60", "--threshold-minutes=80", f"--log-folder={tmp_path}/logs"]
+    options = ["--step-minutes=60", "--threshold-minutes=80", "--fallback-kwh=0.5"]
+    options.append(f"--log-folder={tmp_path}/logs")
     main(["curate", f"{tmp_path}/in", holidays, f"{tmp_path}/out/filled_", *options])
-    assert read_lines(tmp_path / "out/filled_a.csv")[1] == "A|01/01/24|01:00:00||0.0|Y"
+    assert read_lines(tmp_path / "out/filled_a.csv")[1] == "A|01/01/24|01:00:00|0.5|0.0|Y"
     assert len(list(tmp_path.glob("logs/metadata_Raw_*.csv"))) == 1
 
 

@@ -1,4 +1,5 @@
 from datetime import date, datetime, timedelta, timezone
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ def test_numbers_are_finite_decimals(check):
     check(values.to_number, sound | dict.fromkeys(unsound))
 
 
+def test_numbers_may_already_be_typed(check):
+    check(values.to_number, {Decimal("1.25"): 1.25}, "decimal(9, 2)")
+    check(values.to_number, {1e-7: 1e-7, float("inf"): None}, "double")
+
+
 def test_only_spaces_count_as_blank(check):
     check(values.is_filled, {None: False, "": False, "  ": False, " a": True, " ": True})
 

@@ -1,6 +1,7 @@
 import pytest
 
 from gridtally import layouts
+from gridtally.operators.filings import stack_filings
 from gridtally.sources.delimited import MissingColumnError, read_delimited, split_patterns
 from gridtally.sources.feeds import read_customers, read_filings, read_holidays
 from gridtally.sources.landing import (
@@ -9,7 +10,7 @@ from gridtally.sources.landing import (
     list_files,
     read_delivery,
 )
-from tests.support import METER_HEADER, bag, write_lines
+from tests.support import METER_HEADER, bag, frame, write_lines
 
 
 def test_patterns_split_at_commas_outside_braces():
@@ -54,6 +55,12 @@ def test_the_first_filing_header_names_the_columns_of_all(spark, tmp_path):
         read_filings(spark, feeds | {"c": write_lines(tmp_path / "c.csv", "too|few")})
 
 
+def test_filings_can_be_stacked_by_name_instead(spark):
+    lines = frame(spark, "x int, y int", [(1, 2)])
+    feeds = {"a": lines, "b": lines.select("y", "x")}
+    assert bag(stack_filings(feeds, by_name=True)) == bag([("a", 1, 2), ("b", 1, 2)])
+
+
 def test_holidays_are_read_in_both_layouts(spark, tmp_path):
     lines = "day_name,date", '"Day, first",01/02/12', "Second,2012-01-16", "Third,soon", "Fourth,"
     holidays = read_holidays(spark, write_lines(tmp_path / "holidays.txt", *lines))

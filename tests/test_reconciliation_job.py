@@ -119,6 +119,16 @@ def test_matching_on_fewer_dimensions_pairs_more_rows(home):
     assert len(read_lines(home / "out/both.csv")) == 1 + 2 * 2
 
 
+def test_quoted_files_from_another_state(home):
+    customer = 'A|"1 ""A"" ST, RENO NV 93721"|221100'
+    write_lines(home / "customers/one.csv", FILES["customers/one.csv"][0], customer)
+    write_lines(home / "lookups/county_nv.csv", "county_name|fips_county|state", "Fresno|32031|Nev")
+    write_lines(home / "south.csv", FILES["south.csv"][0], '2017|12|"32031"|221100|9')
+    reconcile(home, "--quoted", "--state", "Nev", "NV", "--county-code-length=5")
+    _, row = (line.split("|") for line in read_lines(home / "out/both.csv"))
+    assert (row[3], row[5], row[-1]) == ('1 "A" ST, RENO NV 93721', "32031", "9.0")
+
+
 def test_a_missing_column_fails_before_anything_is_written(home):
     write_lines(home / "lookups/zips.csv", "zip|county")
     with pytest.raises(MissingColumnError, match="electric_utility_service_area"):
