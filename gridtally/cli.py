@@ -79,7 +79,7 @@ def _curate(spark: SparkSession, args: Namespace) -> None:
     if args.pending_only:
         curate_pending(spark, job)
     else:
-        curate(spark, job, journal=args.journal, on_published=print)
+        curate(spark, job, journal_folder=args.journal, on_published=print)
 
 
 def _reconcile(spark: SparkSession, args: Namespace) -> None:
@@ -228,7 +228,7 @@ def _add_curation_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--donors", type=int, default=DONORS, help="comparable days to average")
     parser.add_argument("--fallback-kwh", type=float, help="the estimate where no donor is found")
     restart = parser.add_mutually_exclusive_group()
-    restart.add_argument("--journal", type=_path, help="file by which a stopped run is resumed")
+    restart.add_argument("--journal", type=_path, help="folder by which to resume a stopped run")
     restart.add_argument("--pending-only", action="store_true", help="only new and changed files")
 
 

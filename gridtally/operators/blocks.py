@@ -1,10 +1,10 @@
 """Aggregating readings per series and time without shuffling a row for every time.
 
 Nearly every time occurs once, so grouping by time saves nothing before the shuffle. A *block*
-holds sixteen times, each a quarter hour after the one before, as the *slots* of arrays in a single
-row. Grouping by block gives the same figures from a sixteenth of the rows and keys. A meter whose
-clock is off the quarter hour simply has blocks that start off it too, and a block's size is fixed
-however many readings share a time.
+holds eight times, each a quarter hour after the one before, as the *slots* of arrays in a single
+row. Files keep a meter's readings together, so grouping by block gives the same figures from an
+eighth of the rows. A meter whose clock is off the quarter hour simply has blocks that start off it
+too, and a block's size is fixed however many readings share a time.
 """
 
 from collections.abc import Sequence
@@ -16,8 +16,9 @@ from pyspark.sql.types import ArrayType
 from gridtally.functions.times import QUARTER_HOUR, epoch_seconds, from_epoch
 from gridtally.functions.values import ColumnOrName, as_column
 
-# Divides a day, so that a clock time has the same slot on every date.
-SLOTS = 16
+# Divides a day, so that a clock time has the same slot on every date. Wider blocks save little
+# more, and cost more where rows come in no order.
+SLOTS = 8
 
 
 def locate(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridtally.common import joins
 from gridtally.common.ranking import with_positions, with_previous
-from gridtally.operators.blocks import pack, unpack, values_at
+from gridtally.operators.blocks import SLOTS, pack, unpack, values_at
 from gridtally.operators.gaps import reported_spans
 from gridtally.operators.readings import PER_FILE
 from gridtally.plans.curation import Curation, curate
@@ -144,5 +144,5 @@ def test_a_day_of_many_meters_under_one_id_shrinks_to_a_few_rows(spark):
         "timestampadd(MINUTE, id % 96 * 15, timestamp_ntz'2024-01-01') as ts",
         "double(id) as kwh",
     )
-    assert pack(readings, PER_FILE, total="sum(kwh)").count() == 6
+    assert pack(readings, PER_FILE, total="sum(kwh)").count() == 96 // SLOTS
     assert reported_spans(readings, PER_FILE).count() <= 3
