@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
@@ -59,6 +60,8 @@ _PLAIN_STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name. Bad arguments fail before Spark is started."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("gridtally").setLevel(logging.INFO)
     args.run(session_builder(f"gridtally {args.command}").getOrCreate(), args)
 
 

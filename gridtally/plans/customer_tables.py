@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.values import hash_bucket, is_filled
+from gridtally.functions.values import is_filled
 from gridtally.operators.customers import current_rows, versions
 from gridtally.plans.quarantine import Quarantine
 from gridtally.sources.stored import KEY_BUCKETS, StoredTable
@@ -21,10 +21,9 @@ def extract_dates(extracts: DataFrame) -> list[date]:
 class CustomerMaster:
     """One current row per account. Extracts may be merged in any order and more than once."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        bucket = hash_bucket("account_id", KEY_BUCKETS)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = KEY_BUCKETS):
         schema = f"{_EXTRACT}, first_extract_date date"
-        self.table = StoredTable(spark, f"{folder}/master", schema, bucket)
+        self.table = StoredTable.by_key(spark, f"{folder}/master", schema, "account_id", buckets)
         self.quarantine = Quarantine(spark, f"{folder}/quarantine", _EXTRACT)
 
     def merge(self, extract: DataFrame, delivery: str) -> None:
@@ -41,13 +40,12 @@ class CustomerHistory:
     so it could not tell where a version inserted among them ends.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = KEY_BUCKETS):
         schema = (
             "account_id string, version_no int, service_address string, naics string,"
             " valid_from date, valid_to date"
         )
-        bucket = hash_bucket("account_id", KEY_BUCKETS)
-        self.table = StoredTable(spark, f"{folder}/history", schema, bucket)
+        self.table = StoredTable.by_key(spark, f"{folder}/history", schema, "account_id", buckets)
 
     def merge(self, extracts: DataFrame) -> None:
         """Open a version for every change in these extracts, and close the one it replaces."""

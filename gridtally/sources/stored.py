@@ -4,15 +4,16 @@ import json
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.common.storage import Storage, literal_pattern
+from gridtally.functions.values import hash_bucket
 from gridtally.sources.delimited import no_rows
 
-# The partitions of a table that is kept by a hash of its key. Each may hold many files.
+# A bucket may hold many files, so this does not limit a table's size or its parallelism.
 KEY_BUCKETS = 16
 
 
@@ -54,6 +55,17 @@ class StoredTable:
         self._empty = no_rows(spark, schema)
         self._partition = F.lit("all") if partition is None else partition.cast("string")
 
+    @classmethod
+    def by_key(
+        cls, spark: SparkSession, path: str, schema: str, key: str, buckets: int = KEY_BUCKETS
+    ) -> Self:
+        """A table kept in hash buckets of a key; with more, a small change rewrites less."""
+        suffix = f"_of_{buckets}"
+        table = cls(spark, path, schema, F.concat(hash_bucket(key, buckets), F.lit(suffix)))
+        if not all(name.endswith(suffix) for name in table.partitions()):
+            raise ValueError(f"{path} was not written with {buckets} buckets")
+        return table
+
     def partitions(self) -> dict[str, list[str]]:
         """The folders of each partition, relative to the table."""
         return self._index().partitions

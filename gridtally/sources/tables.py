@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtally.common.storage import literal_pattern
 from gridtally.operators.calendar import donor_calendar, holiday_dates
 from gridtally.operators.customers import Lookups, enrich
 from gridtally.operators.filings import filing_totals, stack_filings
@@ -22,7 +23,7 @@ class Tables:
         self._folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self._folder}/{name}.parquet")
+        return self.spark.read.parquet(literal_pattern(f"{self._folder}/{name}.parquet"))
 
     @cached_property
     def readings(self) -> DataFrame:

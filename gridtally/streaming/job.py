@@ -1,5 +1,6 @@
 """What all streaming jobs share: saved progress, and tables that take each batch exactly once."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from gridtally.common.scratch import job_folder, materialize
 from gridtally.common.storage import Storage, literal_pattern
 from gridtally.sources.stored import Batch
 
+logger = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A stream folded into stored tables, which lie in ``folder`` beside its saved progress.
@@ -72,3 +75,4 @@ class StreamJob(ABC):
         """
         with job_folder(self.spark, "batch") as work:
             self.update(materialize(rows, work, self.spark), Batch("stream", number))
+        logger.info("%s has taken in batch %d", type(self).__name__, number)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.times import HOUR, seconds_between
-from gridtally.functions.values import hash_bucket
 from gridtally.operators.audit import dated_entries
 from gridtally.operators.gaps import (
     STANDARD_RULE,
@@ -26,15 +25,20 @@ class OpenGaps(StreamJob):
     with the gaps and not with the readings.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rule: GapRule = STANDARD_RULE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rule: GapRule = STANDARD_RULE,
+        buckets: int = KEY_BUCKETS,
+    ):
         super().__init__(spark, folder)
         schema = (
             "account_id string, span_start timestamp_ntz, span_end timestamp_ntz,"
             " next_start timestamp_ntz"
         )
-        bucket = hash_bucket("account_id", KEY_BUCKETS)
         self._rule = rule
-        self.table = StoredTable(spark, f"{folder}/gaps", schema, bucket)
+        self.table = StoredTable.by_key(spark, f"{folder}/gaps", schema, "account_id", buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_readings(stream).select("account_id", "ts")
@@ -83,14 +87,13 @@ class SilentAccounts(StreamJob):
 class AuditStatus(StreamJob):
     """Keeps, per source file, how often it was logged and what its latest entry says."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = KEY_BUCKETS):
         super().__init__(spark, folder)
         schema = (
             "source_file string, log_entries bigint, first_run timestamp_ntz,"
             " last_run timestamp_ntz, file_size string, rows_read string"
         )
-        bucket = hash_bucket("source_file", KEY_BUCKETS)
-        self.table = StoredTable(spark, f"{folder}/status", schema, bucket)
+        self.table = StoredTable.by_key(spark, f"{folder}/status", schema, "source_file", buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return dated_entries(stream).select(

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pandas.tseries.holiday import USFederalHolidayCalendar
 
@@ -7,6 +9,7 @@ from gridtally.queries.gaps_sql import GAPS
 from gridtally.sources.feeds import read_holidays
 from gridtally.streaming.monitors import OpenGaps
 from tests.support import METER_HEADER, assert_matches_sql, read_lines, write_lines
+from tests.worked_example import DELIVERED_FILES
 
 
 @pytest.mark.parametrize(
@@ -41,8 +44,9 @@ def test_stream_catches_up_and_stops(spark, tmp_path):
     assert OpenGaps(spark, f"{tmp_path}/out").read().first().missing_slots == 3
 
 
-def test_every_query_says_what_it_does():
-    assert all(query.__doc__ for query in all_queries().values())
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in guide] == []
 
 
 def test_discover_writes_the_listing(spark, tmp_path):
@@ -57,3 +61,21 @@ def test_the_federal_holidays_are_those_that_pandas_knows(spark, tmp_path):
     written = read_holidays(spark, f"{tmp_path}/holidays.csv").collect()
     expected = USFederalHolidayCalendar().holidays("2012-01-01", "2030-12-31")
     assert sorted(day for (day,) in written) == list(expected.date)
+
+
+def test_the_streams_that_need_further_inputs(spark, tmp_path):
+    for name, lines in DELIVERED_FILES.items():
+        write_lines(tmp_path / name, *lines)
+    raw = [f"f|A|12/1/17|0:{minute}:0|1|1|2017-12-02 00:00:00" for minute in (0, 30)]
+    write_lines(tmp_path / "raw/a.csv", "header", *raw)
+    for utility in ("north", "south"):
+        write_lines(tmp_path / utility / "a.csv", *DELIVERED_FILES[f"{utility}.csv"])
+
+    def rows_after(command: str, paths: str, table: str) -> int:
+        main([command, *(f"{tmp_path}/{path}" for path in (*paths.split(), command))])
+        return spark.read.parquet(f"{tmp_path}/{command}/{table}/data/*").count()
+
+    assert rows_after("stream-curate", "raw holidays.txt", "estimates") == 1
+    assert rows_after("stream-county-load", "raw customers lookups", "curve") == 2
+    paths = "readings north south customers lookups"
+    assert rows_after("stream-reconcile", paths, "reconciliation") == 2

@@ -6,58 +6,17 @@ import pytest
 
 from gridtally.cli import main
 from gridtally.sources.delimited import MissingColumnError
-from tests.support import METER_HEADER, read_lines, visible_files, write_lines
+from tests.support import read_lines, visible_files, write_lines
+from tests.worked_example import DELIVERED_FILES
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 LOG_HEADER = "Source|Distination|File_Size|Row_Count|Time"
-FILES = {
-    "customers/one.csv": [
-        "account_id|service_address|naics",
-        "A|1 A ST CA 93721-1234|221100",
-        "B|2 B ST CA 93721|221100",
-        "C|3 C ST CA 92701|221100",
-    ],
-    "customers/two.csv": [
-        "account_id|service_address|naics",
-        "D|4 D ST CA 93721|999999",
-        "E|5 E ST CA 00000|221100",
-        "F|6 F ST CA 93721|221100",
-    ],
-    "readings/one.csv": [
-        f"{METER_HEADER}|status",
-        "A|12/01/17|00:00:00|10|1|N",
-        "A|12/01/17|00:15:00|2|0.0|Y",
-        f"{METER_HEADER}|status",
-        *(f"{account}|12/02/17|00:00:00|{kwh}|1|N" for account, kwh in zip("BCDE", (5, 3, 1, 1))),
-        "A|12/32/17|00:00:00|99|1|N",
-        "A||00:00:00|99|1|N",
-    ],
-    "north.csv": ["year|month|countyCode|NAICS|kwh", "2017|12|6019|221100|100"],
-    "south.csv": ["yr|mo|county|code|sales", "2017|12|6019|221100|50", "2017|1|6019|221100|7"],
-    "lookups/naics_2017.csv": [
-        "naics|naics_description|major_sector|naics_category|naics_ab1",
-        "221100|Power|Industrial|Utilities|U1",
-    ],
-    "lookups/zips.csv": [
-        "zip|county|electric_utility_service_area",
-        "93721|Fresno|North",
-        "92701|Orange|South",
-    ],
-    "lookups/countycodes.csv": [
-        "county_name|fips_county|state",
-        "Fresno|6019000|California",
-        "Orange|6059000|California",
-        "Orange|12095000|Florida",
-    ],
-    "holidays.txt": ["no,date,day_name"],
-    "landing/x/a.csv": [METER_HEADER, "A|12/01/17|00:00:00|4|1", "A|12/01/17|00:30:00|5|1", "|x"],
-}
 
 
 @pytest.fixture
 def home(tmp_path) -> Path:
-    for name, lines in FILES.items():
+    for name, lines in DELIVERED_FILES.items():
         write_lines(tmp_path / name, *lines)
     return tmp_path
 
@@ -121,9 +80,9 @@ def test_matching_on_fewer_dimensions_pairs_more_rows(home):
 
 def test_quoted_files_from_another_state(home):
     customer = 'A|"1 ""A"" ST, RENO NV 93721"|221100'
-    write_lines(home / "customers/one.csv", FILES["customers/one.csv"][0], customer)
+    write_lines(home / "customers/one.csv", DELIVERED_FILES["customers/one.csv"][0], customer)
     write_lines(home / "lookups/county_nv.csv", "county_name|fips_county|state", "Fresno|32031|Nev")
-    write_lines(home / "south.csv", FILES["south.csv"][0], '2017|12|"32031"|221100|9')
+    write_lines(home / "south.csv", DELIVERED_FILES["south.csv"][0], '2017|12|"32031"|221100|9')
     reconcile(home, "--quoted", "--state", "Nev", "NV", "--county-code-length=5")
     _, row = (line.split("|") for line in read_lines(home / "out/both.csv"))
     assert (row[3], row[5], row[-1]) == ('1 "A" ST, RENO NV 93721', "32031", "9.0")
@@ -168,7 +127,7 @@ def test_merging_logs_drops_only_header_lines(tmp_path):
 
 def test_merging_extracts_takes_several_patterns(home):
     run("merge-extracts", home, "customers/o*.csv customers/t*.csv customers/all.csv")
-    one, two = FILES["customers/one.csv"], FILES["customers/two.csv"]
+    one, two = DELIVERED_FILES["customers/one.csv"], DELIVERED_FILES["customers/two.csv"]
     assert read_lines(home / "customers/all.csv") == one + two[1:]
 
 

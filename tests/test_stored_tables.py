@@ -1,7 +1,9 @@
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
-from gridtally.common.scratch import job_folder, materialize
+from gridtally.common.scratch import job_folder, materialize, shared_root
 from gridtally.plans.customer_tables import CustomerHistory, CustomerMaster, extract_dates
 from gridtally.plans.quarantine import Quarantine
 from gridtally.plans.reading_tables import (
@@ -61,6 +63,30 @@ def test_a_partition_can_be_replaced_with_nothing(spark, table):
     assert bag(table.read()) == bag([("0102", 2)])
 
 
+def test_a_second_writer_is_noticed(spark, table):
+    def add_up_while_another_writes(rows):
+        table.append(frame(spark, SCHEMA, [("0101", 5)]), Batch("other"))
+        return add_up(rows)
+
+    with pytest.raises(FileExistsError):
+        table.merge(table.read(), add_up_while_another_writes)
+    assert bag(table.read()) == bag([("0101", 1), ("0101", 5), ("0102", 2)])
+
+
+def test_a_table_keeps_its_number_of_buckets(spark, tmp_path):
+    table = StoredTable.by_key(spark, str(tmp_path), SCHEMA, "month", 4)
+    table.overwrite(frame(spark, SCHEMA, [("0101", 1)]))
+    with pytest.raises(ValueError, match="not written with 14 buckets"):
+        StoredTable.by_key(spark, str(tmp_path), SCHEMA, "month", 14)
+
+
+@pytest.mark.parametrize("master", ["yarn", "k8s://https://host", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_scratch_data_goes_to_the_shared_folder_and_is_cleared(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
