@@ -136,20 +136,21 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the raw readings or logs that arrive in a folder."""
     job, layout = _PLAIN_STREAMS[args.job]
-    job(spark, args.output).run(inbox.watch(spark, args.inbox, layout), args.every)
+    stream = inbox.watch(spark, args.inbox, layout, args.max_files)
+    job(spark, args.output).run(stream, args.every)
 
 
 def _stream_curate(spark: SparkSession, args: Namespace) -> None:
     """Keep gap-filled readings current from the raw readings that arrive in a folder."""
     calendar = donor_calendar(read_holidays(spark, args.holidays))
-    stream = inbox.watch(spark, args.inbox, layouts.ARRIVING_READINGS)
+    stream = inbox.watch(spark, args.inbox, layouts.ARRIVING_READINGS, args.max_files)
     readings.LiveCuration(spark, args.output, calendar).run(stream, args.every)
 
 
 def _stream_county_load(spark: SparkSession, args: Namespace) -> None:
     """Keep each county's load curve current from the raw readings that arrive in a folder."""
     customers = enrich(read_customers(spark, args.customers), read_lookups(spark, args.lookups))
-    stream = inbox.watch(spark, args.inbox, layouts.ARRIVING_READINGS)
+    stream = inbox.watch(spark, args.inbox, layouts.ARRIVING_READINGS, args.max_files)
     load.CountyLoad(spark, args.output, customers).run(stream, args.every)
 
 
@@ -157,9 +158,9 @@ def _stream_reconcile(spark: SparkSession, args: Namespace) -> None:
     """Keep the reconciliation current from folders of curated readings and filings."""
     customers = enrich(read_customers(spark, args.customers), read_lookups(spark, args.lookups))
     stream = arrivals(
-        inbox.watch(spark, args.inbox, layouts.CURATED_READINGS),
-        inbox.watch(spark, args.filings_north, layouts.FILINGS),
-        inbox.watch(spark, args.filings_south, layouts.FILINGS),
+        inbox.watch(spark, args.inbox, layouts.CURATED_READINGS, args.max_files),
+        inbox.watch(spark, args.filings_north, layouts.FILINGS, args.max_files),
+        inbox.watch(spark, args.filings_south, layouts.FILINGS, args.max_files),
     )
     LiveReconciliation(spark, args.output, customers).run(stream, args.every)
 
@@ -217,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
         command("stream-reconcile", _stream_reconcile, f"inbox {filings} customers lookups output"),
     ):
         stream.add_argument("--every", help='keep running at an interval such as "1 hour"')
+        stream.add_argument("--max-files", type=int, help="split a backlog into batches this big")
     return parser
 
 

@@ -1,5 +1,7 @@
 """A stored table of the rows that a job could not use."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,12 @@ class Quarantine:
     """Rejected rows kept by delivery, so that loading a delivery again does not double them."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._table = StoredTable(spark, path, f"{schema}, delivery string", F.hex("delivery"))
+        self._table = StoredTable(spark, path, f"{schema}, delivery string", F.sha1("delivery"))
 
     def put(self, rejected: DataFrame, delivery: str) -> None:
         """Store a delivery's rejected rows in the place of any stored for it before."""
         labelled = rejected.withColumn("delivery", F.lit(delivery))
-        self._table.replace(labelled, [delivery.encode().hex().upper()])
+        self._table.replace(labelled, [hashlib.sha1(delivery.encode()).hexdigest()])
 
     def read(self) -> DataFrame:
         """All rejected rows, each with the name of its delivery."""

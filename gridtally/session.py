@@ -6,8 +6,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Lets cached batches shrink to as many partitions as their size needs.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A few gaps grow into many slots, and few rows may go to many files, so keep small tasks apart.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Jobs that repeat a plan batch after batch outgrow the default of 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Otherwise every start of a stream gets its own class loader, and compiles them all again.

@@ -7,6 +7,7 @@ from gridtally.cli import main
 from gridtally.queries.catalog import all_queries
 from gridtally.queries.gaps_sql import GAPS
 from gridtally.sources.feeds import read_holidays
+from gridtally.sources.stored import Batch
 from gridtally.streaming.monitors import OpenGaps
 from tests.support import METER_HEADER, assert_matches_sql, read_lines, write_lines
 from tests.worked_example import DELIVERED_FILES
@@ -38,10 +39,13 @@ def test_query_writes_parquet(spark, tmp_path, awkward_tables):
 
 
 def test_stream_catches_up_and_stops(spark, tmp_path):
-    lines = [f"f|A|1/1/24|{hour}:0:0|1|1|2024-01-02 00:00:00" for hour in (0, 1)]
-    write_lines(tmp_path / "in/a.csv", "header", *lines)
-    main(["stream", "open-gaps", f"{tmp_path}/in", f"{tmp_path}/out"])
-    assert OpenGaps(spark, f"{tmp_path}/out").read().first().missing_slots == 3
+    for hour in (0, 1):
+        line = f"f|A|1/1/24|{hour}:0:0|1|1|2024-01-02 00:00:00"
+        write_lines(tmp_path / f"in/{hour}.csv", "header", line)
+    main(["stream", "open-gaps", f"{tmp_path}/in", f"{tmp_path}/out", "--max-files=1"])
+    job = OpenGaps(spark, f"{tmp_path}/out")
+    assert job.read().first().missing_slots == 3
+    assert job.table.includes(Batch("stream", 1))
 
 
 def test_every_query_is_documented():
