@@ -11,6 +11,8 @@ from gridtally.operators.readings import PER_ACCOUNT, measured
 _MAD_TO_SIGMA = 1.4826
 # The least spread assumed, so that a very regular account is not flagged for trifles.
 _MIN_SPREAD = 0.03
+# The hours without load, or without change, that make a meter look dead or stuck.
+_FAULT_HOURS = 2
 
 
 def abnormal_days(
@@ -44,7 +46,8 @@ def abnormal_days(
             (F.sum(load) * 4).alias("actual_kwh"),
             (F.sum(normal) * 4).alias("normal_kwh"),
             F.zeroifnull(departure).alias("departure"),
-            (F.max(load) - F.min(load) < 1e-9).alias("is_flat"),
+            F.count_if((load == 0) & (normal > 0)).alias("dead_hours"),
+            F.count_if(F.col("is_constant") & (load != normal)).alias("stuck_hours"),
         )
         .where(F.col("hours_read") >= min_hours)
     )
@@ -53,8 +56,8 @@ def abnormal_days(
     spread = F.percentile(F.abs("excess"), 0.5).over(account) * _MAD_TO_SIGMA
     actual, expected = F.col("actual_kwh"), F.col("normal_kwh")
     symptom = (
-        F.when(F.abs(actual) <= 0.02 * expected, "dead")
-        .when(F.col("is_flat"), "stuck")
+        F.when(F.col("dead_hours") >= _FAULT_HOURS, "dead")
+        .when(F.col("stuck_hours") >= _FAULT_HOURS, "stuck")
         .when(actual < 0.8 * expected, "low")
         .when(actual > 1.25 * expected, "high")
         .otherwise("reshaped")
@@ -65,5 +68,5 @@ def abnormal_days(
         .withColumn("score", F.col("excess") / F.greatest(spread, F.lit(_MIN_SPREAD)))
         .where(F.col("score") >= min_score)
         .withColumns({"symptom": symptom, "account_rank": F.row_number().over(worst_first)})
-        .drop("is_flat", "excess")
+        .drop("dead_hours", "stuck_hours", "excess")
     )

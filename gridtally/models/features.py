@@ -20,6 +20,7 @@ def hourly_levels(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per keys, read_day and hour: the mean_kwh, and a ``level`` that one spike cannot move.
 
     The level is the mean without the highest and lowest value, where there are more than two.
+    is_constant tells whether the hour has several readings and all are equal.
     """
     count = F.count("kwh")
     trimmed = (F.sum("kwh") - F.max("kwh") - F.min("kwh")) / (count - 2)
@@ -28,4 +29,5 @@ def hourly_levels(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     ).agg(
         F.avg("kwh").alias("mean_kwh"),
         F.when(count > 2, trimmed).otherwise(F.avg("kwh")).alias("level"),
+        ((count > 1) & (F.min("kwh") == F.max("kwh"))).alias("is_constant"),
     )

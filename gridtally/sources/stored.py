@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple, Self
 
@@ -44,16 +44,23 @@ class StoredTable:
     file, written last, says which folders make up each partition and which batches they include.
 
     ``partition`` computes a row's partition, which must be a plain token such as a date or number.
+    With ``order``, files hold sorted ranges of those columns, at the price of sampling each write.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: Column | None = None,
+        order: Sequence[str] = (),
     ):
         self._spark = spark
         self._storage = Storage(spark)
         self._path = self._storage.qualify(path)
         self._empty = no_rows(spark, schema)
         self._partition = F.lit("all") if partition is None else partition.cast("string")
+        self._order = order
 
     @classmethod
     def by_key(
@@ -143,7 +150,12 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
         typed = rows.to(self._empty.schema).withColumn("part", self._partition)
-        typed.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self._path}/{folder}")
+        if self._order:
+            ranges = typed.repartitionByRange("part", *self._order)
+            arranged = ranges.sortWithinPartitions("part", *self._order)
+        else:
+            arranged = typed.hint("rebalance", "part")
+        arranged.write.partitionBy("part").parquet(f"{self._path}/{folder}")
         written = self._storage.match(f"{literal_pattern(self._path)}/{folder}/part=*")
         names = (entry.path.rpartition("/part=")[2] for entry in written)
         return {name: f"{folder}/part={name}" for name in names}

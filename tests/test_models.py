@@ -20,6 +20,7 @@ from gridtally.operators.customers import account_sectors
 from gridtally.queries import models
 from gridtally.queries.filings_sql import SOUND_LINES
 from gridtally.queries.gaps_sql import CALENDAR, DONOR_DAYS, MISSING_SLOTS
+from gridtally.queries.quality import flatline_runs, spike_readings
 from gridtally.queries.readings_sql import MEASURED_READINGS
 from gridtally.queries.reconciliation_sql import VARIANCE
 from gridtally.sources.tables import Tables
@@ -244,6 +245,15 @@ def test_planted_faults_are_the_only_abnormal_days(spark):
     assert ranked == [(9, "dead"), (11, "low"), (16, "high"), (24, "reshaped"), (25, "stuck")]
 
 
+def test_abnormal_days_are_mostly_those_with_a_stuck_meter_or_a_spike(spark, large):
+    faults = {(row.account_id, row.ts.date()) for row in spike_readings(spark, large).collect()}
+    for run in flatline_runs(spark, large).collect():
+        faults |= {(run.account_id, run.run_start.date()), (run.account_id, run.run_end.date())}
+    found = models.detect_abnormal_days(spark, large).collect()
+    assert len(found) >= 10
+    assert np.mean([(row.account_id, row.read_day) in faults for row in found]) >= 0.75
+
+
 def test_each_address_is_repaired_by_its_most_telling_clue(spark):
     sound = ["1 ELM ST, TOWN CA 90001", "2 OAK ST, TOWN CA 90222", "3 OAK ST, TOWN CA 90222"]
     sound += ["4 OAK ST UNIT 1-B, TOWN CA 90001-1234", "5 ASH ST, TOWN CA 90222"]

@@ -24,7 +24,7 @@ from gridtally.queries import (
     usage,
     usage_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_sql
 
 SQL_OF = {
     accounts.approx_heavy_accounts: accounts_sql.HEAVY_ACCOUNTS,
@@ -112,3 +112,8 @@ SQL_OF = {
 @pytest.mark.parametrize("query", SQL_OF)
 def test_query_matches_its_sql(spark, tables, query):
     assert_matches_sql(query(spark, tables), SQL_OF[query], tables)
+
+
+def test_the_awkward_tables_give_every_query_something_to_find(awkward_tables):
+    empty = [query for query, sql in SQL_OF.items() if not run_sql(sql, awkward_tables).num_rows]
+    assert empty == []

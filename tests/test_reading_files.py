@@ -93,3 +93,10 @@ def test_only_the_first_line_is_the_header_even_when_files_are_split(spark, tmp_
     kinds = identify_meter_files(files, folder).select("source_file", "is_meter_file")
     assert bag(kinds) == bag([("meter.csv", True), ("other.csv", False)])
     assert bag(delivery.rows.select("read_date")) == {("date",): 29, (None,): 1}
+
+
+def test_meter_files_are_identified_where_arrow_cannot_reach(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gridtally.sources.landing.arrow_uri", lambda path: "unknown://host/in")
+    write_lines(tmp_path / "meter.csv", METER_HEADER)
+    (file,) = identify_meter_files(list_files(spark, str(tmp_path)), str(tmp_path)).collect()
+    assert (file.source_file, file.is_meter_file) == ("meter.csv", True)
