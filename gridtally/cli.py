@@ -19,7 +19,7 @@ from gridtally.plans.curation import Curation, curate, curate_pending
 from gridtally.plans.end_to_end import Deliveries, run_all
 from gridtally.plans.reconciliation import Inputs, Outputs, reconcile_files
 from gridtally.queries.catalog import all_queries
-from gridtally.session import session_builder
+from gridtally.session import job_session
 from gridtally.sources.delimited import QUOTED_TAB_SEPARATED, TAB_SEPARATED
 from gridtally.sources.feeds import read_customers, read_holidays, read_lookups, write_holidays
 from gridtally.sources.landing import identify_meter_files, list_files
@@ -62,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("gridtally").setLevel(logging.INFO)
-    args.run(session_builder(f"gridtally {args.command}").getOrCreate(), args)
+    args.run(job_session(f"gridtally {args.command}"), args)
 
 
 def _curate(spark: SparkSession, args: Namespace) -> None:

@@ -17,9 +17,9 @@ from gridtally.operators.estimates import estimate_at
 from gridtally.operators.readings import PER_FILE
 
 _GUESSES = ("by_day", "by_neighbours", "usual")
-# An hour is learned as if its whole block were missing. Blocks start at 02:00, 06:00, 10:00 ...
-_BLOCK_HOURS = 4
-_FIRST_BLOCK_HOUR = 2
+# An hour is learned as if its whole period were missing. Periods start at 02:00, 06:00, 10:00 ...
+_PERIOD_HOURS = 4
+_FIRST_PERIOD_HOUR = 2
 # A day is taken to run at no more than this multiple of the usual load.
 _MAX_PACE = 3.0
 
@@ -55,21 +55,21 @@ def _with_guesses(hours: DataFrame) -> DataFrame:
         others = F.count("level").over(group) - F.col("level").isNotNull().cast("int")
         return share_of(F.sum("level").over(group) - F.zeroifnull("level"), others)
 
-    block = F.floor((F.col("hour") - _FIRST_BLOCK_HOUR) / _BLOCK_HOURS)
-    day = Window.partitionBy(*PER_FILE, "read_day").orderBy("block")
+    period = F.floor((F.col("hour") - _FIRST_PERIOD_HOUR) / _PERIOD_HOURS)
+    day = Window.partitionBy(*PER_FILE, "read_day").orderBy("period")
 
-    def around(value: Column, blocks: int) -> Column:
-        """The sum over this many blocks before and after the hour's own."""
+    def around(value: Column, periods: int) -> Column:
+        """The sum over this many periods before and after the hour's own."""
         total = F.sum(F.zeroifnull(value))
-        before, after = day.rangeBetween(-blocks, -1), day.rangeBetween(1, blocks)
+        before, after = day.rangeBetween(-periods, -1), day.rangeBetween(1, periods)
         return F.zeroifnull(total.over(before)) + F.zeroifnull(total.over(after))
 
     level, usual = F.col("level"), F.col("usual")
     comparable = level.isNotNull() & usual.isNotNull()
-    whole_day = 24 // _BLOCK_HOURS
+    whole_day = 24 // _PERIOD_HOURS
 
-    def pace(blocks: int) -> Column:
-        actual, expected = (around(F.when(comparable, value), blocks) for value in (level, usual))
+    def pace(periods: int) -> Column:
+        actual, expected = (around(F.when(comparable, value), periods) for value in (level, usual))
         ratio = F.coalesce(share_of(actual, expected), F.lit(1.0))
         return F.least(F.greatest(ratio, F.lit(0.0)), F.lit(_MAX_PACE))
 
@@ -80,7 +80,7 @@ def _with_guesses(hours: DataFrame) -> DataFrame:
     return hours.withColumns(
         {
             "usual": F.coalesce(mean_of_others("hour", "is_workday"), mean_of_others("hour")),
-            "block": block,
+            "period": period,
         }
     ).select(
         *PER_FILE,

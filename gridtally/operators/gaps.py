@@ -56,6 +56,7 @@ def reported_spans(
         .groupBy("block", *keys)
         .agg(F.expr("bit_or(shiftleft(1L, slot))").alias("mask"))
     )
+    # A run starts at a set bit that follows a clear one, and lasts for the ones that trail from it.
     run_starts = F.col("mask").bitwiseAND(F.bitwise_not(F.shiftleft("mask", 1)))
     from_slot = F.expr("shiftright(mask, slot)")
     run_length = F.bit_count(from_slot.bitwiseAND(F.bitwise_not(from_slot + 1)))

@@ -1,5 +1,6 @@
 """The Spark settings that the jobs are tuned for."""
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -20,3 +21,10 @@ SETTINGS = {
 def session_builder(app_name: str = "gridtally") -> SparkSession.Builder:
     """A builder holding ``SETTINGS``; master, memory and folders are left to the cluster."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+def job_session(app_name: str) -> SparkSession:
+    """A session with those ``SETTINGS`` that ``spark-submit`` and the site have not set."""
+    given = SparkContext.getOrCreate(SparkConf().setAppName(app_name)).getConf()
+    missing = {key: value for key, value in SETTINGS.items() if not given.contains(key)}
+    return SparkSession.builder.config(map=missing).getOrCreate()
