@@ -82,10 +82,15 @@ class Storage:
 
     def would_read(self, pattern: str, path: str) -> bool:
         """Whether a pattern matches a path or its folder, even if neither exists yet."""
-        wanted, steps = self.qualify(pattern).split("/"), self.qualify(path).split("/")
-        return len(steps) - len(wanted) in (0, 1) and all(
-            self._hadoop.GlobPattern(glob).matches(step) for glob, step in zip(wanted, steps)
-        )
+        steps = self.qualify(path).split("/")
+
+        def covers(wanted: list[str]) -> bool:
+            return len(steps) - len(wanted) in (0, 1) and all(
+                self._hadoop.GlobPattern(glob).matches(step) for glob, step in zip(wanted, steps)
+            )
+
+        choices = self._hadoop.GlobExpander.expand(pattern)
+        return any(covers(self.qualify(choice).split("/")) for choice in choices)
 
     def read(self, path: str, length: int | None = None) -> bytes:
         """A small file, or the first ``length`` bytes of any."""

@@ -59,7 +59,7 @@ class StoredTable:
         self._storage = Storage(spark)
         self._path = self._storage.qualify(path)
         self._empty = no_rows(spark, schema)
-        self._partition = F.lit("all") if partition is None else partition.cast("string")
+        self._partition = F.coalesce(F.lit(partition).cast("string"), F.lit("none"))
         self._order = order
 
     @classmethod

@@ -131,7 +131,7 @@ def test_merging_extracts_takes_several_patterns(home):
     assert read_lines(home / "customers/all.csv") == one + two[1:]
 
 
-@pytest.mark.parametrize("pattern", ["customers/*.csv", "customers"])
+@pytest.mark.parametrize("pattern", ["customers/*.csv", "customers", "{old/x,customers}/*.csv"])
 def test_a_target_among_the_inputs_is_refused(home, pattern):
     with pytest.raises(ValueError, match="among the inputs"):
         run("merge-extracts", home, f"{pattern} customers/all.csv")

@@ -63,6 +63,12 @@ def test_a_partition_can_be_replaced_with_nothing(spark, table):
     assert bag(table.read()) == bag([("0102", 2)])
 
 
+def test_rows_without_a_partition_are_merged_like_any_others(spark, table):
+    for _ in range(2):
+        table.merge(frame(spark, SCHEMA, [(None, 5)]), add_up)
+    assert bag(table.read()) == bag([("0101", 1), ("0102", 2), (None, 10)])
+
+
 def test_a_second_writer_is_noticed(spark, table):
     def add_up_while_another_writes(rows):
         table.append(frame(spark, SCHEMA, [("0101", 5)]), Batch("other"))
