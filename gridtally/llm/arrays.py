@@ -51,12 +51,18 @@ def pieces(
             yield batch[first:end]
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
+def map_texts(
+    function: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    text: Column,
+    piece_bytes: int = PIECE_BYTES,
+) -> Column:
     """A column that ``function`` computes from texts without nulls, one piece at a time."""
 
-    def by_piece(texts: pa.Array) -> pa.Array:
-        bounds = piece_bounds(texts, PIECE_BYTES)
-        return pa.concat_arrays([function(texts[first:end]) for first, end in bounds])
+    def by_piece(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for first, end in piece_bounds(texts, piece_bytes):
+                yield function(texts[first:end])
 
     return F.arrow_udf(by_piece, result_type)(text)
 

@@ -1,16 +1,10 @@
-"""Byte-level byte-pair encoding and decoding with a given table of merge ranks.
+"""Byte-level byte-pair encoding and decoding of columns, with a given table of merge ranks.
 
-The parts of a pre-token form a linked list. Each pair of neighbours that could merge waits in the
-bucket of its rank, and a tree of 64-bit words marks the buckets in use, so the next rank takes one
-find-first-set per level. A merge never searches the queue: entries that it makes stale are skipped
-when they come up. A pre-token of a million bytes thus costs about as much per byte as a word.
+Text repeats its words, so a task takes some megabytes at a time, splits and merges each distinct
+word of them once, and puts the texts together from the results.
 """
 
 import base64
-from array import array
-from collections.abc import Callable
-from functools import partial
-from heapq import heappop, heappush
 from itertools import pairwise
 from pathlib import Path
 
@@ -20,88 +14,19 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.llm.arrays import map_texts, offsets_of, text_bytes
+from gridtally.llm.arrays import map_texts, offsets_of, piece_bounds, text_bytes
 from gridtally.llm.columns import packed, unpacked, valid_text
+from gridtally.llm.rank_queue import Vocabulary, merge_pre_tokens
 
 # Contractions, then letters, digits or other signs with the space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A worker remembers the ids of this many pre-tokens, of up to this many characters.
-_REMEMBERED = 1 << 19
-_REMEMBERED_LENGTH = 32
-
-
-class RankQueue:
-    """List positions by rank: the least rank comes first, and within it the leftmost position."""
-
-    def __init__(self, ranks: int):
-        self.buckets: dict[int, list[int]] = {}
-        self._levels = []
-        while ranks > 1 or not self._levels:
-            ranks = (ranks + 63) >> 6
-            self._levels.append([0] * ranks)
-
-    def push(self, rank: int, position: int) -> None:
-        """Add a position under a rank."""
-        if rank in self.buckets:
-            heappush(self.buckets[rank], position)
-            return
-        self.buckets[rank] = [position]
-        for words in self._levels:
-            word = words[rank >> 6]
-            words[rank >> 6] = word | 1 << (rank & 63)
-            if word:
-                break
-            rank >>= 6
-
-    def pop(self) -> tuple[int, int]:
-        """Remove the first entry, and return its rank and position."""
-        rank = 0
-        for words in reversed(self._levels):
-            word = words[rank]
-            rank = (rank << 6) + (word & -word).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            index = rank
-            for words in self._levels:
-                index >>= 6
-                words[index] = word = words[index] & (words[index] - 1)
-                if word:
-                    break
-        return rank, position
-
-
-def merge_bytes(data: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
-    """The ids of one pre-token. The queue must be empty, and is left so."""
-    if data in ranks:
-        return [ranks[data]]
-    size, rank_of = len(data), ranks.get
-    after, before = list(range(1, size + 2)), list(range(-1, size))
-    waiting = [rank_of(data[at : at + 2]) for at in range(size - 1)] + [None]
-    for at, rank in enumerate(waiting):
-        if rank is not None:
-            queue.push(rank, at)
-
-    while queue.buckets:
-        rank, at = queue.pop()
-        if waiting[at] != rank:
-            continue
-        waiting[after[at]] = None
-        after[at] = after[after[at]]
-        before[after[at]] = at
-        for left in (before[at], at) if at else (at,):
-            end = after[after[left]]
-            waiting[left] = rank = rank_of(data[left:end]) if end <= size else None
-            if rank is not None:
-                queue.push(rank, left)
-
-    ids, at = [], 0
-    while at < size:
-        ids.append(ranks[data[at : after[at]]])
-        at = after[at]
-    return ids
+# The bytes with which a white-space character can begin in UTF-8. A space before any other byte
+# starts a pre-token, and the pattern splits the text on either side of it as it would alone.
+_MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+
+_ENCODED_BYTES = 6 << 20
+_DECODED_IDS = 1 << 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -113,38 +38,32 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class BytePairCodec:
     """Encodes and decodes columns by fixed ranks, without special tokens and without a shuffle."""
 
-    def __init__(self, spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("the ranks must hold every single byte")
-        by_rank = {rank: token for token, rank in ranks.items()}
-        tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
-        self._decode = partial(_decode, tokens)
-        self._encode = _encoder(spark, ranks, pattern)
+    def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
+        self._shared = spark.sparkContext.broadcast(tuple(Vocabulary.of(ranks)))
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text. Null is empty, and a broken character counts as U+FFFD."""
-        return map_texts(self._encode, "array<int>", valid_text(text))
+        return self._apply(_encode, "array<int>", valid_text(text))
 
     def decode(self, ids: Column) -> Column:
         """The bytes of a list of ids, and none for null. An id without a token fails the job."""
-        ids = F.coalesce(ids, F.array()).cast("array<int>")
-        return map_texts(self._decode, "binary", ids)
+        return self._apply(_decode, "binary", F.coalesce(ids, F.array()).cast("array<int>"))
 
     def round_trip(self, text: Column) -> Column:
         """A struct of a text's ``ids`` and the bytes ``decoded`` from them, in a single pass."""
-        encode, decode = self._encode, self._decode
-
-        def both(texts: pa.Array) -> pa.Array:
-            ids = encode(texts)
-            return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+        return self._apply(_round_trip, "ids array<int>, decoded binary", valid_text(text))
 
-        return map_texts(both, "ids array<int>, decoded binary", valid_text(text))
+    def _apply(self, function, result_type: str, column: Column) -> Column:
+        shared = self._shared
+        return map_texts(
+            lambda it: function(it, Vocabulary(*shared.value)), result_type, column, _ENCODED_BYTES
+        )
 
 
 def tokenize(docs: DataFrame, codec: BytePairCodec, decode: bool = False) -> DataFrame:
     """Add ``ids`` and ``n_tokens``, and with ``decode`` the bytes ``decoded`` from the ids.
 
-    Every row comes back, encoded whole and on its own. A null or empty text has no ids.
+    Every row comes back, encoded whole and as if alone. A null or empty text has no ids.
     """
     text = F.col("text")
     coded = codec.round_trip(text) if decode else F.struct(codec.encode(text).alias("ids"))
@@ -153,41 +72,45 @@ def tokenize(docs: DataFrame, codec: BytePairCodec, decode: bool = False) -> Dat
     return unpacked(rows, **fields, n_tokens=F.size("coded.ids").cast("long"))
 
 
-def _encoder(
-    spark: SparkSession, ranks: dict[bytes, int], pattern: str
-) -> Callable[[pa.Array], pa.Array]:
-    """A function from texts to lists of ids, which merges a frequent pre-token only once."""
-    # A worker loads a broadcast once, so what it remembers there outlasts a task.
-    shared = spark.sparkContext.broadcast((ranks, {}))
-    splitter, size = regex.compile(pattern), max(ranks.values()) + 1
-
-    def encode(texts: pa.Array) -> pa.Array:
-        (rank_of, known), queue = shared.value, RankQueue(size)
-
-        def merged(pre_token: str) -> bytes:
-            ids = array("i", merge_bytes(pre_token.encode(), rank_of, queue)).tobytes()
-            if len(known) >= _REMEMBERED:
-                # Frequent pre-tokens are met early, so the later half is the one to forget.
-                for _ in range(_REMEMBERED // 2):
-                    known.popitem()
-            if len(pre_token) <= _REMEMBERED_LENGTH:
-                known[pre_token] = ids
-            return ids
-
-        rows = [
-            b"".join([known.get(it) or merged(it) for it in splitter.findall(text)])
-            for text in texts.to_pylist()
-        ]
-        offsets = offsets_of([len(row) // 4 for row in rows]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), np.int32))
-
-    return encode
-
-
-def _decode(tokens: pa.Array, lists: pa.Array) -> pa.Array:
-    parts = tokens.take(lists.flatten())
-    if parts.null_count:
-        raise ValueError("an id has no token")
-    data, offsets = text_bytes(parts)
-    borders = offsets[offsets_of(lists.value_lengths().to_numpy())]
-    return pa.array([data[first:end].tobytes() for first, end in pairwise(borders)], pa.binary())
+def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    words, borders = _spaced_words(texts)
+    distinct = words.dictionary.to_numpy(zero_copy_only=False)
+    split = pa.array(map(regex.compile(SPLIT_PATTERN).findall, distinct), pa.list_(pa.string()))
+    pre_tokens = split.flatten().dictionary_encode()
+    merged = merge_pre_tokens(pre_tokens.dictionary, vocabulary)
+    word_ids = _joined(merged.take(pre_tokens.indices), split.offsets)
+    return _joined(word_ids.take(words.indices), borders)
+
+
+def _spaced_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut before each space that surely starts a pre-token, and each text's borders."""
+    data, offsets = text_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[: max(len(data) - 1, 0)] = (data[:-1] == ord(" ")) & ~_MAY_OPEN_SPACE[data[1:]]
+    is_cut[offsets - 1] = False
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words.dictionary_encode(), cuts.searchsorted(offsets)
+
+
+def _joined(lists: pa.Array, borders: pa.Array | np.ndarray) -> pa.Array:
+    """One list for each run of lists between two borders."""
+    return pa.ListArray.from_arrays(lists.offsets.take(borders), lists.values)
+
+
+def _decode(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    texts = []
+    for first, end in piece_bounds(lists, _DECODED_IDS):
+        parts = vocabulary.tokens.take(lists[first:end].flatten())
+        if parts.null_count:
+            raise ValueError("an id has no token")
+        data, offsets = text_bytes(parts)
+        borders = offsets[offsets_of(lists[first:end].value_lengths().to_numpy())]
+        texts += [data[start:stop].tobytes() for start, stop in pairwise(borders)]
+    return pa.array(texts, pa.binary())
+
+
+def _round_trip(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    ids = _encode(texts, vocabulary)
+    return pa.StructArray.from_arrays([ids, _decode(ids, vocabulary)], ["ids", "decoded"])

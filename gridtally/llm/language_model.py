@@ -23,7 +23,7 @@ from gridtally.llm.arrays import lower_words, offsets_of, owners, pieces, text_b
 from gridtally.llm.columns import text_or_empty
 
 # The ids are the end, then the groups of rare words (a prime number), then the frequent words.
-_GROUPS = 1021
+_GROUPS = 761
 _FIRST_WORD = 1 + _GROUPS
 
 _SMOOTHING = 0.5
@@ -84,16 +84,16 @@ def score_documents(
     so frequent words are never shuffled. A null or empty text is its end alone. Rows with null or
     repeated ids are scored like any other.
     """
-    listed = docs.sparkSession.sparkContext.broadcast(_frequent(model.counts, broadcast_words))
-    score_piece = partial(_score_piece, model.network, model.shortlist, np.log10(model.masses))
+    frequent = _frequent(model.counts, broadcast_words)
+    words, logs = frequent["word"].combine_chunks(), np.log10(frequent["n"].to_numpy() + _SMOOTHING)
+    listed = docs.sparkSession.sparkContext.broadcast((words, _ids(words, model.shortlist), logs))
+    score = partial(_score_batch, model.network, model.shortlist, np.log10(model.masses))
     schema = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_listed long,"
-        " log_counts double, log_context double, unlisted array<binary>"
-    )
-    scored = docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(
-        lambda batches: (score_piece(listed.value, it) for it in pieces(batches, _PIECE_BYTES)),
-        schema,
+        " log_counts double, log_masses double, unlisted array<binary>, log_ids double"
     )
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    scored = texts.mapInArrow(lambda batches: (score(listed.value, it) for it in batches), schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = (
         scored.select("row", F.explode("unlisted").alias("word"))
@@ -115,7 +115,7 @@ def score_documents(
         "n_tokens",
         (known_words + int(model.texts > 0)).alias("n_known"),
         (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_counts + F.col("log_context")).alias("score"),
+        (F.col("log_ids") + log_counts - F.col("log_masses")).alias("score"),
     )
 
 
@@ -128,7 +128,7 @@ def _counted(texts: DataFrame, width: int, seed: int) -> LanguageModel:
             yield pa.record_batch({"word": words, "id": _groups(words), "n": counts})
 
     counts = materialize(
-        texts.mapInArrow(count, "word binary, id long, n long")
+        texts.mapInArrow(count, "word binary, id int, n long")
         .groupBy("word", "id")
         .agg(F.sum("n").alias("n"))
     )
@@ -163,7 +163,8 @@ def _averaged_pass(texts: DataFrame, model: LanguageModel, rate: float) -> gru.N
     start, shortlist = model.network, model.shortlist
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        streams = (_token_ids(*lower_words(it["text"]), shortlist)[0] for it in pieces(batches))
+        split = (lower_words(piece["text"]) for piece in pieces(batches))
+        streams = (np.insert(_ids(words, shortlist), ends[1:], gru.END) for words, ends in split)
         network, read = gru.train(start, streams, rate)
         weighted = read * np.concatenate([*map(np.ravel, network), [1]], dtype=float)
         yield pa.record_batch({"weighted": [weighted.tobytes()]})
@@ -186,49 +187,58 @@ def _frequent(counts: DataFrame, most: int) -> pa.Table:
     histogram = short.groupBy("n").count().orderBy(F.desc("n")).limit(most).toArrow()
     admitted = np.searchsorted(np.cumsum(histogram["count"].to_numpy()), most, "right")
     enough = F.col("n") >= histogram["n"][admitted - 1].as_py() if admitted else F.lit(False)
-    return short.where(enough).toArrow().combine_chunks()
+    return short.where(enough).toArrow()
 
 
 def _groups(words: pa.Array) -> np.ndarray:
     """The id that each word has unless it is frequent, from its first three bytes."""
     data, offsets = text_bytes(words)
-    code = np.zeros(len(words), np.int64)
+    code = np.zeros(len(words), np.int32)
     for step in range(3):
         code = code << 8 | data[np.minimum(offsets[:-1] + step, offsets[1:] - 1)]
     return 1 + code % _GROUPS
 
 
-def _token_ids(
-    words: pa.Array, offsets: np.ndarray, shortlist: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of the words with an end after each text, and the texts' offsets among them."""
+def _ids(words: pa.Array, shortlist: pa.Array) -> np.ndarray:
+    """The network's id for each word."""
     place = pc.index_in(words, shortlist).fill_null(-1).to_numpy()
-    ids = np.where(place < 0, _groups(words), _FIRST_WORD + place)
-    return np.insert(ids, offsets[1:], gru.END), offsets + np.arange(len(offsets))
+    return np.where(place < 0, _groups(words), _FIRST_WORD + place).astype(np.int16)
 
 
-def _score_piece(
+def _score_batch(
     network: gru.Network,
     shortlist: pa.Array,
     log_masses: np.ndarray,
-    listed: pa.Table,
-    piece: pa.RecordBatch,
+    listed: tuple[pa.Array, np.ndarray, np.ndarray],
+    batch: pa.RecordBatch,
 ) -> pa.RecordBatch:
-    """All of the texts' scores that needs no count of an unlisted word."""
-    words, offsets = lower_words(piece["text"])
-    ids, id_offsets = _token_ids(words, offsets, shortlist)
-    log_ids = gru.log_likelihoods(network, ids, id_offsets) / np.log(10)
-    place = pc.index_in(words, listed["word"])
-    found = place.is_valid().to_numpy(zero_copy_only=False)
-    logs = np.log10(listed["n"].take(place.drop_null()).to_numpy() + _SMOOTHING)
-    unlisted = np.searchsorted(np.flatnonzero(~found), offsets)
-    return pa.record_batch(
-        {
+    """All of the texts' scores that needs no count of an unlisted word.
+
+    ``listed`` holds the broadcast words with their ids and log counts. Texts are split piece by
+    piece, and the network then reads all of the batch side by side.
+    """
+    listed_words, listed_ids, listed_logs = listed
+    streams, counted = [], []
+    for piece in pieces([batch], _PIECE_BYTES):
+        words, offsets = lower_words(piece["text"])
+        place = pc.index_in(words, listed_words).fill_null(-1).to_numpy()
+        known, others = place[place >= 0], np.flatnonzero(place < 0)
+        unlisted, borders = words.take(others), others.searchsorted(offsets)
+        ids = np.empty(len(words), np.int16)
+        ids[place >= 0], ids[others] = listed_ids[known], _ids(unlisted, shortlist)
+        streams.append(np.insert(ids, offsets[1:], gru.END))
+        starts = offsets[:-1] + np.arange(len(piece))
+        log_counts = np.bincount(owners(offsets - borders), listed_logs[known], len(piece))
+        columns = {
             "doc_id": piece["doc_id"],
-            "n_tokens": np.diff(id_offsets),
-            "n_listed": np.diff(offsets - unlisted),
-            "log_counts": np.bincount(owners(offsets - unlisted), logs, len(piece)).astype(float),
-            "log_context": log_ids - np.add.reduceat(log_masses[ids], id_offsets[:-1]),
-            "unlisted": pa.ListArray.from_arrays(unlisted.astype(np.int32), words.filter(~found)),
+            "n_tokens": np.diff(offsets) + 1,
+            "n_listed": np.diff(offsets - borders),
+            "log_counts": log_counts.astype(float),
+            "log_masses": np.add.reduceat(log_masses[streams[-1]], starts),
+            "unlisted": pa.ListArray.from_arrays(borders.astype(np.int32), unlisted),
         }
-    )
+        counted.append(pa.record_batch(columns))
+    rows = pa.concat_batches(counted)
+    offsets = offsets_of(rows["n_tokens"].to_numpy())
+    log_ids = gru.log_likelihoods(network, np.concatenate(streams), offsets) / np.log(10)
+    return rows.append_column("log_ids", pa.array(log_ids))
