@@ -13,6 +13,9 @@ from xxhash import xxh3_64_intdigest
 
 from gridtally.llm.arrays import pieces, scramble, text_bytes
 
+# Longer than a line of boilerplate, which would otherwise bring unrelated segments together.
+_GRAM_BYTES = 100
+
 # Windows hashed at a time, few enough for the processor's cache.
 _STRIDE = 1 << 15
 
@@ -58,7 +61,7 @@ def _segments(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.nd
 
 def _anchor_runs(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows at which the least gram moves, each with that gram's hash. Ties go left."""
-    gram = max(1, window // 4)
+    gram = min(_GRAM_BYTES, (window + 1) // 2)
     low_half = np.uint64(0xFFFFFFFF)
     runs = []
     for base in range(0, len(data) - window + 1, _STRIDE):

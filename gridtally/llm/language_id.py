@@ -29,7 +29,7 @@ _HASHES = 2
 _SPACE = ord(" ")
 _PLAIN = np.array([it if it > 127 or chr(it).isalpha() else _SPACE for it in range(256)], np.uint8)
 
-_BITS_OF = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], 1, bitorder="little").astype(float)
+_BITS_OF = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
 class LanguageFilters(NamedTuple):
@@ -46,7 +46,7 @@ class LanguageFilters(NamedTuple):
 def fit_filters(
     docs: DataFrame, most_grams: int = 1 << 16, dominance: float = 8.0, slot_bits: int = 19
 ) -> LanguageFilters:
-    """Count the n-grams of all texts with a ``lang``, and build filters of ``2 ** slot_bits`` slots.
+    """Count the n-grams of all texts with a ``lang`` into filters of ``2 ** slot_bits`` slots.
 
     A language holds an n-gram if it is at least one in ``most_grams`` of its own, which bounds the
     filter, and no other language uses it over ``dominance`` times as often, which keeps quotations
@@ -75,7 +75,7 @@ def fit_filters(
         raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
 
     def build(grams: pa.Array) -> pa.Array:
-        return pa.array([_filter_bits(it.values.to_numpy(), slot_bits) for it in grams], pa.binary())
+        return pa.array([_filter_bits(it.values.to_numpy(), slot_bits) for it in grams])
 
     frequency = F.col("n") / F.col("total")
     filters = (
@@ -118,7 +118,9 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     return unpacked(rows, lang_pred=F.col("best.name"), score=F.col("best.score"))
 
 
-def _corrected_shares(texts: pa.Array, masks: np.ndarray, false_positives: np.ndarray) -> np.ndarray:
+def _corrected_shares(
+    texts: pa.Array, masks: np.ndarray, false_positives: np.ndarray
+) -> np.ndarray:
     """For each text and language, the estimated share of n-grams that are truly in the filter."""
     grams, text = _grams(texts)
     slots = _slots(grams, masks.shape[1].bit_length() - 1)

@@ -157,7 +157,8 @@ def _balanced(units: DataFrame, blocks: int, block_rows: int, seed: int) -> Data
     while blocks > 1:
         flown = materialize(_fly_blocks(flying, (seed, blocks), landing=False))
         decided.append(flown.where("chance in (0, 1)"))
-        flying = flown.where("chance not in (0, 1)").withColumn("block", F.expr(f"block div {merged}"))
+        flying = flown.where("chance not in (0, 1)")
+        flying = flying.withColumn("block", F.floor(F.col("block") / merged))
         blocks = -(-blocks // merged)
     decided.append(_fly_blocks(flying, (seed, blocks), landing=True))
     chances = reduce(DataFrame.unionByName, decided).select("key", "chance")

@@ -31,10 +31,9 @@ _BYTE_KINDS = (
     "\"'`()<>[]{}",
 )
 _KINDS = len(_BYTE_KINDS) + 1
-_KIND_OF = np.array(
-    [sum(kind * (chr(byte) in it) for kind, it in enumerate(_BYTE_KINDS, 1)) for byte in range(256)],
-    np.uint16,
-)
+_KIND_OF = np.select(
+    [np.isin(np.arange(256), list(it.encode())) for it in _BYTE_KINDS], range(1, _KINDS)
+).astype(np.uint16)
 
 _SHAPE_TERMS = _KINDS**3
 _WORD_TERMS = 1024
@@ -78,9 +77,10 @@ def fit_neighbours(
         .toArrow()
         .sort_by("doc_id")
     )
-    terms = np.frombuffer(b"".join(sample["terms"].to_pylist()), np.float32).reshape(-1, TERMS)
+    terms = text_bytes(sample["terms"].combine_chunks())[0].view(np.float32).reshape(-1, TERMS)
     rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
-    projection = rarity[:, None] * _leading_directions(_unit(terms * rarity), dimensions)
+    directions = _leading_directions(_unit(terms * rarity.astype(np.float32)), dimensions)
+    projection = rarity[:, None] * directions
     return Neighbours(projection, _unit(terms @ projection), sample["label"].to_numpy())
 
 
@@ -138,11 +138,13 @@ def _recurrence(items: np.ndarray) -> np.ndarray:
 
 def _leading_directions(rows: np.ndarray, count: int) -> np.ndarray:
     """The leading right singular vectors as columns, by randomized subspace iteration."""
-    basis = np.random.default_rng(0).normal(size=(rows.shape[1], count + 16))
+    basis = np.random.default_rng(0).standard_normal((rows.shape[1], count + 16), rows.dtype)
     for _ in range(4):
         basis = np.linalg.qr(rows.T @ (rows @ basis))[0]
     return basis @ np.linalg.svd(rows @ basis, full_matrices=False)[2][:count].T
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-300)
+    """The rows scaled in place to length one, unless they are zero."""
+    lengths = np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
+    return np.divide(rows, lengths, out=rows, where=lengths > 0)

@@ -62,7 +62,7 @@ def build_index(
     chosen = _far_apart(_matrix(sample.sort_by("vec_id")["vector"].combine_chunks()), pivots)
 
     def nearest(batch: pa.Array) -> pa.Array:
-        blocks = (batch[at : at + _VECTORS_AT_ONCE] for at in range(0, len(batch), _VECTORS_AT_ONCE))
+        blocks = (batch[at:][:_VECTORS_AT_ONCE] for at in range(0, len(batch), _VECTORS_AT_ONCE))
         orders = [_pivot_order(_matrix(it), chosen)[:, :posted].astype(np.int32) for it in blocks]
         return pa.array(list(np.concatenate(orders)))
 
@@ -120,7 +120,7 @@ def search(
 def _best_in_shard(
     shard: pa.Table, block: pa.Table, pivots: np.ndarray, count: int, probed: int, reranked: int
 ) -> list[np.ndarray]:
-    """Query row, shard row and product of the best finds, with one to spare for the query itself."""
+    """Query row, shard row and product of the best finds, with one spare for the query itself."""
     finds = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(shard):
         both = _matrix(pa.concat_arrays([*shard["vector"].chunks, *block["vector"].chunks]))

@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.common.joins import attach
-from gridtally.common.scratch import job_folder, materialize
+from gridtally.common.scratch import materialize
 from gridtally.llm import bwt
 from gridtally.llm.anchors import anchored_segments
 from gridtally.llm.arrays import offsets_of, owners, pieces, text_bytes
 from gridtally.llm.columns import let, packed, row_key, text_or_empty, unpacked
+from gridtally.llm.workspace import workspace
 
 # Bytes of segments per merge, and the shards that they are dealt into.
 _MERGE_BYTES = 1 << 18
@@ -51,8 +52,8 @@ def remove_repeats(
     rows = packed(docs, key=row_key("text"))
     content = text_or_empty("row.text").cast("binary")
     texts = rows.select("key", content.alias("text"))
-    with job_folder(docs.sparkSession, "segments") as folder:
-        segments = materialize(anchored_segments(texts, window), folder)
+    with workspace(docs.sparkSession, "segments") as store:
+        segments = store(anchored_segments(texts, window))
         shared = segments.groupBy("anchor").count().where("count > 1").select("anchor")
         candidates = materialize(attach(segments, shared, "anchor", "left_semi"))
 
