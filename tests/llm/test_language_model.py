@@ -25,8 +25,8 @@ def step_by_step(network: gru.Network, inputs, targets, state) -> float:
     total = 0.0
     for token, target in zip(inputs, targets, strict=True):
         state = state * (token != gru.END)
-        driven = np.split(network.from_input @ network.embedding[token] + network.gate_bias[:, 0], 3)
-        recalled = np.split(network.from_state @ state, 3)
+        drive = network.from_input @ network.embedding[token] + network.gate_bias[:, 0]
+        driven, recalled = np.split(drive, 3), np.split(network.from_state @ state, 3)
         update, reset = (1 / (1 + np.exp(-driven[gate] - recalled[gate])) for gate in (0, 1))
         state = update * state + (1 - update) * np.tanh(driven[2] + reset * recalled[2])
         group, member = divmod(target, gru.SIDE)
