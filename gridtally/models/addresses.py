@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridtally.common.joins import attach, broadcast_if_small
 from gridtally.functions.codes import normalised_address
+from gridtally.functions.values import share_of
 from gridtally.operators.customers import CALIFORNIA, State, with_zip
 
 # From the most to the least telling.
@@ -25,8 +26,8 @@ def repair_addresses(
     ``method`` names the clue: a known ZIP that is written but hidden by lower case or trailing
     text, one of the city's ZIPs that differs in a single digit, or the ZIP most often seen at that
     site, on that street or in that city. ``support`` counts the sound addresses with the clue and
-    ``confidence`` is the share of them that agree. Without a clue, or in another state, the ZIP
-    and county stay null and the method is "no_evidence" or "out_of_state".
+    ``confidence`` is the share of them that agree, if there are any. Without a clue, or in another
+    state, the ZIP and county stay null and the method is "no_evidence" or "out_of_state".
     """
     known = zip_areas.where("zip is not null").groupBy("zip").agg(_main_county().alias("county"))
     addresses = with_zip(customers.select("account_id", "service_address").distinct(), state)
@@ -34,11 +35,13 @@ def repair_addresses(
     faulty = _with_parts(addresses.join(broadcast_if_small(known), "zip", "left_anti"), state)
 
     sites = _with_parts(sound, state).drop("account_id", "service_address").distinct()
-    listed = known.select("zip", _clue("written_zip", F.col("zip")).alias("clue"))
-    ballots = sites.select("zip", F.explode(_clues()).alias("clue")).union(listed)
+    # The lookup makes every known ZIP a candidate, but casts no vote.
+    listed = known.select("zip", F.lit(0), _clue("written_zip", F.col("zip")))
+    cast = sites.select("zip", F.lit(1).alias("vote"), F.explode(_clues()).alias("clue"))
     winners = (
-        ballots.groupBy("clue", "zip")
-        .agg(F.count("*").alias("votes"))
+        cast.union(listed)
+        .groupBy("clue", "zip")
+        .agg(F.sum("vote").alias("votes"))
         .groupBy("clue")
         .agg(F.max(F.struct("votes", "zip")).alias("winner"), F.sum("votes").alias("support"))
     )
@@ -60,7 +63,7 @@ def repair_addresses(
         F.col("county").alias("inferred_county"),
         method.alias("method"),
         "best.support",
-        (F.col("best.votes") / F.col("best.support")).alias("confidence"),
+        share_of("best.votes", "best.support").alias("confidence"),
     )
 
 

@@ -1,11 +1,12 @@
-"""Days on which an account's load departs from its own normal."""
+"""Days on which an account's load departs from its normal."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.common.scratch import materialize
 from gridtally.functions.values import share_of
 from gridtally.models.features import hourly_levels, with_workday
-from gridtally.operators.readings import PER_ACCOUNT, measured
+from gridtally.operators.readings import PER_ACCOUNT
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
@@ -15,58 +16,106 @@ _MIN_SPREAD = 0.03
 _FAULT_HOURS = 2
 
 
-def abnormal_days(
-    readings: DataFrame,
-    calendar: DataFrame,
-    min_score: float = 5.0,
-    min_days: int = 5,
-    min_hours: int = 12,
+def score_days(
+    readings: DataFrame, calendar: DataFrame, min_score: float = 5.0, full_record: int = 5
 ) -> DataFrame:
-    """Rank each account's days by how far they depart from normal, as leads for an inspection.
+    """Score and rank every day of every account, as leads for an inspection.
 
-    Normal is the account's median load at each hour of its workdays, or of its days off, and needs
-    ``min_days`` such days. A day's departure is the energy by which its hours miss that curve, as
-    a share of the greater of actual and normal. Only hours that were read count, ``min_hours`` at
-    least, so a gap is no anomaly. score is the departure in robust standard deviations of the
-    account's own, and symptom says what it looks like: dead, stuck, low, high or reshaped.
+    Normal is the account's median load at each hour of its workdays, or of its days off. With fewer
+    than ``full_record`` such days it leans on the shape of all accounts, at the account's level.
+    A day's departure is the energy by which the hours that were read miss that curve, as a share of
+    the greater of actual and normal, so a gap is no anomaly.
+
+    score is the departure in robust standard deviations, among the account's own days or, for a
+    short record, among all days with as short a one. Hours in which the meter is unusually still
+    score by themselves, two of them as much as ``min_score``. From that score on a day is_abnormal,
+    and its symptom is dead, stuck, low, high or reshaped. A day without any kwh number has no score
+    and the symptom unscorable.
     """
+    hours = materialize(with_workday(hourly_levels(readings, PER_ACCOUNT), calendar))
+    days = materialize(_departures(_with_normal(hours, full_record)))
+
+    # A few hours vary more than a whole day does.
+    surprise = F.col("deviations") * F.sqrt(F.col("hours_read") / 24)
+    stillness = F.nullif("still_hours", F.lit(0)) * min_score / _FAULT_HOURS
+    score, actual, normal = F.col("score"), F.col("actual_kwh"), F.col("normal_kwh")
+    symptom = (
+        F.when(score.isNull(), "unscorable")
+        .when(score < min_score, None)
+        .when(F.col("dead_hours") >= _FAULT_HOURS, "dead")
+        .when(F.col("still_hours") >= _FAULT_HOURS, "stuck")
+        .when(actual < 0.8 * normal, "low")
+        .when(actual > 1.25 * normal, "high")
+        .otherwise("reshaped")
+    )
+    worst_first = Window.partitionBy("account_id").orderBy(F.round(score, 6).desc(), "read_day")
+    return (
+        _standardised(days, full_record)
+        .withColumn("score", F.greatest(surprise, stillness))
+        .select(
+            *days.drop("record", "dead_hours").columns,
+            score,
+            F.coalesce(score >= min_score, F.lit(False)).alias("is_abnormal"),
+            symptom.alias("symptom"),
+            F.row_number().over(worst_first).alias("account_rank"),
+        )
+    )
+
+
+def _with_normal(hours: DataFrame, full_record: int) -> DataFrame:
+    """Add each hour's normal load, the days on record for it, and whether it is unusually still."""
+    load = F.col("mean_kwh")
     same_hour = Window.partitionBy("account_id", "is_workday", "hour")
-    hours = (
-        with_workday(hourly_levels(measured(readings), PER_ACCOUNT), calendar)
-        .withColumn("normal", F.percentile("mean_kwh", 0.5).over(same_hour))
-        .withColumn("days_seen", F.count("*").over(same_hour))
-        .where(F.col("days_seen") >= min_days)
+    scaled = hours.withColumn("scale", F.avg("level").over(Window.partitionBy("account_id")))
+    shape = F.avg(share_of("level", "scale")).alias("shape")
+    shapes = scaled.groupBy("is_workday", "hour").agg(shape)
+
+    record = F.least(F.count(load).over(same_hour), F.lit(full_record))
+    trust = F.coalesce(share_of(record - 1, F.lit(full_record - 1)), F.lit(1))
+    pooled = F.col("scale") * F.coalesce("shape", F.lit(1))
+    normal = trust * F.percentile(load, 0.5).over(same_hour) + (1 - trust) * pooled
+    others = F.count(load).over(same_hour) - 1
+    also_still = F.count_if("is_constant").over(same_hour) - 1
+    return scaled.join(F.broadcast(shapes), ["is_workday", "hour"]).withColumns(
+        {
+            "record": F.when(load.isNotNull(), record),
+            "normal": F.when(load.isNotNull(), normal),
+            "is_still": F.col("is_constant") & (2 * also_still <= others),
+        }
     )
+
+
+def _departures(hours: DataFrame) -> DataFrame:
     load, normal = F.col("mean_kwh"), F.col("normal")
-    departure = share_of(F.sum(F.abs(load - normal)), F.sum(F.greatest(F.abs(load), F.abs(normal))))
-    days = (
-        hours.groupBy("account_id", "read_day", "day_class")
-        .agg(
-            F.count("*").alias("hours_read"),
-            (F.sum(load) * 4).alias("actual_kwh"),
-            (F.sum(normal) * 4).alias("normal_kwh"),
-            F.zeroifnull(departure).alias("departure"),
-            F.count_if((load == 0) & (normal > 0)).alias("dead_hours"),
-            F.count_if(F.col("is_constant") & (load != normal)).alias("stuck_hours"),
-        )
-        .where(F.col("hours_read") >= min_hours)
+    missed, greater = F.sum(F.abs(load - normal)), F.sum(F.greatest(F.abs(load), F.abs(normal)))
+    return hours.groupBy("account_id", "read_day", "day_class").agg(
+        F.count(load).alias("hours_read"),
+        (F.sum(load) * 4).alias("actual_kwh"),
+        (F.sum(normal) * 4).alias("normal_kwh"),
+        F.coalesce(share_of(missed, greater), missed).alias("departure"),
+        F.count_if("is_still").alias("still_hours"),
+        F.count_if(F.col("is_still") & (load == 0)).alias("dead_hours"),
+        F.round(F.avg("record")).alias("record"),
     )
 
-    account = Window.partitionBy("account_id")
-    spread = F.percentile(F.abs("excess"), 0.5).over(account) * _MAD_TO_SIGMA
-    actual, expected = F.col("actual_kwh"), F.col("normal_kwh")
-    symptom = (
-        F.when(F.col("dead_hours") >= _FAULT_HOURS, "dead")
-        .when(F.col("stuck_hours") >= _FAULT_HOURS, "stuck")
-        .when(actual < 0.8 * expected, "low")
-        .when(actual > 1.25 * expected, "high")
-        .otherwise("reshaped")
+
+def _standardised(days: DataFrame, full_record: int) -> DataFrame:
+    """Add how many robust standard ``deviations`` each departure lies above the typical one."""
+    account, departure = Window.partitionBy("account_id"), F.col("departure")
+    is_full = F.col("record") == full_record
+    quartiles = F.percentile_approx(departure, [0.25, 0.5, 0.75])
+    short_records = (
+        days.where(~is_full)
+        .groupBy("record")
+        .agg(quartiles[1].alias("typical"), ((quartiles[2] - quartiles[0]) / 2).alias("scatter"))
     )
-    worst_first = account.orderBy(F.round("score", 6).desc(), "read_day")
+
+    def own_median(value: Column) -> Column:
+        return F.percentile(F.when(is_full, value), 0.5).over(account)
+
+    spread = F.coalesce("scatter", own_median(F.abs("excess"))) * _MAD_TO_SIGMA
     return (
-        days.withColumn("excess", F.col("departure") - F.percentile("departure", 0.5).over(account))
-        .withColumn("score", F.col("excess") / F.greatest(spread, F.lit(_MIN_SPREAD)))
-        .where(F.col("score") >= min_score)
-        .withColumns({"symptom": symptom, "account_rank": F.row_number().over(worst_first)})
-        .drop("dead_hours", "stuck_hours", "excess")
+        days.join(F.broadcast(short_records), "record", "left")
+        .withColumn("excess", departure - F.coalesce("typical", own_median(departure)))
+        .withColumn("deviations", F.col("excess") / F.greatest(spread, F.lit(_MIN_SPREAD)))
     )

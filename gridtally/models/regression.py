@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # Directions this much weaker than the strongest are rounding noise in a matrix of summed products.
 _RANK_TOLERANCE = 1e-12
+# The pull of a blend toward its first guess, as a share of what one average case weighs.
+_PRIOR_CASES = 0.1
 
 
 def summed_products(columns: Sequence[str], weight: Column | float = 1.0) -> Column:
@@ -21,9 +23,7 @@ def solve(products: Sequence[float], features: int) -> tuple[list[float], float]
 
     Returns the least-squares weights of least norm, and their sum of squared errors.
     """
-    upper = np.zeros((features + 1, features + 1))
-    upper[np.triu_indices(features + 1)] = products
-    matrix = upper + np.triu(upper, 1).T
+    matrix = _symmetric(products, features + 1)
     weights = np.linalg.pinv(matrix[:-1, :-1], _RANK_TOLERANCE, hermitian=True) @ matrix[:-1, -1]
     residual = np.append(weights, -1.0)
     return weights.tolist(), max(float(residual @ matrix @ residual), 0.0)
@@ -38,10 +38,11 @@ def fit_blend(cases: DataFrame, guesses: Sequence[str], truth: str, passes: int
     """Learn the weighted sum of several guesses that has the least absolute error.
 
     Squared error would let a few spikes decide the weights. Each pass is a least-squares fit in
-    which a case weighs the inverse of its current error. The fit starts from the first guess
-    alone and stays there if there are too few cases. ``cases`` is read once per pass.
+    which a case weighs the inverse of its current error. A ridge penalty draws the weights toward
+    the first guess alone, which matters only where cases are few. ``cases`` is read once per pass.
     """
-    weights = [1.0] + [0.0] * (len(guesses) - 1)
+    identity = np.eye(len(guesses))
+    weights = identity[0].tolist()
     size = F.greatest(*[F.abs(name) for name in (*guesses, truth)])
     for _ in range(passes):
         error = F.abs(F.col(truth) - weighted_sum(guesses, weights))
@@ -49,8 +50,15 @@ def fit_blend(cases: DataFrame, guesses: Sequence[str], truth: str, passes: int
         count, products = weighted.agg(
             F.count("*"), summed_products([*guesses, truth], F.col("influence"))
         ).first()
-        if count < 10 * len(guesses):
-            break
+        matrix = _symmetric(products, len(guesses) + 1)
+        pull = _PRIOR_CASES * matrix.diagonal().mean() / max(count, 1) or 1.0
+        penalised = matrix[:-1, :-1] + pull * identity, matrix[:-1, -1] + pull * identity[0]
         # Rounded, so that the order in which tasks added up their sums leaves no trace.
-        weights = [round(weight, 6) for weight in solve(products, len(guesses))[0]]
+        weights = np.linalg.solve(*penalised).round(6).tolist()
     return weighted_sum(guesses, weights)
+
+
+def _symmetric(upper_triangle: Sequence[float], size: int) -> np.ndarray:
+    upper = np.zeros((size, size))
+    upper[np.triu_indices(size)] = upper_triangle
+    return upper + np.triu(upper, 1).T

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridtally.common.scratch import materialize, scratch_folder
 from gridtally.models import donor_weights
 from gridtally.models.addresses import repair_addresses
-from gridtally.models.anomalies import abnormal_days
+from gridtally.models.anomalies import score_days
 from gridtally.models.forecasts import forecast_days, forecast_filings
 from gridtally.models.gap_model import holdout_trial, model_estimates
 from gridtally.models.load_shapes import segment_accounts
@@ -80,9 +80,9 @@ def rake_usage_to_filings(spark: SparkSession, folder: str, passes: int = 20) ->
 
 
 def detect_abnormal_days(spark: SparkSession, folder: str) -> DataFrame:
-    """The days that depart from an account's normal load, as leads to faults or tampering."""
+    """Every account's days, ranked by how far they depart from normal, as leads to faults."""
     tables = Tables(spark, folder)
-    return abnormal_days(tables.readings, tables.calendar)
+    return score_days(tables.readings, tables.calendar)
 
 
 def repair_service_addresses(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,6 +67,8 @@ def visible_files(folder: Path) -> dict[str, tuple[int, int]]:
 
 def table_folder(scale: str) -> str:
     """The folder of Parquet tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

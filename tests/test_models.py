@@ -7,16 +7,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridtally.common.scratch import materialize
 from gridtally.functions.codes import zip_of
 from gridtally.functions.values import hash_bucket
 from gridtally.models.addresses import repair_addresses
-from gridtally.models.anomalies import abnormal_days
+from gridtally.models.anomalies import score_days
 from gridtally.models.donor_weights import learn_donor_weights
 from gridtally.models.forecasts import forecast_days
-from gridtally.models.gap_model import holdout_trial
+from gridtally.models.gap_model import holdout_trial, model_estimates
 from gridtally.models.load_shapes import segment_accounts
+from gridtally.models.regression import fit_blend
 from gridtally.models.sectors import classify_sectors
 from gridtally.operators.customers import account_sectors
+from gridtally.operators.estimates import estimate_at, gap_slots
 from gridtally.queries import models
 from gridtally.queries.filings_sql import SOUND_LINES
 from gridtally.queries.gaps_sql import CALENDAR, DONOR_DAYS, MISSING_SLOTS
@@ -116,6 +119,28 @@ def test_the_gap_model_fills_every_missing_slot(spark, tables):
     assert_matches_sql(filled.drop("learned_kwh"), MISSING_SLOTS, tables)
 
 
+def test_the_gap_model_beats_the_rule_on_gaps_of_real_lengths_at_any_hour(spark, large):
+    tables, slot = Tables(spark, large), ["source_file", "account_id", "ts"]
+    points = materialize(tables.readings.groupBy(slot).agg(F.avg("kwh").alias("kwh")))
+    moved_gaps = gap_slots(points).withColumn("ts", F.expr("ts + interval 79 hours"))
+    visible = materialize(points.join(moved_gaps, slot, "left_anti"))
+    hidden = points.join(moved_gaps, slot).dropna().withColumnRenamed("kwh", "actual_kwh")
+    by_rule = materialize(estimate_at(hidden, visible, tables.calendar))
+    trial = materialize(model_estimates(by_rule, visible, tables.calendar))
+    with_donors = trial.where("n_donors > 0")
+    assert with_donors.select(F.hour("ts")).distinct().count() == 24
+    assert mean_error(with_donors, "learned_kwh") < 0.9 * mean_error(with_donors, "kwh")
+    without = trial.where("n_donors = 0").withColumn("nothing", F.lit(0))
+    assert mean_error(without, "learned_kwh") < 0.6 * mean_error(without, "nothing")
+
+
+@pytest.mark.parametrize(("cases", "least", "most"), [(0, 0, 0), (2, 0.01, 0.5), (500, 0.95, 1)])
+def test_a_blend_leaves_its_first_guess_as_cases_gather(spark, cases, least, most):
+    rows = spark.range(cases).selectExpr("9d + id % 3 as first", "11d - id % 4 as second")
+    blend = fit_blend(rows.withColumn("truth", F.col("second")), ["first", "second"], "truth")
+    assert least <= spark.sql("select 0d as first, 1d as second").select(blend).first()[0] <= most
+
+
 def test_the_daily_forecast_beats_repeating_the_day_before(spark, large):
     result = models.forecast_daily_usage(spark, large)
     sql = f"""
@@ -240,18 +265,42 @@ def test_planted_faults_are_the_only_abnormal_days(spark):
         values = (faults.get(day, usual) * noise)[: 60 if day == 30 else 96]
         start = datetime(2024, 1, day)
         rows += [("f", "A", start + timedelta(minutes=15 * n), kwh) for n, kwh in enumerate(values)]
-    found = abnormal_days(frame(spark, READINGS, rows), calendar_with(spark, date(2024, 1, 15)))
-    ranked = [(row.read_day.day, row.symptom) for row in found.orderBy("account_rank").collect()]
-    assert ranked == [(9, "dead"), (11, "low"), (16, "high"), (24, "reshaped"), (25, "stuck")]
-
-
-def test_abnormal_days_are_mostly_those_with_a_stuck_meter_or_a_spike(spark, large):
+    days = score_days(frame(spark, READINGS, rows), calendar_with(spark, date(2024, 1, 15)))
+    found = days.where("is_abnormal").orderBy("account_rank").collect()
+    ranked = [(row.read_day.day, row.symptom) for row in found]
+    assert ranked == [(9, "dead"), (25, "stuck"), (11, "low"), (16, "high"), (24, "reshaped")]
+
+
+def test_an_account_with_one_day_is_held_against_all_others(spark):
+    rng, curve = np.random.default_rng(2), 2 + 1.5 * np.sin(np.arange(96) * np.pi / 48)
+    loads = {str(n): (n + 1) * curve for n in range(20)} | {"upside down": curve[::-1]}
+    times = [datetime(2024, 1, 2) + timedelta(minutes=15 * slot) for slot in range(96)]
+    rows = [("f", "no numbers", times[0], None)]
+    for account, load in loads.items():
+        rows += [("f", account, *point) for point in zip(times, load * rng.normal(1, 0.1, 96))]
+    days = score_days(frame(spark, READINGS, rows), calendar_with(spark)).collect()
+    assert len(days) == 22
+    found = {row.account_id: row.symptom for row in days if row.symptom}
+    assert found == {"upside down": "reshaped", "no numbers": "unscorable"}
+
+
+def test_every_day_is_ranked_and_the_abnormal_ones_are_the_known_faults(spark, large):
+    days = models.detect_abnormal_days(spark, large).collect()
+    read = Tables(spark, large).readings.select("account_id", F.to_date("ts")).distinct()
+    assert bag(row[:2] for row in days) == bag(read)
+    assert all((row.score is None) == (row.hours_read == 0) for row in days)
+
+    found = {(row.account_id, row.read_day) for row in days if row.is_abnormal}
     faults = {(row.account_id, row.ts.date()) for row in spike_readings(spark, large).collect()}
+    caught = []
     for run in flatline_runs(spark, large).collect():
-        faults |= {(run.account_id, run.run_start.date()), (run.account_id, run.run_end.date())}
-    found = models.detect_abnormal_days(spark, large).collect()
-    assert len(found) >= 10
-    assert np.mean([(row.account_id, row.read_day) in faults for row in found]) >= 0.75
+        run_days = {(run.account_id, run.run_start.date()), (run.account_id, run.run_end.date())}
+        faults |= run_days
+        if run.run_length >= 6 * 4:
+            caught.append(bool(run_days & found))
+    assert len(found) >= 10 and len(caught) >= 10
+    assert np.mean([day in faults for day in found]) >= 0.75
+    assert np.mean(caught) >= 0.95
 
 
 def test_each_address_is_repaired_by_its_most_telling_clue(spark):
@@ -277,6 +326,7 @@ def test_each_address_is_repaired_by_its_most_telling_clue(spark):
     assert {row.service_address: (row.inferred_zip, row.method) for row in repaired} == faulty
     assert {row.inferred_county for row in repaired} == {"One", "Two", None}
     assert [(r.support, r.confidence) for r in repaired if r.method == "same_city"] == [(5, 0.6)]
+    assert {r.support for r in repaired if r.method == "written_zip"} == {2}
 
 
 def test_counties_are_recovered_for_addresses_stripped_of_their_zip(spark):
