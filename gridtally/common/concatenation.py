@@ -2,33 +2,30 @@
 
 import os
 import shutil
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import SparkSession
 
 from gridtally.common.storage import FileInfo, Storage, arrow_uri, literal_pattern
 
 # The parts of each new file, in order. They lie in the folder in which the file is to be made.
 Files = Mapping[str, Sequence[FileInfo]]
 
-# Up to this many bytes in all, copying directly is quicker than starting tasks to do it.
-DIRECT_COPY_BYTES = 64 * 1024 * 1024
-
 
 def join_parts(spark: SparkSession, files: Files) -> None:
-    """Make each file out of its parts, and check that it has their length."""
+    """Have the file system or the executors make each file out of its parts; check its length."""
     storage = Storage(spark)
-    sizes = {whole: sum(part.size for part in parts) for whole, parts in files.items()}
-    if sum(sizes.values()) <= DIRECT_COPY_BYTES or all(map(storage.joins_in_place, files)):
+    if all(map(storage.joins_in_place, files)):
         for whole, parts in files.items():
             storage.concatenate([part.path for part in parts if part.size], whole)
     elif all(map(storage.mounted_path, files)):
         copy_by_part(spark, files)
     else:
         copy_by_file(spark, files)
-    for whole, size in sizes.items():
+    for whole, parts in files.items():
+        size = sum(part.size for part in parts)
         if [found.size for found in storage.match(literal_pattern(whole))] != [size]:
             raise OSError(f"{whole} does not hold the {size} bytes of its parts")
 
@@ -36,10 +33,10 @@ def join_parts(spark: SparkSession, files: Files) -> None:
 def copy_by_part(spark: SparkSession, files: Files) -> None:
     """Have tasks copy each part to its offset in a mounted file; a retry writes the same bytes."""
 
-    def copy(piece: Row) -> None:
-        descriptor = os.open(piece.whole, os.O_WRONLY | os.O_CREAT, 0o666)
-        with open(descriptor, "wb") as whole, open(piece.part, "rb") as part:
-            whole.seek(piece.offset)
+    def copy(part_path: str, whole_path: str, offset: int) -> None:
+        descriptor = os.open(whole_path, os.O_WRONLY | os.O_CREAT, 0o666)
+        with open(descriptor, "wb") as whole, open(part_path, "rb") as part:
+            whole.seek(offset)
             shutil.copyfileobj(part, whole)
 
     mounted = Storage(spark).mounted_path
@@ -48,21 +45,27 @@ def copy_by_part(spark: SparkSession, files: Files) -> None:
         for whole, parts in files.items()
         for part, end in zip(parts, accumulate(part.size for part in parts), strict=True)
     ]
-    spark.createDataFrame(pieces, "part string, whole string, offset long").foreach(copy)
+    _call_in_tasks(spark, copy, pieces)
 
 
 def copy_by_file(spark: SparkSession, files: Files) -> None:
     """Have tasks stream each file together; an object in a store can have only one writer."""
 
-    def copy(file: Row) -> None:
-        system, path = FileSystem.from_uri(file.whole)
+    def copy(uri: str, part_names: list[str]) -> None:
+        system, path = FileSystem.from_uri(uri)
         with system.open_output_stream(path) as whole:
-            for name in file.parts:
+            for name in part_names:
                 with system.open_input_stream(f"{os.path.dirname(path)}/{name}") as part:
                     shutil.copyfileobj(part, whole)
 
-    rows = [
+    wholes = [
         (arrow_uri(whole), [os.path.basename(part.path) for part in parts])
         for whole, parts in files.items()
     ]
-    spark.createDataFrame(rows, "whole string, parts array<string>").foreach(copy)
+    _call_in_tasks(spark, copy, wholes)
+
+
+def _call_in_tasks(spark: SparkSession, function: Callable, calls: list[tuple]) -> None:
+    context = spark.sparkContext
+    spread = context.parallelize(calls, min(len(calls), context.defaultParallelism))
+    spread.foreach(lambda arguments: function(*arguments))

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from contextlib import AbstractContextManager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +20,12 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gridtally-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='gridtally-')}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

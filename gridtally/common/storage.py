@@ -9,8 +9,16 @@ from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
+# What an operation on a single path raises if that path cannot be read or written.
+FILE_ERRORS = (OSError, Py4JJavaError, IllegalArgumentException)
+
+# The folders and small files that this process has made, and so may remove.
+_OWN_PATHS: set[str] = set()
+
 
 class FileInfo(NamedTuple):
     """A file's full path and its length in bytes."""
@@ -24,6 +32,13 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
+def describe_error(error: Exception) -> str:
+    """The error's kind and message on one line."""
+    cause = getattr(error, "java_exception", None)
+    text = cause.toString() if cause else f"{type(error).__name__}: {error}"
+    return " ".join(text.partition("\n")[0].split())
+
+
 def folder_of(prefix: str) -> str:
     """The folder that holds a path, or the paths that begin with a prefix."""
     return posixpath.dirname(prefix) or "."
@@ -106,6 +121,7 @@ class Storage:
             stream.write(content)
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(path)
+        _OWN_PATHS.add(path)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file, taking the place of an earlier file at ``target`` in the same step."""
@@ -130,17 +146,25 @@ class Storage:
         return system.hasPathCapability(location, "fs.capability.paths.concat")
 
     def concatenate(self, parts: Sequence[str], target: str) -> None:
-        """Make the new file ``target`` out of non-empty ``parts`` that lie in its folder."""
+        """Where ``joins_in_place``, make ``target`` out of non-empty parts that lie beside it."""
         system, location = self._locate(target)
-        sources = [self._path(part) for part in parts]
-        if self.joins_in_place(target):
-            system.create(location, False).close()
-            system.concat(location, self._array(self._path, sources))
-            return
-        with closing(system.create(location, False)) as whole:
-            for source in sources:
-                with closing(system.open(source)) as part:
-                    part.transferTo(whole)
+        system.create(location, False).close()
+        system.concat(location, self._array(self._path, [self._path(part) for part in parts]))
+
+    def new_folder(self, parent: str, label: str) -> str:
+        """Make a new folder that lasts, unless ``remove_own`` is called on it."""
+        return self._new_folder(parent, label)[1].toString()
+
+    def remove_own(self, path: str) -> bool:
+        """Remove a ``new_folder`` or created file of this process, or an entry of such a folder.
+
+        Anything else is left as it is. Returns whether the path was removed.
+        """
+        if path not in _OWN_PATHS and folder_of(path) not in _OWN_PATHS:
+            return False
+        _OWN_PATHS.discard(path)
+        system, location = self._locate(path)
+        return system.delete(location, True)
 
     def session_folder(self, parent: str, label: str) -> str:
         """Make a new folder that is removed when the application ends."""
@@ -153,20 +177,21 @@ class Storage:
         self, parent: str, label: str, keep_on_error: bool = False
     ) -> Iterator[str]:
         """Make a new folder that is removed when the block ends."""
-        system, folder = self._new_folder(parent, label)
-        keep = keep_on_error
+        folder, keep = self.new_folder(parent, label), keep_on_error
         try:
-            yield folder.toString()
+            yield folder
             keep = False
         finally:
             if not keep:
-                system.delete(folder, True)
+                self.remove_own(folder)
 
     def _new_folder(self, parent: str, label: str):
         system, folder = self._locate(f"{parent}/{label}-{uuid.uuid4().hex}")
         if not system.mkdirs(folder):
             raise OSError(f"could not make {folder.toString()}")
-        return system, system.makeQualified(folder)
+        folder = system.makeQualified(folder)
+        _OWN_PATHS.add(folder.toString())
+        return system, folder
 
     def _locate(self, path: str):
         location = self._path(path)

@@ -19,13 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.common.concatenation import join_parts
-from gridtally.common.joins import estimated_bytes
-from gridtally.common.storage import FileInfo, Storage, folder_of, literal_pattern
+from gridtally.common.storage import FILE_ERRORS, FileInfo, Storage, folder_of, literal_pattern
 from gridtally.layouts import Layout
-from gridtally.sources.delimited import TAB, Patterns, split_patterns
-
-# Up to this many bytes, writing files takes as long as opening them, whatever they hold.
-TINY_BYTES = 256 * 1024
+from gridtally.sources.delimited import TAB, TAB_SEPARATED, Patterns, split_patterns
 
 
 class Move(NamedTuple):
@@ -46,10 +42,12 @@ def data_line(layout: Layout) -> Column:
     A value holding a tab or a line break fails the job, because it would shift the fields.
     """
     fields = [F.coalesce(F.col(column).cast("string"), F.lit("")) for column in layout]
-    text = F.concat(*fields)
+    return _unless_damaging(F.concat(*fields), F.concat_ws(TAB, *fields))
+
+
+def _unless_damaging(text: Column, result: Column) -> Column:
     damaging = text.contains(TAB) | text.contains("\n") | text.contains("\r")
-    error = F.raise_error("a field holds a tab or a line break")
-    return F.when(damaging, error).otherwise(F.concat_ws(TAB, *fields))
+    return F.when(damaging, F.raise_error("a field holds a tab or a line break")).otherwise(result)
 
 
 def staging_folder(
@@ -73,6 +71,16 @@ def write_file(rows: DataFrame, layout: Layout, target: str) -> None:
         publish(rows.sparkSession, [stage_file(rows, layout, target, staging)])
 
 
+def write_parts(rows: DataFrame, layout: Layout, folder: str) -> None:
+    """Write the rows to a new folder of files with a header each, for outputs too large to join."""
+    texts = {heading: F.col(column).cast("string") for column, heading in layout.items()}
+    fields = [_unless_damaging(text, text).alias(heading) for heading, text in texts.items()]
+    # The writer would quote a line that starts with its comment sign, and no field holds a tab.
+    rows.select(fields).write.options(**TAB_SEPARATED, comment=TAB).csv(
+        folder, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+
+
 def write_files(lines: DataFrame, headers: Mapping[str, str], prefix: str) -> None:
     """Write one file per entry of ``headers`` at ``prefix`` plus its name; see ``stage_files``."""
     with staging_folder(lines.sparkSession, prefix) as staging:
@@ -84,17 +92,22 @@ def publish(
     moves: Sequence[Move],
     on_published: Callable[[str], None] | None = None,
     at_once: int = 1,
+    on_failed: Callable[[str, Exception], None] | None = None,
 ) -> None:
     """Rename staged files to their targets in the order given, reporting each target.
 
     Remote renames mostly wait, so ``at_once`` of them may run together. The last file always
-    follows all others, and so can stand for the whole set being in place.
+    follows all others, and so can stand for the whole set being in place. A failed rename is
+    raised, unless ``on_failed`` is there to be told of it.
     """
     storage = Storage(spark)
     with ThreadPoolExecutor(at_once) as pool:
         for group in (*batched(moves[:-1], at_once), moves[-1:]):
             renames = [(pool.submit(storage.move, *move), move.target) for move in group]
             for rename, target in renames:
+                if on_failed and isinstance(rename.exception(), FILE_ERRORS):
+                    on_failed(target, rename.exception())
+                    continue
                 rename.result()
                 if on_published:
                     on_published(target)
@@ -115,19 +128,25 @@ def stage_file(rows: DataFrame, layout: Layout, target: str, staging: str) -> Mo
 
 
 def stage_files(
-    lines: DataFrame, headers: Mapping[str, str], prefix: str, staging: str
+    lines: DataFrame,
+    headers: Mapping[str, str],
+    prefix: str,
+    staging: str,
+    grouped_lines: DataFrame | None = None,
 ) -> list[Move]:
     """Prepare many files in one pass over ``lines``, which has the columns name and line.
 
     ``headers`` gives the name and first line of every file; a name without lines becomes a file
     with only its header. Spark gathers small files into shared tasks and splits large ones.
+    Further lines that already lie file by file are given as ``grouped_lines``, and are written
+    where they are, without a shuffle.
     """
     if not headers:
         return []
     spark = lines.sparkSession
     storage = Storage(spark)
     folder = f"{staging}/{uuid.uuid4().hex}"
-    subfolders = _write_parts(lines, headers, folder)
+    subfolders = _write_numbered(lines, grouped_lines, headers, folder)
 
     parts_in = defaultdict(list)
     for part in storage.match(f"{literal_pattern(folder)}/file=*/part-*"):
@@ -147,23 +166,22 @@ def stage_files(
     return moves
 
 
-def _write_parts(lines: DataFrame, headers: Mapping[str, str], folder: str) -> dict[str, str]:
+def _write_numbered(
+    lines: DataFrame, grouped_lines: DataFrame | None, headers: Mapping[str, str], folder: str
+) -> dict[str, str]:
     """Write each file's parts, one of which the header opens, and return its subfolder by name."""
-    spark = lines.sparkSession
-    first_lines = spark.createDataFrame(
+    first_lines = lines.sparkSession.createDataFrame(
         pa.table({"name": list(headers), "line": list(headers.values())})
     )
     number, numbers = _numbering(first_lines, len(headers))
-    rows = first_lines.select(number, F.lit(False).alias("is_data"), "line").union(
-        lines.select(number, F.lit(True), "line")
-    )
-    # Spark sizes tasks by bytes, and would leave many tiny files to a single one.
-    spread = (
-        rows.repartition(spark.sparkContext.defaultParallelism, "file")
-        if estimated_bytes(lines) <= TINY_BYTES
-        else rows.hint("rebalance", "file")
-    )
-    ordered = spread.sortWithinPartitions("file", "is_data").drop("is_data")
+
+    def numbered(named: DataFrame, is_data: bool = True) -> DataFrame:
+        return named.select(number, F.lit(is_data).alias("is_data"), "line")
+
+    rows = numbered(first_lines, is_data=False).union(numbered(lines)).hint("rebalance", "file")
+    if grouped_lines is not None:
+        rows = rows.union(numbered(grouped_lines))
+    ordered = rows.sortWithinPartitions("file", "is_data").drop("is_data")
     ordered.write.partitionBy("file").text(folder, compression="none")
     return {name: f"{folder}/file={number}" for name, number in numbers.items()}
 
@@ -179,4 +197,5 @@ def _numbering(files: DataFrame, total: int) -> tuple[Column, dict[str, int]]:
 
 def _header_first(storage: Storage, parts: list[FileInfo], header: str) -> list[FileInfo]:
     start = f"{header}\n".encode()
-    return sorted(parts, key=lambda part: storage.read(part.path, len(start)) != start)
+    first = next(part for part in parts if storage.read(part.path, len(start)) == start)
+    return sorted(parts, key=lambda part: part != first)

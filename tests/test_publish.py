@@ -8,11 +8,9 @@ from gridtally.sources import publish
 from tests.support import frame, read_lines, write_lines
 
 
-@pytest.fixture(params=["directly", "by part", "by file", "in place"])
+@pytest.fixture(params=["by part", "by file", "in place"])
 def joining(request, monkeypatch, configure):
     """Each of the ways in which parts become one file."""
-    if request.param != "directly":
-        monkeypatch.setattr(concatenation, "DIRECT_COPY_BYTES", 0)
     if request.param == "by file":
         monkeypatch.setattr(concatenation, "copy_by_part", concatenation.copy_by_file)
     if request.param == "in place":
@@ -29,8 +27,7 @@ def test_many_parts_become_one_file_in_place_of_the_old_one(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("joining")
-def test_a_large_file_is_written_by_several_tasks(spark, tmp_path, configure, monkeypatch):
-    monkeypatch.setattr(publish, "TINY_BYTES", 0)
+def test_a_large_file_is_written_by_several_tasks(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"})
     name = F.when(F.col("id") < 1003, "x/small.csv").otherwise("large.csv")
     lines = spark.range(1000, 9000, numPartitions=8).select(
@@ -54,6 +51,26 @@ def test_a_file_that_hadoop_wrote_is_readable_after_it_is_replaced(spark, tmp_pa
     assert [line for (line,) in spark.read.text(target).collect()] == ["id", "0"]
 
 
+def test_grouped_lines_follow_the_header_without_a_shuffle(spark, tmp_path):
+    lines = spark.range(100, 400, numPartitions=3).selectExpr("'a.csv' name", "string(id) line")
+    with publish.staging_folder(spark, f"{tmp_path}/") as staging:
+        few, most = lines.where("line = '399'"), lines.where("line < '399'")
+        moves = publish.stage_files(few, {"a.csv": "z"}, f"{tmp_path}/", staging, most)
+        assert len(list(tmp_path.rglob("part-*"))) == 1 + 3
+        publish.publish(spark, moves)
+    assert read_lines(tmp_path / "a.csv") == ["z", *map(str, range(100, 400))]
+
+
+def test_a_folder_of_parts_holds_the_lines_of_the_single_file(spark, tmp_path):
+    rows = frame(spark, "x string, y string", [(' "a, b" ', ""), (None, None), ("#\\", "é")])
+    publish.write_file(rows, {"x": "X", "y": "Y"}, f"{tmp_path}/whole.csv")
+    publish.write_parts(rows, {"x": "X", "y": "Y"}, f"{tmp_path}/parts")
+    header, *lines = read_lines(tmp_path / "whole.csv")
+    parts = [read_lines(path) for path in (tmp_path / "parts").glob("*.csv")]
+    assert {part[0] for part in parts} == {header}
+    assert sorted(line for part in parts for line in part[1:]) == lines
+
+
 def test_no_rows_give_a_header(spark, tmp_path):
     publish.write_file(spark.range(0), plain("id"), f"{tmp_path}/out.csv")
     assert read_lines(tmp_path / "out.csv") == ["id"]
