@@ -36,8 +36,8 @@ class CustomerMaster:
 class CustomerHistory:
     """Every version of each account's address and industry code, with the period it held for.
 
-    Extracts must be merged in date order: the history does not record those that changed nothing,
-    so it could not tell where a version inserted among them ends.
+    Extracts may be merged in any order and more than once. What each said of an account is kept
+    beside the history, because a late extract can start a version that a known one then ends.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = KEY_BUCKETS):
@@ -45,12 +45,11 @@ class CustomerHistory:
             "account_id string, version_no int, service_address string, naics string,"
             " valid_from date, valid_to date"
         )
+        listed = "account_id string, service_address string, naics string, extract_date date"
         self.table = StoredTable.by_key(spark, f"{folder}/history", schema, "account_id", buckets)
+        self._listed = StoredTable.by_key(spark, f"{folder}/listed", listed, "account_id", buckets)
 
     def merge(self, extracts: DataFrame) -> None:
         """Open a version for every change in these extracts, and close the one it replaces."""
-        buckets = self.table.partitions_of(extracts)
-        known = self.table.read(buckets).select(
-            "account_id", "service_address", "naics", F.col("valid_from").alias("extract_date")
-        )
-        self.table.replace(versions(known.unionByName(extracts.select(known.columns))))
+        buckets = self._listed.merge(extracts.where(is_filled("account_id")), DataFrame.distinct)
+        self.table.replace(versions(self._listed.read(buckets)))

@@ -1,7 +1,6 @@
 """Parquet tables that batch and streaming jobs keep up to date."""
 
 import json
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple, Self
@@ -9,7 +8,8 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.common.storage import Storage, literal_pattern
+from gridtally.common.storage import Storage, folder_of, literal_pattern
+from gridtally.functions.times import year_month
 from gridtally.functions.values import hash_bucket
 from gridtally.sources.delimited import no_rows
 
@@ -24,6 +24,13 @@ class Batch(NamedTuple):
     number: int = 0
 
 
+class Footprint(NamedTuple):
+    """The data files that a table has in storage, and their rows, superseded ones included."""
+
+    files: int
+    rows: int
+
+
 @dataclass
 class _Index:
     """The folders of each partition, and the last batch number taken from each source."""
@@ -64,11 +71,23 @@ class StoredTable:
 
     @classmethod
     def by_key(
-        cls, spark: SparkSession, path: str, schema: str, key: str, buckets: int = KEY_BUCKETS
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str,
+        buckets: int = KEY_BUCKETS,
+        month_of: str | None = None,
     ) -> Self:
-        """A table kept in hash buckets of a key; with more, a small change rewrites less."""
-        suffix = f"_of_{buckets}"
-        table = cls(spark, path, schema, F.concat(hash_bucket(key, buckets), F.lit(suffix)))
+        """A table kept in hash buckets of a key; with more, a small change rewrites less.
+
+        With ``month_of`` each month of that time column has its own buckets, so that a batch of
+        recent rows leaves the past alone even if it touches every key.
+        """
+        suffix = f"_of_{buckets}_monthly" if month_of else f"_of_{buckets}"
+        bucket = F.concat(hash_bucket(key, buckets), F.lit(suffix))
+        partition = F.concat_ws("_", year_month(month_of), bucket) if month_of else bucket
+        table = cls(spark, path, schema, partition)
         if not all(name.endswith(suffix) for name in table.partitions()):
             raise ValueError(f"{path} was not written with {buckets} buckets")
         return table
@@ -105,7 +124,7 @@ class StoredTable:
         self._replace(self._index(), rows, partitions, batch)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. Given its own rows, this compacts many appended files."""
+        """Replace the whole table."""
         self.replace(rows, self.partitions())
 
     def merge(
@@ -127,11 +146,35 @@ class StoredTable:
             self._replace(index, combined, touched, batch)
         return touched
 
+    def compact(self) -> None:
+        """Rewrite each partition that several batches have added to, keeping all its rows."""
+        index = self._index()
+        if scattered := [name for name, folders in index.partitions.items() if len(folders) > 1]:
+            self._replace(index, self._read(index, scattered), scattered, None)
+
+    def remove_superseded(self) -> None:
+        """Remove the superseded folders and indexes that this process wrote itself.
+
+        A DataFrame that was read before they were superseded fails afterwards. What other runs
+        wrote is never removed: ``superseded_folders`` lists it for the site's retention job.
+        """
+        in_use = {folder_of(folder) for folder in self._live_folders()}
+        unused = [folder for folder in self._paths("data/*") if folder not in in_use]
+        for path in (*self.superseded_folders(), *unused, *self._paths("index/*.json")[:-1]):
+            self._storage.remove_own(path)
+
     def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses. They are left for the site's retention job."""
-        live = {f"{self._path}/{at}" for folders in self.partitions().values() for at in folders}
-        found = self._storage.match(f"{literal_pattern(self._path)}/data/*/part=*")
-        return [entry.path for entry in found if entry.path not in live]
+        """The folders of partitions that the table no longer uses."""
+        return sorted(set(self._paths("data/*/part=*")) - self._live_folders())
+
+    def footprint(self) -> Footprint:
+        """What the storage holds, whatever the index says."""
+        folders = map(literal_pattern, self._paths("data/*/part=*"))
+        rows = self._spark.read.schema(self._empty.schema).parquet(*folders).count()
+        return Footprint(len(self._paths("data/*/part=*/*.parquet")), rows)
+
+    def _live_folders(self) -> set[str]:
+        return {f"{self._path}/{at}" for folders in self.partitions().values() for at in folders}
 
     def _read(self, index: _Index, partitions: Iterable[str]) -> DataFrame:
         folders = {folder for name in partitions for folder in index.partitions.get(name, [])}
@@ -148,17 +191,20 @@ class StoredTable:
             self._commit(index, batch)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = self._storage.new_folder(f"{self._path}/data", "write")
         typed = rows.to(self._empty.schema).withColumn("part", self._partition)
         if self._order:
             ranges = typed.repartitionByRange("part", *self._order)
             arranged = ranges.sortWithinPartitions("part", *self._order)
         else:
             arranged = typed.hint("rebalance", "part")
-        arranged.write.partitionBy("part").parquet(f"{self._path}/{folder}")
-        written = self._storage.match(f"{literal_pattern(self._path)}/{folder}/part=*")
-        names = (entry.path.rpartition("/part=")[2] for entry in written)
-        return {name: f"{folder}/part={name}" for name in names}
+        arranged.write.partitionBy("part").parquet(folder, mode="append")
+        written = self._storage.match(f"{literal_pattern(folder)}/part=*")
+        relative = (entry.path.removeprefix(f"{self._path}/") for entry in written)
+        return {path.rpartition("/part=")[2]: path for path in relative}
+
+    def _paths(self, pattern: str) -> list[str]:
+        return [it.path for it in self._storage.match(f"{literal_pattern(self._path)}/{pattern}")]
 
     def _index(self) -> _Index:
         latest = self._storage.last_match(f"{literal_pattern(self._path)}/index/*.json")

@@ -17,12 +17,19 @@ from gridtally.operators.readings import PER_ACCOUNT, valid_readings
 from gridtally.sources.stored import KEY_BUCKETS, Batch, StoredTable
 from gridtally.streaming.job import StreamJob
 
+_PER_MONTH = (*PER_ACCOUNT, "month")
+
+
+def _with_month(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("month", F.trunc(time, "month"))
+
 
 class OpenGaps(StreamJob):
     """Keeps each account's open gaps; a late reading closes, shortens or splits one.
 
     The table has a row per unbroken span of readings together with the gap after it, so it grows
-    with the gaps and not with the readings.
+    with the gaps and not with the readings. Each month stands alone, so a batch rewrites only its
+    own months; the gap between two months is read off their last and first spans.
     """
 
     def __init__(
@@ -38,21 +45,30 @@ class OpenGaps(StreamJob):
             " next_start timestamp_ntz"
         )
         self._rule = rule
-        self.table = StoredTable.by_key(spark, f"{folder}/gaps", schema, "account_id", buckets)
+        self.table = StoredTable.by_key(
+            spark, f"{folder}/gaps", schema, "account_id", buckets, month_of="span_start"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_readings(stream).select("account_id", "ts")
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
-        spans = reported_spans(rows, PER_ACCOUNT, self._rule)
+        spans = reported_spans(_with_month(rows, "ts"), _PER_MONTH, self._rule)
         self.table.merge(spans.withColumn("next_start", F.lit(None)), self._join_up, batch)
 
     def read(self) -> DataFrame:
-        return gaps_after(self.table.read(), PER_ACCOUNT, self._rule).drop("gap_seconds")
+        spans = self.table.read()
+        months = (
+            _with_month(spans, "span_start")
+            .groupBy(*_PER_MONTH)
+            .agg(F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end"))
+        )
+        both = spans.unionByName(with_next_start(months, PER_ACCOUNT).drop("month"))
+        return gaps_after(both, PER_ACCOUNT, self._rule).drop("gap_seconds")
 
     def _join_up(self, spans: DataFrame) -> DataFrame:
-        merged = merge_spans(spans, PER_ACCOUNT, self._rule)
-        return with_next_start(merged, PER_ACCOUNT)
+        merged = merge_spans(_with_month(spans, "span_start"), _PER_MONTH, self._rule)
+        return with_next_start(merged, _PER_MONTH)
 
 
 class SilentAccounts(StreamJob):

@@ -1,9 +1,14 @@
+import shutil
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridtally.common.scratch import job_folder, materialize, shared_root
+from gridtally.operators.estimates import fill_gaps
+from gridtally.operators.gaps import detect_gaps
+from gridtally.operators.readings import PER_ACCOUNT, format_readings, valid_readings
 from gridtally.plans.customer_tables import CustomerHistory, CustomerMaster, extract_dates
 from gridtally.plans.quarantine import Quarantine
 from gridtally.plans.reading_tables import (
@@ -15,7 +20,16 @@ from gridtally.plans.reading_tables import (
 from gridtally.queries import estimates_sql, incremental_sql, readings_sql
 from gridtally.sources.stored import Batch, StoredTable
 from gridtally.sources.tables import Tables
-from tests.support import assert_matches_sql, at, bag, frame
+from gridtally.streaming.monitors import OpenGaps
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    bag,
+    calendar_with,
+    frame,
+    visible_files,
+)
 
 SCHEMA = "month string, n bigint"
 RAW = "account_id string, read_date string, read_time string, kwh string, peak_kwh string"
@@ -32,6 +46,25 @@ def add_up(rows):
     return rows.groupBy("month").agg(F.sum("n").alias("n"))
 
 
+def rewritten(table: StoredTable, before: dict) -> set[str]:
+    after = table.partitions()
+    return {name for name in before.keys() | after.keys() if after.get(name) != before.get(name)}
+
+
+def raw_days(spark, first: str, days: int):
+    """Made-up raw readings of two accounts, with a gap now and then and around each midnight."""
+    ts = F.expr(f"timestampadd(MINUTE, id div 2 * 15, timestamp_ntz'{first}')")
+    slots = spark.range(days * 192).where("id % 37 > 0 and id % 192 between 4 and 187")
+    return format_readings(slots.withColumn("ts", ts)).selectExpr(
+        "'f' as source_file",
+        "string(id % 2) as account_id",
+        "read_date",
+        "read_time",
+        "string(id % 11) as kwh",
+        "'1' as peak_kwh",
+    )
+
+
 def test_a_replayed_batch_changes_nothing(spark, table):
     for _ in range(2):
         table.append(frame(spark, SCHEMA, [("0101", 5)]), Batch("second"))
@@ -145,11 +178,60 @@ def test_late_lines_rewrite_only_their_file_and_equal_a_fresh_run(spark, tmp_pat
     curated.add(raw.where(~is_late), Batch("early"))
     before = curated.estimates.partitions()
     curated.add(raw.where(is_late), Batch("late"))
-    after = curated.estimates.partitions()
-    assert sum(after[name] != before.get(name) for name in after) == 1
+    assert len({name.partition("_")[2] for name in rewritten(curated.estimates, before)}) == 1
     assert_matches_sql(curated.read(), estimates_sql.FILLED_READINGS, awkward_tables)
 
 
+def test_a_new_day_leaves_the_months_before_alone(spark, tmp_path):
+    history, day = raw_days(spark, "2024-01-01", 121), raw_days(spark, "2024-05-01", 1)
+    curated = CuratedReadings(spark, f"{tmp_path}/curated", calendar_with(spark))
+    gaps = OpenGaps(spark, f"{tmp_path}/gaps")
+    for number, raw in enumerate([history, day]):
+        before = {it: it.partitions() for it in (curated.estimates, curated.observed, gaps.table)}
+        curated.add(raw, Batch("days", number))
+        gaps.update(gaps.prepare(raw), Batch("days", number))
+
+    # The gap around midnight gives April its last estimates.
+    months = [{name[:4] for name in rewritten(table, before[table])} for table in before]
+    assert months == [{"2404", "2405"}, {"2405"}, {"2405"}]
+    readings = valid_readings(history.union(day))
+    assert_same_rows(curated.read(), fill_gaps(readings, calendar_with(spark)))
+    assert_same_rows(gaps.read(), detect_gaps(readings, PER_ACCOUNT).drop("gap_seconds"))
+
+
+def test_a_late_day_inside_a_gap_of_months_equals_a_fresh_run(spark, tmp_path):
+    around = raw_days(spark, "2024-01-10", 3).union(raw_days(spark, "2024-05-03", 40))
+    late = raw_days(spark, "2024-02-27 00:07", 1).union(raw_days(spark, "2024-04-28", 1))
+    curated = CuratedReadings(spark, str(tmp_path), calendar_with(spark))
+    curated.add(around, Batch("around"))
+    curated.add(late.where("account_id = '0' or read_date like '02%'"), Batch("late"))
+    readings = curated.observed.read()
+    assert_same_rows(curated.read(), fill_gaps(readings, calendar_with(spark)))
+
+
+def test_upkeep_merges_files_and_removes_what_this_process_superseded(spark, table, tmp_path):
+    table.append(frame(spark, SCHEMA, [("0101", 1)]), Batch("second"))
+    table.merge(frame(spark, SCHEMA, [("0102", 5)]), add_up)
+    rows, stored = bag(table.read()), []
+    assert table.footprint() == (4, 4)
+    for _ in range(2):
+        table.compact()
+        table.remove_superseded()
+        stored.append(visible_files(tmp_path))
+    assert stored[0] == stored[1] and len(stored[0]) == 2 + 1
+    assert (bag(table.read()), table.footprint()) == (rows, (2, 3))
+    assert table.includes(Batch("second"))
+
+
+def test_upkeep_never_removes_what_another_run_wrote(spark, table, tmp_path):
+    table.merge(frame(spark, SCHEMA, [("0102", 5)]), add_up)
+    copy = shutil.copytree(tmp_path / "table [1]", tmp_path / "copy")
+    foreign, before = StoredTable(spark, str(copy), SCHEMA, F.col("month")), visible_files(copy)
+    foreign.remove_superseded()
+    assert visible_files(copy) == before
+    assert len(foreign.superseded_folders()) == 1
+
+
 def test_loading_an_archive_month_again_replaces_only_that_month(spark, tmp_path):
     def rows(*days: str):
         readings = [("A", day, "0:0:0", "1", "1", "Y") for day in days]
@@ -174,6 +256,15 @@ def test_the_master_ignores_the_order_and_replay_of_extracts(spark, tmp_path, aw
     assert bag(master.quarantine.read().drop("delivery")) == bag(without_account)
 
 
+def test_a_late_extract_takes_its_place_in_the_history(spark, tmp_path):
+    schema = "account_id string, service_address string, naics string, extract_date date"
+    history = CustomerHistory(spark, str(tmp_path))
+    for month, address in [(1, "X"), (3, "X"), (2, "Y")]:
+        history.merge(frame(spark, schema, [("A", address, "1", date(2024, month, 1))]))
+    versions = history.table.read().select("version_no", "service_address", F.month("valid_to"))
+    assert bag(versions) == bag([(1, "X", 2), (2, "Y", 3), (3, "X", None)])
+
+
 def test_history_merged_extract_by_extract_equals_one_build(spark, tmp_path, awkward_tables):
     extracts = Tables(spark, awkward_tables).customers
     days = extract_dates(extracts)
