@@ -5,7 +5,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gridtally import layouts
 from gridtally.functions.times import HOUR
@@ -17,11 +17,25 @@ from gridtally.operators.reconciliation import DIMENSIONS
 from gridtally.plans import merging
 from gridtally.plans.curation import Curation, curate, curate_pending
 from gridtally.plans.end_to_end import Deliveries, run_all
-from gridtally.plans.reconciliation import Inputs, Outputs, reconcile_files
+from gridtally.plans.reading_tables import CuratedReadings
+from gridtally.plans.reconciliation import (
+    Inputs,
+    Matching,
+    Outputs,
+    reconcile_files,
+    write_usage_by_version,
+)
 from gridtally.queries.catalog import all_queries
+from gridtally.queries.reconciliation import release_public_usage
 from gridtally.session import job_session
 from gridtally.sources.delimited import QUOTED_TAB_SEPARATED, TAB_SEPARATED
-from gridtally.sources.feeds import read_customers, read_holidays, read_lookups, write_holidays
+from gridtally.sources.feeds import (
+    LookupFiles,
+    read_customers,
+    read_holidays,
+    read_lookups,
+    write_holidays,
+)
 from gridtally.sources.landing import identify_meter_files, list_files
 from gridtally.sources.publish import write_file
 from gridtally.streaming import inbox, load, monitors, readings
@@ -44,6 +58,7 @@ _PATHS = {
     "target": "file to write",
     "tables": "folder of Parquet tables",
     "inbox": "folder in which the files arrive",
+    "table": "output folder of stream-curate",
 }
 
 # The streaming jobs that need nothing but their inbox, with the layout of its files.
@@ -67,22 +82,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _curate(spark: SparkSession, args: Namespace) -> None:
     """Fill the gaps in a folder of raw meter files."""
-    longest = None if args.max_gap_hours is None else args.max_gap_hours * HOUR
-    job = Curation(
-        args.landing,
-        args.holidays,
-        args.output_prefix,
-        args.quarantine_prefix,
-        args.log_folder,
-        max_depth=args.max_depth,
-        rule=GapRule(args.step_minutes * 60, args.threshold_minutes * 60, longest),
-        donors=args.donors,
-        fallback_kwh=args.fallback_kwh,
-    )
+    folders = args.output_prefix, args.quarantine_prefix, args.log_folder, args.failure_folder
+    job = Curation(args.landing, args.holidays, *folders, **_curation_rules(args))
     if args.pending_only:
-        curate_pending(spark, job)
+        _exit_on_failures(curate_pending(spark, job))
     else:
-        curate(spark, job, journal_folder=args.journal, on_published=print)
+        _exit_on_failures(curate(spark, job, journal_folder=args.journal, on_published=print))
 
 
 def _reconcile(spark: SparkSession, args: Namespace) -> None:
@@ -93,28 +98,47 @@ def _reconcile(spark: SparkSession, args: Namespace) -> None:
         Outputs(
             args.usage_report, args.filing_report, args.reconciliation, args.audit, args.quarantine
         ),
-        args.lookups,
-        state=State(*args.state, args.county_code_length),
-        match_on=args.match_on,
-        dialect=QUOTED_TAB_SEPARATED if args.quoted else TAB_SEPARATED,
+        _lookup_files(args),
+        matching=_matching(args),
     )
 
 
+def _usage_by_version(spark: SparkSession, args: Namespace) -> None:
+    """Credit usage to each account's industry and county of the time, from dated extracts."""
+    inputs = args.readings, args.customers, _lookup_files(args)
+    write_usage_by_version(spark, *inputs, args.target, _matching(args))
+
+
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Write usage statistics that are safe to publish, and apart from them what was withheld."""
+    release_public_usage(spark, args.tables, args.min_accounts, args.max_share, args.output)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a stopped stream's curated table, and list the unused folders."""
+    curated = CuratedReadings(spark, args.table)
+    curated.tidy()
+    for table in curated.tables:
+        for folder in table.superseded_folders():
+            print(folder)
+
+
 def _merge_logs(spark: SparkSession, args: Namespace) -> None:
     """Merge the logs of all curation runs into one file."""
-    merging.merge_audit_logs(spark, args.logs, args.target)
+    merging.merge_audit_logs(spark, args.logs, args.target, args.allow_unmatched)
 
 
 def _merge_extracts(spark: SparkSession, args: Namespace) -> None:
     """Merge customer extracts into one file."""
-    merging.merge_customer_extracts(spark, args.customers, args.target)
+    merging.merge_customer_extracts(spark, args.customers, args.target, args.parts)
 
 
 def _run_all(spark: SparkSession, args: Namespace) -> None:
     """Curate, reconcile and merge the logs, in that order."""
-    filings = args.filings_north, args.filings_south
-    sources = Deliveries(args.landing, args.holidays, args.customers, *filings, args.lookups)
-    run_all(spark, sources, args.output)
+    feeds = args.customers, args.filings_north, args.filings_south, _lookup_files(args)
+    sources = Deliveries(args.landing, args.holidays, *feeds)
+    options = {"journal_folder": args.journal, "matching": _matching(args), **_curation_rules(args)}
+    _exit_on_failures(run_all(spark, sources, args.output, **options))
 
 
 def _discover(spark: SparkSession, args: Namespace) -> None:
@@ -165,6 +189,32 @@ def _stream_reconcile(spark: SparkSession, args: Namespace) -> None:
     LiveReconciliation(spark, args.output, customers).run(stream, args.every)
 
 
+def _curation_rules(args: Namespace) -> dict:
+    longest = None if args.max_gap_hours is None else args.max_gap_hours * HOUR
+    return {
+        "max_depth": args.max_depth,
+        "rule": GapRule(args.step_minutes * 60, args.threshold_minutes * 60, longest),
+        "donors": args.donors,
+        "fallback_kwh": args.fallback_kwh,
+    }
+
+
+def _matching(args: Namespace) -> Matching:
+    dialect = QUOTED_TAB_SEPARATED if args.quoted else TAB_SEPARATED
+    return Matching(State(*args.state, args.county_code_length), args.match_on, dialect)
+
+
+def _lookup_files(args: Namespace) -> LookupFiles:
+    given = {name: vars(args)[name] for name in LookupFiles._fields if vars(args)[name]}
+    return LookupFiles.in_folder(args.lookups)._replace(**given)
+
+
+def _exit_on_failures(outcomes: DataFrame) -> None:
+    """Let a scheduler know that the run, though finished, had to set files aside."""
+    if failed := outcomes.where("failure is not null").count():
+        raise SystemExit(f"{failed} files could not be curated; the failure list names them")
+
+
 def _path(text: str) -> str:
     if not text.strip():
         raise argparse.ArgumentTypeError("must not be blank")
@@ -188,12 +238,33 @@ def _parser() -> argparse.ArgumentParser:
 
     filings = "filings_north filings_south"
     reports = "usage_report filing_report reconciliation"
-    _add_curation_options(command("curate", _curate, "landing holidays output_prefix"))
-    _add_reconciliation_options(
-        command("reconcile", _reconcile, f"customers readings {filings} {reports} lookups")
-    )
-    command("run-all", _run_all, f"landing holidays customers {filings} lookups output")
-    command("merge-logs", _merge_logs, "logs target")
+    curation = command("curate", _curate, "landing holidays output_prefix")
+    curation.add_argument("--quarantine-prefix", type=_path, help="prefix for the invalid rows")
+    curation.add_argument("--log-folder", type=_path, help="folder of the audit logs")
+    curation.add_argument("--failure-folder", type=_path, help="folder of the failure lists")
+    restart = _add_curation_options(curation)
+    restart.add_argument("--pending-only", action="store_true", help="only new and changed files")
+
+    reconcile = command("reconcile", _reconcile, f"customers readings {filings} {reports} lookups")
+    reconcile.add_argument("--audit", type=_path, help="file for the row counts of the inputs")
+    reconcile.add_argument("--quarantine", type=_path, help="file for the unusable readings")
+
+    chain = command("run-all", _run_all, f"landing holidays customers {filings} lookups output")
+    _add_curation_options(chain)
+    by_version = command("usage-by-version", _usage_by_version, "customers readings lookups target")
+    for job in (reconcile, chain, by_version):
+        _add_lookup_options(job)
+    for job in (reconcile, chain):
+        job.add_argument("--match-on", nargs="+", choices=DIMENSIONS)
+
+    logs = command("merge-logs", _merge_logs, "logs target")
+    logs.add_argument("--allow-unmatched", action="store_true", help="patterns may match nothing")
+
+    release = command("release", _release, "tables output")
+    release.add_argument("--min-accounts", type=int, default=5, help="smallest group to publish")
+    release.add_argument("--max-share", type=float, default=0.5, help="of one account in its group")
+
+    command("compact", _compact, "table")
 
     discover = command("discover", _discover, "landing target")
     discover.add_argument("--max-depth", type=int, default=1, help="levels of subfolders to search")
@@ -203,6 +274,7 @@ def _parser() -> argparse.ArgumentParser:
 
     extracts = command("merge-extracts", _merge_extracts)
     extracts.add_argument("customers", type=_path, nargs="+", help=_PATHS["customers"])
+    extracts.add_argument("--parts", action="store_true", help="write a new folder of parts")
     _add_paths(extracts, "target")
 
     query = command("query", _query)
@@ -222,10 +294,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_curation_options(parser: argparse.ArgumentParser) -> None:
+def _add_curation_options(parser: argparse.ArgumentParser):
+    """Add the rules of curation, and return the group of options for taking up earlier runs."""
     step, threshold = STANDARD_RULE.step_seconds // 60, STANDARD_RULE.threshold_seconds // 60
-    parser.add_argument("--quarantine-prefix", type=_path, help="prefix for the invalid rows")
-    parser.add_argument("--log-folder", type=_path, help="folder of the audit logs")
     parser.add_argument("--max-depth", type=int, default=1, help="levels of subfolders to search")
     parser.add_argument("--step-minutes", type=int, default=step, help="the meters' interval")
     parser.add_argument("--threshold-minutes", type=int, default=threshold, help="shortest gap")
@@ -234,14 +305,15 @@ def _add_curation_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--fallback-kwh", type=float, help="the estimate where no donor is found")
     restart = parser.add_mutually_exclusive_group()
     restart.add_argument("--journal", type=_path, help="folder by which to resume a stopped run")
-    restart.add_argument("--pending-only", action="store_true", help="only new and changed files")
+    return restart
 
 
-def _add_reconciliation_options(parser: argparse.ArgumentParser) -> None:
+def _add_lookup_options(parser: argparse.ArgumentParser) -> None:
     state = CALIFORNIA.name, CALIFORNIA.code
-    parser.add_argument("--audit", type=_path, help="file for the row counts of the inputs")
-    parser.add_argument("--quarantine", type=_path, help="file for the unusable readings")
+    parser.set_defaults(match_on=list(DIMENSIONS))
     parser.add_argument("--state", nargs=2, metavar=("NAME", "CODE"), default=state)
     parser.add_argument("--county-code-length", type=int, default=CALIFORNIA.county_code_length)
     parser.add_argument("--quoted", action="store_true", help="all but the readings use quoting")
-    parser.add_argument("--match-on", nargs="+", choices=DIMENSIONS, default=list(DIMENSIONS))
+    for name in LookupFiles._fields:
+        option = f"--{name.replace('_', '-')}"
+        parser.add_argument(option, type=_path, help="file patterns, if not in the lookup folder")

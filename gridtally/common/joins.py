@@ -37,3 +37,12 @@ def look_up(rows: DataFrame, table: DataFrame, on: str | list[str]) -> DataFrame
     so a small one is broadcast and the rows never move; with a large one, hot keys are split.
     """
     return rows.join(broadcast_if_small(materialize(table)), on)
+
+
+def shared(aggregate: DataFrame) -> DataFrame:
+    """An aggregate that several branches of one plan use without computing it again.
+
+    Spark reuses a shuffle only if each branch leaves it the same. So this keeps the branches'
+    filters and choices of columns from being pushed into it, which a generator does.
+    """
+    return aggregate.select(F.inline(F.array(F.struct("*"))))

@@ -53,6 +53,12 @@ FILING_TOTALS = {
     **plain("q_yearmonth", "sum_qfer_kwh"),
 }
 RECONCILIATION = {**ACCOUNT_USAGE, **FILING_TOTALS}
+USAGE_BY_VERSION = {
+    **plain("account_id", "year_month", "version_no", "naics", "county_code", "placement"),
+    **plain("sum_kwh", "sum_extrapolated_value"),
+}
+PUBLIC_USAGE = plain("detail_level", "year_month", "county", "major_sector", "accounts", "sum_kwh")
+WITHHELD_USAGE = plain("year_month", "accounts", "sum_kwh")
 
 FILE_AUDIT = {
     "source_file": "Source",
@@ -61,6 +67,12 @@ FILE_AUDIT = {
     "rows_read": "Row_Count",
     "run_time": "Time",
 }
+FAILED_FILES = {
+    "source_file": "Source",
+    "outcome": "Outcome",
+    "failure": "Error",
+    "run_time": "Time",
+}
 DATASET_AUDIT = {
     "source": "Source",
     "destination_file": "Destination",

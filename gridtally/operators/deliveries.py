@@ -6,7 +6,7 @@ A *feed* is the top folder that a file is delivered to.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.common.joins import look_up
+from gridtally.common.joins import look_up, shared
 from gridtally.common.ranking import with_positions
 from gridtally.common.scratch import materialize
 from gridtally.functions.codes import feed_of
@@ -168,7 +168,7 @@ def delivery_latency(readings: DataFrame, late_seconds: int = 2 * DAY) -> DataFr
         return F.min(F.when(F.col("position") * 100 >= F.col("total") * percent, delay))
 
     return (
-        with_positions(histogram, feed_day, F.floor(delay / HOUR), ["delay"], count)
+        with_positions(shared(histogram), feed_day, F.floor(delay / HOUR), ["delay"], count)
         .groupBy(*feed_day)
         .agg(
             F.sum(count).alias("readings"),

@@ -1,7 +1,8 @@
 """Estimating readings from the same clock time on comparable earlier days.
 
 Readings are always packed into blocks before they are joined, so an account id that many meters
-share weighs no more in a join than any other.
+share weighs no more in a join than any other. The same blocks tell where the gaps are, so the
+readings are scanned and parsed once.
 """
 
 from collections.abc import Sequence
@@ -9,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.common.joins import shared
 from gridtally.functions.times import DAY, add_seconds, second_of_day, seconds_between
 from gridtally.functions.values import share_of
-from gridtally.operators.blocks import pack, values_at
+from gridtally.operators.blocks import pack, unpack, values_at
 from gridtally.operators.gaps import STANDARD_RULE, GapRule, detect_gaps, missing_slots
 from gridtally.operators.readings import (
     PER_ACCOUNT,
@@ -23,12 +25,28 @@ from gridtally.operators.readings import (
     valid_rows,
 )
 
+# A cascade settles the slots of this many days before it sets them aside.
+_CASCADE_PERIOD_DAYS = 64
+
 
 def _donor_mean_and_count() -> tuple[Column, Column]:
     n_donors = F.sum("donor_readings")
     return share_of(F.sum("donor_sum"), n_donors).alias("kwh"), n_donors.alias("n_donors")
 
 
+def _observed_blocks(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    figures = {"copies": "count(*)", "donor_readings": "count(kwh)", "donor_sum": "sum(kwh)"}
+    return shared(pack(readings, keys, **figures))
+
+
+def observed_times(readings: DataFrame, keys: Sequence[str] = PER_FILE) -> DataFrame:
+    """Each keys and ts once, with its copies and the count and sum of their kwh numbers.
+
+    In a plan that also looks up donors among these readings, this costs no second scan.
+    """
+    return unpack(_observed_blocks(readings, keys)).where("copies > 0")
+
+
 def expand_donors(slots: DataFrame, calendar: DataFrame) -> DataFrame:
     """Repeat each slot per distinct donor day, adding day_class, donor_rank and donor_ts."""
     dated = slots.join(F.broadcast(calendar), F.to_date("ts") == F.col("calendar_date"))
@@ -44,7 +62,7 @@ def lookup_donors(
     slots: DataFrame, readings: DataFrame, calendar: DataFrame, keys: Sequence[str] = PER_FILE
 ) -> DataFrame:
     """``expand_donors`` with what was observed at each donor_ts: donor_readings and donor_sum."""
-    observed = pack(readings, keys, donor_readings="count(kwh)", donor_sum="sum(kwh)")
+    observed = _observed_blocks(readings, keys).drop("copies")
     found = values_at(expand_donors(slots, calendar), "donor_ts", observed, keys)
     return found.fillna({"donor_readings": 0})
 
@@ -74,14 +92,16 @@ def estimate_missing(
     rule: GapRule = STANDARD_RULE,
 ) -> DataFrame:
     """Estimate every missing reading. Only observed readings act as donors."""
-    return estimate_at(gap_slots(readings, keys, rule), readings, calendar, keys)
+    slots = gap_slots(observed_times(readings, keys), keys, rule)
+    return estimate_at(slots, readings, calendar, keys)
 
 
 def estimate_lineage(
     readings: DataFrame, calendar: DataFrame, keys: Sequence[str] = PER_FILE
 ) -> DataFrame:
     """For every missing reading and donor day, how many readings were found and their mean."""
-    donors = lookup_donors(gap_slots(readings, keys), readings, calendar, keys)
+    slots = gap_slots(observed_times(readings, keys), keys)
+    donors = lookup_donors(slots, readings, calendar, keys)
     donor_kwh = share_of("donor_sum", "donor_readings").alias("donor_kwh")
     return donors.select(*keys, "ts", "donor_rank", "donor_ts", "donor_readings", donor_kwh)
 
@@ -120,18 +140,31 @@ def fill_gaps(
     return flag_observed(readings).select(estimated.columns).unionByName(estimated)
 
 
-def fill_raw_gaps(
+def filled_totals(readings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``fill_gaps`` for sums, from one scan: a time's ``copies`` are one row with their kwh."""
+    observed = flag_observed(observed_times(readings)).withColumnRenamed("donor_sum", "kwh")
+    estimated = flag_estimated(estimate_missing(readings, calendar)).withColumn("copies", F.lit(1))
+    columns = [*PER_FILE, "ts", "kwh", "status", "copies"]
+    return observed.select(columns).union(estimated.select(columns))
+
+
+def raw_estimates(
     raw: DataFrame,
     calendar: DataFrame,
     keys: Sequence[str] = PER_FILE,
     rule: GapRule = STANDARD_RULE,
     fallback_kwh: float | None = None,
 ) -> DataFrame:
-    """``fill_gaps`` from text to text: observed fields keep the spelling they came with."""
+    """The flagged estimates for the gaps in raw rows, spelled as meter files spell their rows."""
     estimates = estimate_missing(valid_readings(raw), calendar, keys, rule)
     estimated = format_readings(flag_estimated(estimates, keys, fallback_kwh))
-    as_text = estimated.select([F.col(name).cast("string") for name in estimated.columns])
-    return flag_observed(valid_rows(raw)).select(as_text.columns).unionByName(as_text)
+    return estimated.select([F.col(name).cast("string") for name in estimated.columns])
+
+
+def fill_raw_gaps(raw: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``fill_gaps`` from text to text: observed fields keep the spelling they came with."""
+    estimated = raw_estimates(raw, calendar)
+    return flag_observed(valid_rows(raw)).select(estimated.columns).unionByName(estimated)
 
 
 def estimate_changes(old: DataFrame, new: DataFrame, keys: Sequence[str] = PER_FILE) -> DataFrame:
@@ -161,10 +194,12 @@ def redundant_estimates(estimates: DataFrame, readings: DataFrame) -> DataFrame:
     Files are curated one by one, so a resent reading does not withdraw its estimate, and monthly
     usage counts both. observed_kwh is the mean of the observed_readings.
     """
-    observed = pack(readings, PER_ACCOUNT, observed_readings="count(kwh)", observed_kwh="avg(kwh)")
+    figures = {"observed_readings": "sum(donor_readings)", "total": "sum(donor_sum)"}
+    observed = pack(observed_times(readings), PER_ACCOUNT, **figures)
     checked = values_at(estimates, "ts", observed, PER_ACCOUNT)
+    mean = share_of("total", "observed_readings").alias("observed_kwh")
     return checked.where("observed_readings > 0").select(
-        *PER_FILE, "ts", F.col("kwh").alias("estimated_kwh"), "observed_readings", "observed_kwh"
+        *PER_FILE, "ts", F.col("kwh").alias("estimated_kwh"), "observed_readings", mean
     )
 
 
@@ -203,27 +238,42 @@ def cascade_estimates(
 
     Donors always precede their slot and share its clock time. One walk in date order per series
     and clock time therefore settles outages of any length in a single shuffle, and such a chain
-    holds at most one slot per calendar day.
+    holds at most one slot per calendar day. The walk goes period by period and carries only the
+    slots within a donor's reach, so its cost per slot does not grow with the outage.
     """
     days = F.broadcast(calendar.select("calendar_date", "donor_days"))
+    chain, reach = ["clock", *keys], F.col("reach")
     chains = (
         estimates.join(days, F.to_date("ts") == F.col("calendar_date"))
-        .groupBy(second_of_day("ts"), *keys)
-        .agg(F.sort_array(F.collect_list(F.struct("ts", "kwh", "donor_days"))).alias("slots"))
+        .withColumn("clock", second_of_day("ts"))
+        .repartition(*chain)
+        .groupBy(*chain, F.floor(F.unix_date("calendar_date") / _CASCADE_PERIOD_DAYS))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("ts", "kwh", "donor_days"))).alias("slots"),
+            F.max(F.datediff("calendar_date", F.array_min("donor_days"))).alias("reach"),
+        )
+        .groupBy(*chain)
+        .agg(F.sort_array(F.collect_list("slots")).alias("periods"), F.max(reach).alias("reach"))
     )
 
     def settle(done: Column, slot: Column) -> Column:
-        reach = F.datediff(F.to_date(slot.ts), F.array_min(slot.donor_days))
         filled_donors = F.filter(
-            F.slice(done, 1, reach),
+            F.slice(done, 1, F.datediff(F.to_date(slot.ts), F.array_min(slot.donor_days))),
             lambda d: d.kwh.isNotNull() & F.array_contains(slot.donor_days, F.to_date(d.ts)),
         )
         direct = F.struct(slot.ts, slot.kwh, F.lit(0).alias("fill_round"))
         settled = F.when(slot.kwh.isNotNull(), direct).otherwise(_inherit(slot.ts, filled_donors))
         return F.concat(F.array(settled), done)
 
+    def settle_period(done: Column, slots: Column) -> Column:
+        """``done`` is a list of lists, latest first, of which only the first is ever copied."""
+        recent, rest = done[0], F.slice(done, 2, F.size(done))
+        extended = F.aggregate(slots, F.slice(recent, 1, reach), settle)
+        return F.concat(F.array(extended, F.slice(recent, reach + 1, F.size(recent))), rest)
+
     nothing = F.array().cast("array<struct<ts timestamp_ntz, kwh double, fill_round int>>")
-    return chains.select(*keys, F.inline(F.aggregate("slots", nothing, settle)))
+    settled = F.aggregate("periods", F.array(nothing), settle_period)
+    return chains.select(*keys, F.inline(F.flatten(settled)))
 
 
 def _inherit(ts: Column, donors: Column) -> Column:

@@ -10,7 +10,7 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.common.joins import attach
+from gridtally.common.joins import attach, shared
 from gridtally.functions.values import share_of
 from gridtally.layouts import ACCOUNT_USAGE
 from gridtally.operators.customers import Lookups, enrich
@@ -152,7 +152,7 @@ def double_counted(usage: DataFrame, customers: DataFrame, lookups: Lookups) ->
 
 def allocate_totals(report: DataFrame, totals: DataFrame) -> DataFrame:
     """Share each filed total among the cell's accounts in proportion to their positive usage."""
-    users = cell_usage(report).where("sum_kwh > 0").select(*CELL, "account_id", "sum_kwh")
+    users = shared(cell_usage(report).where("sum_kwh > 0").select(*CELL, "account_id", "sum_kwh"))
     cells = (
         users.groupBy(*CELL)
         .agg(F.sum("sum_kwh").alias("cell_kwh"))
@@ -206,6 +206,7 @@ def top_accounts(report: DataFrame, count: int = 10) -> DataFrame:
     """
     place = ("county", "year_month")
     users = _once_per(report.where("sum_kwh is not null"), "county")
+    users = shared(users.select(*place, "account_id", "sum_kwh"))
     largest_first = Window.partitionBy(*place).orderBy(F.round("sum_kwh", 6).desc(), "account_id")
     ranked = users.withColumn("usage_rank", F.row_number().over(largest_first))
     whole = users.groupBy(*place).agg(F.sum("sum_kwh").alias("county_kwh"))

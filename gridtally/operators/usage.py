@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.common.scratch import materialize
 from gridtally.functions.codes import estimated_kwh, is_estimate
 from gridtally.functions.times import parse_date, year_month
 from gridtally.functions.values import evaluated_once, is_filled, to_number
@@ -24,28 +25,43 @@ def dated_usage(curated: DataFrame) -> DataFrame:
     )
 
 
-def undated_usage(curated: DataFrame) -> DataFrame:
-    """The data rows that ``dated_usage`` leaves out, unchanged, each with its reason."""
-    reason = F.when(~is_filled("account_id"), "no_account").when(
-        parse_date("read_date").isNull(), "bad_date"
-    )
-    rows = drop_header_lines(curated, keep_undated=True)
-    return rows.withColumn("reason", reason).where("reason is not null")
-
-
-def monthly_usage(usage: DataFrame, day: str = "read_day") -> DataFrame:
-    """Per account_id and year_month: sum_kwh, its estimated part and the number of readings.
+def monthly_usage(
+    usage: DataFrame, day: str = "read_day", by: Sequence[str] = (), copies: str | None = None
+) -> DataFrame:
+    """Per account_id, year_month and ``by``: sum_kwh, its estimated part and the readings.
 
-    sum_extrapolated_value is null, not 0, for a month without estimates.
+    sum_extrapolated_value is null, not 0, for a month without estimates. ``copies`` names a column
+    that says how many readings a row stands for.
     """
-    months = usage.groupBy("account_id", F.trunc(day, "month").alias("year_month")).agg(
+    months = usage.groupBy("account_id", F.trunc(day, "month").alias("year_month"), *by).agg(
         F.sum("kwh").alias("sum_kwh"),
         F.sum(estimated_kwh("status", "kwh")).alias("sum_extrapolated_value"),
-        F.count("*").alias("readings"),
+        (F.sum(copies) if copies else F.count("*")).alias("readings"),
     )
     return months.withColumn("year_month", year_month("year_month"))
 
 
+def split_usage(curated: DataFrame, work_folder: str) -> tuple[DataFrame, DataFrame]:
+    """From one pass over curated text rows: their monthly usage, and the rows that it leaves out.
+
+    The latter are the data rows without an account or a date, unchanged, each with its reason.
+    """
+    reason = F.when(~is_filled("account_id"), "no_account").when(F.isnull("read_day"), "bad_date")
+    rejected = F.when(reason.isNotNull(), F.struct(*curated.columns, reason.alias("reason")))
+    rows = (
+        drop_header_lines(curated, keep_undated=True)
+        .withColumn("read_day", parse_date("read_date"))
+        .select("account_id", "read_day", "status", "kwh", rejected.alias("rejected"))
+        .withColumn("kwh", to_number("kwh"))
+    )
+    months = materialize(monthly_usage(rows, by=["rejected"]), work_folder)
+    each_copy = F.explode(F.sequence(F.lit(1), "readings"))
+    return (
+        months.where("rejected is null").drop("rejected"),
+        months.where("rejected is not null").select("rejected", each_copy).select("rejected.*"),
+    )
+
+
 def daily_usage(filled: DataFrame, keys: Sequence[str] = PER_ACCOUNT) -> DataFrame:
     """Per keys and read_day: the rows and energy of flagged readings, and the estimated part."""
     return filled.groupBy(*keys, F.to_date("ts").alias("read_day")).agg(

@@ -20,7 +20,7 @@ def estimate_missing_readings(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_donors(spark: SparkSession, folder: str) -> DataFrame:
     """For every missing reading and donor day, the count and sum of what was observed then."""
     tables = Tables(spark, folder)
-    slots = estimates.gap_slots(tables.readings)
+    slots = estimates.gap_slots(estimates.observed_times(tables.readings))
     found = estimates.lookup_donors(slots, tables.readings, tables.calendar)
     return found.select(*PER_FILE, "ts", "donor_ts", "donor_readings", "donor_sum")
 

@@ -1,10 +1,12 @@
 """Account usage beside the filings, and the reports that explain the differences."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtally.common.scratch import scratch_folder
-from gridtally.layouts import ACCOUNT_USAGE
+from gridtally.layouts import ACCOUNT_USAGE, PUBLIC_USAGE, WITHHELD_USAGE
 from gridtally.operators import reconciliation
+from gridtally.operators.disclosure import WITHHELD, pooled_usage
 from gridtally.sources.feeds import read_report
 from gridtally.sources.publish import write_file
 from gridtally.sources.tables import Tables
@@ -84,5 +86,24 @@ def top_accounts_by_county(spark: SparkSession, folder: str, count: int = 10) ->
     return reconciliation.top_accounts(account_usage(spark, folder), count)
 
 
+def release_public_usage(
+    spark: SparkSession,
+    folder: str,
+    min_accounts: int = 5,
+    max_share: float = 0.5,
+    target: str | None = None,
+) -> DataFrame:
+    """Usage statistics for publication, in which no group is small or mostly one customer.
+
+    They go to ``public/usage.csv`` under ``target``, and the rest to ``internal/withheld.csv``.
+    """
+    target = target or scratch_folder(spark, "release")
+    groups = pooled_usage(account_usage(spark, folder), min_accounts, max_share)
+    withheld = F.col("detail_level") == WITHHELD
+    write_file(groups.where(withheld), WITHHELD_USAGE, f"{target}/internal/withheld.csv")
+    write_file(groups.where(~withheld), PUBLIC_USAGE, f"{target}/public/usage.csv")
+    return groups.where(~withheld)
+
+
 def _reconcile(tables: Tables, *dimensions: str) -> DataFrame:
     return reconciliation.reconcile(tables.usage_report, tables.filing_totals, dimensions)

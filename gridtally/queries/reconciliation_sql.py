@@ -110,3 +110,26 @@ WHERE sum_kwh IS NOT NULL
 WINDOW w AS (PARTITION BY county, year_month)
 QUALIFY usage_rank <= 10
 """
+
+
+def _pooled(rows: str, level: int, group: str) -> str:
+    return f"""
+    SELECT * REPLACE (coalesce(detail_level, if(
+        count(*) OVER g >= 5 AND round(max(sum_kwh) OVER g / sum(sum_kwh) OVER g, 6) <= 0.5,
+        {level}, NULL)) AS detail_level)
+    FROM ({rows}) WINDOW g AS (PARTITION BY detail_level, {group})"""
+
+
+_POSITIVE_USAGE = f"""
+SELECT *, NULL::INT AS detail_level FROM ({ACCOUNT_USAGE}) WHERE round(sum_kwh, 6) > 0
+QUALIFY row_number() OVER (PARTITION BY account_id, year_month ORDER BY county, major_sector) = 1
+"""
+_SAFE_BY_SECTOR = _pooled(_POSITIVE_USAGE, 3, "year_month, county, major_sector")
+
+PUBLIC_USAGE = f"""
+SELECT detail_level, year_month, if(detail_level > 1, county, NULL) AS county,
+       if(detail_level > 2, major_sector, NULL) AS major_sector, count(*) AS accounts,
+       sum(sum_kwh) AS sum_kwh
+FROM ({_pooled(_pooled(_SAFE_BY_SECTOR, 2, "year_month, county"), 1, "year_month")})
+WHERE detail_level IS NOT NULL GROUP BY ALL
+"""

@@ -6,7 +6,7 @@ from gridtally.functions import codes
 from gridtally.functions.times import year_month
 from gridtally.operators import load, usage
 from gridtally.operators.customers import account_sectors, memberships
-from gridtally.operators.estimates import fill_gaps
+from gridtally.operators.estimates import filled_totals
 from gridtally.sources.tables import Tables
 
 
@@ -18,7 +18,8 @@ def monthly_usage(spark: SparkSession, folder: str) -> DataFrame:
 def filled_monthly_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's usage per month straight from the raw readings, with their gaps filled."""
     tables = Tables(spark, folder)
-    return usage.monthly_usage(fill_gaps(tables.readings, tables.calendar), "ts")
+    filled = filled_totals(tables.readings, tables.calendar)
+    return usage.monthly_usage(filled, "ts", copies="copies")
 
 
 def usage_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +37,7 @@ def estimated_kwh(spark: SparkSession, folder: str) -> DataFrame:
 def rolling_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Gap-filled daily usage with its trailing seven-day mean and month-to-date total."""
     tables = Tables(spark, folder)
-    return usage.rolling_usage(fill_gaps(tables.readings, tables.calendar))
+    return usage.rolling_usage(filled_totals(tables.readings, tables.calendar))
 
 
 def sector_load_profiles(spark: SparkSession, folder: str) -> DataFrame:

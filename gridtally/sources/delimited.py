@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.common.storage import Storage
 from gridtally.layouts import Layout
+from gridtally.sources.headers import arrow_reaches, first_line, scanned_path
 
 Patterns = str | Sequence[str]
 Dialect = Mapping[str, str]
@@ -57,6 +59,28 @@ def read_delimited(
     return rows.union(_blank_rows(spark, paths, rows.columns)) if keep_blank_rows else rows
 
 
+def read_without_headers(spark: SparkSession, patterns: Patterns) -> DataFrame:
+    """All rows of large tab-separated files, blank ones included, in a single scan.
+
+    The files' first lines are compared beforehand, so the scan need not know which line is a first
+    one: it drops all that equal the header. Where first lines differ or Arrow cannot reach them,
+    ``read_delimited`` takes over, which keeps header lines that stand among the data.
+    """
+    paths = split_patterns(patterns)
+    storage = Storage(spark)
+    root, *others = {re.match(r".*?:(//[^/]*)?/", storage.qualify(path))[0] for path in paths}
+    headers = []
+    if not others and arrow_reaches(root):
+        name = F.substr(scanned_path(), F.lit(len(root) + 1)).alias("name")
+        listing = spark.read.load(paths, "binaryFile").select(name)
+        headers = listing.select(first_line(root, F.col("name"))).distinct().take(2)
+    if len(headers) != 1 or not (header := headers[0][0]).strip():
+        return read_delimited(spark, paths, keep_blank_rows=True)
+    line = F.col("value")
+    rows = spark.read.text(paths).where((line != header) & (F.trim(line) != ""))
+    return rows.select(split_fields("value", header.split(TAB)))
+
+
 def read_by_position(spark: SparkSession, patterns: Patterns, layout: Layout) -> DataFrame:
     """Read every line after the first of tab-separated files, whatever their headers say."""
     paths = split_patterns(patterns)

@@ -1,6 +1,8 @@
 """Readers for the holiday list, lookups, customer extracts, filings, logs and reports."""
 
 from collections.abc import Mapping
+from functools import reduce
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,19 +18,30 @@ from gridtally.sources.delimited import (
     TAB_SEPARATED,
     Dialect,
     Patterns,
+    no_rows,
     read_by_position,
     read_delimited,
     read_layout,
     read_layout_per_pattern,
+    read_without_headers,
     select_layout,
     split_patterns,
+    text_schema,
 )
 from gridtally.sources.publish import write_file
 
-# The files that make up each lookup within the lookup folder.
-INDUSTRY_FILES = "naics*.csv"
-ZIP_FILES = "zip*.csv"
-COUNTY_FILES = "county*.csv"
+
+class LookupFiles(NamedTuple):
+    """The file patterns of the three lookups."""
+
+    industries: Patterns
+    zip_areas: Patterns
+    counties: Patterns
+
+    @classmethod
+    def in_folder(cls, folder: str) -> Self:
+        """The files of one folder whose names begin with naics, zip and county."""
+        return cls(*(f"{literal_pattern(folder)}/{it}*.csv" for it in ("naics", "zip", "county")))
 
 
 def read_holidays(spark: SparkSession, path: str) -> DataFrame:
@@ -44,14 +57,17 @@ def write_holidays(holidays: DataFrame, path: str) -> None:
 
 
 def read_lookups(
-    spark: SparkSession, folder: str, state: State = CALIFORNIA, dialect: Dialect = TAB_SEPARATED
+    spark: SparkSession,
+    files: LookupFiles | str,
+    state: State = CALIFORNIA,
+    dialect: Dialect = TAB_SEPARATED,
 ) -> Lookups:
-    """The industry, ZIP and county lookups from the tab-separated files of one folder."""
-    root = literal_pattern(folder)
+    """The industry, ZIP and county lookups, from their own patterns or from one folder."""
+    files = LookupFiles.in_folder(files) if isinstance(files, str) else files
     return Lookups(
-        read_layout(spark, f"{root}/{INDUSTRY_FILES}", layouts.INDUSTRIES, dialect),
-        read_layout(spark, f"{root}/{ZIP_FILES}", layouts.ZIP_AREAS, dialect),
-        read_layout(spark, f"{root}/{COUNTY_FILES}", layouts.COUNTIES, dialect),
+        read_layout(spark, files.industries, layouts.INDUSTRIES, dialect),
+        read_layout(spark, files.zip_areas, layouts.ZIP_AREAS, dialect),
+        read_layout(spark, files.counties, layouts.COUNTIES, dialect),
         state,
     )
 
@@ -63,9 +79,26 @@ def read_customers(
     return read_layout_per_pattern(spark, patterns, layouts.CUSTOMERS, dialect)
 
 
+def read_dated_customers(
+    spark: SparkSession, patterns: Patterns, dialect: Dialect = TAB_SEPARATED
+) -> DataFrame:
+    """The extracts' rows with extract_date, the ``yyyy-MM-dd`` that their file's name must hold."""
+    name = F.col("_metadata.file_name")
+    in_name = F.regexp_extract(name, r"\d{4}-\d\d-\d\d", 0).try_cast("date")
+    day = F.coalesce(in_name, F.raise_error(F.concat(F.lit("no date in the name of "), name)))
+    dated = (
+        read_delimited(spark, pattern, dialect).withColumn("extract_date", day)
+        for pattern in split_patterns(patterns)
+    )
+    layout = layouts.plain(*layouts.CUSTOMERS, "extract_date")
+    return reduce(DataFrame.union, (select_layout(rows, layout) for rows in dated))
+
+
 def read_curated(spark: SparkSession, patterns: Patterns) -> DataFrame:
-    """The rows of curated reading files, as text."""
-    return read_layout(spark, patterns, layouts.CURATED_READINGS)
+    """Every data row of curated reading files, as text; no patterns give no rows."""
+    if not split_patterns(patterns):
+        return no_rows(spark, text_schema(layouts.CURATED_READINGS))
+    return select_layout(read_without_headers(spark, patterns), layouts.CURATED_READINGS)
 
 
 def read_filings(
@@ -79,8 +112,8 @@ def read_filings(
 
 
 def read_audit_logs(spark: SparkSession, patterns: Patterns) -> DataFrame:
-    """The five text fields of every curation log; there need not be any yet."""
-    return read_by_position(spark, patterns_in_use(spark, patterns), layouts.FILE_AUDIT)
+    """The five text fields of every curation log."""
+    return read_by_position(spark, patterns, layouts.FILE_AUDIT)
 
 
 def read_report(spark: SparkSession, path: str, layout: layouts.Layout) -> DataFrame:

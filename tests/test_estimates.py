@@ -88,6 +88,13 @@ def test_a_long_outage_is_filled_from_its_own_earlier_estimates(spark):
     }
 
 
+def test_an_outage_of_eighty_years_is_filled_to_its_end(spark):
+    days = [datetime(2001, 1, 1) + timedelta(day) for day in range(80 * 365)]
+    slots = [("f", "A", ts, ts.weekday() // 5 + 1.0 if ts < days[7] else None) for ts in days]
+    cascade = cascade_estimates(frame(spark, READINGS, slots), calendar_with(spark))
+    assert bag(cascade.select("ts", "kwh")) == bag((ts, ts.weekday() // 5 + 1.0) for ts in days)
+
+
 def test_the_cascade_agrees_with_repeated_passes(spark, tables):
     donors = {row["calendar_date"]: row["donors"] for row in run_sql(CALENDAR, tables).to_pylist()}
     slots = {

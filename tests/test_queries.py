@@ -98,6 +98,7 @@ SQL_OF = {
     reconciliation.allocate_filed_totals: reconciliation_sql.ALLOCATED_TOTALS,
     reconciliation.usage_rollup: reconciliation_sql.USAGE_ROLLUP,
     reconciliation.top_accounts_by_county: reconciliation_sql.TOP_ACCOUNTS,
+    reconciliation.release_public_usage: reconciliation_sql.PUBLIC_USAGE,
     usage.usage_month: usage_sql.USAGE_MONTHS,
     usage.estimated_kwh: usage_sql.ESTIMATED_KWH,
     usage.monthly_usage: usage_sql.MONTHLY_USAGE,

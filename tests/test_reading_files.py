@@ -96,7 +96,7 @@ def test_only_the_first_line_is_the_header_even_when_files_are_split(spark, tmp_
 
 
 def test_meter_files_are_identified_where_arrow_cannot_reach(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("gridtally.sources.landing.arrow_uri", lambda path: "unknown://host/in")
+    monkeypatch.setattr("gridtally.sources.headers.arrow_uri", lambda path: "unknown://host/in")
     write_lines(tmp_path / "meter.csv", METER_HEADER)
     (file,) = identify_meter_files(list_files(spark, str(tmp_path)), str(tmp_path)).collect()
     assert (file.source_file, file.is_meter_file) == ("meter.csv", True)

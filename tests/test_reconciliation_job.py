@@ -3,10 +3,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from gridtally.cli import main
 from gridtally.sources.delimited import MissingColumnError
-from tests.support import read_lines, visible_files, write_lines
+from tests.support import METER_HEADER, read_lines, visible_files, write_lines
 from tests.worked_example import DELIVERED_FILES
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -30,8 +31,9 @@ def reconcile(home: Path, *options: str) -> None:
     run("reconcile", home, f"{inputs} out/usage.csv out/filed.csv out/both.csv lookups", *options)
 
 
-def run_all(home: Path) -> None:
-    run("run-all", home, "landing holidays.txt customers/*.csv north.csv south.csv lookups out")
+def run_all(home: Path, *options: str, output: str = "out") -> None:
+    inputs = "landing holidays.txt customers/*.csv north.csv south.csv lookups"
+    run("run-all", home, f"{inputs} {output}", *options)
 
 
 def test_the_three_reports_the_quarantine_and_the_audit(home):
@@ -105,6 +107,72 @@ def test_the_chain_can_be_run_again_without_doubling_rows(home):
     assert len(read_lines(home / "out/reports/curation_log.csv")) == 1 + 2
 
 
+def test_outputs_of_earlier_runs_are_not_reconciled(home):
+    reading = "A|12/02/17|00:00:00|5|1"
+    write_lines(home / "landing/b.csv", METER_HEADER, reading)
+    run_all(home)
+    (home / "landing/x/a.csv").rename(home / "landing/x/renamed.csv")
+    write_lines(home / "landing/b.csv", METER_HEADER.replace("kwh", "energy"), reading)
+    run_all(home)
+    run_all(home, output="fresh")
+    for name in ("account_usage.csv", "reconciliation.csv"):
+        assert read_lines(home / "out/reports" / name) == read_lines(home / "fresh/reports" / name)
+    assert read_lines(home / "out/reports/reconciliation.csv")[1].split("|")[4] == "9.0"
+
+
+def test_the_chain_takes_options_and_resumes_after_its_curation(home):
+    options = f"--journal={home}/journal", "--fallback-kwh=0.5", "--match-on", "industry"
+    write_lines(home / "north.csv", "a|b|c|d|e")
+    with pytest.raises(MissingColumnError):
+        run_all(home, *options)
+    curated = visible_files(home / "out/curated")
+    write_lines(home / "north.csv", *DELIVERED_FILES["north.csv"])
+    run_all(home, *options)
+    assert visible_files(home / "out/curated") == curated
+    rows = read_lines(home / "out/reports/reconciliation.csv")[1:]
+    assert [row.split("|")[4] for row in rows] == ["9.5"] * 2
+
+
+def test_readings_with_all_fields_empty_are_quarantined(home):
+    write_lines(home / "readings/two.csv", f"{METER_HEADER}|status", "|||||", "|||||")
+    reconcile(home)
+    assert read_lines(home / "out/quarantine.csv").count("||||||no_account") == 2
+
+
+def test_a_reading_file_with_other_columns_fails_the_run(home):
+    write_lines(home / "readings/two.csv", METER_HEADER, "A|12/02/17|00:00:00|5|1")
+    with pytest.raises(Exception, match="CSV header"):
+        reconcile(home)
+
+
+def test_usage_goes_to_the_version_that_held_on_its_date(home):
+    header = DELIVERED_FILES["customers/one.csv"][0]
+    extracts = {
+        "2017-11-01": ["A|1 A ST CA 93721|221100", "C|3 C ST CA 90000|221100"],
+        "2017-12-05": ["A|9 Z ST CA 92701|221100", "B|2 B ST CA 93721|221100", "D||221100"],
+    }
+    for day, rows in extracts.items():
+        write_lines(home / f"dated/extract_{day}.csv", header, *rows)
+    write_lines(home / "readings/two.csv", f"{METER_HEADER}|status", "A|12/05/17|0:0:0|7|1|N")
+    zips = [*DELIVERED_FILES["lookups/zips.csv"], "93721|Fresno|South"]
+    write_lines(home / "elsewhere/areas.txt", *zips, "90000|Fresno|North", "90000|Orange|North")
+
+    paths = "dated/*.csv readings/*.csv lookups usage.csv"
+    run("usage-by-version", home, paths, f"--zip-areas={home}/elsewhere/*.txt")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run("usage-by-version", home, paths, f"--counties={home}/nowhere/*.txt")
+    with pytest.raises(Exception, match="no date in the name"):
+        run("usage-by-version", home, paths.replace("dated", "customers"))
+    assert read_lines(home / "usage.csv")[1:] == [
+        "A|1712|1|221100|6019|placed|12.0|2.0",
+        "A|1712|2|221100|6059|placed|7.0|",
+        "B|1712|1|221100|6019|placed|5.0|",
+        "C|1712|1|221100||ambiguous|3.0|",
+        "D|1712|1|221100||unmatched|1.0|",
+        "E|1712||||no_customer|1.0|",
+    ]
+
+
 def test_a_failed_stage_stops_the_later_ones(home):
     write_lines(home / "north.csv", "a|b|c|d|e")
     with pytest.raises(MissingColumnError):
@@ -125,6 +193,15 @@ def test_merging_logs_drops_only_header_lines(tmp_path):
     assert visible_files(tmp_path / "logs") == logs
 
 
+def test_a_mistyped_log_pattern_leaves_the_merged_file(tmp_path):
+    write_lines(tmp_path / "merged.csv", LOG_HEADER, "a|b|c|d|e")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run("merge-logs", tmp_path, "lgos/*.csv merged.csv")
+    assert read_lines(tmp_path / "merged.csv") == [LOG_HEADER, "a|b|c|d|e"]
+    run("merge-logs", tmp_path, "lgos/*.csv merged.csv", "--allow-unmatched")
+    assert read_lines(tmp_path / "merged.csv") == [LOG_HEADER]
+
+
 def test_merging_extracts_takes_several_patterns(home):
     run("merge-extracts", home, "customers/o*.csv customers/t*.csv customers/all.csv")
     one, two = DELIVERED_FILES["customers/one.csv"], DELIVERED_FILES["customers/two.csv"]

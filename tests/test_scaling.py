@@ -13,6 +13,7 @@ from gridtally.operators.gaps import reported_spans
 from gridtally.operators.readings import PER_FILE
 from gridtally.plans.curation import Curation, curate
 from gridtally.queries import customers, estimates, gaps, quality, reconciliation, usage
+from gridtally.sources.feeds import read_curated
 from gridtally.sources.tables import Tables
 from tests.support import METER_HEADER, assert_same_rows, write_lines
 
@@ -69,6 +70,32 @@ def test_gap_detection_scans_once_and_only_the_columns_it_needs(spark, awkward_t
     assert columns == ["source_file,account_id,read_date,read_time"]
 
 
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        (estimates.estimate_missing_readings, 1),
+        (estimates.redundant_estimates, 1),
+        (estimates.curate_readings, 2),
+        (usage.filled_monthly_usage, 1),
+        (quality.delivery_latency, 1),
+        (reconciliation.top_accounts_by_county, 1),
+        (reconciliation.allocate_filed_totals, 1),
+    ],
+)
+def test_how_often_the_readings_are_scanned(spark, awkward_tables, configure, query, scans):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    plan = plan_of(query(spark, awkward_tables))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*read_date", plan)) == scans
+
+
+def test_curated_files_are_scanned_once_with_their_blank_rows(spark, tmp_path):
+    for name in "ab":
+        write_lines(tmp_path / f"{name} é.csv", f"{METER_HEADER}|status", "|||||", "")
+    rows = read_curated(spark, f"{tmp_path}/*.csv")
+    assert rows.collect() == [(None,) * 6] * 2
+    assert plan_of(rows).count("FileScan") == 1
+
+
 def test_small_lookups_are_joined_without_a_shuffle(spark, awkward_tables):
     plan = plan_of(customers.enrich_customers(spark, awkward_tables))
     assert plan.count("BroadcastHashJoin") == 3
