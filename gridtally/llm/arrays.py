@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -16,6 +16,16 @@ PIECE_BYTES = 1 << 20
 _ROW_BYTES = 256
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send Python smaller batches than Spark would, unless it sets a size itself.
+
+    A task holds each batch several times over outside the heap, in buffers of a power of two.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "15m")
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls, end to end, and the offsets of their borders."""
     texts = texts.cast(pa.large_binary())

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.common.scratch import materialize
-from gridtally.llm.arrays import map_texts, owners, pieces, scramble, text_bytes
+from gridtally.llm.arrays import bound_batches, map_texts, owners, pieces, scramble, text_bytes
 from gridtally.llm.columns import packed, unpacked, valid_text
 
 UNDETERMINED = "und"
@@ -62,6 +62,7 @@ def fit_filters(
             languages = coded.dictionary.take(keys >> 32)
             yield pa.record_batch({"lang": languages, "gram": keys & 0xFFFFFFFF, "n": counts})
 
+    bound_batches(docs.sparkSession)
     counts = materialize(
         docs.select(F.col("lang").cast("string"), valid_text().alias("text"))
         .where(F.isnotnull("lang"))
@@ -103,6 +104,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     text. A text that is null or has no letter is ``und`` with a score of zero, and so is every text
     if no language was learned.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(filters))
 
     def identify(texts: pa.Array) -> pa.Array:

@@ -3,15 +3,15 @@
 A source's target over its size is the number of copies to expect of each of its documents. The
 whole part is taken outright. The fraction is a chance, which the cube method (Deville and Tillé,
 "Efficient balanced sampling", 2004) turns into a decision. Its *flight* moves the chances at random
-but only in directions that leave the source's words and documents unchanged, until two at most are
-open. Its *landing* rounds those. Blocks of a source fly in separate tasks, and their few open
-chances then fly together, so no task holds a large source.
+but only in directions that leave the source's words and documents unchanged, until few are open.
+Its *landing* tries every way to round those. Blocks of a source fly in separate tasks, and their
+few open chances then fly together, so no task holds a large source.
 """
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import product
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,9 @@ from gridtally.llm.columns import one_per_key, packed, row_key, text_or_empty, u
 # A chance this close to zero or one is a decision.
 _TOLERANCE = 1e-9
 
+# The last flight leaves out this many documents, so that the landing has sizes to choose from.
+_SPARED = 10
+
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Each ``source`` with a ``weight`` from the cycle, in order of code point and null last."""
@@ -110,7 +113,7 @@ def mix(
 
 
 def fly(chances: list[float], sizes: list[int], draws: list[float]) -> list[int]:
-    """Decide all but at most two chances in place, and return the places of those still open.
+    """Decide in place all but two of the chances that have a draw; return the places still open.
 
     The sums of the chances and of the chances times the sizes never change, and each chance keeps
     its expected value. Every step takes three open chances along the one direction that respects
@@ -132,18 +135,18 @@ def fly(chances: list[float], sizes: list[int], draws: list[float]) -> list[int]
     return _still_open(chances, undecided)
 
 
-def land(chances: list[float], sizes: list[int], undecided: list[int]) -> None:
-    """Round the last open chances in place: nearest in words first, and then in documents."""
-
-    def error(outcome: tuple[float, ...]) -> tuple[float, float]:
-        changes = {it: new - chances[it] for it, new in zip(undecided, outcome, strict=True)}
-        return abs(sum(sizes[it] * by for it, by in changes.items())), abs(sum(changes.values()))
-
-    for it, new in zip(undecided, min(product((0.0, 1.0), repeat=len(undecided)), key=error)):
-        chances[it] = new
+def land(chances: list[float], sizes: list[int]) -> None:
+    """Round the few open chances in place: nearest in words, and less than two documents off."""
+    units = _still_open(chances, range(len(chances)))
+    outcomes = np.arange(1 << len(units))[:, None] >> np.arange(len(units)) & 1
+    changes = outcomes - np.take(chances, units)
+    words, documents = np.abs(changes @ np.take(sizes, units)), np.abs(changes.sum(axis=1))
+    best = np.lexsort((documents, words, documents > 2 - _TOLERANCE))[0]
+    for unit, decision in zip(units, outcomes[best], strict=True):
+        chances[unit] = float(decision)
 
 
-def _still_open(chances: list[float], units: list[int]) -> list[int]:
+def _still_open(chances: list[float], units: Sequence[int]) -> list[int]:
     for it in units:
         if not _TOLERANCE < chances[it] < 1 - _TOLERANCE:
             chances[it] = float(round(chances[it]))
@@ -167,12 +170,13 @@ def _balanced(units: DataFrame, blocks: int, block_rows: int, seed: int) -> Data
 
 def _fly_blocks(units: DataFrame, seeds: tuple[int, int], landing: bool) -> DataFrame:
     def fly_block(block: pd.DataFrame) -> pd.DataFrame:
-        # Large documents go first, which leaves small ones to the landing.
-        block = block.sort_values(["size", "key"], ascending=False)
+        # Large documents go first, while there are many others to make up for them.
+        block["flies"] = block["draw"].rank() > landing * _SPARED
+        block = block.sort_values(["flies", "size", "key"], ascending=False)
         chances, sizes = block["chance"].tolist(), block["size"].tolist()
-        undecided = fly(chances, sizes, block.pop("draw").tolist())
+        fly(chances, sizes, block.pop("draw")[block.pop("flies")].tolist())
         if landing:
-            land(chances, sizes, undecided)
+            land(chances, sizes)
         return block.assign(chance=chances)
 
     draw = F.shiftrightunsigned(F.xxhash64(*map(F.lit, seeds), "key"), 11) / float(1 << 53)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.common.joins import attach
-from gridtally.llm.arrays import map_texts, scramble, text_bytes, word_hashes
+from gridtally.llm.arrays import bound_batches, map_texts, scramble, text_bytes, word_hashes
 from gridtally.llm.columns import text_or_empty
 
 # The kinds of byte that shapes tell apart; lower-case letters and all other bytes are one more.
@@ -91,6 +91,7 @@ def classify(docs: DataFrame, neighbours: Neighbours, voters: int = 15) -> DataF
     from a score of one half on, else 0. A text like none of the labelled ones, such as a null or
     empty text, gets their mean label, or one half if there are none. Every row comes back.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(neighbours))
     prior = float(neighbours.labels.mean()) if len(neighbours.labels) else 0.5
 

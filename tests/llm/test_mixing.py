@@ -30,7 +30,7 @@ def test_a_flight_keeps_both_totals_and_every_chance_in_the_mean(sizes):
 
 def test_the_landing_comes_nearest_in_words():
     chances = [0.4, 0.4, 1.0]
-    land(chances, [100, 70, 9], [0, 1])
+    land(chances, [100, 70, 9])
     assert chances == [0, 1, 1]
 
 
