@@ -7,7 +7,7 @@ works on all that the stage before it kept. All but the last return the columns
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.common.scratch import materialize
+from gridtally.common.scratch import job_folder, materialize
 from gridtally.llm.bpe import tokenize
 from gridtally.llm.columns import packed, unpacked
 from gridtally.llm.mixing import cyclic_weights, mix
@@ -72,6 +72,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
     docs = Tables(spark, sf_dir)["documents"]
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with job_folder(spark, "pipeline") as folder:
+        for stage in earlier:
+            docs = materialize(stage(spark, docs, sf_dir), folder)
+        return materialize(last(spark, docs, sf_dir))
