@@ -9,21 +9,22 @@ is expanded into all its pairs:
    with the other components. A crowded bucket is first split by the nodes' rarest shingles, which
    parts documents that share only boilerplate and loses no link.
 
-Every link is confirmed on the full sets of words, so the components are those that comparing all
-pairs of every bucket would give.
+Every link is confirmed on the full sets of shingles, and any two similar nodes that share a bucket
+end up in one component.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.common.components import least_reachable
 from gridtally.common.joins import attach
-from gridtally.common.scratch import job_folder, materialize
+from gridtally.common.scratch import materialize
 from gridtally.llm.columns import one_per_key, packed, row_key, text_or_empty, unpacked
 from gridtally.llm.minhash import Banding, may_be_similar, shared_buckets, shingle_hashes, sketch
+from gridtally.llm.workspace import Store, workspace
 
 
 def near_duplicate_groups(
@@ -45,10 +46,10 @@ def near_duplicate_groups(
     their own text. A null id is kept only where its group has no other.
     """
     texts = docs.select("doc_id", row_key("text").alias("key"), text_or_empty().alias("text"))
-    with job_folder(docs.sparkSession, "near-duplicates") as folder:
-        sketches = materialize(sketch(texts, width, banding), folder)
-        nodes = materialize(_distinct_sets(sketches), folder)
-        roots = _linked(nodes, texts, width, percent, crowd, folder)
+    with workspace(docs.sparkSession, "near-duplicates") as store:
+        sketches = store(sketch(texts, width, banding))
+        nodes = store(_distinct_sets(sketches))
+        roots = _linked(store(_suspects(nodes, texts)), width, percent, crowd, store)
         parts = _with_parts(nodes.select("node", "digest", "least_id"), roots)
         least = parts.groupBy("part").agg(F.min("least_id").alias("component_id"))
         components = attach(parts, least, "part").select("digest", "component_id")
@@ -81,39 +82,38 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _linked(
-    nodes: DataFrame, texts: DataFrame, width: int, percent: int, crowd: int, folder: str
-) -> DataFrame:
-    """Each ``node`` that is connected with a lesser one, with the least as ``root``."""
+def _suspects(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The nodes that share a bucket: their text, their ``set`` in outline, and their buckets."""
     company = (
         shared_buckets(nodes)
         .groupBy("node")
         .agg(F.sum("n").alias("company"), F.collect_list(F.struct("bucket", "n")).alias("buckets"))
     )
-    suspects = company.join(nodes.select("node", "key", "size", "parity"), "node")
-    suspects = materialize(one_per_key(texts.drop("doc_id")).join(suspects, "key"), folder)
-    members = suspects.select("node", "company", _outline(), F.inline("buckets"))
+    outlines = nodes.select("node", "key", F.struct("node", "size", "parity").alias("set"))
+    return one_per_key(texts.drop("doc_id")).join(company.join(outlines, "node"), "key")
 
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "set"))["set"].alias("other"))
-    spokes = attach(members, hubs, "bucket").where("node != other.node")
-    roots = least_reachable(_confirmed(spokes, suspects, width, percent))
 
-    unsettled = _unsettled(_with_parts(spokes.where("n > 2"), roots))
-    unsettled = materialize(unsettled.select("node", "part", "stray", "set", "bucket", "n"), folder)
+def _linked(suspects: DataFrame, width: int, percent: int, crowd: int, store: Store) -> DataFrame:
+    """Each ``node`` that is connected with a lesser one, with the least as ``root``."""
+    sets = suspects.select("node", "set")
+    members = suspects.select("node", "company", F.inline("buckets"))
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
+    spokes = store(attach(members.drop("company"), hubs, "bucket").where("node != hub"))
+    with_hubs = spokes.select("node", "hub").distinct().join(sets, "node")
+    with_hubs = with_hubs.join(sets.toDF("hub", "other_set"), "hub")
+    roots = least_reachable(_confirmed(with_hubs, suspects, width, percent))
+
+    unsettled = store(_unsettled(_with_parts(spokes.where("n > 2"), roots).drop("hub", "root")))
     if unsettled.isEmpty():
         return roots
     crowded = unsettled.where(F.col("n") > crowd).select("node", "part").distinct()
-    split = materialize(_by_rare_shingles(suspects.join(crowded, "node"), width, percent), folder)
+    split = store(_by_rare_shingles(suspects.join(crowded, "node"), width, percent))
     small = unsettled.where(F.col("n") <= crowd).withColumn("early", F.lit(True)).drop("n")
-    pairs = _across_parts(small.unionByName(_unsettled(split)))
+    pairs = _across_parts(store(small.unionByName(_unsettled(split)).join(sets, "node")))
     links = _confirmed(pairs, suspects, width, percent)
     return least_reachable(links.unionByName(roots.withColumnRenamed("root", "other")))
 
 
-def _outline() -> Column:
-    return F.struct("node", "size", "parity").alias("set")
-
-
 def _with_parts(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Add ``part``, the root of each node's component."""
     return rows.join(roots, "node", "left").withColumn("part", F.coalesce("root", "node"))
@@ -147,25 +147,25 @@ def _by_rare_shingles(suspects: DataFrame, width: int, percent: int) -> DataFram
     )
     # The unshared shingles are the rarest, so this many of the set lie from a shared one on.
     remaining = (F.size("shared") - F.col("pos")).cast("long")
-    early = remaining * (100 + percent) >= 2 * percent * F.col("size")
+    early = remaining * (100 + percent) >= 2 * percent * F.col("set.size")
     return (
         suspects.join(ranked, "node")
         .select("*", F.posexplode("shared").alias("pos", "bucket"))
-        .where(remaining * 100 >= percent * F.col("size"))
-        .select("node", "part", _outline(), "bucket", early.alias("early"))
+        .where(remaining * 100 >= percent * F.col("set.size"))
+        .select("node", "part", "bucket", early.alias("early"))
     )
 
 
 def _across_parts(members: DataFrame) -> DataFrame:
-    """Each stray's ``set`` with each ``other`` of another part, if either is early in the bucket."""
+    """Each stray's ``set`` with each ``other_set`` of another part, if either of them is early."""
     meets = F.when(F.col("early"), F.lit([True, False])).otherwise(F.lit([True]))
     strays = members.where("stray").select("bucket", F.explode(meets).alias("early"), "part", "set")
-    others = members.select("bucket", "early", F.col("part").alias("of"), F.col("set").alias("other"))
-    return attach(strays, others, ["bucket", "early"]).where(F.col("part") != F.col("of"))
+    others = members.select(strays.columns).toDF("bucket", "early", "other_part", "other_set")
+    return strays.join(others, ["bucket", "early"]).where("part != other_part")
 
 
 def _confirmed(pairs: DataFrame, suspects: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs of ``set`` and ``other`` whose texts are similar enough, as node and other."""
+    """The pairs of ``set`` and ``other_set`` whose texts are similar enough, as node and other."""
 
     def shingles(text: pa.Scalar) -> set[tuple[bytes, ...]]:
         words = text.as_buffer().to_pybytes().lower().split()
@@ -179,9 +179,9 @@ def _confirmed(pairs: DataFrame, suspects: DataFrame, width: int, percent: int)
                 similar.append(100 * both >= percent * (len(one) + len(other) - both))
             yield batch.select(["node", "other"]).filter(pa.array(similar, pa.bool_()))
 
-    ends = ("set.node", "other.node")
+    ends = ("set.node", "other_set.node")
     return (
-        pairs.where(may_be_similar(F.col("set"), F.col("other"), percent))
+        pairs.where(may_be_similar(F.col("set"), F.col("other_set"), percent))
         .select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
         .distinct()
         .join(suspects.select("node", "text"), "node")
