@@ -168,7 +168,7 @@ def _stream_curate(spark: SparkSession, args: Namespace) -> None:
     """Keep gap-filled readings current from the raw readings that arrive in a folder."""
     calendar = donor_calendar(read_holidays(spark, args.holidays))
     stream = inbox.watch(spark, args.inbox, layouts.ARRIVING_READINGS, args.max_files)
-    readings.LiveCuration(spark, args.output, calendar).run(stream, args.every)
+    readings.LiveCuration(spark, args.output, calendar, args.tidy_every).run(stream, args.every)
 
 
 def _stream_county_load(spark: SparkSession, args: Namespace) -> None:
@@ -283,9 +283,11 @@ def _parser() -> argparse.ArgumentParser:
 
     named = command("stream", _stream)
     named.add_argument("job", choices=_PLAIN_STREAMS)
+    live = command("stream-curate", _stream_curate, "inbox holidays output")
+    live.add_argument("--tidy-every", type=int, help="merge small files after so many batches")
     for stream in (
         _add_paths(named, "inbox output"),
-        command("stream-curate", _stream_curate, "inbox holidays output"),
+        live,
         command("stream-county-load", _stream_county_load, "inbox customers lookups output"),
         command("stream-reconcile", _stream_reconcile, f"inbox {filings} customers lookups output"),
     ):

@@ -14,7 +14,7 @@ from gridtally.functions.times import (
     year_month,
 )
 from gridtally.functions.values import share_of
-from gridtally.operators.blocks import block_day, pack, slot_time
+from gridtally.operators.blocks import block_day, pack, slot_time, unpack
 from gridtally.operators.calendar import with_day_class
 from gridtally.operators.readings import PER_ACCOUNT, measured
 
@@ -89,12 +89,18 @@ def monthly_peaks(readings: DataFrame) -> DataFrame:
 def coincident_peaks(readings: DataFrame, areas: DataFrame) -> DataFrame:
     """Each service area's busiest quarter hour of the month, and every account's part in it.
 
-    ``areas`` holds each pair of account_id and service_area once.
+    ``areas`` holds each pair of account_id and service_area once. Readings are summed into blocks
+    before they meet it, so an account that many meters share weighs no more than any other.
     """
-    quarters = measured(readings).select("account_id", period_start("ts").alias("start"), "kwh")
+    by_quarter = measured(readings).withColumn("ts", period_start("ts"))
+    blocks = materialize(pack(by_quarter, PER_ACCOUNT, kwh="sum(kwh)"))
+
+    def quarters(rows: DataFrame) -> DataFrame:
+        return unpack(rows).where("kwh is not null").withColumnRenamed("ts", "start")
+
     members = broadcast_if_small(materialize(areas))
     peaks = (
-        quarters.join(members, "account_id")
+        quarters(blocks.join(members, "account_id"))
         .groupBy("service_area", "start")
         .agg(F.sum("kwh").alias("load"))
         .groupBy("service_area", year_month("start").alias("year_month"))
@@ -102,7 +108,7 @@ def coincident_peaks(readings: DataFrame, areas: DataFrame) -> DataFrame:
         .select("service_area", "year_month", "peak.start", F.col("peak.load").alias("area_kwh"))
     )
     return (
-        look_up(quarters, peaks, "start")
+        look_up(quarters(blocks), peaks, "start")
         .groupBy("service_area", "year_month", "account_id", F.col("start").alias("peak_start"))
         .agg(F.max("area_kwh").alias("area_kwh"), F.sum("kwh").alias("account_kwh"))
         .join(members, ["service_area", "account_id"], "left_semi")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from gridtally.common.joins import broadcast_if_small
 from gridtally.common.scratch import materialize
 from gridtally.functions.times import HOUR, add_seconds, period_start, year_month
+from gridtally.operators.blocks import pack, unpack
 from gridtally.operators.customers import memberships
-from gridtally.operators.readings import measured, valid_readings
+from gridtally.operators.readings import PER_ACCOUNT, measured, valid_readings
 from gridtally.plans.reading_tables import READING
 from gridtally.sources.stored import Batch, StoredTable
 from gridtally.streaming.job import StreamJob
@@ -61,8 +62,8 @@ class HourlyUsage(StreamJob):
 class CountyLoad(StreamJob):
     """Keeps each county's load per quarter hour, as the customers stood when the job was made.
 
-    The customers are joined batch by batch, where Spark can split an account that holds a large
-    share of the rows. In a join declared ahead of a streaming aggregate it cannot.
+    A batch is summed into blocks before it meets the customers, so an account that holds a large
+    share of the rows weighs no more in the join than any other.
     """
 
     def __init__(self, spark: SparkSession, folder: str, enriched_customers: DataFrame):
@@ -75,17 +76,14 @@ class CountyLoad(StreamJob):
         self.table = StoredTable(spark, f"{folder}/curve", schema, year_month("slot_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        slot_start = period_start("ts").alias("slot_start")
-        return measured(valid_readings(stream)).select("account_id", slot_start, "kwh")
+        quarter = period_start("ts").alias("ts")
+        return measured(valid_readings(stream)).select("account_id", quarter, "kwh")
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
-        located = rows.join(broadcast_if_small(self._counties), "account_id").select(
-            "county",
-            "slot_start",
-            F.lit(1).alias("readings"),
-            F.col("kwh").alias("sum_kwh"),
-            F.col("kwh").alias("max_kwh"),
-        )
+        figures = {"readings": "count(*)", "sum_kwh": "sum(kwh)", "max_kwh": "max(kwh)"}
+        blocks = pack(rows, PER_ACCOUNT, **figures)
+        slots = unpack(blocks.join(broadcast_if_small(self._counties), "account_id"))
+        located = slots.where("readings > 0").withColumnRenamed("ts", "slot_start")
         self.table.merge(self._add_up(located), self._add_up, batch)
 
     def read(self) -> DataFrame:

@@ -7,6 +7,9 @@ from gridtally.session import session_builder
 from tests import awkward
 from tests.support import table_folder
 
+# Thousands of tiny jobs gain nothing from the optimising compiler or a concurrent collector.
+_SHORT_JOB_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=240m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -14,6 +17,7 @@ def spark() -> SparkSession:
     session = (
         session_builder("gridtally tests")
         .master("local[*]")
+        .config("spark.driver.extraJavaOptions", _SHORT_JOB_OPTIONS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.buffer.pageSize", "1m")

@@ -9,7 +9,7 @@ from gridtally.queries.gaps_sql import GAPS
 from gridtally.sources.feeds import read_holidays
 from gridtally.sources.stored import Batch
 from gridtally.streaming.monitors import OpenGaps
-from tests.support import METER_HEADER, assert_matches_sql, read_lines, write_lines
+from tests.support import METER_HEADER, assert_matches_sql, read_lines, visible_files, write_lines
 from tests.worked_example import DELIVERED_FILES
 
 
@@ -83,3 +83,24 @@ def test_the_streams_that_need_further_inputs(spark, tmp_path):
     assert rows_after("stream-county-load", "raw customers lookups", "curve") == 2
     paths = "readings north south customers lookups"
     assert rows_after("stream-reconcile", paths, "reconciliation") == 2
+
+
+def test_a_stream_tidies_up_after_itself_and_compact_finds_nothing_left(spark, tmp_path, capsys):
+    for minute in (0, 15):
+        line = f"f|A|1/1/24|0:{minute}:0|1|1|2024-01-02 00:00:00"
+        write_lines(tmp_path / f"in/{minute}.csv", "header", line)
+    paths = f"{tmp_path}/in", write_lines(tmp_path / "holidays.txt", "date"), f"{tmp_path}/out"
+    main(["stream-curate", *paths, "--max-files=1", "--tidy-every=2"])
+    (observed,) = tmp_path.glob("out/observed/**/*.parquet")
+    assert spark.read.parquet(str(observed)).count() == 2
+
+    before = visible_files(tmp_path)
+    main(["compact", f"{tmp_path}/out"])
+    assert visible_files(tmp_path) == before and not capsys.readouterr().out
+
+
+def test_what_is_withheld_is_kept_apart_from_the_release(spark, tmp_path, awkward_tables):
+    main(["release", awkward_tables, str(tmp_path), "--min-accounts=1000000"])
+    header = "detail_level|year_month|county|major_sector|accounts|sum_kwh"
+    assert read_lines(tmp_path / "public/usage.csv") == [header]
+    assert len(read_lines(tmp_path / "internal/withheld.csv")) > 1
