@@ -23,6 +23,10 @@ from gridtally.common.storage import FILE_ERRORS, FileInfo, Storage, folder_of,
 from gridtally.layouts import Layout
 from gridtally.sources.delimited import TAB, TAB_SEPARATED, Patterns, split_patterns
 
+# Spark sizes tasks by bytes alone. So each header travels with this much ballast, which stands for
+# the cost of opening its file, and many small files are not left to a single task.
+_OPEN_COST_BYTES = 4096
+
 
 class Move(NamedTuple):
     """A finished file in a staging folder, and the path it is to be published under."""
@@ -176,12 +180,14 @@ def _write_numbered(
     number, numbers = _numbering(first_lines, len(headers))
 
     def numbered(named: DataFrame, is_data: bool = True) -> DataFrame:
-        return named.select(number, F.lit(is_data).alias("is_data"), "line")
+        noise = F.expr(f"transform(sequence(1, {_OPEN_COST_BYTES // 8}), i -> xxhash64(name, i))")
+        ballast = F.when(F.lit(not is_data), noise).alias("ballast")
+        return named.select(number, ballast, "line")
 
     rows = numbered(first_lines, is_data=False).union(numbered(lines)).hint("rebalance", "file")
     if grouped_lines is not None:
         rows = rows.union(numbered(grouped_lines))
-    ordered = rows.sortWithinPartitions("file", "is_data").drop("is_data")
+    ordered = rows.sortWithinPartitions("file", F.isnull("ballast")).drop("ballast")
     ordered.write.partitionBy("file").text(folder, compression="none")
     return {name: f"{folder}/file={number}" for name, number in numbers.items()}
 
