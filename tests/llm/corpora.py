@@ -48,7 +48,7 @@ ODD_ROWS = [
     (None, prose(2, 90), "aa", "two", 1),
     (None, prose(4, 70), "aa", None, 1),
     (None, None, "aa", "two", 1),
-    (-7, prose(5, 80, "é ñü 😀 中文 ß \x00 \x1f ​ Ä"), "bb", "Äther", 1),
+    (-7, prose(5, 80, "é ñü 😀 中文 ß \x00 \x1f \u200b Ä"), "bb", "Äther", 1),
     (2**62, prose(6, 40_000), "aa", "one", 1),
     (8, "z" * 3000, "bb", "two", 3000),
     (9, "12 + 3.5 = ?", "aa", "two", 12),

@@ -65,7 +65,8 @@ def test_merges_agree_with_tiktoken_whatever_the_order_of_ranks(tokens, texts):
 
 def test_texts_of_many_scripts_and_very_long_pre_tokens(spark, ranks, codec):
     rng = random.Random(0)
-    pieces = [*"aé中ß😀٣½1 \n\t\r\x0b\x1c\x85\xa0 　́'!", "'ll", "  ", "<|endoftext|>"]
+    pieces = [*"aé中ß😀٣½1 \n\t\r\x0b\x1c\x85\xa0\u2028\u3000\u0301'!"]
+    pieces += ["'ll", "  ", "<|endoftext|>"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(400)]
     texts += [prose(0, 12_000).replace(" ", ""), "a" * 50_001, " " * 9000 + "x"]
     result = tokenize(documents(spark, texts), codec)
@@ -89,7 +90,7 @@ def test_no_rows(empty, codec):
 def test_broken_bytes_null_lists_and_unknown_ids(spark):
     codec = BytePairCodec(spark, SINGLE_BYTES | {b"ab": 300})
     broken = spark.range(1).select(codec.round_trip(F.unhex(F.lit("61FF")).cast("string")))
-    assert broken.first()[0].decoded.decode() == "a�"
+    assert broken.first()[0].decoded.decode() == "a\ufffd"
     lists = frame(spark, "ids array<int>", [(None,), ([300, 99],)])
     assert bag(lists.select(codec.decode(F.col("ids")))) == bag([(b"",), (b"abc",)])
     with pytest.raises(Exception, match="has no token"):
