@@ -20,7 +20,7 @@ from gridtally.common.joins import attach
 from gridtally.common.scratch import materialize
 from gridtally.llm import bwt
 from gridtally.llm.anchors import anchored_segments
-from gridtally.llm.arrays import offsets_of, owners, pieces, text_bytes
+from gridtally.llm.arrays import bound_batches, offsets_of, owners, pieces, text_bytes
 from gridtally.llm.columns import let, packed, row_key, text_or_empty, unpacked
 from gridtally.llm.workspace import workspace
 
@@ -49,6 +49,7 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("window must be at least one byte")
+    bound_batches(docs.sparkSession)
     rows = packed(docs, key=row_key("text"))
     content = text_or_empty("row.text").cast("binary")
     texts = rows.select("key", content.alias("text"))
