@@ -16,7 +16,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.common.joins import attach
 from gridtally.common.ranking import with_positions
 from gridtally.common.scratch import materialize
 from gridtally.llm.columns import one_per_key, packed, row_key, text_or_empty, unpacked, word_count
