@@ -16,7 +16,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.common.joins import attach
 from gridtally.common.scratch import materialize
 from gridtally.llm import gru
 from gridtally.llm.arrays import lower_words, offsets_of, owners, pieces, text_bytes
@@ -159,22 +158,21 @@ def _counted(texts: DataFrame, width: int, seed: int) -> LanguageModel:
 
 
 def _averaged_pass(texts: DataFrame, model: LanguageModel, rate: float) -> gru.Network:
-    """The mean of the networks that the tasks train, summed in a tree on the executors."""
+    """The mean of the networks that the tasks train, each counting as the tokens that it read."""
     start, shortlist = model.network, model.shortlist
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = (lower_words(piece["text"]) for piece in pieces(batches))
         streams = (np.insert(_ids(words, shortlist), ends[1:], gru.END) for words, ends in split)
         network, read = gru.train(start, streams, rate)
-        weighted = read * np.concatenate([*map(np.ravel, network), [1]], dtype=float)
-        yield pa.record_batch({"weighted": [weighted.tobytes()]})
-
-    total = (
-        texts.mapInArrow(learn, "weighted binary")
-        .rdd.map(lambda row: np.frombuffer(row.weighted))
-        .treeAggregate(np.zeros(1), np.add, np.add, depth=3)
-    )
-    if not total[-1]:
+        if read:
+            # The last place adds up the tokens themselves.
+            weighted = read * np.concatenate([*map(np.ravel, network), [1]], dtype=float)
+            yield pa.record_batch({"place": np.arange(len(weighted)), "weighted": weighted})
+
+    sums = texts.mapInArrow(learn, "place long, weighted double").groupBy("place").sum("weighted")
+    total = sums.toArrow().sort_by("place")["sum(weighted)"].to_numpy()
+    if not len(total):
         return start
     means = (total / total[-1]).astype(np.float32)
     bounds = pairwise(offsets_of([array.size for array in start]))
