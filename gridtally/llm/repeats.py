@@ -41,8 +41,9 @@ def remove_repeats(
     in order, and exclude their end. With ``whole_characters`` they widen to character borders, so
     that ``kept`` is valid UTF-8.
 
-    An anchor with more than ``merge_segments`` different segments would not fit into one merge.
-    Its windows are counted one by one across the cluster instead, with the same result.
+    An anchor that would bring more than ``merge_segments`` segments together, because they differ
+    or because a whole row repeats, does not fit into one merge. Its windows are counted one by one
+    across the cluster instead, with the same result.
 
     Every row comes back. A null text counts as empty, a text shorter than the window stays whole,
     and a repeated row is a second occurrence. Null or clashing ids make no difference.
@@ -57,11 +58,13 @@ def remove_repeats(
         segments = store(anchored_segments(texts, window))
         shared = segments.groupBy("anchor").count().where("count > 1").select("anchor")
         candidates = materialize(attach(segments, shared, "anchor", "left_semi"))
+        keys = segments.where("start = 0").groupBy("key").agg(F.count("*").alias("rows"))
+        equal_rows = materialize(keys.where("rows > 1"))
 
     variants = candidates.groupBy(*_VARIANT).agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "start", "length")).alias("place")
     )
-    crowded = variants.groupBy("anchor").count().where(F.col("count") > merge_segments)
+    crowded = _anchor_loads(variants, equal_rows).where(F.col("count") > merge_segments)
     variants = materialize(attach(variants, crowded, "anchor", "left"))
     merged = _merged_repeats(_with_bytes(variants.where("count is null"), rows, content), window)
     counted = _counted_repeats(_with_bytes(variants.where("count > 0"), rows, content), window)
@@ -78,6 +81,12 @@ def remove_repeats(
     return unpacked(cut, spans=F.col("cut.spans"), kept=F.col("cut.kept"))
 
 
+def _anchor_loads(variants: DataFrame, equal_rows: DataFrame) -> DataFrame:
+    """Each anchor's ``count`` of rows from ``_with_bytes``, where equal rows all send their own."""
+    senders = variants.select("anchor", "place.key").join(equal_rows, "key", "left")
+    return senders.groupBy("anchor").agg(F.sum(F.coalesce("rows", F.lit(1))).alias("count"))
+
+
 def _with_bytes(variants: DataFrame, rows: DataFrame, content: Column) -> DataFrame:
     """Each different segment with its bytes as ``text``, from the first text that holds it."""
     wanted = variants.groupBy("place.key").agg(

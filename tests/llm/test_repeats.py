@@ -2,18 +2,19 @@ import hashlib
 import os
 import random
 from itertools import pairwise
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridtally.llm import bwt, queries
+from gridtally.llm import bwt, queries, repeats
 from gridtally.llm.repeats import remove_repeats
 from gridtally.sources.tables import Tables
 from tests.llm.brute_force import repeated_spans
 from tests.llm.corpora import assert_passes_rows_on, documents, edited, prose
-from tests.support import bag, table_folder
+from tests.support import bag, frame, table_folder
 
 STRINGS = st.lists(st.sampled_from([0, 97, 98, 255]), max_size=20).map(bytes)
 SHARDS = st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4)
@@ -66,6 +67,16 @@ def test_passages_copies_and_a_repeat_far_inside_a_long_text(spark, configure):
     assert_as_brute_force(remove_repeats(documents(spark, texts)).collect(), 400)
 
 
+def test_a_row_that_repeats_very_often_is_kept_out_of_the_merges(spark):
+    hot, rare = prose(1, 200), prose(2, 200)
+    rows = [(0, hot)] * 300 + [(1, hot[300:900]), (2, rare), (3, edited(rare, 1, 0))]
+    docs = frame(spark, "doc_id long, text string", rows)
+    with mock.patch.object(repeats, "_merged_repeats", wraps=repeats._merged_repeats) as merge:
+        cut = remove_repeats(docs, merge_segments=20)
+    assert_as_brute_force(cut.collect(), 400)
+    assert 0 < max(bag(merge.call_args.args[0].select("anchor")).values()) <= 20
+
+
 def test_spans_can_widen_to_whole_characters(spark):
     docs = documents(spark, ["1éabcdä2", "3©abcdö4"])
     kept = remove_repeats(docs, 4, whole_characters=True).select("kept")
