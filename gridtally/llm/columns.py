@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_COPIES_AT_ONCE = 1024
+
 
 def text_or_empty(column: Column | str = "text") -> Column:
     """The text, with the empty text for null."""
@@ -55,3 +57,17 @@ def one_per_key(rows: DataFrame) -> DataFrame:
     """One row of each ``key``. Each task thins out its own rows before they are shuffled."""
     nth = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return rows.withColumn("nth", nth).where("nth = 1").drop("nth")
+
+
+def replicated(rows: DataFrame, times: str) -> DataFrame:
+    """The row of each ``key`` as often as its column ``times`` says, numbered as ``nth`` from zero.
+
+    A row that is wanted very often is first dealt out, so that many tasks make its copies. All
+    others stay where they are.
+    """
+    total, tasks = F.col(times), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts = F.explode(F.sequence(F.lit(0), total - 1, F.lit(_COPIES_AT_ONCE)))
+    many = rows.where(total > _COPIES_AT_ONCE).withColumn("nth", firsts)
+    few = rows.where(total.between(1, _COPIES_AT_ONCE)).withColumn("nth", F.lit(0))
+    run = F.sequence("nth", F.least(F.col("nth") + _COPIES_AT_ONCE, total) - 1)
+    return few.union(many.repartition(tasks, "key", "nth")).withColumn("nth", F.explode(run))

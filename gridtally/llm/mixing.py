@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 
 from gridtally.common.ranking import with_positions
 from gridtally.common.scratch import materialize
-from gridtally.llm.columns import one_per_key, packed, row_key, text_or_empty, unpacked, word_count
+from gridtally.llm.columns import (
+    one_per_key,
+    packed,
+    replicated,
+    row_key,
+    text_or_empty,
+    unpacked,
+    word_count,
+)
 
 # A chance this close to zero or one is a decision.
 _TOLERANCE = 1e-9
@@ -99,7 +107,7 @@ def plan_mix(
     )
     decided = _balanced(planned, sources.agg(F.max("blocks")).first()[0] or 1, block_rows, seed)
     copies = F.col("copies") + F.col("chance").cast("long")
-    return decided.withColumn("copies", copies).drop("chance", "block")
+    return materialize(decided.withColumn("copies", copies).drop("chance", "block"))
 
 
 def mix(
@@ -108,7 +116,7 @@ def mix(
     """Each row, with all its columns, as many times as ``plan_mix`` says."""
     plan = plan_mix(docs, weights, share, max_repeats, seed).where("copies > 0")
     taken = one_per_key(packed(docs, key=row_key("source", "text"))).join(plan, "key")
-    return unpacked(taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
+    return unpacked(replicated(taken, "copies"))
 
 
 def fly(chances: list[float], sizes: list[int], draws: list[float]) -> list[int]:

@@ -5,8 +5,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.common.scratch import materialize
 from gridtally.llm import bpe, language_id, language_model, mixing, neighbour_vote, rules, sharding
-from gridtally.llm.columns import text_or_empty
+from gridtally.llm.columns import replicated, text_or_empty
 from gridtally.llm.near_duplicates import near_duplicate_groups
 from gridtally.llm.permutation_index import build_index, search
 from gridtally.llm.repeats import remove_repeats
@@ -95,7 +96,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    placed = sharding.assign_shards(sized, [1] * SHARDS, ties=["text_crc32"])
+    placed = sharding.assign_shards(materialize(sized), [1] * SHARDS, ties=["text_crc32"])
     return placed.withColumn("grown_shard", sharding.shard_of(F.col("doc_id"), [1] * (SHARDS + 1)))
 
 
@@ -114,7 +115,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken of each document when sources weigh 5, 2, 1 in turn and repeat thrice."""
     docs = _documents(spark, folder, "source")
     plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), max_repeats=3)
-    each_row = plan.withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
+    each_row = replicated(plan, "rows")
     taken = F.col("size") * F.expr("(copies + nth) div `rows`")
     return each_row.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
 

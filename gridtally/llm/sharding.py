@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.common.joins import broadcast_if_small
 from gridtally.common.ranking import with_positions
+from gridtally.common.scratch import materialize
 from gridtally.llm.columns import packed, unpacked
 
 # A shard's rows are numbered in 2 ** _BAND_BITS separate bands, so no task sorts a whole shard.
@@ -41,17 +43,20 @@ def assign_shards(
     key: str = "doc_id",
     ties: Sequence[str] = (),
     seed: int = 0,
+    crowd: int = 10_000,
 ) -> DataFrame:
     """Add ``shard``, and ``slot``: the row's place in a shuffled order of its shard, from zero.
 
     Every row comes back. Rows with the same key, or with none, share a shard and have slots of
     their own; the columns ``ties`` spread them over it, and beyond those their order is arbitrary.
+    Where more than ``crowd`` rows agree in all of these, they are numbered in pieces of about that
+    size, so that no key fills one task. ``rows`` is read several times.
     """
     placed = packed(
         rows, shard=shard_of(F.col(key), weights, seed), lot=F.xxhash64(F.lit(seed), key, *ties)
     )
-    band = F.shiftright("lot", 64 - _BAND_BITS)
-    ranked = with_positions(placed, ["shard"], band, ["lot"], F.lit(1))
+    band = F.struct(F.shiftright("lot", 64 - _BAND_BITS).alias("lots"), "piece")
+    ranked = with_positions(_with_pieces(placed, crowd), ["shard"], band, ["lot"], F.lit(1))
     return unpacked(ranked, shard=F.col("shard"), slot=F.col("position") - 1)
 
 
@@ -78,3 +83,13 @@ def write_shards(assigned: DataFrame, folder: str, file_rows: int = 100_000) ->
         .write.partitionBy("shard", "part")
         .parquet(folder)
     )
+
+
+def _with_pieces(placed: DataFrame, crowd: int) -> DataFrame:
+    """Add ``piece``, which splits the rows of a crowded ``lot`` and is zero for all others."""
+    pieces = F.ceil(F.count("*") / crowd).alias("pieces")
+    crowded = broadcast_if_small(materialize(placed.groupBy("lot").agg(pieces).where("pieces > 1")))
+    # Only where they lie tells these rows apart, so the deal is stored and a retry sees the same.
+    piece = 1 + F.pmod(F.xxhash64(F.monotonically_increasing_id()), "pieces")
+    dealt = materialize(placed.join(crowded, "lot").select(*placed.columns, piece.alias("piece")))
+    return placed.join(crowded, "lot", "left_anti").withColumn("piece", F.lit(0)).unionByName(dealt)

@@ -1,6 +1,7 @@
 """Small corpora that are made up for the tests."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,12 @@ CLASHING = """
     total weight word
 """.split()
 
+# Settings under which a small table is dealt out like a large one.
+SEPARATE_TASKS = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def prose(seed: int, words: int, syllables: str = "ta ri mo ne lu ka si po de fu ba we") -> str:
     """Words of one to four random syllables."""
@@ -61,6 +68,12 @@ def odd_documents(spark: SparkSession) -> DataFrame:
     return rows.withColumns({name: F.lit(name) for name in [*CLASHING, "dotted.name"]})
 
 
+def busiest_share(result: DataFrame) -> float:
+    """The share of a result's rows that its busiest task makes."""
+    tasks = Counter(row[0] for row in result.select(F.spark_partition_id(), "*").collect())
+    return max(tasks.values()) / tasks.total()
+
+
 def assert_passes_rows_on(result: list, *added: str) -> None:
     """Check that collected rows are the odd documents, with only the ``added`` columns changed."""
     assert sorted(repr(row[:5]) for row in result) == sorted(map(repr, ODD_ROWS))

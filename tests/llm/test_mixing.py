@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from gridtally.llm import queries
 from gridtally.llm.mixing import cyclic_weights, fly, land, mix, plan_mix, source_targets
 from tests.llm.brute_force import words_of
-from tests.llm.corpora import ODD_ROWS
+from tests.llm.corpora import ODD_ROWS, SEPARATE_TASKS, busiest_share
 from tests.support import bag, frame
 
 WEIGHTS = "source string, weight double"
@@ -69,6 +69,16 @@ def test_a_hot_source_in_many_blocks_is_balanced_whatever_the_partitioning(spark
     assert bag(again.select("doc_id", "copies")) == bag(zip(plan.doc_id, plan.copies))
 
 
+def test_many_tasks_make_the_copies_of_a_row_that_fills_its_source(spark, configure):
+    configure(SEPARATE_TASKS)
+    docs = spark.range(45_000).selectExpr(
+        "if(id % 3 = 0, 0, id) as doc_id", "'two words' as text", "string(id % 3 = 0) as source"
+    )
+    mixed = mix(docs, frame(spark, WEIGHTS, [("true", 4.0), ("false", 1.0)]))
+    assert dict(mixed.groupBy("source").count().collect()) == {"true": 36_000, "false": 9_000}
+    assert busiest_share(mixed) < 0.15
+
+
 def test_odd_rows_are_repeated_as_planned(odd):
     weights = cyclic_weights(odd, [5, 2, 1])
     planned = Counter()
