@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, remove duplicates and repeats, mix, and encode.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of Parquet tables, and
-works on all that the stage before it kept. All but the last return the columns they were given.
+works on all that the stage before it kept. All but the last return the columns they were given,
+extra ones included, whatever their names. An empty table gives an empty table at every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,21 @@ PASSAGE_BYTES = 200
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that their labelled neighbours vote for; all of them if none is labelled."""
+    """The documents that their labelled neighbours vote for; all of them if none is labelled.
+
+    Each row is judged by its whole text alone, so repeated rows share one fate. A tied vote keeps
+    the row, and a null or empty text stays if at least half of the labelled texts are good.
+    """
     neighbours = fit_neighbours(docs, quality_labels(spark, sf_dir))
     return unpacked(classify(packed(docs, text=F.col("text")), neighbours).where("predicted = 1"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by four fifths of their five-word shingles, the one with the least id."""
+    """Of documents linked by four fifths of their five-word shingles, the one with the least id.
+
+    Whole texts are compared. One that is null or has no word is linked with nothing and stays. A
+    repeated row stays once, and a null id only where its group has no other.
+    """
     return drop_near_duplicates(docs, width=5, percent=80)
 
 
@@ -36,7 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """The documents without passages that occur twice; one that had nothing else goes too.
 
     A document that loses text gets a new ``n_chars``. Others, null and empty ones included, are
-    left exactly as they are.
+    left exactly as they are. A repeated row is a second occurrence, and ids play no part.
     """
     rows = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
@@ -49,12 +58,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """As many words as came in, with sources weighing 5, 2, 1 in turn; rows repeat up to thrice."""
+    """As many words as came in, with sources weighing 5, 2, 1 in turn; rows repeat up to thrice.
+
+    Documents are taken whole, however long. Null is the last source, a null or empty text has no
+    words, and a repeated row counts each time. The same input gives the same mix.
+    """
     return mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), max_repeats=3)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's doc_id, source, ids and n_tokens, and whether the ids decode to its text."""
+    """Each row's doc_id, source, ids and n_tokens, and whether the ids decode to its text.
+
+    Every row comes back with its whole text encoded, repeats too. A null or empty text has no ids.
+    """
     coded = tokenize(docs, multilingual_codec(spark), decode=True)
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return coded.select("doc_id", "source", "ids", "n_tokens", intact.alias("round_trips"))
