@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.operators.calendar import WEEKDAY, with_day_class
@@ -16,11 +16,12 @@ def with_workday(days: DataFrame, calendar: DataFrame) -> DataFrame:
     return classed.withColumn("is_workday", F.col("day_class") == WEEKDAY)
 
 
-def hourly_levels(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hourly_levels(readings: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     """Per keys, read_day and hour: the mean_kwh, and a ``level`` that one spike cannot move.
 
     The level is the mean without the highest and lowest value, where there are more than two.
-    is_constant tells whether the hour has several readings and all are equal.
+    is_constant tells whether the hour has several readings and all are equal. ``more`` are further
+    aggregates to take in the same pass.
     """
     count = F.count("kwh")
     trimmed = (F.sum("kwh") - F.max("kwh") - F.min("kwh")) / (count - 2)
@@ -30,4 +31,5 @@ def hourly_levels(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.avg("kwh").alias("mean_kwh"),
         F.when(count > 2, trimmed).otherwise(F.avg("kwh")).alias("level"),
         ((count > 1) & (F.min("kwh") == F.max("kwh"))).alias("is_constant"),
+        *more,
     )

@@ -3,6 +3,9 @@
 The rule averages three noisy readings and knows nothing about the day of the gap. The model starts
 from the series' usual load at that hour, taken over all comparable days, and scales it by how the
 rest of that day ran. One set of weights, learned from all series, blends those guesses.
+
+A second blend goes from the hour to its quarters. It follows the usual rise or fall within the
+hour, and leans on the readings that a short gap has left in it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +20,7 @@ from gridtally.operators.estimates import estimate_at
 from gridtally.operators.readings import PER_FILE
 
 _GUESSES = ("by_day", "by_neighbours", "usual")
+_QUARTER_GUESSES = ("hourly", "sloped", "by_own_hour")
 # An hour is learned as if its whole period were missing. Periods start at 02:00, 06:00, 10:00 ...
 _PERIOD_HOURS = 4
 _FIRST_PERIOD_HOUR = 2
@@ -27,14 +31,30 @@ _MAX_PACE = 3.0
 def model_estimates(slots: DataFrame, readings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add learned_kwh, never null, to slots; the model is trained on ``readings`` alone."""
     wanted = slots.select(*PER_FILE, "ts", F.lit(None).cast("double").alias("kwh"))
-    hours = hourly_levels(readings.select(wanted.columns).union(wanted), PER_FILE)
-    guessed = materialize(_with_guesses(with_workday(hours, calendar)))
-    blend = fit_blend(guessed.where("level is not null"), _GUESSES, "level")
-    hour_key = [*PER_FILE, "read_day", "hour"]
+    day, hour, quarter = F.to_date("ts"), F.hour("ts"), F.floor(F.minute("ts") / 15)
+    probed = quarter == _probed_quarter(day, hour)
+    levels = hourly_levels(
+        readings.select(wanted.columns).union(wanted),
+        PER_FILE,
+        F.count("kwh").alias("seen"),
+        F.avg(F.when(probed, F.col("kwh"))).alias("probe"),
+        F.avg(F.when(~probed, F.col("kwh"))).alias("beside_probe"),
+    )
+    hours = materialize(_with_guesses(with_workday(levels, calendar)))
+    hours = hours.withColumn("hourly", fit_blend(hours.dropna(subset="level"), _GUESSES, "level"))
+
+    probes = hours.dropna(subset="probe").withColumns(
+        _quarter_guesses(
+            _probed_quarter(F.col("read_day"), F.col("hour")), "beside_probe", F.col("seen") - 1
+        )
+    )
+    blend = fit_blend(probes, _QUARTER_GUESSES, "probe")
     return (
-        slots.withColumns({"read_day": F.to_date("ts"), "hour": F.hour("ts")})
-        .join(guessed.select(*hour_key, blend.alias("learned_kwh")), hour_key)
-        .select(*slots.columns, "learned_kwh")
+        slots.select(F.struct("*").alias("slot"), *PER_FILE, "ts")
+        .withColumns({"read_day": day, "hour": hour})
+        .join(hours, [*PER_FILE, "read_day", "hour"])
+        .withColumns(_quarter_guesses(quarter, "level", F.col("seen")))
+        .select("slot.*", blend.alias("learned_kwh"))
     )
 
 
@@ -47,6 +67,21 @@ def holdout_trial(readings: DataFrame, calendar: DataFrame, hide: Column) -> Dat
     return model_estimates(materialize(by_rule.drop("day_class", "n_donors")), visible, calendar)
 
 
+def _probed_quarter(day: Column, hour: Column) -> Column:
+    """The quarter of an hour that is learned as if it were missing. All four take turns."""
+    return (F.dayofyear(day) + hour) % 4
+
+
+def _quarter_guesses(quarter: Column, own_hour: str, seen: Column) -> dict[str, Column]:
+    """The guesses for one quarter, if ``seen`` other readings of its hour lie at ``own_hour``."""
+    hourly = F.col("hourly")
+    surprise = F.zeroifnull(F.col(own_hour) - hourly)
+    return {
+        "sloped": hourly + F.col("slope") * (quarter - 1.5) / 4,
+        "by_own_hour": hourly + surprise * F.least(seen / 3, F.lit(1.0)),
+    }
+
+
 def _with_guesses(hours: DataFrame) -> DataFrame:
     """Add the guesses for each hour, none of which looks at that hour's own level."""
 
@@ -77,6 +112,8 @@ def _with_guesses(hours: DataFrame) -> DataFrame:
         around(level, whole_day), around(level.isNotNull().cast("int"), whole_day)
     )
     base = F.coalesce(usual, rest_of_day, F.lit(0.0))
+    by_hour = Window.partitionBy(*PER_FILE, "read_day").orderBy("hour")
+    earlier, later = (F.max(usual).over(by_hour.rangeBetween(step, step)) for step in (-1, 1))
     return hours.withColumns(
         {
             "usual": F.coalesce(mean_of_others("hour", "is_workday"), mean_of_others("hour")),
@@ -87,6 +124,10 @@ def _with_guesses(hours: DataFrame) -> DataFrame:
         "read_day",
         "hour",
         level,
+        "seen",
+        "probe",
+        "beside_probe",
+        F.zeroifnull((later - earlier) / 2).alias("slope"),
         (base * pace(whole_day)).alias("by_day"),
         (base * pace(1)).alias("by_neighbours"),
         base.alias("usual"),

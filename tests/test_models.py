@@ -134,6 +134,23 @@ def test_the_gap_model_beats_the_rule_on_gaps_of_real_lengths_at_any_hour(spark,
     assert mean_error(without, "learned_kwh") < 0.6 * mean_error(without, "nothing")
 
 
+def trial_error(spark, loads: np.ndarray, hide: str) -> float:
+    """The gap model's mean error on one series with these loads, one per quarter hour."""
+    times = (datetime(2024, 1, 1) + timedelta(minutes=15 * step) for step in range(len(loads)))
+    series = frame(spark, READINGS, [("f", "A", ts, kwh) for ts, kwh in zip(times, loads.tolist())])
+    return mean_error(holdout_trial(series, calendar_with(spark), F.expr(hide)), "learned_kwh")
+
+
+def test_the_gap_model_follows_the_readings_beside_a_short_gap(spark):
+    erratic_hours = np.random.default_rng(0).uniform(1, 9, 24 * 30).repeat(4)
+    assert trial_error(spark, erratic_hours, "day(ts) % 5 = 0 and minute(ts) = 30") < 0.3
+
+
+def test_the_gap_model_follows_a_rise_within_the_hour(spark):
+    daily_ramp = np.tile(np.arange(96.0) + 10, 30)
+    assert trial_error(spark, daily_ramp, "day(ts) % 5 = 0 and hour(ts) between 7 and 9") < 0.5
+
+
 @pytest.mark.parametrize(("cases", "least", "most"), [(0, 0, 0), (2, 0.01, 0.5), (500, 0.95, 1)])
 def test_a_blend_leaves_its_first_guess_as_cases_gather(spark, cases, least, most):
     rows = spark.range(cases).selectExpr("9d + id % 3 as first", "11d - id % 4 as second")
