@@ -65,3 +65,10 @@ def test_deduplication_shuffles_each_reading_once(spark, tmp_path):
         job.update(job.prepare(raw(spark)), Batch("first"))
     assert job.read().count() == ROWS
     assert spent.shuffled < 1.1 * ROWS
+
+
+def test_ingestion_shuffles_no_valid_reading(spark, tmp_path):
+    job = Ingestion(spark, str(tmp_path))
+    with spending(spark) as spent:
+        job.update(raw(spark), Batch("first"))
+    assert (job.read().count(), spent.shuffled) == (ROWS, 0)
