@@ -72,3 +72,20 @@ def test_ingestion_shuffles_no_valid_reading(spark, tmp_path):
     with spending(spark) as spent:
         job.update(raw(spark), Batch("first"))
     assert (job.read().count(), spent.shuffled) == (ROWS, 0)
+
+
+def test_written_files_are_not_listed_one_by_one(spark, tmp_path, monkeypatch):
+    listed, match = [], Storage.match
+
+    def recorded_match(storage, pattern):
+        listed.extend(found := match(storage, pattern))
+        return found
+
+    monkeypatch.setattr(Storage, "match", recorded_match)
+    numbers = spark.range(100, 400, numPartitions=3)
+    lines = numbers.selectExpr("string(id % 50) as name", "concat('é', id) as line")
+    write_files(lines, {str(name): "z" for name in range(50)}, f"{tmp_path}/")
+    for name in range(50):
+        expected = [f"é{number}" for number in range(100 + name, 400, 50)]
+        assert read_lines(tmp_path / str(name)) == ["z", *expected]
+    assert not listed
