@@ -89,3 +89,11 @@ def test_written_files_are_not_listed_one_by_one(spark, tmp_path, monkeypatch):
         expected = [f"é{number}" for number in range(100 + name, 400, 50)]
         assert read_lines(tmp_path / str(name)) == ["z", *expected]
     assert not listed
+
+
+def test_an_upsert_shuffles_each_reading_once(spark, tmp_path):
+    current = CurrentReadings(spark, str(tmp_path))
+    with spending(spark) as spent:
+        assert len(current.merge(raw(spark), "first")) == 4
+    assert current.table.read().count() == ROWS
+    assert spent.shuffled < 1.1 * ROWS
