@@ -97,3 +97,14 @@ def test_an_upsert_shuffles_each_reading_once(spark, tmp_path):
         assert len(current.merge(raw(spark), "first")) == 4
     assert current.table.read().count() == ROWS
     assert spent.shuffled < 1.1 * ROWS
+
+
+def test_compaction_merges_the_files_of_one_batch_without_a_shuffle(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint", F.col("id") % 2)
+    table.append(spark.range(60, numPartitions=3), Batch("first"), gather=False)
+    assert table.footprint() == (6, 60)
+    with spending(spark) as spent:
+        table.compact()
+    table.remove_superseded()
+    assert (table.footprint(), spent.shuffled) == ((2, 60), 0)
+    assert bag(table.read(["1"])) == bag(spark.range(1, 60, 2))
