@@ -65,6 +65,7 @@ def flatline_runs(readings: DataFrame, min_length: int = 8) -> DataFrame:
     """Runs of at least ``min_length`` times in which an account reports one value without a gap.
 
     Runs are found within each day; only a day's first and last are then joined across midnight.
+    Most times differ from both their neighbours, and are ruled out before any grouping.
     """
 
     def continues(start: str, end: str, order: WindowSpec) -> Column:
@@ -73,11 +74,15 @@ def flatline_runs(readings: DataFrame, min_length: int = 8) -> DataFrame:
 
     in_day = Window.partitionBy("account_id", "read_day").orderBy("ts")
     at_edge = F.lag("ts").over(in_day).isNull() | F.lead("ts").over(in_day).isNull()
+    kwh = F.col("kwh")
+    repeats = (kwh == F.lag(kwh).over(in_day)) | (kwh == F.lead(kwh).over(in_day))
+    marks = {"starts": ~continues("ts", "ts", in_day), "at_edge": at_edge, "repeats": repeats}
     blocks = pack(readings, PER_ACCOUNT, copies="count(*)", kwh="max(kwh)")
     pieces = (
         unpack_by_day(blocks, PER_ACCOUNT)
         .where("copies > 0")
-        .withColumns({"starts": ~continues("ts", "ts", in_day), "at_edge": at_edge})
+        .withColumns(marks)
+        .where(F.col("at_edge") | F.col("repeats") | F.lit(min_length <= 1))
         .withColumn("piece", F.count_if("starts").over(in_day))
         .groupBy("account_id", "read_day", "piece")
         .agg(

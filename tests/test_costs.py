@@ -108,3 +108,14 @@ def test_compaction_merges_the_files_of_one_batch_without_a_shuffle(spark, tmp_p
     table.remove_superseded()
     assert (table.footprint(), spent.shuffled) == ((2, 60), 0)
     assert bag(table.read(["1"])) == bag(spark.range(1, 60, 2))
+
+
+def test_more_readings_are_unpacked_by_more_tasks(spark, monkeypatch):
+    tasks = spark.sparkContext.defaultParallelism + 8
+    monkeypatch.setattr(sizing, "TASK_ROWS", ROWS // tasks)
+    slots = unpack_by_day(pack(readings(spark), PER_ACCOUNT, kwh="max(kwh)"), PER_ACCOUNT)
+    assert slots.rdd.getNumPartitions() >= tasks
+
+
+def test_lone_values_are_runs_if_the_least_length_is_one(spark):
+    assert flatline_runs(readings(spark), min_length=1).count() == ROWS
