@@ -110,6 +110,14 @@ def test_compaction_merges_the_files_of_one_batch_without_a_shuffle(spark, tmp_p
     assert bag(table.read(["1"])) == bag(spark.range(1, 60, 2))
 
 
+def test_curating_a_delivery_shuffles_blocks_and_not_readings(spark, tmp_path):
+    curated = CuratedReadings(spark, str(tmp_path), calendar_with(spark).localCheckpoint())
+    with spending(spark) as spent:
+        curated.add(raw(spark).where("read_time != '12:00:00'"), Batch("first"))
+    assert curated.read().count() == ROWS
+    assert spent.shuffled < ROWS / 2
+
+
 def test_more_readings_are_unpacked_by_more_tasks(spark, monkeypatch):
     tasks = spark.sparkContext.defaultParallelism + 8
     monkeypatch.setattr(sizing, "TASK_ROWS", ROWS // tasks)
