@@ -99,6 +99,16 @@ def test_an_upsert_shuffles_each_reading_once(spark, tmp_path):
     assert spent.shuffled < 1.1 * ROWS
 
 
+def test_a_larger_delivery_is_merged_by_more_tasks(spark, tmp_path, monkeypatch):
+    tasks = spark.sparkContext.defaultParallelism + 8
+    monkeypatch.setattr(sizing, "TASK_ROWS", ROWS // tasks)
+    usage = MonthlyUsage(spark, str(tmp_path))
+    with spending(spark) as spent:
+        usage.refresh(raw(spark), "first")
+    assert bag(usage.table.read().select("readings")) == {(384,): 10}
+    assert spent.tasks >= tasks
+
+
 def test_compaction_merges_the_files_of_one_batch_without_a_shuffle(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id bigint", F.col("id") % 2)
     table.append(spark.range(60, numPartitions=3), Batch("first"), gather=False)
