@@ -137,3 +137,11 @@ def test_more_readings_are_unpacked_by_more_tasks(spark, monkeypatch):
 
 def test_lone_values_are_runs_if_the_least_length_is_one(spark):
     assert flatline_runs(readings(spark), min_length=1).count() == ROWS
+
+
+def test_named_files_are_listed_by_a_few_tasks(spark, tmp_path):
+    files = 40 + 4 * spark.sparkContext.defaultParallelism
+    paths = [write_lines(tmp_path / f"{n}.csv", "id", str(n)) for n in range(files)]
+    with spending(spark) as spent:
+        assert read_without_headers(spark, paths).count() == files
+    assert spent.tasks < files / 2
