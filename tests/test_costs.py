@@ -145,3 +145,13 @@ def test_named_files_are_listed_by_a_few_tasks(spark, tmp_path):
     with spending(spark) as spent:
         assert read_without_headers(spark, paths).count() == files
     assert spent.tasks < files / 2
+
+
+def test_landing_files_are_listed_by_a_few_tasks(spark, tmp_path):
+    files = 40 + 4 * spark.sparkContext.defaultParallelism
+    for number in range(files):
+        write_lines(tmp_path / f"{number}.csv", METER_HEADER, "A|1/1/24|0:0:0|1|1")
+    with spending(spark) as spent:
+        described = describe_files(list_files(spark, str(tmp_path)), str(tmp_path))
+        assert bag(described.select("rows_read", "is_meter_file")) == {(1, True): files}
+    assert spent.tasks < files / 2
