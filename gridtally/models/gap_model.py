@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.common.scratch import materialize
+from gridtally.common.sizing import tasks_for_scan
 from gridtally.functions.values import share_of
 from gridtally.models.features import hourly_levels, with_workday
 from gridtally.models.regression import fit_blend
@@ -33,14 +34,18 @@ def model_estimates(slots: DataFrame, readings: DataFrame, calendar: DataFrame)
     wanted = slots.select(*PER_FILE, "ts", F.lit(None).cast("double").alias("kwh"))
     day, hour, quarter = F.to_date("ts"), F.hour("ts"), F.floor(F.minute("ts") / 15)
     probed = quarter == _probed_quarter(day, hour)
+    known = readings.select(*wanted.columns, F.lit(False).alias("is_wanted"))
     levels = hourly_levels(
-        readings.select(wanted.columns).union(wanted),
+        known.union(wanted.withColumn("is_wanted", F.lit(True))),
         PER_FILE,
         F.count("kwh").alias("seen"),
         F.avg(F.when(probed, F.col("kwh"))).alias("probe"),
         F.avg(F.when(~probed, F.col("kwh"))).alias("beside_probe"),
+        F.max("is_wanted").alias("is_wanted"),
     )
-    hours = materialize(_with_guesses(with_workday(levels, calendar)))
+    # Every window lies within a series, whose hours the calendar bounds, so one shuffle serves all.
+    series = levels.repartition(tasks_for_scan(readings), *PER_FILE)
+    hours = materialize(_with_guesses(with_workday(series, calendar)))
     hours = hours.withColumn("hourly", fit_blend(hours.dropna(subset="level"), _GUESSES, "level"))
 
     probes = hours.dropna(subset="probe").withColumns(
@@ -52,7 +57,7 @@ def model_estimates(slots: DataFrame, readings: DataFrame, calendar: DataFrame)
     return (
         slots.select(F.struct("*").alias("slot"), *PER_FILE, "ts")
         .withColumns({"read_day": day, "hour": hour})
-        .join(hours, [*PER_FILE, "read_day", "hour"])
+        .join(hours.where("is_wanted"), [*PER_FILE, "read_day", "hour"])
         .withColumns(_quarter_guesses(quarter, "level", F.col("seen")))
         .select("slot.*", blend.alias("learned_kwh"))
     )
@@ -63,7 +68,8 @@ def holdout_trial(readings: DataFrame, calendar: DataFrame, hide: Column) -> Dat
     points = unpack(materialize(pack(readings, PER_FILE, kwh="avg(kwh)"))).where("kwh is not null")
     hidden = points.where(hide).select(*PER_FILE, "ts", F.col("kwh").alias("actual_kwh"))
     visible = points.where(~hide)
-    by_rule = estimate_at(hidden, visible, calendar).withColumnRenamed("kwh", "donor_kwh")
+    estimates = estimate_at(hidden, visible, calendar, share_scan=False)
+    by_rule = estimates.withColumnRenamed("kwh", "donor_kwh")
     return model_estimates(materialize(by_rule.drop("day_class", "n_donors")), visible, calendar)
 
 
@@ -127,6 +133,7 @@ def _with_guesses(hours: DataFrame) -> DataFrame:
         "seen",
         "probe",
         "beside_probe",
+        "is_wanted",
         F.zeroifnull((later - earlier) / 2).alias("slope"),
         (base * pace(whole_day)).alias("by_day"),
         (base * pace(1)).alias("by_neighbours"),

@@ -155,3 +155,13 @@ def test_landing_files_are_listed_by_a_few_tasks(spark, tmp_path):
         described = describe_files(list_files(spark, str(tmp_path)), str(tmp_path))
         assert bag(described.select("rows_read", "is_meter_file")) == {(1, True): files}
     assert spent.tasks < files / 2
+
+
+def test_the_gap_model_shuffles_each_hour_twice(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    known, calendar = readings(spark), calendar_with(spark).localCheckpoint()
+    hide = F.expr("ts = timestamp_ntz'2024-01-03 12:00:00'")
+    with spending(spark) as spent:
+        slots = known.where(hide).select(*PER_FILE, "ts")
+        assert len(model_estimates(slots, known.where(~hide), calendar).collect()) == 10
+    assert spent.shuffled < 2.2 * ROWS / 4
