@@ -6,8 +6,7 @@ A *feed* is the top folder that a file is delivered to.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.common.joins import look_up, shared
-from gridtally.common.ranking import with_positions
+from gridtally.common.joins import attach, look_up, shared
 from gridtally.common.scratch import materialize
 from gridtally.functions.codes import feed_of
 from gridtally.functions.times import (
@@ -152,29 +151,62 @@ def feed_outages(readings: DataFrame, min_silent: int = 2, min_percent: int = 80
 
 
 def delivery_latency(readings: DataFrame, late_seconds: int = 2 * DAY) -> DataFrame:
-    """Per feed and day, how long readings took to first arrive, with exact percentiles."""
-    feed_day = ("feed", "read_day")
+    """Per feed and day, how long readings took to first arrive, with exact percentiles.
+
+    Delays are first counted by the hour, and only in a percentile's own hour by the second.
+    """
+    percents = {"median": 50, "p95": 95}
     in_feeds = readings.withColumn("feed", feed_of("source_file"))
-    histogram = (
-        unpack(pack(in_feeds, ["feed", "account_id"], arrival="min(received_at)"))
-        .where("arrival is not null")
-        .withColumn("delay", seconds_between("ts", "arrival"))
-        .groupBy("feed", F.to_date("ts").alias("read_day"), "delay")
-        .agg(F.count("*").alias("readings"))
+    packed = shared(pack(in_feeds, ["feed", "account_id"], arrival="min(received_at)"))
+    # Inside a struct, a null feed is joined like any other.
+    key = F.struct("feed", block_day().alias("read_day")).alias("feed_day")
+    blocks = packed.select(key, "block", "arrival")
+    delay, hour, count = F.col("delay"), F.floor(F.col("delay") / HOUR), F.col("count")
+
+    def delays(of: DataFrame) -> DataFrame:
+        arrived = unpack(of).where("arrival is not null")
+        return arrived.withColumn("delay", seconds_between("ts", "arrival"))
+
+    day = Window.partitionBy("feed_day")
+    hours = (
+        delays(blocks)
+        .groupBy("feed_day", hour.alias("hour"))
+        .agg(
+            F.count("*").alias("count"),
+            F.count_if(delay > late_seconds).alias("late"),
+            F.max(delay).alias("longest"),
+        )
+        .withColumn("position", F.sum(count).over(day.orderBy("hour")))
+        .withColumn("total", F.sum(count).over(day))
     )
-    delay, count = F.col("delay"), F.col("readings")
-
-    def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("position") * 100 >= F.col("total") * percent, delay))
 
+    def place_of(name: str) -> Column:
+        """The hour that holds a percentile, and the number of delays before that hour."""
+        reached = F.col("position") * 100 >= F.col("total") * percents[name]
+        before = (F.col("position") - count).alias("before")
+        return F.min(F.when(reached, F.struct("hour", before))).alias(name)
+
+    def percentile(name: str) -> Column:
+        position = F.col(f"{name}.before") + F.col("in_hour")
+        reached = position * 100 >= F.col("readings") * percents[name]
+        in_its_hour = hour == F.col(f"{name}.hour")
+        return F.min(F.when(in_its_hour & reached, delay)).alias(f"{name}_seconds")
+
+    days = hours.groupBy("feed_day").agg(
+        F.sum(count).alias("readings"),
+        F.sum("late").alias("late_readings"),
+        F.max("longest").alias("max_seconds"),
+        *map(place_of, percents),
+    )
+    so_far = Window.partitionBy("feed_day", hour).orderBy(delay)
+    figures = "readings", "late_readings", "median_seconds", "p95_seconds", "max_seconds"
     return (
-        with_positions(shared(histogram), feed_day, F.floor(delay / HOUR), ["delay"], count)
-        .groupBy(*feed_day)
-        .agg(
-            F.sum(count).alias("readings"),
-            F.sum(F.when(delay > late_seconds, count).otherwise(0)).alias("late_readings"),
-            percentile(50).alias("median_seconds"),
-            percentile(95).alias("p95_seconds"),
-            F.max(delay).alias("max_seconds"),
-        )
+        delays(attach(blocks, days, "feed_day"))
+        .where(hour.isin(*(F.col(f"{name}.hour") for name in percents)))
+        .groupBy(*days.columns, "delay")
+        .count()
+        .withColumn("in_hour", F.sum(count).over(so_far))
+        .groupBy(days.columns)
+        .agg(*map(percentile, percents))
+        .select("feed_day.*", *figures)
     )

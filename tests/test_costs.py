@@ -165,3 +165,13 @@ def test_the_gap_model_shuffles_each_hour_twice(spark, configure):
         slots = known.where(hide).select(*PER_FILE, "ts")
         assert len(model_estimates(slots, known.where(~hide), calendar).collect()) == 10
     assert spent.shuffled < 2.2 * ROWS / 4
+
+
+def test_latency_shuffles_no_row_per_delay(spark):
+    with spending(spark) as spent:
+        days = delivery_latency(readings(spark)).collect()
+    assert len(days) == 4 and spent.shuffled < ROWS / 2
+    for day in days:
+        wait = (5 - day.read_day.day) * 86_400
+        delays = sorted(wait - 900 * slot + account for slot in range(96) for account in range(10))
+        assert day[-3:] == (delays[479], delays[911], delays[-1])
