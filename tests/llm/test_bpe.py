@@ -106,3 +106,12 @@ def test_the_query_digests_the_ids_that_tiktoken_gives(spark, ranks):
         digests = (hashlib.sha256(it.encode()) for it in (",".join(map(str, ids)), doc.text))
         expected.append((doc.doc_id, len(ids), *(it.hexdigest() for it in digests)))
     assert bag(queries.token_round_trip(spark, folder)) == bag(expected)
+
+
+def test_a_task_encodes_a_few_megabytes_at_a_time(spark, codec):
+    def piece_rows(texts, vocabulary):
+        return pa.array([len(texts)] * len(texts), pa.int32())
+
+    texts = spark.range(64, numPartitions=1).select(F.rpad("id", 1 << 17, "a").alias("text"))
+    rows = texts.select(codec._apply(piece_rows, "int", F.col("text"))).collect()
+    assert len(rows) == 64 and max(rows)[0] << 17 <= 3 << 20
