@@ -37,7 +37,9 @@ def spending(spark) -> Iterator[SimpleNamespace]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = [*map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})]
+    # A long session soon forgets the stages that it skipped, which have spent nothing.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = [*map(store.lastStageAttempt, known)]
     spent.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
     spent.tasks = max(stage.numTasks() for stage in stages)
 
