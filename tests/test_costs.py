@@ -19,6 +19,7 @@ from gridtally.sources.delimited import read_without_headers
 from gridtally.sources.landing import describe_files, list_files
 from gridtally.sources.publish import write_files
 from gridtally.sources.stored import Batch, StoredTable
+from gridtally.streaming.load import HourlyUsage
 from gridtally.streaming.readings import Deduplication, Ingestion
 from tests.support import METER_HEADER, bag, calendar_with, read_lines, write_lines
 
@@ -177,3 +178,16 @@ def test_latency_shuffles_no_row_per_delay(spark):
         wait = (5 - day.read_day.day) * 86_400
         delays = sorted(wait - 900 * slot + account for slot in range(96) for account in range(10))
         assert day[-3:] == (delays[479], delays[911], delays[-1])
+
+
+def test_a_stream_keeps_no_shuffle_files_of_a_finished_batch(spark, tmp_path):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[str]:
+        return {it for it in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in it}
+
+    raw(spark).write.parquet(f"{tmp_path}/inbox")
+    job, earlier = HourlyUsage(spark, f"{tmp_path}/job"), shuffle_files()
+    job.run(spark.readStream.schema(raw(spark).schema).parquet(f"{tmp_path}/inbox"))
+    assert shuffle_files() <= earlier
+    assert bag(job.read().select("readings")) == {(4,): ROWS // 4}
