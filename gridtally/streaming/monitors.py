@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.common.scratch import job_folder, materialize
 from gridtally.functions.times import HOUR, seconds_between
 from gridtally.operators.audit import dated_entries
 from gridtally.operators.gaps import (
@@ -54,7 +55,9 @@ class OpenGaps(StreamJob):
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         spans = reported_spans(_with_month(rows, "ts"), _PER_MONTH, self._rule)
-        self.table.merge(spans.withColumn("next_start", F.lit(None)), self._join_up, batch)
+        with job_folder(self.spark, "spans") as work:
+            changes = materialize(spans, work).withColumn("next_start", F.lit(None))
+            self.table.merge(changes, self._join_up, batch)
 
     def read(self) -> DataFrame:
         spans = self.table.read()

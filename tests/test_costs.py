@@ -20,6 +20,7 @@ from gridtally.sources.landing import describe_files, list_files
 from gridtally.sources.publish import write_files
 from gridtally.sources.stored import Batch, StoredTable
 from gridtally.streaming.load import HourlyUsage
+from gridtally.streaming.monitors import OpenGaps
 from gridtally.streaming.readings import Deduplication, Ingestion
 from tests.support import METER_HEADER, bag, calendar_with, read_lines, write_lines
 
@@ -28,7 +29,7 @@ ROWS = 3840
 
 @contextmanager
 def spending(spark) -> Iterator[SimpleNamespace]:
-    """Once the block has ended: the rows that it shuffled, and its most tasks in a stage."""
+    """Once the block has ended: the rows it read and shuffled, and its most tasks in a stage."""
     context, spent = spark.sparkContext, SimpleNamespace()
     context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
     try:
@@ -41,6 +42,7 @@ def spending(spark) -> Iterator[SimpleNamespace]:
     # A long session soon forgets the stages that it skipped, which have spent nothing.
     known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
     stages = [*map(store.lastStageAttempt, known)]
+    spent.read = sum(stage.inputRecords() for stage in stages)
     spent.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
     spent.tasks = max(stage.numTasks() for stage in stages)
 
@@ -191,3 +193,11 @@ def test_a_stream_keeps_no_shuffle_files_of_a_finished_batch(spark, tmp_path):
     job.run(spark.readStream.schema(raw(spark).schema).parquet(f"{tmp_path}/inbox"))
     assert shuffle_files() <= earlier
     assert bag(job.read().select("readings")) == {(4,): ROWS // 4}
+
+
+def test_open_gaps_reduce_a_batch_to_spans_once(spark, tmp_path):
+    job = OpenGaps(spark, str(tmp_path))
+    with spending(spark) as spent:
+        job.update(job.prepare(raw(spark).where("read_time != '12:00:00'")), Batch("first"))
+    assert bag(job.read().select("missing_slots")) == {(1,): 40}
+    assert spent.read < 1.5 * ROWS
