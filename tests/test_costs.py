@@ -201,3 +201,14 @@ def test_open_gaps_reduce_a_batch_to_spans_once(spark, tmp_path):
         job.update(job.prepare(raw(spark).where("read_time != '12:00:00'")), Batch("first"))
     assert bag(job.read().select("missing_slots")) == {(1,): 40}
     assert spent.read < 1.5 * ROWS
+
+
+def test_lines_travel_to_their_files_in_bundles(spark, tmp_path):
+    numbers = spark.range(ROWS, numPartitions=2)
+    lines = numbers.selectExpr("string(id % 5) as name", "string(nullif(id, 0)) as line")
+    with spending(spark) as spent:
+        write_files(lines, {str(name): "z" for name in range(5)}, f"{tmp_path}/")
+    for name in range(5):
+        expected = sorted(str(number or "") for number in range(name, ROWS, 5))
+        assert read_lines(tmp_path / str(name)) == ["z", *expected]
+    assert spent.shuffled < ROWS / 100
