@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from types import SimpleNamespace
+from unittest import mock
 
 from pyspark.sql import functions as F
 
@@ -16,8 +17,9 @@ from gridtally.operators.quality import flatline_runs
 from gridtally.operators.readings import PER_ACCOUNT, PER_FILE, format_readings
 from gridtally.plans.reading_tables import CuratedReadings, CurrentReadings, MonthlyUsage
 from gridtally.sources.delimited import read_without_headers
+from gridtally.sources.journal import Entry, Journal
 from gridtally.sources.landing import describe_files, list_files
-from gridtally.sources.publish import write_files
+from gridtally.sources.publish import Move, write_files
 from gridtally.sources.stored import Batch, StoredTable
 from gridtally.streaming.load import HourlyUsage
 from gridtally.streaming.monitors import OpenGaps
@@ -212,3 +214,18 @@ def test_lines_travel_to_their_files_in_bundles(spark, tmp_path):
         expected = sorted(str(number or "") for number in range(name, ROWS, 5))
         assert read_lines(tmp_path / str(name)) == ["z", *expected]
     assert spent.shuffled < ROWS / 100
+
+
+def hadoop_calls():
+    return mock.patch.object(Storage, "_locate", autospec=True, side_effect=Storage._locate)
+
+
+def test_resuming_asks_hadoop_about_no_mounted_file(spark, tmp_path):
+    moves = [Move(f"file:{tmp_path}/staged/{n}", f"file:{tmp_path}/out/{n}") for n in range(20)]
+    for number in range(20):
+        write_lines(tmp_path / ("out" if number < 5 else "staged") / str(number), "z")
+    journal = Journal(spark, f"{tmp_path}/journal")
+    journal.record(Entry([], moves))
+    with hadoop_calls() as calls:
+        assert journal.unpublished() == moves[5:]
+    assert calls.call_count == 0
