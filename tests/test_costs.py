@@ -229,3 +229,13 @@ def test_resuming_asks_hadoop_about_no_mounted_file(spark, tmp_path):
     with hadoop_calls() as calls:
         assert journal.unpublished() == moves[5:]
     assert calls.call_count == 0
+
+
+def test_a_listing_takes_no_more_tasks_for_larger_files(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "16"})
+    files = 40 + 4 * spark.sparkContext.defaultParallelism
+    for number in range(files):
+        write_lines(tmp_path / f"{number}.csv", METER_HEADER)
+    with spending(spark) as spent:
+        assert len(list_files(spark, str(tmp_path)).collect()) == files
+    assert spent.tasks <= spark.sparkContext.defaultParallelism
