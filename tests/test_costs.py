@@ -239,3 +239,13 @@ def test_a_listing_takes_no_more_tasks_for_larger_files(spark, tmp_path, configu
     with spending(spark) as spent:
         assert len(list_files(spark, str(tmp_path)).collect()) == files
     assert spent.tasks <= spark.sparkContext.defaultParallelism
+
+
+def test_a_correction_shuffles_no_readings_of_other_accounts(spark, tmp_path):
+    usage = MonthlyUsage(spark, str(tmp_path))
+    usage.refresh(raw(spark).withColumn("kwh", F.lit("1")), "first")
+    noons = raw(spark).where("account_id = '3' and read_time = '12:00:00'")
+    with spending(spark) as spent:
+        usage.refresh(noons.withColumn("kwh", F.lit("2")), "second")
+    assert bag(usage.table.read().select("readings", "sum_kwh")) == {(384, 384): 9, (384, 388): 1}
+    assert spent.shuffled < ROWS / 5
