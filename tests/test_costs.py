@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from gridtally.common import sizing
 from gridtally.common.storage import Storage
 from gridtally.models.gap_model import model_estimates
-from gridtally.operators.blocks import pack, unpack_by_day
+from gridtally.operators.blocks import SLOTS, pack, unpack_by_day
 from gridtally.operators.deliveries import delivery_latency
+from gridtally.operators.estimates import raw_estimates
 from gridtally.operators.quality import flatline_runs
-from gridtally.operators.readings import PER_ACCOUNT, PER_FILE, format_readings
+from gridtally.operators.readings import PER_ACCOUNT, PER_FILE, format_readings, with_timestamp
 from gridtally.plans.reading_tables import CuratedReadings, CurrentReadings, MonthlyUsage
 from gridtally.sources.delimited import read_without_headers
 from gridtally.sources.journal import Entry, Journal
@@ -249,3 +250,14 @@ def test_a_correction_shuffles_no_readings_of_other_accounts(spark, tmp_path):
         usage.refresh(noons.withColumn("kwh", F.lit("2")), "second")
     assert bag(usage.table.read().select("readings", "sum_kwh")) == {(384, 384): 9, (384, 388): 1}
     assert spent.shuffled < ROWS / 5
+
+
+def test_estimating_from_stored_times_shuffles_each_block_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = raw(spark).where("read_date != '01/04/24' or read_time != '12:00:00'")
+    stored = with_timestamp(rows).localCheckpoint()
+    calendar = calendar_with(spark).localCheckpoint()
+    with spending(spark) as spent:
+        estimates = bag(raw_estimates(stored, calendar))
+    assert len(estimates) == 10 and estimates == bag(raw_estimates(rows, calendar))
+    assert spent.shuffled < 2 * ROWS / SLOTS
