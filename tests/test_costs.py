@@ -19,7 +19,7 @@ from gridtally.operators.readings import PER_ACCOUNT, PER_FILE, format_readings,
 from gridtally.plans.reading_tables import CuratedReadings, CurrentReadings, MonthlyUsage
 from gridtally.sources.delimited import read_without_headers
 from gridtally.sources.journal import Entry, Journal
-from gridtally.sources.landing import describe_files, list_files
+from gridtally.sources.landing import describe_files, list_files, unreadable_files
 from gridtally.sources.publish import Move, write_files
 from gridtally.sources.stored import Batch, StoredTable
 from gridtally.streaming.load import HourlyUsage
@@ -261,3 +261,15 @@ def test_estimating_from_stored_times_shuffles_each_block_once(spark, configure)
         estimates = bag(raw_estimates(stored, calendar))
     assert len(estimates) == 10 and estimates == bag(raw_estimates(rows, calendar))
     assert spent.shuffled < 2 * ROWS / SLOTS
+
+
+def test_only_doubtful_files_are_opened_through_hadoop(spark, tmp_path):
+    names = [f"{number}.csv" for number in range(40)]
+    for name in names[1:]:
+        write_lines(tmp_path / name, METER_HEADER)
+    # A wrong checksum, made up for the test.
+    (tmp_path / ".1.csv.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(4))
+    with hadoop_calls() as calls:
+        failures = unreadable_files(spark, str(tmp_path), names, OSError())
+    assert failures.keys() == {"0.csv", "1.csv"}
+    assert calls.call_count < 5
