@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.common.joins import broadcast_if_small
-from gridtally.common.scratch import materialize
+from gridtally.common.scratch import job_folder, materialize
 from gridtally.functions.times import HOUR, add_seconds, period_start, year_month
-from gridtally.operators.blocks import pack, unpack
+from gridtally.operators.blocks import pack, pool, unpack
 from gridtally.operators.customers import memberships
 from gridtally.operators.readings import PER_ACCOUNT, measured, valid_readings
 from gridtally.plans.reading_tables import READING
@@ -63,7 +63,7 @@ class CountyLoad(StreamJob):
     """Keeps each county's load per quarter hour, as the customers stood when the job was made.
 
     A batch is summed into blocks before it meets the customers, so an account that holds a large
-    share of the rows weighs no more in the join than any other.
+    share of the rows weighs no more in the join than any other. Counties are summed as blocks too.
     """
 
     def __init__(self, spark: SparkSession, folder: str, enriched_customers: DataFrame):
@@ -82,9 +82,11 @@ class CountyLoad(StreamJob):
     def update(self, rows: DataFrame, batch: Batch) -> None:
         figures = {"readings": "count(*)", "sum_kwh": "sum(kwh)", "max_kwh": "max(kwh)"}
         blocks = pack(rows, PER_ACCOUNT, **figures)
-        slots = unpack(blocks.join(broadcast_if_small(self._counties), "account_id"))
+        by_account = blocks.join(broadcast_if_small(self._counties), "account_id")
+        slots = unpack(pool(by_account, ["county"], readings="sum", sum_kwh="sum", max_kwh="max"))
         located = slots.where("readings > 0").withColumnRenamed("ts", "slot_start")
-        self.table.merge(self._add_up(located), self._add_up, batch)
+        with job_folder(self.spark, "curve") as work:
+            self.table.merge(materialize(located, work), self._add_up, batch)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -22,7 +22,7 @@ from gridtally.sources.journal import Entry, Journal
 from gridtally.sources.landing import describe_files, list_files, unreadable_files
 from gridtally.sources.publish import Move, write_files
 from gridtally.sources.stored import Batch, StoredTable
-from gridtally.streaming.load import HourlyUsage
+from gridtally.streaming.load import CountyLoad, HourlyUsage
 from gridtally.streaming.monitors import OpenGaps
 from gridtally.streaming.readings import Deduplication, Ingestion
 from tests.support import METER_HEADER, bag, calendar_with, read_lines, write_lines
@@ -273,3 +273,13 @@ def test_only_doubtful_files_are_opened_through_hadoop(spark, tmp_path):
         failures = unreadable_files(spark, str(tmp_path), names, OSError())
     assert failures.keys() == {"0.csv", "1.csv"}
     assert calls.call_count < 5
+
+
+def test_county_load_sums_a_batch_once_and_in_blocks(spark, tmp_path):
+    customers = spark.range(10).selectExpr("string(id) as account_id", "string(id % 5) as county")
+    job = CountyLoad(spark, str(tmp_path), customers)
+    with spending(spark) as spent:
+        job.update(job.prepare(raw(spark)), Batch("first"))
+    slots = readings(spark).join(customers, "account_id").groupBy("county", "ts")
+    assert bag(job.read()) == bag(slots.agg(F.count("*"), F.sum("kwh"), F.max("kwh")))
+    assert spent.shuffled < 1.4 * ROWS
