@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.common.scratch import materialize
-from gridtally.common.sizing import tasks_for_scan
+from gridtally.common.sizing import sized_for, tasks_for_scan
 from gridtally.functions.values import share_of
 from gridtally.models.features import hourly_levels, with_workday
 from gridtally.models.regression import fit_blend
@@ -45,7 +45,8 @@ def model_estimates(slots: DataFrame, readings: DataFrame, calendar: DataFrame)
     )
     # Every window lies within a series, whose hours the calendar bounds, so one shuffle serves all.
     series = levels.repartition(tasks_for_scan(readings), *PER_FILE)
-    hours = materialize(_with_guesses(with_workday(series, calendar)))
+    with sized_for(readings):
+        hours = materialize(_with_guesses(with_workday(series, calendar)))
     hours = hours.withColumn("hourly", fit_blend(hours.dropna(subset="level"), _GUESSES, "level"))
 
     probes = hours.dropna(subset="probe").withColumns(

@@ -47,6 +47,7 @@ def spending(spark) -> Iterator[SimpleNamespace]:
     stages = [*map(store.lastStageAttempt, known)]
     spent.read = sum(stage.inputRecords() for stage in stages)
     spent.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    spent.grouping = [it for it in stages if it.inputRecords() and it.shuffleWriteRecords()]
     spent.tasks = max(stage.numTasks() for stage in stages)
 
 
@@ -283,3 +284,27 @@ def test_county_load_sums_a_batch_once_and_in_blocks(spark, tmp_path):
     slots = readings(spark).join(customers, "account_id").groupBy("county", "ts")
     assert bag(job.read()) == bag(slots.agg(F.count("*"), F.sum("kwh"), F.max("kwh")))
     assert spent.shuffled < 1.4 * ROWS
+
+
+def as_if_large(rows, folder, configure, monkeypatch):
+    """The rows in many files, under limits by which each file holds enough for one task."""
+    monkeypatch.setattr(sizing, "TASK_ROWS", ROWS // 16)
+    configure({"spark.sql.leafNodeDefaultParallelism": "2"})
+    rows.write.option("maxRecordsPerFile", ROWS // 16).parquet(str(folder))
+    return rows.sparkSession.read.parquet(str(folder))
+
+
+def rows_per_grouping_task(spent: SimpleNamespace) -> float:
+    """The rows that a task reads in the scan that shuffles most."""
+    stage = max(spent.grouping, key=lambda it: it.shuffleWriteRecords())
+    return stage.inputRecords() / stage.numTasks()
+
+
+def test_the_gap_model_groups_more_readings_in_more_tasks(spark, tmp_path, configure, monkeypatch):
+    known = as_if_large(readings(spark), tmp_path / "readings", configure, monkeypatch)
+    hide = F.expr("ts = timestamp_ntz'2024-01-03 12:00:00'")
+    slots = known.where(hide).select(*PER_FILE, "ts").localCheckpoint()
+    calendar = calendar_with(spark).localCheckpoint()
+    with spending(spark) as spent:
+        assert len(model_estimates(slots, known.where(~hide), calendar).collect()) == 10
+    assert rows_per_grouping_task(spent) < 2 * sizing.TASK_ROWS
