@@ -308,3 +308,13 @@ def test_the_gap_model_groups_more_readings_in_more_tasks(spark, tmp_path, confi
     with spending(spark) as spent:
         assert len(model_estimates(slots, known.where(~hide), calendar).collect()) == 10
     assert rows_per_grouping_task(spent) < 2 * sizing.TASK_ROWS
+
+
+def test_a_larger_delivery_is_curated_by_more_tasks(spark, tmp_path, configure, monkeypatch):
+    rows = raw(spark).where("read_time != '12:00:00'")
+    delivery = as_if_large(rows, tmp_path / "raw", configure, monkeypatch)
+    curated = CuratedReadings(spark, f"{tmp_path}/curated", calendar_with(spark).localCheckpoint())
+    with spending(spark) as spent:
+        curated.add(delivery, Batch("first"))
+    assert curated.read().count() == ROWS
+    assert rows_per_grouping_task(spent) < 2 * sizing.TASK_ROWS
