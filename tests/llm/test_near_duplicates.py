@@ -1,7 +1,9 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
 
-from gridtally.llm import queries
+from gridtally.llm import near_duplicates, queries
 from gridtally.llm.minhash import Banding, shared_buckets, sketch
 from gridtally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from gridtally.sources.tables import Tables
@@ -49,6 +51,33 @@ def test_pairs_share_a_bucket_as_often_as_the_banding_promises(spark):
     assert Banding().miss_chance(0.8) < 2e-6
 
 
+def test_the_shingles_of_a_common_passage_make_one_bucket(spark):
+    texts = [f"{numbered(0, 95)} {numbered(0, 5, f'own{it}_')}" for it in range(30)]
+    suspects = documents(spark, texts).selectExpr("doc_id as node", "doc_id as part", "text")
+    buckets = near_duplicates._by_rare_shingles(suspects, 1, 80, lambda rows: rows).where("early")
+    assert list(bag(buckets.select("bucket")).values()) == [len(texts)]
+
+
+def test_a_crowd_of_near_copies_has_no_more_buckets_than_half_keys(spark):
+    texts = [edited(prose(0, 150), 2, seed) for seed in range(400)]
+    sketches = sketch(documents(spark, texts).withColumnRenamed("doc_id", "node"), 5, Banding())
+    buckets_of = bag(shared_buckets(sketches).select("node"))
+    assert len(buckets_of) == len(texts)
+    assert max(buckets_of.values()) <= Banding().halves
+
+
+def test_nodes_with_two_equal_half_keys_meet_in_and_around_a_crowd(spark):
+    texts = [edited(prose(0, 150), 1 + seed % 30, seed) for seed in range(150)]
+    texts += [edited(text, 9, -seed) for seed, text in enumerate(texts[:60], 1)]
+    sketches = sketch(documents(spark, texts).withColumnRenamed("doc_id", "node"), 2, Banding())
+    halves = {row.node: set(row.halves) for row in sketches.collect()}
+    buckets = {node: set() for node in halves}
+    for row in shared_buckets(sketches, crowd=20).collect():
+        buckets[row.node].add(row.bucket)
+    close = [(a, b) for a, b in combinations(halves, 2) if len(halves[a] & halves[b]) > 1]
+    assert close and all(buckets[a] & buckets[b] for a, b in close)
+
+
 def test_odd_rows(odd):
     groups = near_duplicate_groups(odd).select("doc_id", "component_id", "kept")
     alone = [(it, it, True) for it in (1, 2, 3, 4, 5, 5, 6, 6, None, None, -7, 2**62, 8, 9)]

@@ -77,6 +77,13 @@ def test_a_row_that_repeats_very_often_is_kept_out_of_the_merges(spark):
     assert 0 < max(bag(merge.call_args.args[0].select("anchor")).values()) <= 20
 
 
+def test_counted_windows_come_as_runs(spark):
+    rows = [(0, 1, 500, b"0123456789"), (0, 2, 1, b"abcde-vwxyz"), (0, 3, 1, b"+vwxyzabcde")]
+    variants = frame(spark, "anchor long, content long, copies long, text binary", rows)
+    runs = repeats._counted_repeats(variants, 3).select("content", "first", "end")
+    assert bag(runs) == bag([(1, 0, 10), (2, 0, 5), (2, 6, 11), (3, 1, 6), (3, 6, 11)])
+
+
 def test_spans_can_widen_to_whole_characters(spark):
     docs = documents(spark, ["1éabcdä2", "3©abcdö4"])
     kept = remove_repeats(docs, 4, whole_characters=True).select("kept")
